@@ -66,7 +66,7 @@ class Cleaning:
 
     @property
     def parents(self) -> tuple[CleanParent, ...]:
-        """The clean tables that it consults."""
+        """The clean tables that it consults, the most important first."""
         facts = dict.fromkeys(fact for check in self.checks for fact in check.needs)
         return tuple(fact for fact in facts if isinstance(fact, CleanParent))
 
@@ -165,8 +165,8 @@ _DECLARED = (
             _unless("DQ-TXN-TS-FUTURE", f"NOT {is_after_day('typed_txn_ts', 'run_date')}"),
             Check("DQ-TXN-MERCH-REQ", blank("merchant_id")),
             orphaned("DQ-TXN-ACCT-FK", _ACCOUNT),
-            orphaned("DQ-TXN-MERCH-FK", _MERCHANT, when=filled("merchant_id")),
             orphaned("DQ-TXN-CARD-FK", _CARD, when=filled("card_id")),
+            orphaned("DQ-TXN-MERCH-FK", _MERCHANT, when=filled("merchant_id")),
             Check("DQ-TXN-CARD-ACTIVE", f"{lower_code(_CARD.value('status'))} = 'closed'", (_CARD,)),
         ),
         raw_verdicts=(Check("DQ-TXN-CARD-ACTIVE", _CLOSED_BLANK_CARD.found, (_CLOSED_BLANK_CARD,)),),

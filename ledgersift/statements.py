@@ -1,8 +1,11 @@
 """Independent statements, in DuckDB SQL, of what the jobs return. The tests compare the two.
 
-Each ``sql/<name>.sql`` beside the jobs is one SELECT over the tables of an export. It may select
-from other statements by name, and use the ``read_<type>(column)`` shorthands below. They assume
-the default settings and a UTC session.
+Each ``sql/<name>.sql`` beside the jobs is one SELECT over the tables of an export, for the default
+settings. It may select from other statements by name and apply the shorthands below to a column.
+``<job>_core`` states only those columns of a job that are exact.
+
+The ``raw_<feed>`` statements add to every row its ``record_id``, its batch's ``recency`` (1 is the
+latest), ``has_own_key`` (the key is filled and unique in the batch) and ``is_candidate`` (both).
 """
 
 import re
@@ -13,25 +16,50 @@ from ledgersift.concurrency import with_inputs
 
 PACKAGE_DIR = Path(__file__).parent
 
-_NUMBER = r"CASE WHEN regexp_full_match(trim(@, ' '), '[+-]?[0-9]+(\.[0-9]+)?') THEN try_cast(@ AS {}) END"
-_DATED = "CASE WHEN regexp_full_match(trim(@, ' '), '[0-9]{{4}}{}') AND trim(@, ' ') >= '0001' THEN {} END"
-
-_READERS = {
-    "number": _NUMBER.format("DOUBLE"),
-    "decimal12": _NUMBER.format("DECIMAL(12,2)"),
-    "decimal18": _NUMBER.format("DECIMAL(18,2)"),
-    "int": "CASE WHEN regexp_full_match(trim(@, ' '), '[+-]?[0-9]+') THEN try_cast(@ AS INTEGER) END",
-    "date": _DATED.format("-[0-9]{2}-[0-9]{2}", "try_cast(@ AS DATE)"),
-    "month": _DATED.format("-[0-9]{2}", "try_cast(trim(@, ' ') || '-01' AS DATE)"),
-    "compact_date": _DATED.format("[0-9]{4}", "CASE WHEN length(@) = 8 THEN try_strptime(@, '%Y%m%d')::DATE END"),
-    "timestamp": _DATED.format(
-        "-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z?", "try_cast(trim(@, ' Z') AS TIMESTAMP)"
+_NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?"
+_YEAR = "([1-9][0-9]{3}|0[1-9][0-9]{2}|00[1-9][0-9]|000[1-9])"
+
+# Per type: the form of its trimmed text, and its value. The column stands where $1 does.
+_TYPES = {
+    "number": (_NUMBER, "try_cast($1 AS DOUBLE)"),
+    "decimal12": (_NUMBER, "try_cast(try_cast($1 AS DECIMAL(38, 2)) AS DECIMAL(12, 2))"),
+    "decimal18": (_NUMBER, "try_cast(try_cast($1 AS DECIMAL(38, 2)) AS DECIMAL(18, 2))"),
+    "int": ("[+-]?[0-9]+", "try_cast($1 AS INTEGER)"),
+    "date": (_YEAR + "-[0-9]{2}-[0-9]{2}", "try_cast($1 AS DATE)"),
+    "month": (_YEAR + "-[0-9]{2}", "try_cast(trim($1, ' ') || '-01' AS DATE)"),
+    "compact_date": (_YEAR + "[0-9]{4}", "CASE WHEN length($1) = 8 THEN try_strptime($1, '%Y%m%d')::DATE END"),
+    "timestamp": (
+        _YEAR + "-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]Z?",
+        "try_cast(trim($1, ' Z') AS TIMESTAMP)",
+    ),
+    "boolean": ("(?i)true|t|yes|y|1|false|f|no|n|0", "lower(trim($1, ' ')) IN ('true', 't', 'yes', 'y', '1')"),
+}
+_READ = {
+    name: f"CASE WHEN regexp_full_match(trim($1, ' '), '{form}') THEN {value} END"
+    for name, (form, value) in _TYPES.items()
+}
+_IS_BLANK = "$1 IS NULL OR trim($1, ' ') = ''"
+_LAST_FOUR_DIGITS = "nullif(regexp_extract(regexp_replace($1, '[^0-9]', '', 'g'), '[0-9]{4}$'), '')"
+
+_SHORTHANDS = {
+    **{f"read_{name}": read for name, read in _READ.items()},
+    **{f"unreadable_{name}": f"NOT ({_IS_BLANK}) AND {read} IS NULL" for name, read in _READ.items()},
+    "is_blank": _IS_BLANK,
+    "date_key": "coalesce(strftime($1, '%Y%m%d')::INTEGER, 0)",
+    "batch_number": r"try_cast(regexp_extract($1, '(?:^|[^0-9])([0-9]{1,18})\.csv$', 1) AS BIGINT)",
+    "has_personal_data": (
+        r"regexp_matches($1, '[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+\d{6,15}|\b\d{13,19}\b"
+        r"|\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b')"
     ),
-    "boolean": (
-        "CASE WHEN lower(trim(@, ' ')) IN ('true', 't', 'yes', 'y', '1') THEN true "
-        "WHEN lower(trim(@, ' ')) IN ('false', 'f', 'no', 'n', '0') THEN false END"
+    "last_four_digits": _LAST_FOUR_DIGITS,
+    "masked_name": f"CASE WHEN {_IS_BLANK} THEN $1 ELSE left(trim($1, ' '), 1) || '***' END",
+    "masked_email": (
+        f"CASE WHEN {_IS_BLANK} THEN $1 WHEN contains($1, '@') AND NOT starts_with($1, '@') "
+        "THEN left(trim($1, ' '), 1) || '***@***' ELSE '***@***' END"
     ),
+    "masked_phone": f"CASE WHEN $1 IS NOT NULL THEN concat('******', {_LAST_FOUR_DIGITS}) END",
 }
+_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
 
 
 class Statements:
@@ -51,7 +79,7 @@ class Statements:
 
     def _text(self, name: str) -> str:
         text = self._files[name].read_text(encoding="utf-8")
-        return re.sub(r"\bread_(\w+)\(([\w.]+)\)", lambda call: f"({_READERS[call[1]].replace('@', call[2])})", text)
+        return _SHORTHAND_CALL.sub(lambda call: f"({_SHORTHANDS[call[1]].replace('$1', call[2])})", text)
 
     def _used_by(self, name: str) -> list[str]:
         selected = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", self._text(name))
