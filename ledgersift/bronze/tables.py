@@ -20,6 +20,7 @@ from ledgersift.functions.csv_text import column_names
 from ledgersift.functions.lineage import LINEAGE_COLUMNS
 from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
+from ledgersift.operators.staging import cached
 from ledgersift.sources import filesystem
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
@@ -51,8 +52,7 @@ class BronzeTables(RawFeeds):
         new = csv_files(files)
         if self.last_load:
             new = lookup(new, self.ledger().select("feed", "file_name"), ["feed", "file_name"], "anti")
-        new = with_header(new).persist()
-        try:
+        with cached(with_header(new)) as new:
             entries = new.selectExpr("feed", "file_name", "modified_at", "header", f"{load} AS _load_id").distinct()
             names = _header_names(self.ledger().unionByName(entries), load)
             layouts = _layouts(names)
@@ -63,8 +63,6 @@ class BronzeTables(RawFeeds):
                 map_in_parallel(new.sparkSession, lambda feed: self._append(new, layouts[feed], load), feeds)
                 self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries.drop("_load_id"))
                 self.last_load, self._declared_rows = load, {}
-        finally:
-            new.unpersist()
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its header."""

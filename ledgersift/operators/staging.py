@@ -1,9 +1,14 @@
 """Decide what is small, and write intermediate results that are worth keeping."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from ledgersift.sources.filesystem import new_temporary_folder
 
+_MEGABYTE = 1024 * 1024
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind a frame, counting one that is scanned repeatedly only once."""
@@ -40,3 +45,25 @@ def stage(rows: DataFrame) -> DataFrame:
 def stage_if_costly(rows: DataFrame, readers: int = 1) -> DataFrame:
     """Stage a frame unless it is small and has a single reader, whose plan can absorb it."""
     return rows if readers <= 1 and is_small(rows) else stage(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
+    """Keep a frame for several actions. Its lineage stays, so lost blocks are computed again."""
+    if not worthwhile:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if its files are too small to be split that far.
+
+    Raw text compresses so well that a few megabytes hold seconds of parsing and hashing. Larger
+    inputs already have a task for every core, and are never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _MEGABYTE <= input_bytes(rows) < 4 * _MEGABYTE * cores else rows

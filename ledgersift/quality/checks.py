@@ -7,6 +7,7 @@ A check is a SQL condition that is true for a failing row. Besides the raw colum
 * facts about other rows, which it lists in ``needs`` and which are joined on once per feed.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -40,10 +41,11 @@ class Surroundings:
 
 
 @dataclass(frozen=True)
-class Fact:
-    """Something that a row learns from other rows. Its columns start with ``alias``."""
+class Fact(ABC):
+    """Something that a row learns from rows of ``feed``. Its columns start with ``alias``."""
 
     alias: str
+    feed: str
 
     @property
     def found(self) -> str:
@@ -59,9 +61,9 @@ class Fact:
         """The column that holds one of the fact's values."""
         return f"{self.alias}_{name}"
 
-    def lookup(self, rows: DataFrame, around: Surroundings) -> Lookup:
-        """The table that tells ``rows`` this fact."""
-        raise NotImplementedError
+    @abstractmethod
+    def lookup(self, around: Surroundings) -> Lookup:
+        """The table to be joined to the judged rows."""
 
 
 @dataclass(frozen=True)
@@ -72,12 +74,11 @@ class RawParent(Fact):
     to one row first, so it never multiplies its children.
     """
 
-    feed: str
     via: str
     where: str = "true"
     aggregates: tuple[tuple[str, str], ...] = ()
 
-    def lookup(self, rows: DataFrame, around: Surroundings) -> Lookup:
+    def lookup(self, around: Surroundings) -> Lookup:
         (key,) = FEEDS[self.feed].key
         parents = around.raw(self.feed).where(f"{key} IS NOT NULL AND {self.where}")
         values = {self.value(name): sql for name, sql in (("found", "true"), *self.aggregates)}
@@ -89,11 +90,10 @@ class RawParent(Fact):
 class CleanParent(Fact):
     """The clean row of ``feed`` that column ``via`` refers to, with some of its ``columns``."""
 
-    feed: str
     via: str
     columns: tuple[str, ...] = ()
 
-    def lookup(self, rows: DataFrame, around: Surroundings) -> Lookup:
+    def lookup(self, around: Surroundings) -> Lookup:
         (key,) = FEEDS[self.feed].key
         values = {self.value("found"): "true"} | {self.value(name): name for name in self.columns}
         return Lookup(around.clean[self.feed].selectExpr(*named({self.via: key, **values})), [self.via])
@@ -101,21 +101,22 @@ class CleanParent(Fact):
 
 @dataclass(frozen=True)
 class Siblings(Fact):
-    """The feed's own rows with the same ``columns``, nulls included, where there are several."""
+    """The rows of the same feed that agree in the SQL ``columns``, nulls included, if there are several."""
 
     columns: tuple[str, ...]
     aggregates: tuple[tuple[str, str], ...] = ()
 
-    def lookup(self, rows: DataFrame, around: Surroundings) -> Lookup:
-        on = [*self.columns, *around.within]
+    def lookup(self, around: Surroundings) -> Lookup:
         found = ("found", "IF(count(*) > 1, true, NULL)")
         values = {self.value(name): sql for name, sql in (found, *self.aggregates)}
-        return Lookup(summarise(rows, on, **values).where(self.found), on, nulls_match=True)
+        groups = summarise(around.raw(self.feed), [*self.columns, *around.within], **values)
+        return Lookup(groups.where(self.found), groups.columns[: -len(values)], nulls_match=True)
 
 
 def namesakes(alias: str, rule_id: str) -> Siblings:
     """The rows that agree in a duplicate rule's columns; ``first_id`` is their smallest record id."""
-    return Siblings(alias, RULES[rule_id].columns, (("first_id", "min(_source_record_id)"),))
+    rule = RULES[rule_id]
+    return Siblings(alias, rule.feed, rule.columns, (("first_id", "min(_source_record_id)"),))
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,7 @@ def judge(
     typed = {f"typed_{column}": read_as(column, kind) for column, kind in FEEDS[feed].types.items()}
     rows = rows.selectExpr("*", *named({**typed, "run_date": literal(around.run_date)}))
     facts = dict.fromkeys([*also_needs, *(fact for check in checks for fact in check.needs)])
-    informed = enrich(rows, [fact.lookup(rows, around) for fact in facts])
+    informed = enrich(rows, [fact.lookup(around) for fact in facts])
     conditions: dict[str, str] = {}
     for check in checks:
         earlier = conditions.get(check.rule_id)

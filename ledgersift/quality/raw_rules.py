@@ -141,7 +141,7 @@ def surplus_rows(around: Surroundings, rule_id: str) -> DataFrame:
     is_first = "true"
     if rule.columns != key:
         group = checks.namesakes("group", rule_id)
-        rows = enrich(rows, [group.lookup(rows, around)]).where(group.found)
+        rows = enrich(rows, [group.lookup(around)]).where(group.found)
         is_first = f"_source_record_id = {group.value('first_id')}"
     copies = summarise(
         rows,

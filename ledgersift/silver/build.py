@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.concurrency import in_dependency_order, in_parallel, with_inputs
 from ledgersift.functions.lineage import run_name
 from ledgersift.governance.classification import classification_table
-from ledgersift.operators.staging import stage_if_costly
+from ledgersift.operators.staging import cached, is_small, stage_if_costly
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, CleanParent, Surroundings
 from ledgersift.quality.quarantine import Quarantine
@@ -105,10 +105,11 @@ def _build(
             return _publish(verdicts, snapshot.batches[feed], warehouse, quarantine)
         uses = [parent for parent in consulted if parent.feed == feed]
         if feed in read:
-            columns = [*CLEANINGS[feed].projection, *_LIGHT_LINEAGE]
-        else:
-            columns = [*FEEDS[feed].key, *sorted({column for use in uses for column in use.columns})]
-        return stage_if_costly(verdicts.clean().select(*columns), readers=read[feed] + len(uses))
+            whole = verdicts.clean().select(*CLEANINGS[feed].projection, *_LIGHT_LINEAGE)
+            return stage_if_costly(whole, readers=read[feed] + len(uses))
+        keys = verdicts.clean().select(*FEEDS[feed].key, *sorted({name for use in uses for name in use.columns}))
+        # Children share one exchange of these keys, so repeating them costs only if their plan is long.
+        return stage_if_costly(keys, readers=len(uses) if len(ancestry([feed])) > 2 else 1)
 
     built = in_dependency_order(snapshot.spark, graph, build)
     return {feed: built[feed] for feed in (*read, *published)}
@@ -116,17 +117,15 @@ def _build(
 
 def _publish(verdicts: Verdicts, batch: int | None, warehouse: Warehouse, quarantine: Quarantine) -> DataFrame:
     feed = verdicts.cleaning.feed
-    if batch is None or not verdicts.applied:
+
+    def write_table() -> DataFrame:
         return warehouse.publish(table_name(feed), verdicts.clean())
-    verdicts = verdicts.cached()
-    try:
-        table, _ = in_parallel(
-            warehouse.spark,
-            [
-                lambda: warehouse.publish(table_name(feed), verdicts.clean()),
-                lambda: quarantine.replace_feed(run_name(batch), feed, checks.findings([verdicts.failures()])),
-            ],
-        )
-        return table
-    finally:
-        verdicts.rows.unpersist()
+
+    def write_findings() -> None:
+        quarantine.replace_feed(run_name(batch), feed, checks.findings([verdicts.failures()]))
+
+    if batch is None or not verdicts.applied:
+        return write_table()
+    # Judging a small feed twice, side by side, is quicker than filling a cache.
+    with cached(verdicts.rows, worthwhile=not is_small(verdicts.rows)):
+        return in_parallel(warehouse.spark, [write_table, write_findings])[0]

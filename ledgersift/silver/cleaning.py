@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 
 from ledgersift.functions.dates import age_band, is_after_day, start_of
 from ledgersift.functions.lineage import record_hash
-from ledgersift.functions.sql import holds, one_of
+from ledgersift.functions.sql import holds, named, one_of
 from ledgersift.functions.text import LAX_EMAIL, blank, filled, lower_code, matches, upper_code
 from ledgersift.quality.checks import (
     TYPE_CHECKS,
@@ -77,14 +77,19 @@ class Cleaning:
         typed = {name: f"typed_{name}" for check in self.type_checks for name in RULES[check.rule_id].columns}
         return {name: sql for name, sql in {**raw, **typed, **self.columns}.items() if sql}
 
+    @property
+    def clean_key(self) -> dict[str, str]:
+        """The expressions of the key as the clean table shows it, named ``clean_<column>``."""
+        return {f"clean_{column}": self.projection[column] for column in FEEDS[self.feed].key}
 
-def same_key(feed: str) -> Siblings:
-    """The other rows with a row's key, as the clean table would show it."""
-    return Siblings("same_key", tuple(f"clean_{column}" for column in FEEDS[feed].key))
+    @property
+    def same_key(self) -> Siblings:
+        """The rows that share a clean key."""
+        return Siblings("same_key", self.feed, tuple(named(self.clean_key)))
 
 
 def _repeated_key(rule_id: str) -> Check:
-    siblings = same_key(RULES[rule_id].feed)
+    siblings = Cleaning(RULES[rule_id].feed).same_key
     return Check(rule_id, siblings.found, (siblings,))
 
 

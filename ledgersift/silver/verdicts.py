@@ -1,7 +1,7 @@
 """Judge one feed once, and derive its clean rows, findings and removal reasons from that."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -9,9 +9,10 @@ from ledgersift.functions.lineage import LINEAGE_COLUMNS
 from ledgersift.functions.sql import any_of, holds, labels_met, named
 from ledgersift.functions.text import blank
 from ledgersift.operators.frames import summarise
+from ledgersift.operators.staging import spread
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, Surroundings
-from ledgersift.silver.cleaning import Cleaning, same_key
+from ledgersift.silver.cleaning import Cleaning
 from ledgersift.sources.feeds import FEEDS
 
 KEPT = "kept"
@@ -28,16 +29,10 @@ class Verdicts:
     @classmethod
     def of(cls, cleaning: Cleaning, around: Surroundings, only: Sequence[Check] | None = None) -> "Verdicts":
         """Apply all checks of a cleaning, or ``only`` some, which then yield failures alone."""
-        feed, projection = cleaning.feed, cleaning.projection
-        clean_key = {f"clean_{column}": projection[column] for column in FEEDS[feed].key}
-        rows = around.raw(feed).selectExpr("*", *named(clean_key))
+        rows = spread(around.raw(cleaning.feed)).selectExpr("*", *named(cleaning.clean_key))
         applied = cleaning.all_checks if only is None else only
-        repeats = [same_key(feed)] if only is None and not cleaning.latest_by else []
-        return cls(cleaning, applied, checks.judge(feed, rows, applied, around, repeats))
-
-    def cached(self) -> "Verdicts":
-        """Keep the judged rows for several outputs; the caller unpersists ``rows``."""
-        return replace(self, rows=self.rows.persist())
+        repeats = [cleaning.same_key] if only is None and not cleaning.latest_by else []
+        return cls(cleaning, applied, checks.judge(cleaning.feed, rows, applied, around, repeats))
 
     def failures(self) -> DataFrame:
         """One row per raw row and failed rule, with the whole raw row as evidence."""
@@ -70,7 +65,7 @@ class Verdicts:
         """One row for each key that has a sound row."""
         keys = summarise(
             self.rows,
-            same_key(self.cleaning.feed).columns,
+            list(self.cleaning.clean_key),
             _any_failed="bool_or(_failed != '')",
             _sound_rows=f"count_if({self._is_sound()})",
             **aggregates,
@@ -79,10 +74,9 @@ class Verdicts:
 
     def _faults(self) -> dict[str, str]:
         """The conditions, by name, that remove a row whether or not it fails a rule."""
-        siblings = same_key(self.cleaning.feed)
-        faults = {"blank_key": any_of(map(blank, siblings.columns))}
+        faults = {"blank_key": any_of(map(blank, self.cleaning.clean_key))}
         if not self.cleaning.latest_by:
-            faults["repeated_key"] = siblings.found
+            faults["repeated_key"] = self.cleaning.same_key.found
         for column, demand in self.cleaning.required.items():
             faults[f"missing_{column}"] = f"NOT {holds(demand)}"
         return faults

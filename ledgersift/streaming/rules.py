@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.sql import literal, one_of
 from ledgersift.operators.frames import summarise
+from ledgersift.operators.staging import cached, spread
 from ledgersift.quality.checks import Surroundings
 from ledgersift.quality.raw_rules import raw_findings
 from ledgersift.sources.raw import RawFeeds
@@ -44,10 +45,8 @@ def quarantine_arrivals(transactions: DataFrame, parents: RawFeeds, warehouse: W
         quarantine.append(found.join(quarantine.read(before=number), found.columns, "anti") if number else found, number)
 
     def judge_cached(arrived: DataFrame, number: int) -> None:
-        try:
-            judge(arrived.persist(), number)
-        finally:
-            arrived.unpersist()
+        with cached(spread(arrived)) as rows:
+            judge(rows, number)
 
     needed = transactions.drop("_record_hash", "_source_file", "_ingest_ts", "_run_id")
     drain(needed, warehouse.path("control/progress/payment_quarantine"), judge_cached)
