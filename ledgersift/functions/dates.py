@@ -1,6 +1,7 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
 _SECONDS_PER_DAY = 86400
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # Age bands, each with the first age in completed years that lies beyond it.
 _AGE_BANDS = (("Under 18", 18), ("18-25", 26), ("26-35", 36), ("36-45", 46), ("46-55", 56), ("56-65", 66))
@@ -40,4 +41,9 @@ def age_band(born: str, day: str) -> str:
 
 def as_utc_wall_clock(timestamp: str) -> str:
     """A timestamp as the time without zone that a clock in UTC shows."""
-    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
+    return f"timestampadd(MICROSECOND, unix_micros({timestamp}), {_EPOCH})"
+
+
+def from_utc_wall_clock(time: str) -> str:
+    """The timestamp, to the second, at which a clock in UTC shows a time without zone."""
+    return f"timestamp_seconds(bigint(CAST({time} - {_EPOCH} AS INTERVAL SECOND)))"

@@ -4,6 +4,7 @@ Spark's casts accept far more than the feeds may send, such as ``1e3``, ``NaN``
 type therefore has one written form, and text in any other form reads as null.
 """
 
+from ledgersift.functions.dates import from_utc_wall_clock
 from ledgersift.functions.text import matches
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -20,7 +21,7 @@ _READERS = {
     ),
     "timestamp": (
         rf" *{_DAY}[T ]{_TIME}Z? *",
-        "try_cast(concat(substr(trim({}), 1, 19), 'Z') AS TIMESTAMP)",
+        from_utc_wall_clock("try_cast(substring_index({}, 'Z', 1) AS TIMESTAMP_NTZ)"),
     ),
     "int": (r" *[+-]?\d+ *", "try_cast({} AS INT)"),
     "double": (_NUMBER, "try_cast({} AS DOUBLE)"),

@@ -29,7 +29,8 @@ def named(expressions: Mapping[str, str]) -> list[str]:
 
 def one_of(value: str, allowed: Iterable[Scalar]) -> str:
     """True if ``value`` is one of the constants, null for null."""
-    return f"({value} IN ({', '.join(map(literal, allowed))}))"
+    constants = ", ".join(map(literal, allowed))
+    return f"({value} IN ({constants}))" if constants else "false"
 
 
 def holds(condition: str) -> str:

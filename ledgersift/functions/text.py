@@ -4,14 +4,14 @@
 STRICT_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 LAX_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z0-9.-]+"
 
-# Personal data anywhere in free text: an e-mail address, an international phone number, or a card
-# number with or without separators. One character before the @ proves an address and keeps the
-# search linear in the text. Word boundaries are spelt out, as the JVM's \b depends on its version.
-PERSONAL_DATA = (
-    r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}",
-    r"\+\d{6}",
-    r"(?<!\w)\d{13,19}(?!\w)",
-    r"(?<!\w)\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}(?!\w)",
+# Personal data anywhere in free text. The search stops only at an @, a + or a digit, and then tries
+# these continuations, which keeps it linear in the text. Word boundaries are spelt out, because the
+# JVM's \b isn't limited to ASCII in every version.
+_PERSONAL_DATA = (
+    r"(?<=[A-Za-z0-9._%+-]@)[A-Za-z0-9.-]+\.[A-Za-z]{2}",  # an e-mail address
+    r"(?<=\+)\d{6}",  # an international phone number
+    r"(?<=(?<!\w)\d)\d{12,18}(?!\w)",  # a card number of 13 to 19 digits
+    r"(?<=(?<!\w)\d)\d{3}(?:[- ]?\d{4}){3}(?!\w)",  # a card number in four groups
 )
 
 
@@ -57,4 +57,4 @@ def matches(value: str, pattern: str) -> str:
 
 def has_personal_data(value: str) -> str:
     """True if the text holds an e-mail address, a phone number or a card number."""
-    return contains(value, "|".join(PERSONAL_DATA))
+    return contains(value, r"[@+\d](?:" + "|".join(_PERSONAL_DATA) + ")")

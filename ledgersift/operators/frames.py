@@ -37,7 +37,7 @@ def constant_table(
 ) -> DataFrame:
     """A table of constants declared in the program, such as a registry."""
     values = ", ".join("(" + ", ".join(map(literal, row)) + ")" for row in rows)
-    return spark.sql(f"SELECT * FROM VALUES {values} AS constants({', '.join(columns)})")
+    return spark.sql(f"SELECT /*+ COALESCE(1) */ * FROM VALUES {values} AS constants({', '.join(columns)})")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Find all pairs of texts that are at most two edits apart, without comparing all pairs.
 
 Each text emits signatures of which any close pair is certain to share one, so nothing is missed.
-Only texts that agree in nearly all their characters share any, so a block that holds a third of the
-data costs no more per text than a small one.
+A few coarse signatures, each a third of the text, settle most texts. Where too many texts share
+one, as a common surname in a huge block does, all of them emit fine signatures instead, which only
+texts that agree almost everywhere have in common.
 """
 
 from collections.abc import Sequence
@@ -10,11 +11,19 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
+from ledgersift.operators.frames import summarise, union_all
+from ledgersift.operators.joins import lookup
+from ledgersift.operators.staging import stage
+
 MAX_EDITS = 2
 
-# Deletion signatures grow with the square of the length, so longer texts use segment signatures.
+# Beyond this many texts under one coarse signature, fine signatures are cheaper than measuring.
+_CROWD = 128
+
+# Fine signatures delete characters. Their number grows with the square of the length, so longer
+# texts blank two of several segments instead.
 _LONGEST_SHORT_TEXT = 32
-_SEGMENTS = 8
+_FINE_SEGMENTS = 8
 
 # The ways in which two edits can change the lengths of two segments without shortening the text.
 _GROWTH = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
@@ -25,41 +34,60 @@ def close_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
 
     Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Pass distinct rows.
     """
-    texts = texts.selectExpr(*block, f"{text} AS _text", f"length({text}) AS _length")
-    short = _deletion_signatures(texts.where(f"_length <= {_LONGEST_SHORT_TEXT + MAX_EDITS}"))
-    long = _segment_signatures(texts.where(f"_length > {_LONGEST_SHORT_TEXT}"))
-    signed = short.select(*block, "_signature", "_text").unionByName(long.select(*block, "_signature", "_text"))
+    texts = texts.selectExpr(f"struct({', '.join(block)}) AS block", f"{text} AS text")
+    coarse = _segment_signatures(texts, MAX_EDITS + 1)
+    sizes = stage(summarise(coarse, ["signature"], holders="count(*)").where("holders > 1"))
+    shared = stage(lookup(coarse, sizes, ["signature"], "inner"))
+    signed = [shared.where(f"holders <= {_CROWD}").drop("holders")]
+    crowded = shared.where(f"holders > {_CROWD}")
+    if not crowded.isEmpty():
+        crowded = crowded.select("block", "text").distinct()
+        signed.append(_deletion_signatures(crowded.where(f"length(text) <= {_LONGEST_SHORT_TEXT + MAX_EDITS}")))
+        signed.append(_segment_signatures(crowded.where(f"length(text) > {_LONGEST_SHORT_TEXT}"), _FINE_SEGMENTS))
+    return _verified_pairs(union_all(signed))
+
+
+def _verified_pairs(signed: DataFrame) -> DataFrame:
     # Spark estimates an exploded table at the size of its source, and would broadcast it.
-    first, second = (signed.withColumnRenamed("_text", name).hint("merge") for name in ("text_a", "text_b"))
-    candidates = first.join(second, [*block, "_signature"]).where("text_a < text_b")
-    measured = candidates.selectExpr(*block, "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance")
-    return measured.where("distance >= 0").distinct()
+    candidates = signed.alias("a").join(signed.alias("b").hint("merge"), "signature")
+    measured = candidates.where("a.text < b.text").selectExpr(
+        "a.block AS block",
+        "a.text AS text_a",
+        "b.text AS text_b",
+        f"IF(a.block = b.block, levenshtein(a.text, b.text, {MAX_EDITS}), -1) AS distance",
+    )
+    return measured.where("distance >= 0").select("block.*", "text_a", "text_b", "distance").distinct()
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Every way of deleting up to two characters; a position past the end deletes nothing."""
     return (
-        texts.selectExpr("*", "explode(sequence(1, _length + 1)) AS _first")
-        .selectExpr("*", "overlay(_text, '', _first, 1) AS _shortened")
-        .selectExpr("*", "explode(sequence(_first, greatest(_first, _length))) AS _second")
-        .selectExpr("*", "xxhash64(overlay(_shortened, '', _second, 1)) AS _signature")
+        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
+        .selectExpr("*", "overlay(text, '', first, 1) AS shortened")
+        .selectExpr("*", "explode(sequence(first, greatest(first, length(text)))) AS second")
+        .selectExpr("block", "text", "xxhash64(block, overlay(shortened, '', second, 1)) AS signature")
     )
 
 
-def _segment_signatures(texts: DataFrame) -> DataFrame:
+def _segment_signatures(texts: DataFrame, segments: int) -> DataFrame:
     """Every way of blanking two segments of the shorter text of a pair, as two edits spare the others."""
-    gaps = ", ".join(f"struct({first}, {second})" for first, second in combinations(range(_SEGMENTS), 2))
-    growth = ", ".join(f"struct({first}, {second})" for first, second in _GROWTH)
-    variants = (
-        texts.selectExpr("*", f"inline(array({gaps})) AS (_first, _second)")
-        .selectExpr("*", f"inline(array({growth})) AS (_first_growth, _second_growth)")
-        .selectExpr("*", "_length - _first_growth - _second_growth AS _shorter")
-    )
+    variants = {
+        (first, second, shift if second > first + 1 else 0, shift + more)
+        for first, second in combinations(range(segments), 2)
+        for shift, more in _GROWTH
+    }
+    listed = ", ".join(f"struct{variant}" for variant in sorted(variants))
 
     def start(segment: str) -> str:
-        return f"int(bigint({segment}) * _shorter DIV {_SEGMENTS})"
+        return f"int(bigint({segment}) * shorter DIV {segments})"
 
-    before = f"left(_text, {start('_first')})"
-    between = f"substr(_text, {start('_first + 1')} + _first_growth + 1, {start('_second')} - {start('_first + 1')})"
-    after = f"right(_text, _shorter - {start('_second + 1')})"
-    return variants.selectExpr("*", f"xxhash64(_shorter, _first, _second, {before}, {between}, {after}) AS _signature")
+    before = f"left(text, {start('first')})"
+    between = f"substr(text, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
+    after = f"right(text, shorter - {start('second + 1')})"
+    return (
+        texts.selectExpr("*", f"inline(array({listed})) AS (first, second, shift, growth)")
+        .selectExpr("*", "length(text) - growth AS shorter")
+        .selectExpr(
+            "block", "text", f"xxhash64(block, shorter, first, second, {before}, {between}, {after}) AS signature"
+        )
+    )

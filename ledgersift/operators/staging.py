@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from ledgersift.sources.filesystem import new_temporary_folder
+from ledgersift.sources.filesystem import new_temporary_folder, temporary_folder
+from ledgersift.sources.warehouse import Warehouse
 
 _MEGABYTE = 1024 * 1024
 
@@ -36,10 +37,14 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts its lineage, survives the loss of any executor and tells Spark its true size.
     """
-    spark = rows.sparkSession
-    path = f"{new_temporary_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Warehouse(rows.sparkSession, new_temporary_folder(rows.sparkSession)).publish("rows", rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`stage` for the length of a block, after which the space is given back."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield Warehouse(rows.sparkSession, folder).publish("rows", rows)
 
 
 def stage_if_costly(rows: DataFrame, readers: int = 1) -> DataFrame:
@@ -48,11 +53,8 @@ def stage_if_costly(rows: DataFrame, readers: int = 1) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, worthwhile: bool = True) -> Iterator[DataFrame]:
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for several actions. Its lineage stays, so lost blocks are computed again."""
-    if not worthwhile:
-        yield rows
-        return
     try:
         yield rows.persist()
     finally:

@@ -1,9 +1,11 @@
 """The 35 rules that a raw snapshot is held to, in six families."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgersift.concurrency import in_parallel
 from ledgersift.functions.dates import is_after_day, start_of
 from ledgersift.functions.reading import read_as
 from ledgersift.functions.sql import literal, one_of
@@ -120,14 +122,17 @@ def feeds_read_by(rules: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(feeds))
 
 
-def raw_findings(around: Surroundings, rules: Iterable[str]) -> DataFrame:
+def raw_findings(around: Surroundings, rules: Collection[str]) -> DataFrame:
     """Judge raw rows by the given rules; see :func:`checks.findings` for the result."""
-    rules = list(rules)
-    frames = [surplus_rows(around, rule_id) for rule_id in rules if rule_id in DUPLICATE_RULES]
-    row_checks = (RAW_CHECKS[rule_id] for rule_id in rules if rule_id not in DUPLICATE_RULES)
-    for feed, own in checks.by_feed(row_checks).items():
-        frames.append(checks.failures(feed, checks.judge(feed, around.raw(feed), own, around), own))
-    return checks.findings(frames)
+    row_checks = checks.by_feed(RAW_CHECKS[rule_id] for rule_id in rules if rule_id not in DUPLICATE_RULES)
+
+    def failures(feed: str) -> DataFrame:
+        return checks.failures(feed, checks.judge(feed, around.raw(feed), row_checks[feed], around), row_checks[feed])
+
+    parts = [partial(failures, feed) for feed in row_checks]
+    parts += [partial(surplus_rows, around, rule_id) for rule_id in rules if rule_id in DUPLICATE_RULES]
+    spark = around.raw(feeds_read_by(rules)[0]).sparkSession
+    return checks.findings(in_parallel(spark, parts))
 
 
 def surplus_rows(around: Surroundings, rule_id: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.concurrency import in_dependency_order, in_parallel, with_inputs
+from ledgersift.concurrency import in_dependency_order, in_parallel, map_in_parallel, with_inputs
 from ledgersift.functions.lineage import run_name
 from ledgersift.governance.classification import classification_table
-from ledgersift.operators.staging import cached, is_small, stage_if_costly
+from ledgersift.operators.staging import is_small, stage_if_costly, staged
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, CleanParent, Surroundings
 from ledgersift.quality.quarantine import Quarantine
@@ -68,8 +70,8 @@ def publish_layer(snapshot: Snapshot, settings: Settings, warehouse: Warehouse)
     snapshot.only(FEEDS).common_batch()
     steps = [
         lambda: publish_silver(snapshot, settings, FEEDS, warehouse),
-        lambda: warehouse.write("governance/field_lineage", field_lineage(spark).coalesce(1)),
-        lambda: warehouse.write("governance/masking_policies", classification_table(spark).coalesce(1)),
+        lambda: warehouse.write("governance/field_lineage", field_lineage(spark)),
+        lambda: warehouse.write("governance/masking_policies", classification_table(spark)),
     ]
     return in_parallel(spark, steps)[0]
 
@@ -85,7 +87,11 @@ def silver_findings(snapshot: Snapshot, settings: Settings, wanted: Sequence[Che
     consulted = {(check.feed, fact) for check in wanted for fact in check.needs if isinstance(fact, CleanParent)}
     clean = derive_silver(snapshot, settings, [parent.feed for _, parent in consulted])
     around = Surroundings(settings.run_date, snapshot.rows, clean)
-    return checks.findings(Verdicts.of(CLEANINGS[feed], around, own).failures() for feed, own in per_feed.items())
+
+    def failures(feed: str) -> DataFrame:
+        return Verdicts.of(CLEANINGS[feed], around, per_feed[feed]).failures()
+
+    return checks.findings(map_in_parallel(snapshot.spark, failures, per_feed).values())
 
 
 def _build(
@@ -117,15 +123,13 @@ def _build(
 
 def _publish(verdicts: Verdicts, batch: int | None, warehouse: Warehouse, quarantine: Quarantine) -> DataFrame:
     feed = verdicts.cleaning.feed
-
-    def write_table() -> DataFrame:
-        return warehouse.publish(table_name(feed), verdicts.clean())
-
-    def write_findings() -> None:
-        quarantine.replace_feed(run_name(batch), feed, checks.findings([verdicts.failures()]))
-
     if batch is None or not verdicts.applied:
-        return write_table()
-    # Judging a small feed twice, side by side, is quicker than filling a cache.
-    with cached(verdicts.rows, worthwhile=not is_small(verdicts.rows)):
-        return in_parallel(warehouse.spark, [write_table, write_findings])[0]
+        return warehouse.publish(table_name(feed), verdicts.clean())
+    # A large feed is judged once for both outputs. A small one is quicker judged twice, side by side.
+    with nullcontext(verdicts.rows) if is_small(verdicts.rows) else staged(verdicts.rows) as rows:
+        judged = replace(verdicts, rows=rows)
+        writes = [
+            lambda: warehouse.publish(table_name(feed), judged.clean()),
+            lambda: quarantine.replace_feed(run_name(batch), feed, checks.findings([judged.failures()])),
+        ]
+        return in_parallel(warehouse.spark, writes)[0]

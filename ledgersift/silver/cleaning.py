@@ -79,8 +79,9 @@ class Cleaning:
 
     @property
     def clean_key(self) -> dict[str, str]:
-        """The expressions of the key as the clean table shows it, named ``clean_<column>``."""
-        return {f"clean_{column}": self.projection[column] for column in FEEDS[self.feed].key}
+        """The key as the clean table shows it. A column that cleaning changes is named ``clean_<column>``."""
+        shown = {column: self.projection[column] for column in FEEDS[self.feed].key}
+        return {column if sql == column else f"clean_{column}": sql for column, sql in shown.items()}
 
     @property
     def same_key(self) -> Siblings:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgersift.functions.lineage import LINEAGE_COLUMNS
+from ledgersift.functions.lineage import LINEAGE_COLUMNS, record_hash
 from ledgersift.functions.sql import any_of, holds, labels_met, named
 from ledgersift.functions.text import blank
 from ledgersift.operators.frames import summarise
@@ -29,7 +29,9 @@ class Verdicts:
     @classmethod
     def of(cls, cleaning: Cleaning, around: Surroundings, only: Sequence[Check] | None = None) -> "Verdicts":
         """Apply all checks of a cleaning, or ``only`` some, which then yield failures alone."""
-        rows = spread(around.raw(cleaning.feed)).selectExpr("*", *named(cleaning.clean_key))
+        rows = spread(around.raw(cleaning.feed))
+        if changed_key := {name: sql for name, sql in cleaning.clean_key.items() if name != sql}:
+            rows = rows.selectExpr("*", *named(changed_key))
         applied = cleaning.all_checks if only is None else only
         repeats = [cleaning.same_key] if only is None and not cleaning.latest_by else []
         return cls(cleaning, applied, checks.judge(cleaning.feed, rows, applied, around, repeats))
@@ -40,7 +42,10 @@ class Verdicts:
 
     def clean(self) -> DataFrame:
         """The clean table, with lineage columns."""
-        columns = named({**self.cleaning.projection, **{name: name for name in LINEAGE_COLUMNS}})
+        lineage = {name: name for name in LINEAGE_COLUMNS}
+        if "_record_hash" not in self.rows.columns:
+            lineage["_record_hash"] = record_hash(FEEDS[self.cleaning.feed].columns)
+        columns = named(self.cleaning.projection | lineage)
         if not self.cleaning.latest_by:
             return self.rows.where(self._is_sound()).selectExpr(*columns)
         version = f"struct({', '.join(self.cleaning.latest_by)}, struct({', '.join(columns)}) AS row)"

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.concurrency import map_in_parallel
-from ledgersift.functions.lineage import record_hash, record_id, run_id
+from ledgersift.functions.lineage import record_id, run_id
 from ledgersift.functions.sql import literal, named, one_of
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.sources.feeds import CODE_LISTS, FEEDS
@@ -21,7 +21,7 @@ class RawFeeds(ABC):
 
     @abstractmethod
     def rows(self, feed: str) -> DataFrame:
-        """The feed's stored columns and the lineage columns, for all batches."""
+        """The feed's stored columns and lineage, for all batches; ``_record_hash`` only if it is stored."""
 
     @abstractmethod
     def stored_types(self, feeds: Collection[str]) -> dict[str, dict[str, str]]:
@@ -88,7 +88,7 @@ class FeedExport(RawFeeds):
         self.spark = spark
         self._folder = folder.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
-        self._opening = Lock()
+        self._opening = {table: Lock() for table in _EXPORT_TABLES}
 
     def rows(self, feed: str) -> DataFrame:
         return self._feed_of(self._table(EXPORT_TABLE_OF[feed]), feed)
@@ -106,20 +106,22 @@ class FeedExport(RawFeeds):
 
     def deliveries(self, feeds: Iterable[str]) -> DataFrame:
         wanted = set(feeds)
-        scans = []
-        for table, held in _EXPORT_TABLES.items():
-            if names := [feed for feed in held if feed in wanted]:
-                feed = "feed" if is_stacked(table) else literal(names[0])
-                scan = self._table(table).selectExpr(f"{feed} AS feed", "batch_id", "source_file")
-                scans.append(scan.where(one_of("feed", names)) if is_stacked(table) else scan)
-        return union_all(scans)
+
+        def scan(table: str) -> DataFrame:
+            names = [feed for feed in _EXPORT_TABLES[table] if feed in wanted]
+            if is_stacked(table):
+                return self._table(table).where(one_of("feed", names)).select("feed", "batch_id", "source_file")
+            return self._table(table).selectExpr(f"{literal(names[0])} AS feed", "batch_id", "source_file")
+
+        tables = [table for table, held in _EXPORT_TABLES.items() if wanted.intersection(held)]
+        return union_all(map_in_parallel(self.spark, scan, tables).values())
 
     def _path(self, table: str) -> str:
         return f"{self._folder}/{table}.parquet"
 
     def _table(self, table: str) -> DataFrame:
         """Each table is listed once, so that all parts of a job see the same files."""
-        with self._opening:
+        with self._opening[table]:
             if table not in self._tables:
                 self._tables[table] = self.spark.read.schema(self._schema(table)).parquet(self._path(table))
             return self._tables[table]
@@ -140,6 +142,5 @@ class FeedExport(RawFeeds):
             "_run_id": run_id("batch_id"),
             "_batch_id": "batch_id",
             "_source_record_id": record_id(feed.key),
-            "_record_hash": record_hash(feed.columns),
         }
         return table.selectExpr(*feed.stored_columns, *named(lineage))

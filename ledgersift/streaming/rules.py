@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.sql import literal, one_of
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.staging import cached, spread
 from ledgersift.quality.checks import Surroundings
 from ledgersift.quality.raw_rules import raw_findings
 from ledgersift.sources.raw import RawFeeds
@@ -17,6 +16,7 @@ from ledgersift.streaming.sinks import AppendedTable
 ROW_RULES = ("DQ-TXN-AMT-POS", "DQ-TXN-MERCH-REQ", "DQ-TXN-TS-FUTURE", "DQ-TXN-ACCT-FK", "DQ-TXN-CARD-ACTIVE")
 REPEATED_ID_RULE = "DQ-TXN-ID-DUP"
 
+_JUDGED_COLUMNS = ("transaction_id", "account_id", "card_id", "merchant_id", "amount", "txn_ts")
 _RECORD = ["batch_id", "source_record_id"]
 _RECORD_SCHEMA = "batch_id BIGINT, source_record_id STRING"
 
@@ -27,27 +27,24 @@ def quarantine_arrivals(transactions: DataFrame, parents: RawFeeds, warehouse: W
     The rules are those of the batch job. The ids seen so far are kept, so that a repeat is found
     however many micro-batches lie between its rows.
     """
-    quarantine = AppendedTable(warehouse, "streams/payment_quarantine", f"{_RECORD_SCHEMA}, rule_id STRING")
-    seen = AppendedTable(warehouse, "streams/seen_payments", f"{_RECORD_SCHEMA}, copies BIGINT")
+    quarantine = AppendedTable(warehouse, "streams/payment_quarantine", f"{_RECORD_SCHEMA}, rule_id STRING", ["batch_id"])
+    seen = AppendedTable(warehouse, "streams/seen_payments", f"{_RECORD_SCHEMA}, copies BIGINT", ["batch_id"])
 
     def judge(arrived: DataFrame, number: int) -> None:
-        batches = [row[0] for row in arrived.select("_batch_id").distinct().collect()] or [None]
+        ids = summarise(arrived, ["_batch_id AS batch_id", "_source_record_id AS source_record_id"], copies="count(*)")
+        batches = [row.batch_id for row in seen.append(ids, number).select("batch_id").distinct().collect()]
 
         def rows_of(feed: str) -> DataFrame:
             return arrived if feed == "transactions" else parents.rows(feed).where(one_of("_batch_id", batches))
 
-        ids = summarise(arrived, ["_batch_id AS batch_id", "_source_record_id AS source_record_id"], copies="count(*)")
-        seen.append(ids, number)
-        so_far = summarise(seen.read(before=number + 1).where(one_of("batch_id", batches)), _RECORD, total="sum(copies)")
-        repeated = so_far.where("total > 1").selectExpr(*_RECORD, f"{literal(REPEATED_ID_RULE)} AS rule_id")
+        so_far = seen.read(before=number + 1).where(one_of("batch_id", batches))
+        repeated = summarise(so_far, _RECORD, total="sum(copies)").where("total > 1")
         failing = raw_findings(Surroundings(run_date, rows_of, within=("_batch_id",)), ROW_RULES)
-        found = failing.select(*repeated.columns).unionByName(repeated)
-        quarantine.append(found.join(quarantine.read(before=number), found.columns, "anti") if number else found, number)
-
-    def judge_cached(arrived: DataFrame, number: int) -> None:
-        with cached(spread(arrived)) as rows:
-            judge(rows, number)
-
-    needed = transactions.drop("_record_hash", "_source_file", "_ingest_ts", "_run_id")
-    drain(needed, warehouse.path("control/progress/payment_quarantine"), judge_cached)
-    return quarantine.read()
+        found = failing.select(*_RECORD, "rule_id").union(repeated.selectExpr(*_RECORD, literal(REPEATED_ID_RULE)))
+        if number:
+            found = found.join(quarantine.read(before=number).where(one_of("batch_id", batches)), found.columns, "anti")
+        quarantine.append(found, number)
+
+    needed = transactions.select(*_JUDGED_COLUMNS, "_batch_id", "_source_record_id")
+    drain(needed, warehouse.path("control/progress/payment_quarantine"), judge)
+    return quarantine.read().select(*_RECORD, "rule_id")

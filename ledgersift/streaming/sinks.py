@@ -24,13 +24,15 @@ class AppendedTable:
     warehouse: Warehouse
     name: str
     schema: str
+    partition_by: Sequence[str] = ()
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add the rows of a micro-batch, replacing those of an earlier attempt at it."""
+    def append(self, rows: DataFrame, number: int) -> DataFrame:
+        """Add the rows of a micro-batch, replacing those of an earlier attempt, and read them back."""
+        folder = f"{self.name}/_micro_batch={number}"
         if number == 0:
-            self.warehouse.write(self.name, rows.selectExpr("*", "0 AS _micro_batch"), ["_micro_batch"])
-        else:
-            self.warehouse.write(f"{self.name}/_micro_batch={number}", rows)
+            self.warehouse.write(self.name, rows.limit(0).selectExpr("*", "0 AS _micro_batch"), ["_micro_batch"])
+        self.warehouse.write(folder, rows, self.partition_by)
+        return self.warehouse.read(folder, self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before a given one."""
@@ -77,7 +79,7 @@ class MergedTable:
     def _merged(self, arriving: DataFrame) -> DataFrame:
         buckets = self._bucket_count()
         touched = [row[0] for row in self._bucketed(arriving, buckets).select("_bucket").distinct().collect()]
-        known = self._stored(self.name).where(one_of("_bucket", touched or [None])).drop(*BUCKET_COLUMNS)
+        known = self._stored(self.name).where(one_of("_bucket", touched)).drop(*BUCKET_COLUMNS)
         return self._bucketed(self.combine(known.unionByName(arriving)), buckets)
 
     def _bucket_count(self) -> int:
