@@ -60,7 +60,8 @@ class Layout:
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the trimmed fields of each file's first line; null for a file without lines."""
-    return files.selectExpr("*", f"{csv_text.header_fields('content')} AS header")
+    with_line = files.selectExpr("*", f"{csv_text.first_line('content')} AS _line")
+    return with_line.selectExpr(*files.columns, f"{csv_text.header_fields('_line')} AS header")
 
 
 def parse_records(files: DataFrame, layout: Layout) -> DataFrame:
@@ -77,7 +78,7 @@ def parse_records(files: DataFrame, layout: Layout) -> DataFrame:
         "file_name", "modified_at", "batch_id", "_positions", "_width", f"explode({csv_text.records('content')}) AS _line"
     )
     split = lines.selectExpr("*", f"{csv_text.fields('_line')} AS _fields").selectExpr(
-        "*", f"size(_fields) < _width OR {csv_text.has_unclosed_quote('_line')} AS _is_broken"
+        "*", f"size(_fields) < _width OR {csv_text.ends_inside_quotes('_line')} AS _is_broken"
     )
     values = {
         slot: f"IF(_is_broken, NULL, nullif(get(_fields, _positions[{i}]), ''))" for i, slot in enumerate(slots.values())

@@ -9,11 +9,11 @@ import logging
 from collections.abc import Collection, Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgersift.bronze.records import METADATA_SCHEMA, Layout, parse_records, with_header
+from ledgersift.bronze.records import METADATA_SCHEMA, METADATA_TYPES, Layout, parse_records, with_header
 from ledgersift.concurrency import map_in_parallel
 from ledgersift.errors import ValidationError
 from ledgersift.functions.csv_text import column_names
@@ -44,25 +44,15 @@ class BronzeTables(RawFeeds):
         self.warehouse = warehouse
         markers = filesystem.glob(self.spark, warehouse.path(f"{_LEDGER}/_load_id=*/_SUCCESS"))
         self.last_load = max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=0)
-        self._declared_rows: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def load(self, files: DataFrame) -> None:
         """Append the records of those landed CSV files that the tables don't hold yet."""
-        load = self.last_load + 1
-        new = csv_files(files)
+        unseen = csv_files(files)
         if self.last_load:
-            new = lookup(new, self.ledger().select("feed", "file_name"), ["feed", "file_name"], "anti")
-        with cached(with_header(new)) as new:
-            entries = new.selectExpr("feed", "file_name", "modified_at", "header", f"{load} AS _load_id").distinct()
-            names = _header_names(self.ledger().unionByName(entries), load)
-            layouts = _layouts(names)
-            feeds = sorted({name.feed for name in names if name.new_files})
-            for feed in feeds:
-                _warn_of_drift(layouts[feed], [name for name in names if name.feed == feed], load)
-            if feeds:
-                map_in_parallel(new.sparkSession, lambda feed: self._append(new, layouts[feed], load), feeds)
-                self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries.drop("_load_id"))
-                self.last_load, self._declared_rows = load, {}
+            unseen = lookup(unseen, self.ledger().select("feed", "file_name"), ["feed", "file_name"], "anti")
+        with cached(with_header(unseen)) as new:
+            self._append(new, self.last_load + 1)
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its header."""
@@ -78,33 +68,51 @@ class BronzeTables(RawFeeds):
 
     def metadata(self, feeds: Iterable[str]) -> DataFrame:
         """``feed`` and the metadata columns of all rows of the given feeds."""
-        tables = [self._committed(_table_name(feed), METADATA_SCHEMA).withColumn("feed", F.lit(feed)) for feed in feeds]
-        return union_all(tables or [empty_table(self.spark, f"{METADATA_SCHEMA}, feed STRING")])
+        tables = map_in_parallel(self.spark, self._open, feeds)
+        labelled = [rows.selectExpr(*METADATA_TYPES).withColumn("feed", F.lit(feed)) for feed, rows in tables.items()]
+        return union_all(labelled or [empty_table(self.spark, f"{METADATA_SCHEMA}, feed STRING")])
 
     def rows(self, feed: str) -> DataFrame:
-        if feed not in self._declared_rows:
-            columns = FEEDS[feed].stored_columns
-            schema = ", ".join([*(f"{name} STRING" for name in columns), METADATA_SCHEMA])
-            self._declared_rows[feed] = self._committed(_table_name(feed), schema).select(*columns, *LINEAGE_COLUMNS)
-        return self._declared_rows[feed]
+        return self._open(feed).selectExpr(*FEEDS[feed].stored_columns, *LINEAGE_COLUMNS)
 
     def stored_types(self, feeds: Collection[str]) -> dict[str, dict[str, str]]:
         delivered = _header_names(self.ledger(), self.last_load)
         return {feed: {each.name: "string" for each in delivered if each.feed == feed and each.name} for feed in feeds}
 
-    def _append(self, files: DataFrame, layout: Layout, load: int) -> None:
-        malformed = Observation()
-        rows = parse_records(files.where(F.col("feed") == layout.feed), layout).observe(
-            malformed, F.count("_rescued_data").alias("rescued"), F.count("_corrupt_record").alias("corrupt")
-        )
-        self.warehouse.write(f"{_table_name(layout.feed)}/_load_id={load}", rows, ["_batch_id"])
-        if any(malformed.get.values()):
-            log.warning("Load %d of %s has malformed records: %s", load, layout.feed, malformed.get)
+    def _append(self, files: DataFrame, load: int) -> None:
+        entries = files.select("feed", "file_name", "modified_at", "header").distinct()
+        names = _header_names(self.ledger().unionByName(entries.withColumn("_load_id", F.lit(load))), load)
+        layouts = _layouts(names)
+        feeds = sorted({name.feed for name in names if name.new_files})
+        if not feeds:
+            return
+
+        def write_records(feed: str) -> None:
+            rows = parse_records(files.where(F.col("feed") == feed), layouts[feed])
+            self.warehouse.write(f"{_table_name(feed)}/_load_id={load}", rows, ["_batch_id"])
+            _warn_of_drift(layouts[feed], [name for name in names if name.feed == feed], load)
+
+        map_in_parallel(files.sparkSession, write_records, feeds)
+        self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries)
+        self.last_load, self._opened = load, {}
+        self._warn_of_malformed_records(feeds)
+
+    def _warn_of_malformed_records(self, feeds: Iterable[str]) -> None:
+        is_malformed = "_rescued_data IS NOT NULL OR _corrupt_record IS NOT NULL"
+        malformed = self.metadata(feeds).where(f"_load_id = {self.last_load} AND ({is_malformed})")
+        counts = summarise(malformed, ["feed"], rescued="count(_rescued_data)", corrupt="count(_corrupt_record)")
+        for feed, rescued, corrupt in counts.collect():
+            log.warning("Load %d of %s has %d rescued and %d corrupt rows", self.last_load, feed, rescued, corrupt)
+
+    def _open(self, feed: str) -> DataFrame:
+        """A table's declared and metadata columns. Its files are listed once per load."""
+        if feed not in self._opened:
+            declared = [f"{name} STRING" for name in FEEDS[feed].stored_columns] if feed in FEEDS else []
+            self._opened[feed] = self._committed(_table_name(feed), ", ".join([*declared, METADATA_SCHEMA]))
+        return self._opened[feed]
 
     def _committed(self, table: str, schema: StructType | str) -> DataFrame:
-        if not self.last_load or not self.warehouse.exists(table):
-            return empty_table(self.spark, schema)
-        return self.warehouse.read(table, schema).where(f"_load_id <= {self.last_load}")
+        return self.warehouse.read_or_empty(table, schema).where(f"_load_id <= {self.last_load}")
 
 
 def _table_name(feed: str) -> str:

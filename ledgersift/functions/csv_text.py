@@ -17,7 +17,7 @@ _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_PLAIN}'
 _LINE = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-_UNCLOSED_LINE = rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}'
+_UNCLOSED = rf'(?:{_FIELD}(?:,|\r?\n))*+"{_INSIDE_QUOTES}'
 
 
 def without_byte_order_marks(content: str) -> str:
@@ -25,11 +25,14 @@ def without_byte_order_marks(content: str) -> str:
     return f"trim(LEADING '{BYTE_ORDER_MARK}' FROM {content})"
 
 
-def header_fields(content: str) -> str:
-    """The trimmed fields of the first non-empty line, by position; null if there is no such line."""
-    first_line = f"regexp_extract({without_byte_order_marks(content)}, r'{_LINE}', 0)"
-    names = f"transform({fields('first_line')}, name -> trim(name))"
-    return f"transform(array({first_line}), first_line -> IF(first_line = '', NULL, {names}))[0]"
+def first_line(content: str) -> str:
+    """The first non-empty line of a file; empty text if there is none."""
+    return f"regexp_extract({without_byte_order_marks(content)}, r'{_LINE}', 0)"
+
+
+def header_fields(line: str) -> str:
+    """The trimmed fields of a :func:`first_line`, by position; null if there is no such line."""
+    return f"IF({line} = '', NULL, transform({fields(line)}, name -> trim(name)))"
 
 
 def column_names(header: str) -> str:
@@ -52,6 +55,6 @@ def fields(line: str) -> str:
     return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def has_unclosed_quote(line: str) -> str:
-    """True if a line ends inside quotes."""
-    return f"""(contains({line}, '"') AND {matches(line, _UNCLOSED_LINE)})"""
+def ends_inside_quotes(text: str) -> str:
+    """True if one or more lines, which start outside quotes, leave a quote open."""
+    return f"""(contains({text}, '"') AND {matches(text, _UNCLOSED)})"""

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.functions.sql import literal
 from ledgersift.gold.build import publish_gold, publish_mart, silver_for
 from ledgersift.gold.dimensions import link_warnings
-from ledgersift.gold.models import DOCUMENT_TABLES, MART, METADATA_COLUMNS, MODELS, PUBLISHED_TABLES
+from ledgersift.gold.models import DOCUMENT_TABLES, MART, MODELS, PROVENANCE_COLUMNS, PUBLISHED_TABLES, QUALITY_COLUMNS
 from ledgersift.operators.frames import constant_table, stack, summarise, union_all
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
 from ledgersift.sources.warehouse import Warehouse
 
-_QUALITY = ("quality_status", "warning_flags")
+# The models whose quality is worth showing, because clean input can still leave rows incomplete.
+_WITH_PARTIAL_ROWS = ("dim_merchant", "fact_consumer_transaction", "fact_consumer_dispute")
 
 # The small dimensions, each with the column that names its members.
 _SMALL_DIMENSIONS = {
@@ -38,13 +39,13 @@ def gold_small_dimensions(spark: SparkSession, source_dir: str, settings: Settin
     ]
     calendar = ["date_id", "year", "month", "quarter", "is_weekend"]
     return union_all(members, fill_missing=True).select(
-        "model", "member_key", "name", "decimals", *calendar, "is_unknown", *_QUALITY
+        "model", "member_key", "name", "decimals", *calendar, "is_unknown", *QUALITY_COLUMNS
     )
 
 
 def gold_dim_merchant(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the merchants with their categories, and a member for the unknown merchant."""
-    return _model(spark, source_dir, settings, "dim_merchant", keep=_QUALITY)
+    return _model(spark, source_dir, settings, "dim_merchant")
 
 
 def gold_dim_case(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,12 +65,12 @@ def gold_dim_consumer_card(spark: SparkSession, source_dir: str, settings: Setti
 
 def gold_fact_consumer_transaction(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the payments that customers may see as their own."""
-    return _model(spark, source_dir, settings, "fact_consumer_transaction", keep=_QUALITY)
+    return _model(spark, source_dir, settings, "fact_consumer_transaction")
 
 
 def gold_fact_consumer_dispute(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the disputes that customers may see as their own."""
-    return _model(spark, source_dir, settings, "fact_consumer_dispute", keep=_QUALITY)
+    return _model(spark, source_dir, settings, "fact_consumer_dispute")
 
 
 def gold_fact_case_transaction(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,7 +111,7 @@ def gold_fact_case_party_summary(spark: SparkSession, source_dir: str, settings:
 def gold_investigation_context(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the nested document of each case, and return it with any continuation pages."""
     pages = union_all(_publish(spark, source_dir, settings, DOCUMENT_TABLES).values())
-    return _business_columns(pages, keep=_QUALITY)
+    return pages.drop(*PROVENANCE_COLUMNS)
 
 
 def gold_build_all(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -140,9 +141,6 @@ def _publish(spark: SparkSession, source_dir: str, settings: Settings, models: C
     return publish_gold(silver, batches, models, Warehouse.for_run(spark, settings))
 
 
-def _model(spark: SparkSession, source_dir: str, settings: Settings, name: str, keep: Collection[str] = ()) -> DataFrame:
-    return _business_columns(_publish(spark, source_dir, settings, [name])[name], keep)
-
-
-def _business_columns(rows: DataFrame, keep: Collection[str]) -> DataFrame:
-    return rows.drop(*(name for name in METADATA_COLUMNS if name not in keep))
+def _model(spark: SparkSession, source_dir: str, settings: Settings, name: str) -> DataFrame:
+    rows = _publish(spark, source_dir, settings, [name])[name].drop(*PROVENANCE_COLUMNS)
+    return rows if name in _WITH_PARTIAL_ROWS else rows.drop(*QUALITY_COLUMNS)

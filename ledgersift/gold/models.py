@@ -10,15 +10,8 @@ from ledgersift.functions.lineage import run_name
 from ledgersift.functions.sql import literal, named
 from ledgersift.gold import case_facts, consumer, dimensions, documents
 
-METADATA_COLUMNS = (
-    "quality_status",
-    "warning_flags",
-    "pipeline_run_id",
-    "batch_id",
-    "last_refreshed_at",
-    "source_references",
-    "usage_restrictions",
-)
+QUALITY_COLUMNS = ("quality_status", "warning_flags")
+PROVENANCE_COLUMNS = ("pipeline_run_id", "batch_id", "last_refreshed_at", "source_references", "usage_restrictions")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.concurrency import map_in_parallel
 from ledgersift.gold.build import derive_gold, silver_inputs
+from ledgersift.gold.models import PROVENANCE_COLUMNS
 from ledgersift.governance import leaks, masking, tokens
 from ledgersift.governance.classification import DEFAULT_ROLE, PRIVILEGED_ROLE, classified_columns
 from ledgersift.settings import DEFAULTS, Settings
@@ -70,7 +71,7 @@ def context_leak_scan(spark: SparkSession, source_dir: str, settings: Settings =
     feeds = silver_inputs(["case_pages"])
     snapshot = snapshot_for(spark, source_dir, feeds)
     gold = derive_gold(derive_silver(snapshot, settings, feeds), snapshot.batches, ["case_pages"] * 2)
-    documents = gold["case_pages"].drop("source_references")
-    leaks.refuse_identifying_fields("investigation_context", documents.schema)
+    leaks.refuse_identifying_fields("investigation_context", gold["case_pages"].schema)
+    documents = gold["case_pages"].drop(*PROVENANCE_COLUMNS)
     leaks.refuse_held_cases(documents, snapshot.rows("investigation_cases"))
     return leaks.scan_for_leaks(documents, "case_id")

@@ -142,16 +142,23 @@ def aggregate(
     Raises:
         PolicyError: For an unknown measure or field, or for amounts that could mix currencies.
     """
+    check_measures(offered, measures, by, where)
+    if unknown := sorted({*by, *(each.field for each in where)} - set(rows.columns)):
+        raise PolicyError(f"Unknown fields: {', '.join(unknown)}")
+    return summarise(filtered(rows, where), by, **{name: offered[name].sql for name in measures})
+
+
+def check_measures(
+    offered: Mapping[str, Measure], measures: Sequence[str], by: Sequence[str], where: Sequence[Filter]
+) -> None:
+    """Raise :class:`PolicyError` unless the measures are offered and keep currencies apart."""
     if not measures:
         raise PolicyError("Name at least one measure.")
     if unknown := sorted(set(measures) - offered.keys()):
         raise PolicyError(f"Unknown measures: {', '.join(unknown)}")
-    if unknown := sorted({*by, *(each.field for each in where)} - set(rows.columns)):
-        raise PolicyError(f"Unknown fields: {', '.join(unknown)}")
     one_currency = CURRENCY in by or any(each.field == CURRENCY and each.fixes_one_value for each in where)
     if not one_currency and any(offered[name].is_money for name in measures):
         raise PolicyError(f"Amounts must be grouped by {CURRENCY} or filtered to a single one.")
-    return summarise(filtered(rows, where), by, **{name: offered[name].sql for name in measures})
 
 
 def filtered(rows: DataFrame, where: Sequence[Filter]) -> DataFrame:

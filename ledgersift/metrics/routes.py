@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.errors import PolicyError
 from ledgersift.gold.models import DOCUMENT_TABLES
-from ledgersift.metrics.query import Filter, Query, filtered
+from ledgersift.metrics.query import Filter, Query, check_measures, filtered
 from ledgersift.metrics.views import VIEWS
 from ledgersift.operators.frames import union_all
 
@@ -88,14 +88,14 @@ class Request:
 
     def __post_init__(self) -> None:
         if self.route == CASE_DETAIL_LOOKUP:
-            if self.measures or self.by or [(each.field, each.operator) for each in self.where] != [("case_id", "equals")]:
+            filters = [(each.field, each.operator) for each in self.where]
+            if self.measures or self.by or filters != [("case_id", "equals")]:
                 raise PolicyError("A case is looked up by one 'equals' filter on case_id, and nothing else.")
             return
         if self.route not in ROUTES:
             raise PolicyError(f"Unknown route: {self.route}")
         route = ROUTES[self.route]
-        refused = [f"measure {name}" for name in self.measures if name not in VIEWS[route.model].measures]
-        refused += [f"grouping by {name}" for name in self.by if name not in (*route.fields, route.time_field)]
+        refused = [f"grouping by {name}" for name in self.by if name not in (*route.fields, route.time_field)]
         refused += [
             f"filter {each.field} {each.operator}"
             for each in self.where
@@ -103,6 +103,7 @@ class Request:
         ]
         if refused:
             raise PolicyError(f"Route {self.route} doesn't offer: {', '.join(refused)}")
+        check_measures(VIEWS[route.model].measures, self.measures, self.by, self.where)
 
     @property
     def models(self) -> list[str]:

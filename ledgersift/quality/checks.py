@@ -20,6 +20,7 @@ from ledgersift.functions.sql import json_object, labels_met, literal, named
 from ledgersift.functions.text import filled
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.operators.joins import Lookup, enrich
+from ledgersift.operators.staging import stage_if_costly
 from ledgersift.quality.registry import RULES, rule_ids
 from ledgersift.sources.feeds import FEEDS
 
@@ -110,7 +111,8 @@ class Siblings(Fact):
         found = ("found", "IF(count(*) > 1, true, NULL)")
         values = {self.value(name): sql for name, sql in (found, *self.aggregates)}
         groups = summarise(around.raw(self.feed), [*self.columns, *around.within], **values)
-        return Lookup(groups.where(self.found), groups.columns[: -len(values)], nulls_match=True)
+        # Repeats are usually few, but only their written size proves that they can be broadcast.
+        return Lookup(stage_if_costly(groups.where(self.found)), groups.columns[: -len(values)], nulls_match=True)
 
 
 def namesakes(alias: str, rule_id: str) -> Siblings:

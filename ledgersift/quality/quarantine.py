@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.lineage import run_name
 from ledgersift.functions.sql import any_of, literal, named, one_of
-from ledgersift.operators.frames import empty_table
 from ledgersift.operators.joins import lookup
+from ledgersift.operators.staging import stage_if_costly
 from ledgersift.quality.checks import Surroundings
 from ledgersift.quality.raw_rules import BRONZE_RULES, feeds_read_by, raw_findings
-from ledgersift.quality.registry import QUARANTINED, registry_table
+from ledgersift.quality.registry import QUARANTINED, RULES, registry_table
 from ledgersift.settings import Settings
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
@@ -60,9 +60,7 @@ class Quarantine:
 
     def read(self) -> DataFrame:
         """The stored rows of all runs."""
-        if not self._warehouse.exists(TABLE):
-            return empty_table(self._warehouse.spark, SCHEMA)
-        return self._warehouse.read(TABLE, SCHEMA).select(*COLUMNS)
+        return self._warehouse.read_or_empty(TABLE, SCHEMA).select(*COLUMNS)
 
     def read_run(self, run: str) -> DataFrame:
         """The stored rows of one run, without listing the files of the others."""
@@ -101,14 +99,14 @@ def quarantine_snapshot(
     return quarantine.read_run(run)
 
 
-def blocked_records(quarantined: DataFrame) -> DataFrame:
-    """The distinct ``source_table`` and ``source_record_id`` that are blocked; warnings block nothing."""
-    blocking = quarantined.where(f"disposition = {literal(QUARANTINED)}")
-    return blocking.select("source_table", "source_record_id").distinct()
+def blocked_records(findings: DataFrame) -> DataFrame:
+    """The distinct ``source_table`` and ``source_record_id`` that findings block; warnings block nothing."""
+    warnings = [rule_id for rule_id, rule in RULES.items() if rule.disposition != QUARANTINED]
+    return findings.where(f"NOT {one_of('rule_id', warnings)}").select("source_table", "source_record_id").distinct()
 
 
-def without_blocked(rows: DataFrame, feed: str, quarantined: DataFrame) -> DataFrame:
-    """The rows of a feed whose record id no quarantine row blocks."""
-    own = blocked_records(quarantined.where(f"source_table = {literal(feed)}"))
-    blocked = own.selectExpr("source_record_id AS _source_record_id")
+def without_blocked(rows: DataFrame, feed: str, findings: DataFrame) -> DataFrame:
+    """The rows of a feed whose record id no finding, or quarantine row, blocks."""
+    own = blocked_records(findings.where(f"source_table = {literal(feed)}"))
+    blocked = stage_if_costly(own.selectExpr("source_record_id AS _source_record_id"))
     return lookup(rows, blocked, ["_source_record_id"], "anti").select(*rows.columns)

@@ -17,6 +17,8 @@ class Settings:
         salt: The secret that goes into tokens and hashes. The default is for trials only.
         files_per_batch: The most files that a stream takes on in one micro-batch, which bounds the
             work lost by a stop. Without a number, it takes all that are there.
+        keep_latest_copy: Cleaning normally removes all rows of a repeated key, as nothing tells
+            which is right. With this, it judges the latest of them as if it were the only one.
     """
 
     run_date: date = date(2026, 7, 6)
@@ -24,6 +26,7 @@ class Settings:
     role: str = "account_users"
     salt: str = field(default="demo-salt", repr=False)
     files_per_batch: int | None = None
+    keep_latest_copy: bool = False
 
 
 DEFAULTS = Settings()

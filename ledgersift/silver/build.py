@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.concurrency import in_dependency_order, in_parallel, map_in_parallel, with_inputs
 from ledgersift.functions.lineage import run_name
+from ledgersift.functions.reading import read_as
 from ledgersift.governance.classification import classification_table
+from ledgersift.operators.ranking import greatest_row
 from ledgersift.operators.staging import is_small, stage_if_costly, staged
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, CleanParent, Surroundings
@@ -42,6 +44,20 @@ def snapshot_for(spark: SparkSession, source_dir: str, feeds: Iterable[str]) ->
     return Snapshot.latest(FeedExport(spark, source_dir), ancestry(feeds))
 
 
+def surroundings(snapshot: Snapshot, settings: Settings, clean: Mapping[str, DataFrame]) -> Surroundings:
+    """What cleaning judges a feed against: the snapshot, and the clean tables built from it."""
+
+    def raw_rows(name: str) -> DataFrame:
+        feed, rows = FEEDS[name], snapshot.rows(name)
+        if not settings.keep_latest_copy:
+            return rows
+        took_effect = read_as("effective_at", "timestamp") if "effective_at" in feed.columns else "0"
+        dated = rows.selectExpr("*", f"{took_effect} AS _took_effect")
+        return greatest_row(dated, feed.key, ["_took_effect", "_ingest_ts"]).drop("_took_effect")
+
+    return Surroundings(settings.run_date, raw_rows, clean)
+
+
 def derive_silver(snapshot: Snapshot, settings: Settings, feeds: Iterable[str]) -> dict[str, DataFrame]:
     """The clean rows of ``feeds``, without publishing anything.
 
@@ -86,7 +102,7 @@ def silver_findings(snapshot: Snapshot, settings: Settings, wanted: Sequence[Che
     per_feed = checks.by_feed(wanted)
     consulted = {(check.feed, fact) for check in wanted for fact in check.needs if isinstance(fact, CleanParent)}
     clean = derive_silver(snapshot, settings, [parent.feed for _, parent in consulted])
-    around = Surroundings(settings.run_date, snapshot.rows, clean)
+    around = surroundings(snapshot, settings, clean)
 
     def failures(feed: str) -> DataFrame:
         return Verdicts.of(CLEANINGS[feed], around, per_feed[feed]).failures()
@@ -106,7 +122,7 @@ def _build(
     quarantine = Quarantine(warehouse) if published else None
 
     def build(feed: str, parents: Mapping[str, DataFrame]) -> DataFrame:
-        verdicts = Verdicts.of(CLEANINGS[feed], Surroundings(settings.run_date, snapshot.rows, parents))
+        verdicts = Verdicts.of(CLEANINGS[feed], surroundings(snapshot, settings, parents))
         if feed in published:
             return _publish(verdicts, snapshot.batches[feed], warehouse, quarantine)
         uses = [parent for parent in consulted if parent.feed == feed]

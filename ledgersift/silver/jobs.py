@@ -5,20 +5,19 @@ parents that it needs from the same snapshot, so it doesn't depend on what other
 """
 
 from collections.abc import Collection, Mapping
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.concurrency import in_parallel
+from ledgersift.concurrency import map_in_parallel
 from ledgersift.functions.lineage import LINEAGE_COLUMNS, run_name
 from ledgersift.functions.sql import literal
 from ledgersift.operators.frames import summarise, union_all
-from ledgersift.quality.checks import Check, Surroundings
+from ledgersift.quality.checks import Check
 from ledgersift.quality.quarantine import Quarantine
 from ledgersift.quality.registry import rule_ids
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver import lineage
-from ledgersift.silver.build import derive_silver, publish_layer, publish_silver, silver_findings, snapshot_for
+from ledgersift.silver import build, lineage
 from ledgersift.silver.cleaning import CLEANINGS
 from ledgersift.silver.verdicts import Verdicts
 from ledgersift.sources.feeds import CODE_LISTS, FEEDS
@@ -49,6 +48,11 @@ def silver_cards(spark: SparkSession, source_dir: str, settings: Settings = DEFA
     return _table(spark, source_dir, settings, "cards")
 
 
+def silver_cards_keep_latest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the cards as they are if a repeated card, account or customer keeps its latest row."""
+    return _table(spark, source_dir, replace(settings, keep_latest_copy=True), "cards")
+
+
 def silver_merchants(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the last loaded version of each merchant whose versions are all sound."""
     return _table(spark, source_dir, settings, "merchants")
@@ -119,31 +123,32 @@ def silver_lookups(spark: SparkSession, source_dir: str, settings: Settings = DE
 
 def silver_build_all(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish all 25 Silver tables from one batch, and account for every input row."""
-    snapshot = snapshot_for(spark, source_dir, FEEDS)
-    return _row_accounts(snapshot, publish_layer(snapshot, settings, Warehouse.for_run(spark, settings)))
+    snapshot = build.snapshot_for(spark, source_dir, FEEDS)
+    return _row_accounts(snapshot, build.publish_layer(snapshot, settings, Warehouse.for_run(spark, settings)))
 
 
 def silver_quarantine_table(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store every finding of cleaning, for all feeds, with its rule, its reason and the raw row."""
     checked = [feed for feed, cleaning in CLEANINGS.items() if cleaning.all_checks]
-    snapshot = snapshot_for(spark, source_dir, checked)
+    snapshot = build.snapshot_for(spark, source_dir, checked)
     quarantine = Quarantine(Warehouse.for_run(spark, settings))
     checks = [check for feed in checked for check in CLEANINGS[feed].all_checks]
     run = run_name(snapshot.common_batch())
-    quarantine.replace_run(run, silver_findings(snapshot, settings, checks))
+    quarantine.replace_run(run, build.silver_findings(snapshot, settings, checks))
     return quarantine.read_run(run)
 
 
 def silver_removal_reasons(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count each feed's rows by their fate: kept, or the first reason for removal, rule or not."""
-    snapshot = snapshot_for(spark, source_dir, FEEDS)
+    snapshot = build.snapshot_for(spark, source_dir, FEEDS)
     parents = [parent.feed for cleaning in CLEANINGS.values() for parent in cleaning.parents]
-    around = Surroundings(settings.run_date, snapshot.rows, derive_silver(snapshot, settings, parents))
-    outcomes = union_all(
-        Verdicts.of(cleaning, around).outcomes().selectExpr(f"{literal(feed)} AS feed", "*")
-        for feed, cleaning in CLEANINGS.items()
-    )
-    return summarise(outcomes, ["feed", "outcome"], row_count="sum(row_count)")
+    around = build.surroundings(snapshot, settings, build.derive_silver(snapshot, settings, parents))
+
+    def outcomes(feed: str) -> DataFrame:
+        return Verdicts.of(CLEANINGS[feed], around).outcomes().selectExpr(f"{literal(feed)} AS feed", "*")
+
+    counted = union_all(map_in_parallel(spark, outcomes, FEEDS).values())
+    return summarise(counted, ["feed", "outcome"], row_count="sum(row_count)")
 
 
 def quarantine_master_first_match(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,13 +179,13 @@ def quarantine_cascade_rules(spark: SparkSession, source_dir: str, settings: Set
 
 def cascade_root_causes(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name for each lost record the ancestor that caused it, to see which repair recovers most."""
-    snapshot = snapshot_for(spark, source_dir, lineage.PAYMENT_CHAIN)
-    return lineage.root_causes(snapshot, derive_silver(snapshot, settings, lineage.PAYMENT_CHAIN))
+    snapshot = build.snapshot_for(spark, source_dir, lineage.PAYMENT_CHAIN)
+    return lineage.root_causes(snapshot, build.derive_silver(snapshot, settings, lineage.PAYMENT_CHAIN))
 
 
 def _tables(spark: SparkSession, source_dir: str, settings: Settings, feeds: Collection[str]) -> dict[str, DataFrame]:
-    snapshot = snapshot_for(spark, source_dir, feeds)
-    tables = publish_silver(snapshot, settings, feeds, Warehouse.for_run(spark, settings))
+    snapshot = build.snapshot_for(spark, source_dir, feeds)
+    tables = build.publish_silver(snapshot, settings, feeds, Warehouse.for_run(spark, settings))
     return {feed: rows.drop(*LINEAGE_COLUMNS) for feed, rows in tables.items()}
 
 
@@ -189,7 +194,7 @@ def _table(spark: SparkSession, source_dir: str, settings: Settings, feed: str)
 
 
 def _findings(spark: SparkSession, source_dir: str, settings: Settings, checks: list[Check]) -> DataFrame:
-    return silver_findings(snapshot_for(spark, source_dir, {check.feed for check in checks}), settings, checks)
+    return build.silver_findings(build.snapshot_for(spark, source_dir, {check.feed for check in checks}), settings, checks)
 
 
 def _row_accounts(snapshot: Snapshot, silver: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,7 +22,10 @@ def exported_file_stream(spark: SparkSession, source_dir: str, files_per_batch:
 
 
 def folder_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land in ``<landing_dir>/<feed>/``, as a stream."""
+    """The files that land in ``<landing_dir>/<feed>/`` as a stream, also with ``path`` and ``length``.
+
+    A file isn't opened if its content isn't selected or a filter on its length excludes it.
+    """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
     reader = file_reader(spark, schema, files_per_batch).option("pathGlobFilter", "*.[cC][sS][vV]")
     return reader.load(f"{landing_dir}/*/", format="binaryFile").selectExpr(
@@ -30,6 +33,8 @@ def folder_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
         "split_part(path, '/', -2) AS feed",
         f"{as_utc_wall_clock('modificationTime')} AS modified_at",
         "string(content) AS content",
+        "path",
+        "length",
     )
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgersift.operators.frames import empty_table
 from ledgersift.settings import Settings
 from ledgersift.sources import filesystem
 
@@ -42,6 +43,10 @@ class Warehouse:
         folders = [self.path(f"{table}/{partition}") for partition in partitions]
         return reader.option("basePath", self.path(table)).parquet(*folders)
 
+    def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
+        """Read a table that may not have been written yet."""
+        return self.read(table, schema) if self.exists(table) else empty_table(self.spark, schema)
+
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace a table, or one partition folder of it, also by no rows at all."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -29,14 +29,14 @@ class AppendedTable:
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add the rows of a micro-batch, replacing those of an earlier attempt, and read them back."""
         folder = f"{self.name}/_micro_batch={number}"
-        if number == 0:
+        if number == 0 and self.warehouse.exists(self.name):
             self.warehouse.write(self.name, rows.limit(0).selectExpr("*", "0 AS _micro_batch"), ["_micro_batch"])
         self.warehouse.write(folder, rows, self.partition_by)
         return self.warehouse.read(folder, self.schema)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the micro-batches before a given one."""
-        rows = self.warehouse.read(self.name, f"{self.schema}, _micro_batch BIGINT")
+        rows = self.warehouse.read_or_empty(self.name, f"{self.schema}, _micro_batch BIGINT")
         return (rows if before is None else rows.where(f"_micro_batch < {before}")).drop("_micro_batch")
 
 
@@ -92,4 +92,4 @@ class MergedTable:
         return rows.selectExpr("*", f"{buckets} AS _buckets", f"pmod(hash({', '.join(self.key)}), {buckets}) AS _bucket")
 
     def _stored(self, table: str) -> DataFrame:
-        return self.warehouse.read(table, f"{self.schema}, _buckets INT, _bucket INT")
+        return self.warehouse.read_or_empty(table, f"{self.schema}, _buckets INT, _bucket INT")

@@ -51,7 +51,7 @@ def maintain_daily_totals(transactions: DataFrame, warehouse: Warehouse, run_dat
         f"{read_as('amount', 'decimal(12,2)')} AS amount",
     )
     drain(deliveries, warehouse.path("control/progress/daily_totals"), update)
-    return warehouse.read(_TOTALS, _TOTALS_SCHEMA)
+    return warehouse.read_or_empty(_TOTALS, _TOTALS_SCHEMA)
 
 
 def _latest_delivery(deliveries: DataFrame) -> DataFrame:

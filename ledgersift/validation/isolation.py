@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.errors import ValidationError
-from ledgersift.gold.models import METADATA_COLUMNS
+from ledgersift.gold.models import PROVENANCE_COLUMNS
 from ledgersift.metrics.consumer import CONSUMER_VIEWS
 from ledgersift.operators.frames import stack, summarise
 
@@ -16,14 +16,13 @@ _OWNED = {
     "own_transactions": "fact_consumer_transaction",
     "own_disputes": "fact_consumer_dispute",
 }
-_LINEAGE = set(METADATA_COLUMNS) - {"quality_status"}
 
 
 def require_safe_views(spark: SparkSession) -> None:
     """Raise :class:`ValidationError` if a published consumer view shows ids or needs no customer."""
     for view in CONSUMER_VIEWS:
         columns = spark.sql(f"SELECT * FROM {view.name}(customer => '')").columns
-        if hidden := [name for name in columns if name.endswith("_id") or name.startswith("_") or name in _LINEAGE]:
+        if hidden := [name for name in columns if _is_internal(name)]:
             raise ValidationError(f"{view.name} shows {', '.join(hidden)}")
         if _is_accepted(spark, f"SELECT * FROM {view.name}()"):
             raise ValidationError(f"{view.name} can be read without naming a customer")
@@ -56,6 +55,10 @@ def rows_per_scope(gold: Mapping[str, DataFrame]) -> DataFrame:
     return counted.select("account_id", "customer_id", *_OWNED, "other_customer_id", "foreign_rows")
 
 
+def _is_internal(column: str) -> bool:
+    return column.endswith("_id") or column.startswith("_") or column in PROVENANCE_COLUMNS
+
+
 def _is_accepted(spark: SparkSession, query: str) -> bool:
     try:
         spark.sql(query)
