@@ -2,7 +2,7 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need a number of passes that is logarithmic in the size of a
-component. Two things cut this further: each task first contracts the edges that it happens to hold,
+component. Two things cut this further: each task first collapses the edges that it happens to hold,
 and components that have become stars leave the computation.
 
 An edge is a row of ``node`` and ``parent``, where the parent is the smaller of the two.
@@ -19,7 +19,7 @@ from ledgersift.operators.frames import summarise, union_all
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.staging import stage
 
-EDGES_PER_CONTRACTION = 1_000_000
+EDGES_PER_CHUNK = 1_000_000
 
 
 def group_by_shared_values(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFrame:
@@ -34,11 +34,11 @@ def group_by_shared_values(rows: DataFrame, member: str, shared: Sequence[str])
     return connected_components(edges).toDF(member, "group_id")
 
 
-def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Tie each ``node`` to the smallest node of its component, its ``parent``, which has no row itself."""
     finished = []
     while True:
-        edges = stage(_contract(edges.select("node", "parent").distinct(), edges_per_contraction).distinct())
+        edges = stage(_collapse(edges.select("node", "parent").distinct(), chunk_size).distinct())
         unsettled = _unsettled_nodes(edges)
         if unsettled.isEmpty():
             return union_all([edges, *finished])
@@ -69,7 +69,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, chunk_size: int) -> DataFrame:
+def _collapse(edges: DataFrame, chunk_size: int) -> DataFrame:
     """Replace each chunk of a task's edges by stars that connect the same nodes.
 
     The helpers are nested so that they travel with the task and executors needn't import this package.
@@ -86,7 +86,7 @@ def _contract(edges: DataFrame, chunk_size: int) -> DataFrame:
         members = np.flatnonzero(root != np.arange(len(nodes)))
         return pa.table({"node": nodes.take(members), "parent": nodes.take(root[members])}).to_batches()
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             held.append(batch)
@@ -97,4 +97,4 @@ def _contract(edges: DataFrame, chunk_size: int) -> DataFrame:
         if size:
             yield from stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(contract, edges.schema.toNullable())
+    return edges.mapInArrow(collapse, edges.schema.toNullable())

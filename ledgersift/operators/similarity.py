@@ -18,7 +18,7 @@ from ledgersift.operators.staging import stage
 MAX_EDITS = 2
 
 # Beyond this many texts under one coarse signature, fine signatures are cheaper than measuring.
-_CROWD = 128
+CROWD = 128
 
 # Fine signatures delete characters. Their number grows with the square of the length, so longer
 # texts blank two of several segments instead.
@@ -29,7 +29,7 @@ _FINE_SEGMENTS = 8
 _GROWTH = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 
 
-def close_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+def close_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int = CROWD) -> DataFrame:
     """The pairs of different texts with equal ``block`` columns and an edit distance of 1 or 2.
 
     Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Pass distinct rows.
@@ -38,8 +38,8 @@ def close_pairs(texts: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     coarse = _segment_signatures(texts, MAX_EDITS + 1)
     sizes = stage(summarise(coarse, ["signature"], holders="count(*)").where("holders > 1"))
     shared = stage(lookup(coarse, sizes, ["signature"], "inner"))
-    signed = [shared.where(f"holders <= {_CROWD}").drop("holders")]
-    crowded = shared.where(f"holders > {_CROWD}")
+    signed = [shared.where(f"holders <= {crowd}").drop("holders")]
+    crowded = shared.where(f"holders > {crowd}")
     if not crowded.isEmpty():
         crowded = crowded.select("block", "text").distinct()
         signed.append(_deletion_signatures(crowded.where(f"length(text) <= {_LONGEST_SHORT_TEXT + MAX_EDITS}")))

@@ -112,6 +112,7 @@ def _add_special_rows(export: Export, added_keys: dict[str, list[str]], chance:
     for payment in export.current("transactions"):
         for case in chance.sample(cases, 2 if chance.random() < 0.03 else 1):
             export.add("case_transactions", {**link, "case_id": case, "transaction_id": payment["transaction_id"]})
+    export.add("employees", {**export.current("employees")[0], "employee_id": "namesake", "email": "other@b.test"})
     export.add("cards", {**card, "card_id": "  ", "status": "closed"})
     export.add("transaction_devices", {**device, "device_id": f" {device['device_id']}"}, {**device, "feed": "unlisted"})
     export.add("channels", {**export.current("channels")[0], "code": "kiosk", "detail": "stray", "year": "x"})
