@@ -19,7 +19,9 @@ from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
 from ledgersift.sources.raw import RawFeeds
 
-_FILL_SCHEMA = "feed STRING, column_name STRING, batch_id BIGINT, row_count BIGINT, filled_rows BIGINT, is_added BOOLEAN"
+_FILL_SCHEMA = (
+    "feed STRING, column_name STRING, batch_id BIGINT, row_count BIGINT, filled_rows BIGINT, is_added BOOLEAN"
+)
 
 
 def pending_files(files: DataFrame, raw: RawFeeds) -> DataFrame:

@@ -60,7 +60,8 @@ def batch_layout_audit(spark: SparkSession, source_dir: str, settings: Settings
 
 def bronze_batch_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the files and rows of every loaded batch, with the change against the batch before."""
-    files = summarise(FeedExport(spark, source_dir).deliveries(FEEDS), ["feed", "batch_id", "source_file"], rows="count(*)")
+    deliveries = FeedExport(spark, source_dir).deliveries(FEEDS)
+    files = summarise(deliveries, ["feed", "batch_id", "source_file"], rows="count(*)")
     return summarise(files, ["feed", "batch_id"], file_count="count(*)", row_count="sum(rows)").selectExpr(
         "feed",
         "batch_id",

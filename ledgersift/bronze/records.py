@@ -74,14 +74,14 @@ def parse_records(files: DataFrame, layout: Layout) -> DataFrame:
     slots = {name: name for name in layout.declared} | {name: f"_added_{i}" for i, name in enumerate(layout.added)}
     positions = [F.array_position("header", name).cast("int") - 1 for name in slots]
     located = files.withColumns({"_positions": F.array(*positions), "_width": F.size("header")})
-    lines = located.selectExpr(
-        "file_name", "modified_at", "batch_id", "_positions", "_width", f"explode({csv_text.records('content')}) AS _line"
-    )
+    each_record = f"explode({csv_text.records('content')}) AS _line"
+    lines = located.selectExpr("file_name", "modified_at", "batch_id", "_positions", "_width", each_record)
     split = lines.selectExpr("*", f"{csv_text.fields('_line')} AS _fields").selectExpr(
         "*", f"size(_fields) < _width OR {csv_text.ends_inside_quotes('_line')} AS _is_broken"
     )
     values = {
-        slot: f"IF(_is_broken, NULL, nullif(get(_fields, _positions[{i}]), ''))" for i, slot in enumerate(slots.values())
+        slot: f"IF(_is_broken, NULL, nullif(get(_fields, _positions[{i}]), ''))"
+        for i, slot in enumerate(slots.values())
     }
     surplus = "to_json(slice(_fields, _width + 1, size(_fields)))"
     origin = {

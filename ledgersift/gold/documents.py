@@ -92,7 +92,9 @@ def case_pages(
         "safe_notes": paged(fact_investigation_note, "note_id"),
         "party_summaries": paged(fact_case_party_summary, "party_type, role"),
     }
-    entries = [rows.selectExpr("case_id", "page_no", f"struct({ITEM_FIELDS[name]}) AS {name}") for name, rows in items.items()]
+    entries = [
+        rows.selectExpr("case_id", "page_no", f"struct({ITEM_FIELDS[name]}) AS {name}") for name, rows in items.items()
+    ]
     pages = summarise(
         union_all([_covers(dim_case, long_cases), *entries], fill_missing=True),
         ["case_id", "page_no"],

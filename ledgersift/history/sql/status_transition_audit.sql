@@ -38,5 +38,6 @@ FROM statuses o JOIN statuses n USING (feed, record_id)
 WHERE o.recency = n.recency + 1 AND o.status <> n.status
   AND NOT (n.status = 'suspended' AND n.is_held) AND NOT (feed = 'chargebacks' AND n.status = 'reversed')
   AND NOT EXISTS (
-      SELECT 1 FROM steps s WHERE s.feed = n.feed AND list_contains(earlier, o.status) AND list_contains(later, n.status)
+      SELECT 1 FROM steps s
+      WHERE s.feed = n.feed AND list_contains(earlier, o.status) AND list_contains(later, n.status)
   )

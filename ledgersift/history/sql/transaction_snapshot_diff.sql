@@ -8,7 +8,8 @@ WITH batches AS (
     WHERE NOT is_blank(transaction_id)
     GROUP BY ALL
 ), compared AS (
-    SELECT coalesce(n.recency, o.recency - 1) AS recency, coalesce(n.transaction_id, o.transaction_id) AS transaction_id,
+    SELECT coalesce(n.recency, o.recency - 1) AS recency,
+           coalesce(n.transaction_id, o.transaction_id) AS transaction_id,
            CASE WHEN o.content IS NULL THEN 'inserted' WHEN n.content IS NULL THEN 'deleted' ELSE 'changed' END
                AS change_type,
            n.first_day

@@ -48,7 +48,9 @@ def merge_history(history: DataFrame | None, rows: DataFrame, feed: str) -> Data
         valid_from_batch="min(_batch_id)",
     )
     next_start = f"lead(valid_from_batch) OVER (PARTITION BY {key} ORDER BY version_no)"
-    return versions.selectExpr("*", _EFFECTIVE, f"{next_start} AS valid_to_batch", f"{next_start} IS NULL AS is_current")
+    return versions.selectExpr(
+        "*", _EFFECTIVE, f"{next_start} AS valid_to_batch", f"{next_start} IS NULL AS is_current"
+    )
 
 
 def update_history(warehouse: Warehouse, rows: DataFrame, feed: str) -> DataFrame:

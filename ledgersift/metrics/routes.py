@@ -37,7 +37,9 @@ class Route:
 
 
 _CASE_FIELDS = ("priority", "status_code", "fraud_type_code")
-_MERCHANT_FIELDS = ("merchant_id", "mcc", "category_name", "category_group", "country", "risk_rating", "merchant_status")
+_MERCHANT_FIELDS = (
+    "merchant_id", "mcc", "category_name", "category_group", "country", "risk_rating", "merchant_status"
+)
 
 ROUTES = {
     "case_overview": Route("dim_case", _CASE_FIELDS, ("priority", "status_code"), "opened_date_key"),

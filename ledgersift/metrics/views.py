@@ -34,7 +34,9 @@ _MERCHANT = Reference(
     _same("merchant_name", "mcc", "category_name", "category_group", "country", "risk_rating", "merchant_status"),
 )
 _CHANNEL = Reference("dim_channel", _same("channel_code"), _same("channel_name"))
-_CURRENCY = Reference("dim_currency", _same("currency_code"), {**_same("currency_name"), "currency_decimals": "decimals"})
+_CURRENCY = Reference(
+    "dim_currency", _same("currency_code"), {**_same("currency_name"), "currency_decimals": "decimals"}
+)
 _REASON = Reference("dim_dispute_reason", _same("reason_code"), {"reason_description": "description"})
 _DISPUTE = Reference("fact_dispute", _same("case_id", "dispute_id"), _same("dispute_status"))
 

@@ -194,7 +194,8 @@ def _table(spark: SparkSession, source_dir: str, settings: Settings, feed: str)
 
 
 def _findings(spark: SparkSession, source_dir: str, settings: Settings, checks: list[Check]) -> DataFrame:
-    return build.silver_findings(build.snapshot_for(spark, source_dir, {check.feed for check in checks}), settings, checks)
+    snapshot = build.snapshot_for(spark, source_dir, {check.feed for check in checks})
+    return build.silver_findings(snapshot, settings, checks)
 
 
 def _row_accounts(snapshot: Snapshot, silver: Mapping[str, DataFrame]) -> DataFrame:

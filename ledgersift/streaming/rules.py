@@ -27,7 +27,9 @@ def quarantine_arrivals(transactions: DataFrame, parents: RawFeeds, warehouse: W
     The rules are those of the batch job. The ids seen so far are kept, so that a repeat is found
     however many micro-batches lie between its rows.
     """
-    quarantine = AppendedTable(warehouse, "streams/payment_quarantine", f"{_RECORD_SCHEMA}, rule_id STRING", ["batch_id"])
+    quarantine = AppendedTable(
+        warehouse, "streams/payment_quarantine", f"{_RECORD_SCHEMA}, rule_id STRING", ["batch_id"]
+    )
     seen = AppendedTable(warehouse, "streams/seen_payments", f"{_RECORD_SCHEMA}, copies BIGINT", ["batch_id"])
 
     def judge(arrived: DataFrame, number: int) -> None:

@@ -89,7 +89,9 @@ class MergedTable:
         return int(folders[0].rpartition("=")[2] if folders else spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return rows.selectExpr("*", f"{buckets} AS _buckets", f"pmod(hash({', '.join(self.key)}), {buckets}) AS _bucket")
+        return rows.selectExpr(
+            "*", f"{buckets} AS _buckets", f"pmod(hash({', '.join(self.key)}), {buckets}) AS _bucket"
+        )
 
     def _stored(self, table: str) -> DataFrame:
         return self.warehouse.read_or_empty(table, f"{self.schema}, _buckets INT, _bucket INT")

@@ -36,7 +36,9 @@ def validate_bronze_layer(spark: SparkSession, source_dir: str, settings: Settin
 def validate_silver_references(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every reference between clean tables, also those to code lists that cleaning ignores."""
     silver = derive_silver(snapshot_for(spark, source_dir, FEEDS), settings, [*FEEDS] * 2)
-    report = save_report(Warehouse.for_run(spark, settings), "silver_structure", silver_checks.inspect_structure(silver))
+    report = save_report(
+        Warehouse.for_run(spark, settings), "silver_structure", silver_checks.inspect_structure(silver)
+    )
     results = reference_results(report.results, silver_checks.FOREIGN_KEYS)
     return results.withColumnsRenamed({"table_name": "feed", "parent": "parent_feed"})
 

@@ -15,7 +15,9 @@ TYPED_TEXT = {
     "decimal(18,2)": [*NUMBERS, "9999999999999999.995"],
     "int": ["-0", " 7 ", "2147483647", "2147483648", "1.0", "\t1"],
     "boolean": ["true", "TRUE", " y ", "0", "No", "f", "maybe", "\ttrue"],
-    "date": ["2026-07-06", "2026-07-07", " 2008-07-06 ", "2000-02-29", "2023-02-29", "0000-01-01", "1500-01-01", "2026-7-1"],
+    "date": [
+        "2026-07-06", "2026-07-07", " 2008-07-06 ", "2000-02-29", "2023-02-29", "0000-01-01", "1500-01-01", "2026-7-1"
+    ],
     "month": ["2026-06", "2026-07", " 2026-08", "2026-13", "2026-07-01", "07/26"],
     "compact_date": ["20300229", "20320229", " 20300101", "2030-01-02", "00000101", "09990101"],
     "timestamp": [
@@ -60,7 +62,8 @@ ODD_FILES = {
     "UPPER_04.CSV": "transaction_id\nT1\n",
     "too_long_1234567890123456789.csv": "transaction_id\nT2\n",
     "hundredth_100.csv": "\ufeff\ufeff\n amount ,,amount,Amount,_batch_id,a.b`${c},\"x,y\"\r\n1,2,3,4,5,6,7\r\n\r\n",
-    "quotes_05.csv": 'transaction_id,status\n"a""b","x\r\ny"\na"b,"c"d"e\n"",\n \nT,s,more,""\nT,\\"\r\r\nT,"open\nT,x\n',
+    "quotes_05.csv": "transaction_id,status\n"
+    '"a""b","x\r\ny"\na"b,"c"d"e\n"",\n \nT,s,more,""\nT,\\"\r\r\nT,"open\nT,x\n',
     "open_header_05.csv": 'transaction_id,"never\ncloses',
     "skipped_05.csv.tmp": "transaction_id\nT3\n",
 }
@@ -90,7 +93,9 @@ def add_odd_rows(export: Export) -> Export:
     return export
 
 
-def _odd_copies(feed: Feed, originals: list[dict], added_keys: dict[str, list[str]], chance: random.Random) -> list[dict]:
+def _odd_copies(
+    feed: Feed, originals: list[dict], added_keys: dict[str, list[str]], chance: random.Random
+) -> list[dict]:
     copies = []
     for column in feed.columns:
         for value in [*ANY_TEXT, *TYPED_TEXT.get(feed.types.get(column), []), *COLUMN_TEXT.get(column, [])]:
@@ -114,7 +119,9 @@ def _add_special_rows(export: Export, added_keys: dict[str, list[str]], chance:
             export.add("case_transactions", {**link, "case_id": case, "transaction_id": payment["transaction_id"]})
     export.add("employees", {**export.current("employees")[0], "employee_id": "namesake", "email": "other@b.test"})
     export.add("cards", {**card, "card_id": "  ", "status": "closed"})
-    export.add("transaction_devices", {**device, "device_id": f" {device['device_id']}"}, {**device, "feed": "unlisted"})
+    export.add(
+        "transaction_devices", {**device, "device_id": f" {device['device_id']}"}, {**device, "feed": "unlisted"}
+    )
     export.add("channels", {**export.current("channels")[0], "code": "kiosk", "detail": "stray", "year": "x"})
     for payment, merchant in zip(chance.sample(export.current("transactions"), 200), added_keys["merchants"]):
         payment["merchant_id"] = merchant

@@ -83,7 +83,8 @@ def test_added_columns_are_counted_in_the_written_tables(spark, odd_dir, parsed_
         for batch in {batch for batch, file in files if file.records}:
             rows = [values for own, file in files if own == batch for _, values in file.records]
             for name in columns:
-                expected[feed, name, batch, len(rows), sum(name in row for row in rows), name not in declared(feed)] += 1
+                filled = sum(name in row for row in rows)
+                expected[feed, name, batch, len(rows), filled, name not in declared(feed)] += 1
     assert rows_of(jobs.bronze_schema_evolution(spark, odd_dir)) == expected
 
 

@@ -52,7 +52,9 @@ def test_model_with_an_owner_column_is_refused(silver, warehouse, monkeypatch):
 
 def test_missing_payment_warns_on_link_and_case(silver):
     link = silver["case_transactions"].first()
-    incomplete = {**silver, "transactions": silver["transactions"].where(F.col("transaction_id") != link.transaction_id)}
+    incomplete = {
+        **silver, "transactions": silver["transactions"].where(F.col("transaction_id") != link.transaction_id)
+    }
     gold = derive_gold(incomplete, BATCHES, ["fact_case_transaction", "dim_case"])
     for table in gold.values():
         flagged = rows_of(table.where("quality_status = 'partial'"), ["case_id", "warning_flags"])

@@ -122,7 +122,9 @@ def test_reconciliation_counts_planted_labels_and_only_warns(spark, warehouse, c
     planted = [("transactions", key, rule) for key in ("caught", "caught", "missed", " ")]
     planted += [("transactions", "x", "DQ-INVENTED"), ("transactions", "y", "")]
     found = [("transactions", "caught", rule), ("transactions", "extra", rule), ("cards", "z", "DQ-CARD-DUP")]
-    result = labels.save_reconciliation(warehouse, *(spark.createDataFrame(rows, LABEL_SCHEMA) for rows in (planted, found)))
+    result = labels.save_reconciliation(
+        warehouse, *(spark.createDataFrame(rows, LABEL_SCHEMA) for rows in (planted, found))
+    )
 
     assert tuple(result.where(f"rule_id = '{rule}'").first()) == (rule, 3, 2, 2, 1, pytest.approx(1 / 3))
     assert "misses 4 labelled records and holds 1 unlabelled" in caplog.text
@@ -134,7 +136,8 @@ def test_reconciliation_counts_planted_labels_and_only_warns(spark, warehouse, c
 
 def test_labels_are_explained_and_stale_ones_dropped(spark, warehouse):
     orphan, amount = "DQ-TXN-ACCT-FK", "DQ-TXN-AMT-POS"
-    planted = [("transactions", key, orphan) for key in ("caught", "hidden", "gone", "mended")] + [("cards", "gone", "R")]
+    planted = [("transactions", key, orphan) for key in ("caught", "hidden", "gone", "mended")]
+    planted.append(("cards", "gone", "DQ-CARD-DUP"))
     manifest = spark.createDataFrame(planted, LABEL_SCHEMA)
     payments = [("caught", "lost"), ("hidden", "known"), ("hidden", None), ("mended", "known")]
     diagnoses = labels.diagnose_payment_labels(

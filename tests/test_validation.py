@@ -78,7 +78,8 @@ def test_planted_gold_defects_are_noticed(silver, gold, warehouse):
         "dim_consumer_card": gold["dim_consumer_card"].withColumn("card_reference", F.col("card_id")),
     }
     inspections = gold_checks.inspect_structure(damaged) + gold_checks.inspect_display_references(damaged)
-    assert failures(save_report(warehouse, "gold", [*inspections, gold_checks.inspect_row_counts(silver, damaged)])) == {
+    inspections.append(gold_checks.inspect_row_counts(silver, damaged))
+    assert failures(save_report(warehouse, "gold", inspections)) == {
         ("dim_channel", "one_unknown_member"),
         ("gold", "one_run"),
         ("dim_merchant", "usage_restrictions"),
