@@ -13,6 +13,7 @@ from ledgersift.operators.frames import stack, summarise
 from ledgersift.operators.staging import stage, stage_if_costly
 from ledgersift.settings import Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
+from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
 Batches = Mapping[str, int | None]
@@ -28,16 +29,23 @@ def table_name(model: str) -> str:
 
 def silver_inputs(models: Iterable[str]) -> list[str]:
     """The Silver tables behind the models, each once for every model that reads it."""
-    return [name for inputs in _inputs(models).values() for name in inputs if name not in MODELS]
+    return [name for model in _needed(models) for name in MODELS[model].inputs if name not in MODELS]
+
+
+def snapshot_behind(
+    spark: SparkSession, source_dir: str, models: Collection[str], also: Collection[str] = ()
+) -> Snapshot:
+    """The latest rows in an export that ``models``, and ``also`` some Silver tables, are built from."""
+    sources = [MODELS[name].source_feed for name in models]
+    return snapshot_for(spark, source_dir, [*sources, *also], looked_up=silver_inputs(models))
 
 
 def silver_for(
-    spark: SparkSession, source_dir: str, settings: Settings, models: Iterable[str], also: Iterable[str] = ()
+    spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], also: Collection[str] = ()
 ) -> tuple[dict[str, DataFrame], Batches]:
-    """Derive from an export the Silver tables behind ``models``, and ``also`` some; with their batches."""
-    feeds = [*silver_inputs(models), *also]
-    snapshot = snapshot_for(spark, source_dir, feeds)
-    return derive_silver(snapshot, settings, feeds), snapshot.batches
+    """Derive from an export the Silver rows behind ``models``, and ``also`` some tables; with their batches."""
+    snapshot = snapshot_behind(spark, source_dir, models, also)
+    return derive_silver(snapshot, settings, [*silver_inputs(models), *also]), snapshot.batches
 
 
 def gold_for(spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str]) -> dict[str, DataFrame]:
@@ -81,10 +89,9 @@ def read_gold(warehouse: Warehouse, models: Iterable[str] = PUBLISHED_TABLES) ->
     return {name: warehouse.read(table_name(name)) for name in models}
 
 
-def _inputs(models: Iterable[str]) -> dict[str, list[str]]:
-    """The models and all that they are built from, each with its Silver and Gold inputs."""
-    needed = with_inputs(models, lambda name: [each for each in MODELS[name].inputs() if each in MODELS])
-    return {name: MODELS[name].inputs(at_hand=needed) for name in needed}
+def _needed(models: Iterable[str]) -> dict[str, Collection[str]]:
+    """The models and all those that they are built from, each with the models among its inputs."""
+    return with_inputs(models, lambda name: [each for each in MODELS[name].inputs if each in MODELS])
 
 
 def _build(
@@ -94,13 +101,15 @@ def _build(
     published: Collection[str],
     warehouse: Warehouse | None,
 ) -> dict[str, DataFrame]:
-    inputs = _inputs([*read, *published])
-    graph = {name: [each for each in tables if each in MODELS] for name, tables in inputs.items()}
+    graph = {
+        name: [*inputs, *(each for each in MODELS[name].rolls_up if each in published)]
+        for name, inputs in _needed([*read, *published]).items()
+    }
     dependants = Counter(name for models in graph.values() for name in models)
 
     def build(name: str, gold: Mapping[str, DataFrame]) -> DataFrame:
-        model, tables = MODELS[name], {**silver, **gold}
-        rows = model.build(**{each: tables[each] for each in inputs[name]})
+        model = MODELS[name]
+        rows = model.build(**{each: silver[each] for each in model.inputs if each not in gold}, **gold)
         rows = model.with_metadata(rows, batches[model.source_feed])
         if name in published:
             refuse_identifying_fields(name, rows.schema, OWNERSHIP_COLUMNS if model.audience == "customers" else ())

@@ -4,12 +4,14 @@ A builder takes the tables that its parameters name; the first is the Silver sou
 It returns the business columns, ``_source_record_id`` and, if it has any, ``warning_flags``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.dates import date_key, date_key_of
 from ledgersift.functions.sql import Scalar, literal
-from ledgersift.operators.frames import constant_table, summarise
+from ledgersift.operators.frames import constant_table, stack, summarise
 from ledgersift.operators.joins import Lookup, enrich, lookup
 
 UNKNOWN = "UNKNOWN"
@@ -61,20 +63,15 @@ def dim_merchant(merchants: DataFrame, merchant_categories: DataFrame) -> DataFr
 
 
 def dim_case(
-    investigation_cases: DataFrame,
-    case_status_types: DataFrame,
-    fraud_types: DataFrame,
-    fact_case_transaction: DataFrame | None = None,
+    investigation_cases: DataFrame, case_status_types: DataFrame, fraud_types: DataFrame, **facts: DataFrame
 ) -> DataFrame:
-    """The cases, without their owners. Built together with their payments, they inherit warnings."""
+    """The cases, without their owners. They inherit the warnings of any ``facts`` about them."""
     lookups = [
         Lookup(case_status_types.selectExpr("code AS status_code", "name AS status_description"), ["status_code"]),
         Lookup(fraud_types.selectExpr("code AS fraud_type_code", "detail AS fraud_type_severity"), ["fraud_type_code"]),
     ]
-    inherited = []
-    if fact_case_transaction is not None:
-        lookups.append(Lookup(warnings_per_case(fact_case_transaction), ["case_id"]))
-        inherited.append("warning_flags")
+    if facts:
+        lookups.append(Lookup(_warnings_per_case(facts), ["case_id"]))
     return enrich(investigation_cases, lookups).selectExpr(
         "case_id",
         "priority",
@@ -87,7 +84,7 @@ def dim_case(
         f"{date_key_of('opened_at')} AS opened_date_key",
         f"{date_key_of('closed_at')} AS closed_date_key",
         "_source_record_id",
-        *inherited,
+        *(["warning_flags"] if facts else []),
     )
 
 
@@ -97,12 +94,6 @@ def categorised_merchants(merchants: DataFrame, merchant_categories: DataFrame)
     return lookup(merchants, categories, ["mcc"])
 
 
-def warnings_per_case(fact: DataFrame) -> DataFrame:
-    """The distinct, sorted ``warning_flags`` of each case that has any."""
-    flags = fact.selectExpr("case_id", "explode(warning_flags) AS flag")
-    return summarise(flags, ["case_id"], warning_flags="sort_array(collect_set(flag))")
-
-
 def link_warnings(cases: DataFrame, raw_links: DataFrame, payments: DataFrame) -> DataFrame:
     """Per clean case, how many payments were linked to it and how many of them aren't clean."""
     links = raw_links.where("trim(transaction_id) != ''").select("case_id", "transaction_id")
@@ -132,3 +123,9 @@ def with_unknown_member(members: DataFrame, warning: str, **values: Scalar) -> D
     )
     known = members.where(f"{key} != {literal(reserved)}").withColumn("is_unknown", F.lit(False))
     return known.unionByName(unknown, allowMissingColumns=True)
+
+
+def _warnings_per_case(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct, sorted ``warning_flags`` of each case that has any."""
+    flags = stack(facts, "case_id", "explode(warning_flags) AS flag")
+    return summarise(flags, ["case_id"], warning_flags="sort_array(collect_set(flag))")

@@ -1,7 +1,7 @@
 """The Gold models, and the metadata that every row of them carries."""
 
 import inspect
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,12 +23,14 @@ class Model:
         key: The columns that identify a row.
         audience: ``investigators``, ``customers`` or ``assistants``.
         multiplies_rows: True if it can have more rows than all of its inputs together.
+        rolls_up: Models that, if published with it, are written first and passed to the builder.
     """
 
     build: Callable[..., DataFrame]
     key: tuple[str, ...]
     audience: str = "investigators"
     multiplies_rows: bool = False
+    rolls_up: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
@@ -38,7 +40,7 @@ class Model:
     @property
     def source_feed(self) -> str:
         """The Silver table from which its rows descend."""
-        first = self.inputs()[0]
+        first = self.inputs[0]
         return MODELS[first].source_feed if first in MODELS else first
 
     @property
@@ -46,10 +48,10 @@ class Model:
         """Only what was built for assistants may be given to one."""
         return "ai_allowed" if self.audience == "assistants" else "internal_only"
 
-    def inputs(self, at_hand: Collection[str] = ()) -> list[str]:
-        """The tables that it needs, and those ``at_hand`` that it can make use of."""
-        parameters = inspect.signature(self.build).parameters.values()
-        return [each.name for each in parameters if each.default is each.empty or each.name in at_hand]
+    @property
+    def inputs(self) -> list[str]:
+        """The Silver and Gold tables that it needs."""
+        return inspect.getfullargspec(self.build).args
 
     def with_metadata(self, rows: DataFrame, batch: int | None) -> DataFrame:
         """Add the standard metadata to a builder's rows, unless they carry it from their input."""
@@ -71,13 +73,7 @@ class Model:
         return rows.selectExpr(*own, *named(metadata))
 
 
-_MART = (
-    Model(dimensions.dim_date, ("date_key",)),
-    Model(dimensions.dim_channel, ("channel_code",)),
-    Model(dimensions.dim_dispute_reason, ("reason_code",)),
-    Model(dimensions.dim_currency, ("currency_code",)),
-    Model(dimensions.dim_merchant, ("merchant_id",)),
-    Model(dimensions.dim_case, ("case_id",)),
+_CASE_FACTS = (
     Model(case_facts.fact_case_transaction, ("case_id", "transaction_id")),
     Model(case_facts.fact_authorization_attempt, ("case_id", "attempt_id"), multiplies_rows=True),
     Model(case_facts.fact_dispute, ("case_id", "dispute_id"), multiplies_rows=True),
@@ -85,6 +81,15 @@ _MART = (
     Model(case_facts.fact_fraud_alert, ("case_id", "alert_id"), multiplies_rows=True),
     Model(case_facts.fact_investigation_note, ("case_id", "note_id")),
     Model(case_facts.fact_case_party_summary, ("case_id", "party_type", "role")),
+)
+_MART = (
+    Model(dimensions.dim_date, ("date_key",)),
+    Model(dimensions.dim_channel, ("channel_code",)),
+    Model(dimensions.dim_dispute_reason, ("reason_code",)),
+    Model(dimensions.dim_currency, ("currency_code",)),
+    Model(dimensions.dim_merchant, ("merchant_id",)),
+    *_CASE_FACTS,
+    Model(dimensions.dim_case, ("case_id",), rolls_up=tuple(fact.name for fact in _CASE_FACTS)),
     Model(consumer.dim_consumer_account, ("account_id",), "customers"),
     Model(consumer.dim_consumer_card, ("card_id",), "customers"),
     Model(consumer.fact_consumer_transaction, ("transaction_id",), "customers"),

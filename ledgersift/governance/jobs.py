@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.concurrency import map_in_parallel
-from ledgersift.gold.build import derive_gold, silver_inputs
+from ledgersift.gold.build import derive_gold, silver_inputs, snapshot_behind
 from ledgersift.gold.models import PROVENANCE_COLUMNS
 from ledgersift.governance import leaks, masking, tokens
 from ledgersift.governance.classification import DEFAULT_ROLE, PRIVILEGED_ROLE, classified_columns
@@ -68,9 +68,9 @@ def context_leak_scan(spark: SparkSession, source_dir: str, settings: Settings =
     Raises:
         PolicyError: If a document has an identifying field or belongs to a held case.
     """
-    feeds = silver_inputs(["case_pages"])
-    snapshot = snapshot_for(spark, source_dir, feeds)
-    gold = derive_gold(derive_silver(snapshot, settings, feeds), snapshot.batches, ["case_pages"] * 2)
+    snapshot = snapshot_behind(spark, source_dir, ["case_pages"])
+    silver = derive_silver(snapshot, settings, silver_inputs(["case_pages"]))
+    gold = derive_gold(silver, snapshot.batches, ["case_pages"] * 2)
     leaks.refuse_identifying_fields("investigation_context", gold["case_pages"].schema)
     documents = gold["case_pages"].drop(*PROVENANCE_COLUMNS)
     leaks.refuse_held_cases(documents, snapshot.rows("investigation_cases"))

@@ -51,7 +51,7 @@ def linked_case_groups(spark: SparkSession, source_dir: str, settings: Settings
 def alert_outcome_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate for each alert of the last 30 days how likely it is real, from verdicts on older ones."""
     feeds = ["fraud_alerts", "transactions", "merchants"]
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds)
+    silver = derive_silver(snapshot_for(spark, source_dir, ["fraud_alerts"], looked_up=feeds), settings, feeds)
     examples = triage.alert_examples(*(silver[feed] for feed in feeds))
     cutoff = settings.run_date - timedelta(days=TRIAGED_DAYS - 1)
     return triage.triage_alerts(examples, cutoff, Warehouse.for_run(spark, settings))

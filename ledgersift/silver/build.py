@@ -28,6 +28,8 @@ from ledgersift.sources.warehouse import Warehouse
 # Tables that aren't published keep only the lineage that costs next to nothing.
 _LIGHT_LINEAGE = ("_run_id", "_batch_id", "_source_record_id")
 
+_ABOUT_FEW_PAYMENTS = {"disputes", "fraud_alerts", "case_transactions"}
+
 
 def table_name(feed: str) -> str:
     """Where a feed's clean table lies in a warehouse."""
@@ -39,9 +41,20 @@ def ancestry(feeds: Iterable[str]) -> dict[str, Collection[str]]:
     return with_inputs(feeds, lambda feed: [parent.feed for parent in CLEANINGS[feed].parents])
 
 
-def snapshot_for(spark: SparkSession, source_dir: str, feeds: Iterable[str]) -> Snapshot:
-    """The latest rows in an export of everything that the clean ``feeds`` are built from."""
-    return Snapshot.latest(FeedExport(spark, source_dir), ancestry(feeds))
+def snapshot_for(
+    spark: SparkSession, source_dir: str, feeds: Collection[str], looked_up: Collection[str] = ()
+) -> Snapshot:
+    """The latest rows in an export of everything that the clean ``feeds`` are built from.
+
+    ``looked_up`` are further feeds that the job only reaches through references. Payments are by far
+    the largest feed, and few of them are disputed, flagged or investigated. If a job reaches them
+    through these feeds alone, all other payments are left out before any work is spent on them.
+    """
+    snapshot = Snapshot.latest(FeedExport(spark, source_dir), ancestry([*feeds, *looked_up]))
+    referring = {feed for feed, _ in snapshot.referring_columns("transactions")}
+    if "transactions" not in feeds and referring and referring <= _ABOUT_FEW_PAYMENTS:
+        return snapshot.narrowed_to_referenced("transactions")
+    return snapshot
 
 
 def surroundings(snapshot: Snapshot, settings: Settings, clean: Mapping[str, DataFrame]) -> Surroundings:

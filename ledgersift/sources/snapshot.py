@@ -1,13 +1,16 @@
 """One batch of each feed, chosen once and then used by every step of a job."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.errors import SnapshotError
 from ledgersift.functions.sql import any_of, literal
-from ledgersift.operators.frames import summarise
+from ledgersift.operators.frames import summarise, union_all
+from ledgersift.operators.joins import lookup
+from ledgersift.operators.staging import stage_if_costly
+from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.raw import RawFeeds
 
 
@@ -16,10 +19,12 @@ class Snapshot:
     """The chosen batch of each feed; ``None`` for a feed that has none.
 
     The numbers are constants in later plans, so scans skip the files of all other batches.
+    ``narrowed`` holds the rows of feeds of which a job needs only a part.
     """
 
     raw: RawFeeds
     batches: Mapping[str, int | None]
+    narrowed: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, raw: RawFeeds, feeds: Iterable[str]) -> "Snapshot":
@@ -39,7 +44,7 @@ class Snapshot:
 
     def only(self, feeds: Iterable[str]) -> "Snapshot":
         """The part of the snapshot that covers the given feeds."""
-        return Snapshot(self.raw, {feed: self.batches[feed] for feed in feeds})
+        return replace(self, batches={feed: self.batches[feed] for feed in feeds})
 
     def previous(self) -> "Snapshot":
         """Each feed's batch before the chosen one."""
@@ -51,8 +56,22 @@ class Snapshot:
 
     def rows(self, feed: str) -> DataFrame:
         """The feed's raw rows in the chosen batch."""
+        if feed in self.narrowed:
+            return self.narrowed[feed]
         return self.raw.rows(feed).where(f"_batch_id = {literal(self.batches[feed])}")
 
+    def referring_columns(self, parent: str) -> list[tuple[str, str]]:
+        """The feeds of the snapshot that refer to ``parent``, each with the referring column."""
+        references = ((feed, *reference) for feed in self.batches for reference in FEEDS[feed].references.items())
+        return [(feed, column) for feed, column, target in references if target == parent]
+
+    def narrowed_to_referenced(self, parent: str) -> "Snapshot":
+        """Keep only those rows of ``parent``, with all their copies, that another feed here refers to."""
+        (key,) = FEEDS[parent].key
+        named = (self.rows(feed).selectExpr(f"{column} AS {key}") for feed, column in self.referring_columns(parent))
+        rows = lookup(self.rows(parent), stage_if_costly(union_all(named).distinct()), [key], "semi")
+        return replace(self, narrowed={**self.narrowed, parent: stage_if_costly(rows)})
+
     def common_batch(self) -> int:
         """The batch that all feeds share.
 

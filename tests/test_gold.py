@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.errors import PolicyError, SnapshotError
 from ledgersift.gold import documents
-from ledgersift.gold.build import derive_gold, publish_gold, publish_mart, read_gold
+from ledgersift.gold.build import publish_gold, publish_mart, read_gold
 from ledgersift.gold.models import MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS, Model
 from ledgersift.governance.leaks import scan_for_leaks
 from ledgersift.operators.staging import stage
@@ -50,12 +50,12 @@ def test_model_with_an_owner_column_is_refused(silver, warehouse, monkeypatch):
         publish_gold(silver, BATCHES, ["fact_owner"], warehouse)
 
 
-def test_missing_payment_warns_on_link_and_case(silver):
+def test_missing_payment_warns_on_link_and_case(silver, warehouse):
     link = silver["case_transactions"].first()
     incomplete = {
         **silver, "transactions": silver["transactions"].where(F.col("transaction_id") != link.transaction_id)
     }
-    gold = derive_gold(incomplete, BATCHES, ["fact_case_transaction", "dim_case"])
+    gold = publish_gold(incomplete, BATCHES, ["fact_case_transaction", "dim_case"], warehouse)
     for table in gold.values():
         flagged = rows_of(table.where("quality_status = 'partial'"), ["case_id", "warning_flags"])
         assert (link.case_id, ("missing_transaction",)) in flagged
@@ -72,7 +72,7 @@ def items_of(pages):
 
 
 def test_large_cases_continue_on_further_pages_and_lose_nothing(gold):
-    inputs = {name: gold[name] for name in MODELS["case_pages"].inputs()}
+    inputs = {name: gold[name] for name in MODELS["case_pages"].inputs}
     pages = stage(documents.case_pages(**inputs, page_bytes=10 * documents.ITEM_BYTES).drop("_source_record_id"))
     whole = gold["investigation_context"].select(*pages.columns)
 
