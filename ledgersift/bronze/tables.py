@@ -20,7 +20,7 @@ from ledgersift.functions.csv_text import column_names
 from ledgersift.functions.lineage import LINEAGE_COLUMNS
 from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.staging import cached
+from ledgersift.operators.staging import cached, stage
 from ledgersift.sources import filesystem
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
@@ -48,11 +48,8 @@ class BronzeTables(RawFeeds):
 
     def load(self, files: DataFrame) -> None:
         """Append the records of those landed CSV files that the tables don't hold yet."""
-        unseen = csv_files(files)
-        if self.last_load:
-            unseen = lookup(unseen, self.ledger().select("feed", "file_name"), ["feed", "file_name"], "anti")
-        with cached(with_header(unseen)) as new:
-            self._append(new, self.last_load + 1)
+        with cached(with_header(csv_files(files))) as landed:
+            self._append(self._unseen(landed), self.last_load + 1)
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its header."""
@@ -79,11 +76,20 @@ class BronzeTables(RawFeeds):
         delivered = _header_names(self.ledger(), self.last_load)
         return {feed: {each.name: "string" for each in delivered if each.feed == feed and each.name} for feed in feeds}
 
+    def _unseen(self, files: DataFrame) -> DataFrame:
+        """Only names meet the ledger, so that the text of the files isn't shuffled."""
+        if not self.last_load:
+            return files
+        identity = ["feed", "file_name"]
+        resent = self.ledger().select(*identity).join(files.select(*identity), identity, "semi")
+        return lookup(files, stage(resent), identity, "anti")
+
     def _append(self, files: DataFrame, load: int) -> None:
         entries = files.select("feed", "file_name", "modified_at", "header").distinct()
         names = _header_names(self.ledger().unionByName(entries.withColumn("_load_id", F.lit(load))), load)
         layouts = _layouts(names)
-        feeds = sorted({name.feed for name in names if name.new_files})
+        file_counts = {each.feed: each.new_files for each in names if each.new_files and not each.name}
+        feeds = sorted(file_counts, key=file_counts.get, reverse=True)
         if not feeds:
             return
 

@@ -48,14 +48,18 @@ def silver_for(
     return derive_silver(snapshot, settings, [*silver_inputs(models), *also]), snapshot.batches
 
 
-def gold_for(spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str]) -> dict[str, DataFrame]:
+def gold_for(
+    spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], reread: Iterable[str] = ()
+) -> dict[str, DataFrame]:
     """Derive models all the way from an export, without publishing anything."""
-    return derive_gold(*silver_for(spark, source_dir, settings, models), models)
+    return derive_gold(*silver_for(spark, source_dir, settings, models), models, reread)
 
 
-def derive_gold(silver: Mapping[str, DataFrame], batches: Batches, models: Iterable[str]) -> dict[str, DataFrame]:
-    """The rows of ``models``. Name a model once for every plan that will read it."""
-    return _build(silver, batches, Counter(models), published=(), warehouse=None)
+def derive_gold(
+    silver: Mapping[str, DataFrame], batches: Batches, models: Iterable[str], reread: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """The rows of ``models``; staged if they are large, named several times or will be ``reread``."""
+    return _build(silver, batches, Counter([*models, *reread]), published=(), warehouse=None)
 
 
 def publish_gold(

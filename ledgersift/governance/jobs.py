@@ -70,7 +70,7 @@ def context_leak_scan(spark: SparkSession, source_dir: str, settings: Settings =
     """
     snapshot = snapshot_behind(spark, source_dir, ["case_pages"])
     silver = derive_silver(snapshot, settings, silver_inputs(["case_pages"]))
-    gold = derive_gold(silver, snapshot.batches, ["case_pages"] * 2)
+    gold = derive_gold(silver, snapshot.batches, ["case_pages"], reread=["case_pages"])
     leaks.refuse_identifying_fields("investigation_context", gold["case_pages"].schema)
     documents = gold["case_pages"].drop(*PROVENANCE_COLUMNS)
     leaks.refuse_held_cases(documents, snapshot.rows("investigation_cases"))

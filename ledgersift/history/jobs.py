@@ -60,7 +60,7 @@ def card_owner_repair(spark: SparkSession, source_dir: str, settings: Settings =
 
 def merchant_risk_as_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each clean payment the risk rating that was known when it was made, beside today's."""
-    feeds = ["transactions", "transactions", "merchants"]
+    feeds = ["transactions", "merchants"]
     snapshot = snapshot_for(spark, source_dir, feeds)
-    silver = derive_silver(snapshot, settings, feeds)
+    silver = derive_silver(snapshot, settings, feeds, reread=["transactions"])
     return versions.risk_at_payment_time(silver["transactions"], silver["merchants"], snapshot.raw.rows("merchants"))

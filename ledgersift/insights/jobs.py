@@ -43,8 +43,8 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str, settings: S
 
 def linked_case_groups(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group the cases that investigate the same payments, so that they can be worked together."""
-    feeds = ["investigation_cases", "case_transactions", "case_transactions"]
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds)
+    feeds = ["investigation_cases", "case_transactions"]
+    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds, reread=["case_transactions"])
     return linkage.case_groups(silver["investigation_cases"], silver["case_transactions"])
 
 

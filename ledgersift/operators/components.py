@@ -97,4 +97,5 @@ def _collapse(edges: DataFrame, chunk_size: int) -> DataFrame:
         if size:
             yield from stars(pa.Table.from_batches(held))
 
-    return edges.mapInArrow(collapse, edges.schema.toNullable())
+    # Sorting puts neighbours in one chunk, and makes a task that runs again give the same edges.
+    return edges.sortWithinPartitions("parent", "node").mapInArrow(collapse, edges.schema.toNullable())

@@ -71,12 +71,14 @@ def surroundings(snapshot: Snapshot, settings: Settings, clean: Mapping[str, Dat
     return Surroundings(settings.run_date, raw_rows, clean)
 
 
-def derive_silver(snapshot: Snapshot, settings: Settings, feeds: Iterable[str]) -> dict[str, DataFrame]:
+def derive_silver(
+    snapshot: Snapshot, settings: Settings, feeds: Iterable[str], reread: Iterable[str] = ()
+) -> dict[str, DataFrame]:
     """The clean rows of ``feeds``, without publishing anything.
 
-    Name a feed once for every plan that will read it: a table with several readers is staged.
+    A table is staged if it is large, is named several times, or will be ``reread`` by the caller.
     """
-    return _build(snapshot, settings, Counter(feeds), published=(), warehouse=None)
+    return _build(snapshot, settings, Counter([*feeds, *reread]), published=(), warehouse=None)
 
 
 def publish_silver(

@@ -11,7 +11,7 @@ from ledgersift.functions.lineage import record_id, run_id
 from ledgersift.functions.sql import literal, named, one_of
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.sources.feeds import CODE_LISTS, FEEDS
-from ledgersift.sources.streams import parquet_stream
+from ledgersift.sources.streams import file_reader, followable
 
 
 class RawFeeds(ABC):
@@ -96,8 +96,8 @@ class FeedExport(RawFeeds):
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`rows` as a stream that follows the files of the feed's table."""
         table = EXPORT_TABLE_OF[feed]
-        arriving = parquet_stream(self.spark, self._path(table), self._schema(table), files_per_batch)
-        return self._feed_of(arriving, feed)
+        reader = file_reader(self.spark, files_per_batch).schema(self._schema(table))
+        return self._feed_of(reader.parquet(followable(self.spark, self._path(table))), feed)
 
     def stored_types(self, feeds: Collection[str]) -> dict[str, dict[str, str]]:
         tables = {EXPORT_TABLE_OF[feed] for feed in feeds}

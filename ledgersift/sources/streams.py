@@ -8,19 +8,25 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgersift.sources import filesystem
 
 
-def file_reader(spark: SparkSession, schema: str, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes late files too; by default Spark skips those a week older than the newest."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def parquet_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a Parquet table, be it a folder or a single file."""
-    if filesystem.is_file(spark, path):
-        # The file source takes only folders and glob patterns.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder}/{{{name}}}"
-    return file_reader(spark, schema, files_per_batch).parquet(path)
+def file_reader(
+    spark: SparkSession, files_per_batch: int | None, bytes_per_core: int | None = None
+) -> DataStreamReader:
+    """A reader whose micro-batches are bounded by a number of files or, failing that, by a size.
+
+    It takes late files too; by default Spark skips those that are a week older than the newest.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_core:
+        return reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
+    return reader
+
+
+def followable(spark: SparkSession, path: str) -> str:
+    """A table's path in a form that the file source takes: a single file becomes a glob pattern."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if filesystem.is_file(spark, path) else path
 
 
 def drain(stream: DataFrame, progress_dir: str, handle: Callable[[DataFrame, int], object]) -> None:

@@ -35,10 +35,9 @@ def validate_bronze_layer(spark: SparkSession, source_dir: str, settings: Settin
 
 def validate_silver_references(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every reference between clean tables, also those to code lists that cleaning ignores."""
-    silver = derive_silver(snapshot_for(spark, source_dir, FEEDS), settings, [*FEEDS] * 2)
-    report = save_report(
-        Warehouse.for_run(spark, settings), "silver_structure", silver_checks.inspect_structure(silver)
-    )
+    silver = derive_silver(snapshot_for(spark, source_dir, FEEDS), settings, FEEDS, reread=FEEDS)
+    inspections = [silver_checks.inspect_silver_keys(silver), *silver_checks.inspect_consistency(silver)]
+    report = save_report(Warehouse.for_run(spark, settings), "silver_structure", inspections)
     results = reference_results(report.results, silver_checks.FOREIGN_KEYS)
     return results.withColumnsRenamed({"table_name": "feed", "parent": "parent_feed"})
 
@@ -46,7 +45,7 @@ def validate_silver_references(spark: SparkSession, source_dir: str, settings: S
 def validate_silver_rules(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the business rules on the clean tables, to see what cleaning lets through."""
     feeds = silver_checks.BUSINESS_RULE_INPUTS
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds)
+    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds, reread=["transactions"])
     inspections = silver_checks.inspect_business_rules(silver, settings.run_date)
     report = save_report(Warehouse.for_run(spark, settings), "silver_rules", inspections)
     return report.results.select("check_name", "checked_rows", "violations", "passed")
@@ -54,7 +53,7 @@ def validate_silver_rules(spark: SparkSession, source_dir: str, settings: Settin
 
 def validate_gold_layer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the structure of the mart, and return how its references to dimensions resolve."""
-    gold = gold_for(spark, source_dir, settings, PUBLISHED_TABLES * 2)
+    gold = gold_for(spark, source_dir, settings, PUBLISHED_TABLES, reread=PUBLISHED_TABLES)
     report = save_report(Warehouse.for_run(spark, settings), "gold_structure", gold_checks.inspect_structure(gold))
     results = reference_results(report.results, gold_checks.FOREIGN_KEYS)
     return results.withColumnsRenamed({"table_name": "model", "parent": "dimension", "violations": "unresolved_rows"})
@@ -62,10 +61,10 @@ def validate_gold_layer(spark: SparkSession, source_dir: str, settings: Settings
 
 def validate_gold_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the rows and amounts that customers see with Silver, currency by currency."""
-    models = [*CONSUMER_MODELS, *CONSUMER_MODELS, "fact_chargeback"]
+    models = [*CONSUMER_MODELS, "fact_chargeback"]
     compared = ["accounts", "cards", "transactions", "disputes", "chargebacks", "case_transactions"]
     silver, batches = silver_for(spark, source_dir, settings, models, also=compared)
-    gold = derive_gold(silver, batches, models)
+    gold = derive_gold(silver, batches, models, reread=CONSUMER_MODELS)
     inspections = [gold_checks.inspect_row_counts(silver, gold), *gold_checks.inspect_display_references(gold)]
     save_report(Warehouse.for_run(spark, settings), "gold_totals", inspections)
     return gold_checks.consumer_totals(silver, gold)

@@ -51,8 +51,8 @@ def test_planted_silver_defects_are_noticed(silver, warehouse):
         # The address is made up for the test.
         "investigation_notes": silver["investigation_notes"].withColumn("note_text", F.lit("ann@example.test")),
     }
-    inspections = silver_checks.inspect_structure(damaged) + silver_checks.inspect_free_text(damaged)
-    report = save_report(warehouse, "silver", inspections)
+    inspections = silver_checks.inspect_consistency(damaged) + silver_checks.inspect_free_text(damaged)
+    report = save_report(warehouse, "silver", [*inspections, silver_checks.inspect_silver_keys(damaged)])
     assert failures(report) == {
         ("branches", "key_unique"),
         ("chargebacks", "key_filled"),
