@@ -61,8 +61,8 @@ class MergedTable:
         finds them there, so it neither counts its rows twice nor reads half-replaced buckets.
         """
         if number == 0:
-            buckets = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-            self.warehouse.write(self.name, self._bucketed(self.combine(arriving), buckets), BUCKET_COLUMNS)
+            first_rows = self._bucketed(self.combine(arriving), self._new_bucket_count())
+            self.warehouse.write(self.name, first_rows, BUCKET_COLUMNS)
             return self._stored(self.name)
         aside = f"control/merges/{self.name}"
         if not (self.warehouse.is_complete(aside) and self.warehouse.exists(f"{aside}/_micro_batch={number}")):
@@ -84,9 +84,14 @@ class MergedTable:
 
     def _bucket_count(self) -> int:
         """The number of buckets is fixed by the first rows, whatever later sessions are set to."""
-        spark = self.warehouse.spark
-        folders = filesystem.glob(spark, self.warehouse.path(f"{self.name}/_buckets=*"))
-        return int(folders[0].rpartition("=")[2] if folders else spark.conf.get("spark.sql.shuffle.partitions"))
+        folders = filesystem.glob(self.warehouse.spark, self.warehouse.path(f"{self.name}/_buckets=*"))
+        return int(folders[0].rpartition("=")[2]) if folders else self._new_bucket_count()
+
+    def _new_bucket_count(self) -> int:
+        """About one bucket per core, in a number that keeps each shuffle partition within one bucket."""
+        partitions = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+        fewest = min(self.warehouse.spark.sparkContext.defaultParallelism, partitions)
+        return next(count for count in range(fewest, partitions + 1) if partitions % count == 0)
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.selectExpr(
