@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bronze import audit
 from ledgersift.bronze.records import Layout
-from ledgersift.bronze.tables import BronzeTables
+from ledgersift.bronze.tables import BronzeTables, open_feeds
 from ledgersift.functions.lineage import run_id
 from ledgersift.operators.frames import summarise
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.sources import landing
 from ledgersift.sources.feeds import FEEDS
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.streaming.ingest import ingest
 
@@ -45,7 +44,7 @@ def bronze_ingest_transactions(spark: SparkSession, source_dir: str, settings: S
 
 def bronze_pending_files(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the landed files that are still to be loaded, in the order in which they are due."""
-    return audit.pending_files(landing.exported_files(spark, source_dir), FeedExport(spark, source_dir))
+    return audit.pending_files(landing.exported_files(spark, source_dir), open_feeds(spark, source_dir))
 
 
 def bronze_header_drift(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,7 +59,7 @@ def batch_layout_audit(spark: SparkSession, source_dir: str, settings: Settings
 
 def bronze_batch_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the files and rows of every loaded batch, with the change against the batch before."""
-    deliveries = FeedExport(spark, source_dir).deliveries(FEEDS)
+    deliveries = open_feeds(spark, source_dir).deliveries(FEEDS)
     files = summarise(deliveries, ["feed", "batch_id", "source_file"], rows="count(*)")
     return summarise(files, ["feed", "batch_id"], file_count="count(*)", row_count="sum(rows)").selectExpr(
         "feed",

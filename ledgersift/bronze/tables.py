@@ -9,7 +9,7 @@ import logging
 from collections.abc import Collection, Iterable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,7 @@ from ledgersift.operators.staging import cached, stage
 from ledgersift.sources import filesystem
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
-from ledgersift.sources.raw import RawFeeds
+from ledgersift.sources.raw import FeedExport, RawFeeds
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,12 @@ class BronzeTables(RawFeeds):
         return self.warehouse.read_or_empty(table, schema).where(f"_load_id <= {self.last_load}")
 
 
+def open_feeds(spark: SparkSession, source_dir: str) -> RawFeeds:
+    """The raw feeds in a folder: the Bronze tables if it is a loaded warehouse, else an export."""
+    warehouse = Warehouse(spark, source_dir)
+    return BronzeTables(warehouse) if warehouse.exists(_LEDGER) else FeedExport(spark, source_dir)
+
+
 def _table_name(feed: str) -> str:
     """Feed names come from the landing area, so none may lead out of its folder or hide it."""
     folder = quote(feed, safe="").replace(".", "%2E")

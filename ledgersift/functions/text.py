@@ -4,14 +4,23 @@
 STRICT_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 LAX_EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z0-9.-]+"
 
-# Personal data anywhere in free text. The search stops only at an @, a + or a digit, and then tries
-# these continuations, which keeps it linear in the text. Word boundaries are spelt out, because the
-# JVM's \b isn't limited to ASCII in every version.
-_PERSONAL_DATA = (
-    r"(?<=[A-Za-z0-9._%+-]@)[A-Za-z0-9.-]+\.[A-Za-z]{2}",  # an e-mail address
-    r"(?<=\+)\d{6}",  # an international phone number
-    r"(?<=(?<!\w)\d)\d{12,18}(?!\w)",  # a card number of 13 to 19 digits
-    r"(?<=(?<!\w)\d)\d{3}(?:[- ]?\d{4}){3}(?!\w)",  # a card number in four groups
+# Personal data in free text: an e-mail address, an international phone number, or a card number
+# without or with separators. Digits and word boundaries are ASCII.
+PERSONAL_DATA = (
+    r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}",
+    r"\+\d{6,15}",
+    r"\b\d{13,19}\b",
+    r"\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b",
+)
+
+# The same four patterns as they continue after an @, a + or a digit. Searching from these characters
+# alone is four times as fast, stays linear in very long words, and avoids the JVM's \b, which isn't
+# limited to ASCII in every version. A test holds the two forms equal.
+_PERSONAL_DATA_CONTINUED = (
+    r"(?<=[A-Za-z0-9._%+-]@)[A-Za-z0-9.-]+\.[A-Za-z]{2}",
+    r"(?<=\+)\d{6}",
+    r"(?<=(?<!\w)\d)\d{12,18}(?!\w)",
+    r"(?<=(?<!\w)\d)\d{3}(?:[- ]?\d{4}){3}(?!\w)",
 )
 
 
@@ -56,5 +65,5 @@ def matches(value: str, pattern: str) -> str:
 
 
 def has_personal_data(value: str) -> str:
-    """True if the text holds an e-mail address, a phone number or a card number."""
-    return contains(value, r"[@+\d](?:" + "|".join(_PERSONAL_DATA) + ")")
+    """True if any of :data:`PERSONAL_DATA` is found anywhere in the text."""
+    return contains(value, r"[@+\d](?:" + "|".join(_PERSONAL_DATA_CONTINUED) + ")")

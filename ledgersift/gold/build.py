@@ -35,7 +35,7 @@ def silver_inputs(models: Iterable[str]) -> list[str]:
 def snapshot_behind(
     spark: SparkSession, source_dir: str, models: Collection[str], also: Collection[str] = ()
 ) -> Snapshot:
-    """The latest rows in an export that ``models``, and ``also`` some Silver tables, are built from."""
+    """The latest raw rows that ``models``, and ``also`` some Silver tables, are built from."""
     sources = [MODELS[name].source_feed for name in models]
     return snapshot_for(spark, source_dir, [*sources, *also], looked_up=silver_inputs(models))
 
@@ -43,7 +43,7 @@ def snapshot_behind(
 def silver_for(
     spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], also: Collection[str] = ()
 ) -> tuple[dict[str, DataFrame], Batches]:
-    """Derive from an export the Silver rows behind ``models``, and ``also`` some tables; with their batches."""
+    """Derive from the raw feeds the Silver rows behind ``models``, and ``also`` some tables; with their batches."""
     snapshot = snapshot_behind(spark, source_dir, models, also)
     return derive_silver(snapshot, settings, [*silver_inputs(models), *also]), snapshot.batches
 
@@ -51,7 +51,7 @@ def silver_for(
 def gold_for(
     spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], reread: Iterable[str] = ()
 ) -> dict[str, DataFrame]:
-    """Derive models all the way from an export, without publishing anything."""
+    """Derive models all the way from the raw feeds, without publishing anything."""
     return derive_gold(*silver_for(spark, source_dir, settings, models), models, reread)
 
 

@@ -1,4 +1,4 @@
-"""Gold jobs on an export of the raw feeds.
+"""Gold jobs on the raw feeds in an export or a warehouse.
 
 A job derives the Silver rows that its model needs, overwrites the model's table, and returns the
 business columns of what it wrote.
@@ -9,7 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.sql import literal
-from ledgersift.gold.build import publish_gold, publish_mart, silver_for
+from ledgersift.gold.build import publish_gold, publish_mart, silver_for, silver_inputs, snapshot_behind
 from ledgersift.gold.dimensions import link_warnings
 from ledgersift.gold.models import DOCUMENT_TABLES, MART, MODELS, PROVENANCE_COLUMNS, PUBLISHED_TABLES, QUALITY_COLUMNS
 from ledgersift.operators.frames import constant_table, stack, summarise, union_all
@@ -116,7 +116,9 @@ def gold_investigation_context(spark: SparkSession, source_dir: str, settings: S
 
 def gold_build_all(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the whole mart from one Silver snapshot, and count what each model holds."""
-    silver, _ = silver_for(spark, source_dir, settings, PUBLISHED_TABLES)
+    snapshot = snapshot_behind(spark, source_dir, PUBLISHED_TABLES)
+    snapshot.require_aligned()
+    silver = derive_silver(snapshot, settings, silver_inputs(PUBLISHED_TABLES))
     gold = publish_mart(silver, Warehouse.for_run(spark, settings))
     counts = summarise(
         stack({name: gold[name] for name in MART}, "quality_status"),

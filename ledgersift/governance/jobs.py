@@ -1,7 +1,8 @@
-"""Governance jobs on an export of the raw feeds."""
+"""Governance jobs on the raw feeds in an export or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.bronze.tables import open_feeds
 from ledgersift.concurrency import map_in_parallel
 from ledgersift.gold.build import derive_gold, silver_inputs, snapshot_behind
 from ledgersift.gold.models import PROVENANCE_COLUMNS
@@ -10,21 +11,20 @@ from ledgersift.governance.classification import DEFAULT_ROLE, PRIVILEGED_ROLE,
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
 from ledgersift.sources.feeds import FEEDS
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation.inspection import save_report
 
 
 def masked_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every delivered customer row as the role in the settings may see it."""
-    rows = masking.masked(FeedExport(spark, source_dir).rows("customers"), "customers", settings.role)
+    rows = masking.masked(open_feeds(spark, source_dir).rows("customers"), "customers", settings.role)
     personal = [each.column for each in classified_columns("customers")]
     return rows.selectExpr("customer_id", "_batch_id AS batch_id", *personal)
 
 
 def masked_payment_identifiers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show every delivered card number and network address as the role in the settings may see it."""
-    raw = FeedExport(spark, source_dir)
+    raw = open_feeds(spark, source_dir)
 
     def shown(feed: str, reference: str, value: str) -> DataFrame:
         return masking.masked(raw.rows(feed), feed, settings.role).selectExpr(
@@ -36,7 +36,7 @@ def masked_payment_identifiers(spark: SparkSession, source_dir: str, settings: S
 
 def masked_views_publish(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each role's view of every classified feed, and measure what the masks let through."""
-    raw = FeedExport(spark, source_dir)
+    raw = open_feeds(spark, source_dir)
     tables = {feed: raw.rows(feed) for feed in FEEDS if classified_columns(feed)}
     roles = list(dict.fromkeys([PRIVILEGED_ROLE, DEFAULT_ROLE, settings.role]))
     for role in roles:
@@ -74,4 +74,4 @@ def context_leak_scan(spark: SparkSession, source_dir: str, settings: Settings =
     leaks.refuse_identifying_fields("investigation_context", gold["case_pages"].schema)
     documents = gold["case_pages"].drop(*PROVENANCE_COLUMNS)
     leaks.refuse_held_cases(documents, snapshot.rows("investigation_cases"))
-    return leaks.scan_for_leaks(documents, "case_id")
+    return leaks.scan_for_leaks(documents, "case_id", is_first_page="page_no = 1")

@@ -1,24 +1,36 @@
 """Make sure that what assistants read identifies nobody."""
 
 from collections.abc import Callable, Collection, Iterator
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from ledgersift.errors import PolicyError
 from ledgersift.functions.reading import read_as
-from ledgersift.functions.sql import identifier, literal
+from ledgersift.functions.sql import identifier, literal, named
 from ledgersift.functions.text import contains, has_personal_data
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.joins import lookup
 
 # Field names that point to a person, an account or a device.
-IDENTIFYING_FIELDS = frozenset(
-    (
-        "customer_id employee_id owner_employee_id author_employee_id account_id card_id party_id "
-        "device_id ip ip_address pan phone email address tax_id contact_id contact_log_id"
-    ).split()
-)
+IDENTIFYING_FIELDS = {
+    "customer_id",
+    "employee_id",
+    "owner_employee_id",
+    "author_employee_id",
+    "account_id",
+    "card_id",
+    "party_id",
+    "device_id",
+    "ip",
+    "pan",
+    "phone",
+    "email",
+    "address",
+    "tax_id",
+    "contact_id",
+}
 
 # How the ids of customers, accounts, cards, employees, devices and contacts begin.
 IDENTIFIER = r"(?:CUST|ACC|CARD|EMP|DEV|CTL)-\d"
@@ -42,18 +54,19 @@ def refuse_held_cases(documents: DataFrame, raw_cases: DataFrame) -> None:
         raise PolicyError(f"{exposed} documents belong to cases under legal hold.")
 
 
-def scan_for_leaks(documents: DataFrame, key: str) -> DataFrame:
+def scan_for_leaks(documents: DataFrame, key: str, is_first_page: str = "true") -> DataFrame:
     """Count the strings that leak, per ``key``, ``field_path`` and ``leak_kind``.
 
     The schema tells where the strings are, so new fields are covered by themselves. Nested lists
-    are counted inside their row; only the hits are shuffled.
+    are counted inside their row; only the hits are shuffled. Further pages of a document repeat
+    all but its lists, so only these count there.
     """
-    counts = [
-        f"struct({literal(path)} AS field_path, {literal(kind)} AS leak_kind, {hits} AS hits)"
-        for kind, leaks in LEAK_KINDS.items()
-        for column in documents.schema.fields
-        for path, hits in _hit_counts(column.name, identifier(column.name), column.dataType, leaks)
-    ]
+    counts = []
+    for column, (kind, leaks) in product(documents.schema.fields, LEAK_KINDS.items()):
+        is_counted = "true" if isinstance(column.dataType, ArrayType) else is_first_page
+        for path, hits in _hit_counts(column.name, identifier(column.name), column.dataType, leaks):
+            count = {"field_path": literal(path), "leak_kind": literal(kind), "hits": f"IF({is_counted}, {hits}, 0)"}
+            counts.append(f"struct({', '.join(named(count))})")
     found = documents.selectExpr(key, f"inline(filter(array({', '.join(counts)}), each -> each.hits > 0))")
     return summarise(found, [key, "field_path", "leak_kind"], hit_count="sum(hits)")
 

@@ -1,18 +1,18 @@
-"""History jobs on an export of the raw feeds."""
+"""History jobs on the raw feeds in an export or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.bronze.tables import open_feeds
 from ledgersift.history import changes, repair, versions
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
 
 def customer_current_version(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the latest row of each customer, for users who would rather not lose repeated ids."""
-    rows = Snapshot.latest(FeedExport(spark, source_dir), ["customers"]).rows("customers")
+    rows = Snapshot.latest(open_feeds(spark, source_dir), ["customers"]).rows("customers")
     personal = ["first_name", "last_name", "dob", "email", "phone", "address", "tax_id"]
     return versions.chosen_versions(rows, "customers").selectExpr(
         "customer_id", *personal, "typed_effective_at AS effective_at", "copies - 1 AS superseded_rows"
@@ -21,7 +21,7 @@ def customer_current_version(spark: SparkSession, source_dir: str, settings: Set
 
 def customer_version_history(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge all customer snapshots into a history table with one row per version of a customer."""
-    rows = FeedExport(spark, source_dir).rows("customers")
+    rows = open_feeds(spark, source_dir).rows("customers")
     return versions.update_history(Warehouse.for_run(spark, settings), rows, "customers").selectExpr(
         "customer_id",
         "version_no",
@@ -37,22 +37,22 @@ def customer_version_history(spark: SparkSession, source_dir: str, settings: Set
 
 def dimension_change_log(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Log who moved, which cards changed status and which merchants were rated anew, batch by batch."""
-    return changes.attribute_changes(FeedExport(spark, source_dir))
+    return changes.attribute_changes(open_feeds(spark, source_dir))
 
 
 def status_transition_audit(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find records whose status jumped between two batches in a way that their life cycle forbids."""
-    return changes.forbidden_transitions(FeedExport(spark, source_dir))
+    return changes.forbidden_transitions(open_feeds(spark, source_dir))
 
 
 def transaction_snapshot_diff(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the full payment snapshots into a change feed that marks late deliveries."""
-    return changes.payment_changes(FeedExport(spark, source_dir))
+    return changes.payment_changes(open_feeds(spark, source_dir))
 
 
 def card_owner_repair(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the latest payments with the account that their card belongs to, and tell what changed."""
-    snapshot = Snapshot.latest(FeedExport(spark, source_dir), ["transactions", "cards"])
+    snapshot = Snapshot.latest(open_feeds(spark, source_dir), ["transactions", "cards"])
     warehouse = Warehouse.for_run(spark, settings)
     repaired = repair.save_repair(warehouse, snapshot.rows("transactions"), snapshot.rows("cards"))
     return repaired.select("transaction_id", "card_id", "old_account_id", "account_id", "outcome")

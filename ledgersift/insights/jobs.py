@@ -1,14 +1,14 @@
-"""Analytical jobs on an export of the raw feeds."""
+"""Analytical jobs on the raw feeds in an export or a warehouse."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.bronze.tables import open_feeds
 from ledgersift.insights import linkage, profiles, triage
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
 from ledgersift.sources.feeds import RECORD_FEEDS
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
@@ -18,17 +18,17 @@ TRIAGED_DAYS = 30
 
 def null_rate_drift(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow each raw column's share of nulls over the batches, to notice a field that goes missing."""
-    return profiles.null_rates(FeedExport(spark, source_dir).rows, RECORD_FEEDS)
+    return profiles.null_rates(open_feeds(spark, source_dir).rows, RECORD_FEEDS)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Describe each raw column of the latest snapshot by its blanks, length and distinct values."""
-    return profiles.column_profile(Snapshot.latest(FeedExport(spark, source_dir), RECORD_FEEDS).rows, RECORD_FEEDS)
+    return profiles.column_profile(Snapshot.latest(open_feeds(spark, source_dir), RECORD_FEEDS).rows, RECORD_FEEDS)
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate usual and very large payments per batch and currency, to notice a change of scale."""
-    return profiles.amount_quantiles(FeedExport(spark, source_dir).rows("transactions"))
+    return profiles.amount_quantiles(open_feeds(spark, source_dir).rows("transactions"))
 
 
 def customer_fuzzy_duplicates(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -58,4 +58,4 @@ def alert_outcome_model(spark: SparkSession, source_dir: str, settings: Settings
 
 
 def _latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Snapshot.latest(FeedExport(spark, source_dir), ["customers"]).rows("customers")
+    return Snapshot.latest(open_feeds(spark, source_dir), ["customers"]).rows("customers")

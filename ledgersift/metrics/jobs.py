@@ -1,4 +1,4 @@
-"""Metric jobs on an export of the raw feeds. Each derives only the Gold rows that it reads.
+"""Metric jobs on the raw feeds in an export or a warehouse. Each derives only the Gold rows that it reads.
 
 The case facts are kept per case, so a payment that two cases investigate counts in both.
 """

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.bronze.tables import open_feeds
 from ledgersift.concurrency import in_dependency_order, in_parallel, map_in_parallel, with_inputs
 from ledgersift.functions.lineage import run_name
 from ledgersift.functions.reading import read_as
@@ -21,7 +22,6 @@ from ledgersift.silver.cleaning import CLEANINGS
 from ledgersift.silver.lineage import field_lineage
 from ledgersift.silver.verdicts import Verdicts
 from ledgersift.sources.feeds import FEEDS
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
@@ -44,13 +44,13 @@ def ancestry(feeds: Iterable[str]) -> dict[str, Collection[str]]:
 def snapshot_for(
     spark: SparkSession, source_dir: str, feeds: Collection[str], looked_up: Collection[str] = ()
 ) -> Snapshot:
-    """The latest rows in an export of everything that the clean ``feeds`` are built from.
+    """The latest raw rows of everything that the clean ``feeds`` are built from.
 
     ``looked_up`` are further feeds that the job only reaches through references. Payments are by far
     the largest feed, and few of them are disputed, flagged or investigated. If a job reaches them
     through these feeds alone, all other payments are left out before any work is spent on them.
     """
-    snapshot = Snapshot.latest(FeedExport(spark, source_dir), ancestry([*feeds, *looked_up]))
+    snapshot = Snapshot.latest(open_feeds(spark, source_dir), ancestry([*feeds, *looked_up]))
     referring = {feed for feed, _ in snapshot.referring_columns("transactions")}
     if "transactions" not in feeds and referring and referring <= _ABOUT_FEW_PAYMENTS:
         return snapshot.narrowed_to_referenced("transactions")

@@ -1,4 +1,4 @@
-"""Silver jobs on an export of the raw feeds.
+"""Silver jobs on the raw feeds in an export or a warehouse.
 
 A job for one table overwrites that table and its quarantine rows of the run. It derives the clean
 parents that it needs from the same snapshot, so it doesn't depend on what other jobs left behind.

@@ -72,19 +72,22 @@ class Snapshot:
         rows = lookup(self.rows(parent), stage_if_costly(union_all(named).distinct()), [key], "semi")
         return replace(self, narrowed={**self.narrowed, parent: stage_if_costly(rows)})
 
-    def common_batch(self) -> int:
-        """The batch that all feeds share.
+    def require_aligned(self) -> None:
+        """Raise :class:`SnapshotError` if the feeds that have rows are at different batches.
 
-        Raises:
-            SnapshotError: If a feed is empty or the batches differ. Judging children against
-                parents of another delivery would quarantine healthy rows.
+        Judging children against the parents of another delivery would quarantine healthy rows.
         """
+        delivered = {feed: batch for feed, batch in sorted(self.batches.items()) if batch is not None}
+        newest = max(delivered.values(), default=None)
+        if behind := {feed: batch for feed, batch in delivered.items() if batch != newest}:
+            raise SnapshotError(f"These feeds haven't reached batch {newest}: {behind}")
+
+    def common_batch(self) -> int:
+        """The batch that all feeds share; :class:`SnapshotError` if one is empty or lags."""
         if empty := sorted(feed for feed, batch in self.batches.items() if batch is None):
             raise SnapshotError(f"These feeds have no rows: {', '.join(empty)}")
-        newest = max(self.batches.values())
-        if behind := {feed: batch for feed, batch in sorted(self.batches.items()) if batch != newest}:
-            raise SnapshotError(f"These feeds haven't reached batch {newest}: {behind}")
-        return newest
+        self.require_aligned()
+        return max(self.batches.values())
 
 
 def _greatest_batches(deliveries: DataFrame, feeds: Iterable[str]) -> dict[str, int | None]:

@@ -1,4 +1,4 @@
-"""Validation jobs on an export of the raw feeds.
+"""Validation jobs on the raw feeds in an export or a warehouse.
 
 They report failures instead of raising them. Under ``validation/`` they save the results of all
 their checks, also of those that the returned rows don't cover, with examples of offending rows.
@@ -6,13 +6,13 @@ their checks, also of those that the returned rows don't cover, with examples of
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.bronze.tables import open_feeds
 from ledgersift.gold.build import derive_gold, gold_for, silver_for
 from ledgersift.gold.models import CONSUMER_MODELS, PUBLISHED_TABLES
 from ledgersift.metrics.consumer import publish_consumer_views
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import derive_silver, snapshot_for
 from ledgersift.sources.feeds import FEEDS
-from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation import bronze_checks, gold_checks, isolation, silver_checks
@@ -22,12 +22,12 @@ from ledgersift.validation.references import reference_results
 
 def snapshot_identity_check(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show which feeds have reached the latest batch, before a later layer relies on it."""
-    return bronze_checks.snapshot_identity(FeedExport(spark, source_dir))
+    return bronze_checks.snapshot_identity(open_feeds(spark, source_dir))
 
 
 def validate_bronze_layer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check that the raw feeds have rows, trace back to their files and agree on who owns a card."""
-    snapshot = Snapshot.latest(FeedExport(spark, source_dir), ["cards", "transactions"])
+    snapshot = Snapshot.latest(open_feeds(spark, source_dir), ["cards", "transactions"])
     report = save_report(Warehouse.for_run(spark, settings), "bronze", bronze_checks.inspect_bronze(snapshot))
     on_rows = report.results.where(f"check_name != '{bronze_checks.COLUMNS_CHECK}'")
     return on_rows.selectExpr("table_name AS feed", "check_name", "severity", "violations", "passed")

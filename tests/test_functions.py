@@ -10,7 +10,7 @@ import pytest
 from ledgersift.functions import csv_text, dates, lineage, masks
 from ledgersift.functions.reading import read_as
 from ledgersift.functions.sql import literal
-from ledgersift.functions.text import has_personal_data
+from ledgersift.functions.text import PERSONAL_DATA, has_personal_data
 from tests.support.compare import rows_of, session_conf
 from tests.support.plain_csv import split_lines
 
@@ -71,11 +71,7 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 
 def test_personal_data_search_agrees_with_the_plain_pattern(spark):
-    plain = re.compile(
-        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}|\+\d{6,15}|\b\d{13,19}\b"
-        r"|\b\d{4}[- ]?\d{4}[- ]?\d{4}[- ]?\d{4}\b",
-        re.ASCII,
-    )
+    plain = re.compile("|".join(PERSONAL_DATA), re.ASCII)
     chance = random.Random(1)
     parts = ["1234", "1234", "1234 ", "1234-", "5", "+", "@", ".", "ab", "a", " ", "_", "é", "٣", "\n"]
     texts = {"".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(40_000)}

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.errors import PolicyError, SnapshotError
-from ledgersift.gold import documents
+from ledgersift.gold import documents, jobs
 from ledgersift.gold.build import publish_gold, publish_mart, read_gold
 from ledgersift.gold.models import MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS, Model
 from ledgersift.governance.leaks import scan_for_leaks
@@ -41,6 +41,12 @@ def test_mart_is_refused_if_silver_mixes_batches(silver, warehouse):
     assert not Path(warehouse.root).exists()
 
 
+def test_mart_is_refused_if_an_ancestor_of_its_inputs_lags(spark, export, tmp_path):
+    export.remove("customers", export.current("customers"))
+    with pytest.raises(SnapshotError, match="customers"):
+        jobs.gold_build_all(spark, export.write(tmp_path))
+
+
 def test_model_with_an_owner_column_is_refused(silver, warehouse, monkeypatch):
     def fact_owner(accounts):
         return accounts.selectExpr("array(struct(customer_id)) AS owners", "_source_record_id")
@@ -81,5 +87,4 @@ def test_large_cases_continue_on_further_pages_and_lose_nothing(gold):
     assert pages.groupBy("case_id", "page_count").count().where("count != page_count").isEmpty()
     assert pages.where(f"{' + '.join(f'size({name})' for name in documents.ITEM_FIELDS)} > 25").isEmpty()
     assert items_of(pages) == items_of(whole)
-    in_lists = "field_path NOT LIKE 'case%'"
-    assert_same(scan_for_leaks(pages, "case_id").where(in_lists), scan_for_leaks(whole, "case_id").where(in_lists))
+    assert_same(scan_for_leaks(pages, "case_id", is_first_page="page_no = 1"), scan_for_leaks(whole, "case_id"))
