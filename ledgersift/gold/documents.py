@@ -71,7 +71,7 @@ def case_pages(
         fact_authorization_attempt,
         fact_case_party_summary,
     ]
-    long_cases = stage(_long_cases(facts, fact_investigation_note, page_bytes))
+    long_cases = _long_cases(facts, fact_investigation_note, page_bytes)
 
     def paged(fact: DataFrame, item_key: str, *lookups: Lookup) -> DataFrame:
         page_no = f"int(pmod(xxhash64({item_key}), coalesce(page_count, 1))) + 1 AS page_no"
@@ -131,7 +131,9 @@ def _long_cases(facts: list[DataFrame], notes: DataFrame, page_bytes: int) -> Da
     sizes = [fact.selectExpr("case_id", f"{ITEM_BYTES} AS bytes") for fact in facts]
     sizes.append(notes.selectExpr("case_id", f"{ITEM_BYTES} + octet_length(safe_note_text) AS bytes"))
     cases = summarise(union_all(sizes), ["case_id"], page_count=f"int(ceil(sum(bytes) / {page_bytes}))")
-    return cases.where("page_count > 1")
+    long_cases = stage(cases.where("page_count > 1"))
+    # Telling the optimizer that there are none lets it drop every join with them.
+    return long_cases.limit(0) if long_cases.isEmpty() else long_cases
 
 
 def _covers(cases: DataFrame, long_cases: DataFrame) -> DataFrame:

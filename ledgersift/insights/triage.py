@@ -92,7 +92,8 @@ def triage_alerts(examples: DataFrame, cutoff: date, warehouse: Warehouse) -> Da
 
     Saves the model, the scores and their quality under ``triage/``.
     """
-    examples, is_past = stage(examples), f"triggered_at < {start_of(literal(cutoff))}"
+    examples = stage(examples.hint("rebalance"))
+    is_past = f"triggered_at < {start_of(literal(cutoff))}"
     model = train(examples.where(is_past))
 
     def save_scores() -> DataFrame:

@@ -62,10 +62,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan out to all cores if its files are too small to be split that far.
+    """Deal the rows of a scan out to more tasks if its files are too small to occupy the cores.
 
     Raw text compresses so well that a few megabytes hold seconds of parsing and hashing. Larger
     inputs already have a task for every core, and are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _MEGABYTE <= input_bytes(rows) < 4 * _MEGABYTE * cores else rows
+    return rows.hint("rebalance") if _MEGABYTE <= input_bytes(rows) < 4 * _MEGABYTE * cores else rows
