@@ -1,8 +1,8 @@
 """The append-only Bronze tables of a warehouse, and the ledger of the files in them.
 
 Each load writes its rows to a folder of its own in every table and then enters its files in the
-ledger. Readers see only loads that reached the ledger. A load that was interrupted is written
-again under the same number, and a file in the ledger is never loaded again.
+ledger. Readers see only loads that reached the ledger, so an interrupted one stays invisible and its
+files go into a later load. A file in the ledger is never loaded again.
 """
 
 import logging
@@ -18,6 +18,7 @@ from ledgersift.concurrency import map_in_parallel
 from ledgersift.errors import ValidationError
 from ledgersift.functions.csv_text import column_names
 from ledgersift.functions.lineage import LINEAGE_COLUMNS
+from ledgersift.functions.sql import one_of
 from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.staging import cached, stage
@@ -43,13 +44,18 @@ class BronzeTables(RawFeeds):
         self.spark = warehouse.spark
         self.warehouse = warehouse
         markers = filesystem.glob(self.spark, warehouse.path(f"{_LEDGER}/_load_id=*/_SUCCESS"))
-        self.last_load = max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=0)
+        self._loads = {int(marker.split("/")[-2].partition("=")[2]) for marker in markers}
         self._opened: dict[str, DataFrame] = {}
 
+    @property
+    def last_load(self) -> int:
+        """The number of the latest load that finished; 0 before the first."""
+        return max(self._loads, default=0)
+
     def load(self, files: DataFrame) -> None:
         """Append the records of those landed CSV files that the tables don't hold yet."""
         with cached(with_header(csv_files(files))) as landed:
-            self._append(self._unseen(landed), self.last_load + 1)
+            self._append(self._unseen(landed), self._unused_load_number())
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its header."""
@@ -76,6 +82,13 @@ class BronzeTables(RawFeeds):
         delivered = _header_names(self.ledger(), self.last_load)
         return {feed: {each.name: "string" for each in delivered if each.feed == feed and each.name} for feed in feeds}
 
+    def _unused_load_number(self) -> int:
+        """An interrupted load has left folders under its number, which must never become visible."""
+        load = self.last_load + 1
+        while filesystem.glob(self.spark, self.warehouse.path(f"bronze/*/_load_id={load}")):
+            load += 1
+        return load
+
     def _unseen(self, files: DataFrame) -> DataFrame:
         """Only names meet the ledger, so that the text of the files isn't shuffled."""
         if not self.last_load:
@@ -100,7 +113,8 @@ class BronzeTables(RawFeeds):
 
         map_in_parallel(files.sparkSession, write_records, feeds)
         self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries)
-        self.last_load, self._opened = load, {}
+        self._loads.add(load)
+        self._opened.clear()
         self._warn_of_malformed_records(feeds)
 
     def _warn_of_malformed_records(self, feeds: Iterable[str]) -> None:
@@ -118,7 +132,9 @@ class BronzeTables(RawFeeds):
         return self._opened[feed]
 
     def _committed(self, table: str, schema: StructType | str) -> DataFrame:
-        return self.warehouse.read_or_empty(table, schema).where(f"_load_id <= {self.last_load}")
+        is_interrupted = one_of("_load_id", sorted(set(range(1, self.last_load)) - self._loads))
+        rows = self.warehouse.read_or_empty(table, schema)
+        return rows.where(f"_load_id <= {self.last_load} AND NOT {is_interrupted}")
 
 
 def open_feeds(spark: SparkSession, source_dir: str) -> RawFeeds:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bronze.tables import open_feeds
 from ledgersift.concurrency import in_dependency_order, in_parallel, map_in_parallel, with_inputs
+from ledgersift.errors import SnapshotError
 from ledgersift.functions.lineage import run_name
 from ledgersift.functions.reading import read_as
 from ledgersift.governance.classification import classification_table
@@ -88,6 +89,8 @@ def publish_silver(
 
     Ancestors that aren't among ``feeds`` are derived on the way. Returns the tables as read back.
     """
+    if incomplete := sorted(snapshot.narrowed.keys() & set(feeds)):
+        raise SnapshotError(f"The snapshot holds only a part of: {', '.join(incomplete)}")
     return _build(snapshot, settings, Counter(), feeds, warehouse)
 
 

@@ -29,8 +29,8 @@ class AppendedTable:
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add the rows of a micro-batch, replacing those of an earlier attempt, and read them back."""
         folder = f"{self.name}/_micro_batch={number}"
-        if number == 0 and self.warehouse.exists(self.name):
-            self.warehouse.write(self.name, rows.limit(0).selectExpr("*", "0 AS _micro_batch"), ["_micro_batch"])
+        if number == 0:
+            _start_afresh(self.warehouse, self.name)
         self.warehouse.write(folder, rows, self.partition_by)
         return self.warehouse.read(folder, self.schema)
 
@@ -60,11 +60,12 @@ class MergedTable:
         The merged buckets are saved aside before they replace the old ones. A repeated micro-batch
         finds them there, so it neither counts its rows twice nor reads half-replaced buckets.
         """
+        aside = f"control/merges/{self.name}"
         if number == 0:
+            _start_afresh(self.warehouse, aside)
             first_rows = self._bucketed(self.combine(arriving), self._new_bucket_count())
             self.warehouse.write(self.name, first_rows, BUCKET_COLUMNS)
             return self._stored(self.name)
-        aside = f"control/merges/{self.name}"
         if not (self.warehouse.is_complete(aside) and self.warehouse.exists(f"{aside}/_micro_batch={number}")):
             merged = self._merged(arriving).selectExpr("*", f"{number} AS _micro_batch")
             self.warehouse.write(aside, merged, ["_micro_batch"])
@@ -100,3 +101,9 @@ class MergedTable:
 
     def _stored(self, table: str) -> DataFrame:
         return self.warehouse.read_or_empty(table, f"{self.schema}, _buckets INT, _bucket INT")
+
+
+def _start_afresh(warehouse: Warehouse, table: str) -> None:
+    """Empty a table of micro-batches, if an earlier stream wrote one."""
+    if warehouse.exists(table):
+        warehouse.write(table, warehouse.spark.range(0).selectExpr("id", "id AS _micro_batch"), ["_micro_batch"])

@@ -3,9 +3,11 @@
 import json
 import random
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from ledgersift.bronze import audit, jobs
 from ledgersift.bronze.pieces import read_in_pieces
@@ -122,10 +124,8 @@ def test_table_grows_over_runs_and_keeps_malformed_records(warehouse, tmp_path,
         assert warning in caplog.text
 
 
-def test_stop_before_the_ledger_hides_and_then_repeats_the_load(warehouse, tmp_path, monkeypatch):
-    folder = land(tmp_path / "landing", "channels", "channels_01.csv", "code\nweb\n")
-    ingest_folder(folder, warehouse)
-    land(Path(folder), "channels", "channels_02.csv", "code\npos\n")
+@contextmanager
+def stopping_before_the_ledger(monkeypatch):
     write = Warehouse.write
 
     def stop_at_ledger(self, table, *arguments):
@@ -133,13 +133,30 @@ def test_stop_before_the_ledger_hides_and_then_repeats_the_load(warehouse, tmp_p
             raise OSError("stopped")
         write(self, table, *arguments)
 
-    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
         patched.setattr(Warehouse, "write", stop_at_ledger)
+        yield
+
+
+def test_stop_before_the_ledger_hides_and_then_repeats_the_load(warehouse, tmp_path, monkeypatch):
+    folder = land(tmp_path / "landing", "channels", "channels_01.csv", "code\nweb\n")
+    ingest_folder(folder, warehouse)
+    land(Path(folder), "channels", "channels_02.csv", "code\npos\n")
+    with stopping_before_the_ledger(monkeypatch):
         ingest_folder(folder, warehouse)
     assert rows_of(BronzeTables(warehouse).rows("channels"), ["code"]) == {("web",): 1}
     assert rows_of(ingest_folder(folder, warehouse).rows("channels"), ["code"]) == {("web",): 1, ("pos",): 1}
 
 
+def test_interrupted_load_stays_hidden_when_another_overtakes_it(warehouse, tmp_path, monkeypatch):
+    folder = land(tmp_path / "landing", "channels", "large_01.csv", "code\n" + "web\n" * 10)
+    with stopping_before_the_ledger(monkeypatch):
+        ingest_folder(folder, warehouse, whole_file_bytes=20)
+    land(Path(folder), "countries", "small_01.csv", "code\nIE\n")
+    tables = ingest_folder(folder, warehouse, whole_file_bytes=20)
+    assert rows_of(tables.deliveries(["channels", "countries"]), ["feed"]) == {("channels",): 10, ("countries",): 1}
+
+
 def test_lost_stream_progress_doubles_nothing(spark, warehouse, tmp_path):
     folder = land(tmp_path / "landing", "channels", "channels_01.csv", "code\nweb\n")
     ingest(landing.folder_stream(spark, folder), warehouse, "first")

@@ -12,7 +12,7 @@ from ledgersift.functions.lineage import LINEAGE_COLUMNS
 from ledgersift.quality.quarantine import Quarantine
 from ledgersift.quality.registry import RULES
 from ledgersift.silver import jobs
-from ledgersift.silver.build import derive_silver, read_silver, snapshot_for
+from ledgersift.silver.build import derive_silver, publish_silver, read_silver, snapshot_for
 from ledgersift.silver.cleaning import CLEANINGS
 from ledgersift.sources.feeds import FEEDS
 from tests.support.compare import (
@@ -95,6 +95,14 @@ def test_keeping_the_latest_copy_equals_never_getting_the_older_ones(spark, expo
     assert_as_stated(jobs.silver_cards_keep_latest(spark, with_copies), "silver_cards", without_copies)
 
 
+def test_only_referenced_payments_are_cleaned_for_disputes_and_never_published(spark, small_dir, settings, warehouse):
+    snapshot = snapshot_for(spark, small_dir, ["disputes"])
+    payments = snapshot.rows("transactions").select("transaction_id").distinct()
+    assert 0 < payments.count() <= snapshot.rows("disputes").count()
+    with pytest.raises(SnapshotError, match="transactions"):
+        publish_silver(snapshot, settings, ["transactions"], warehouse)
+
+
 def test_run_date_decides_what_is_stale(spark, small_dir, settings):
     next_year = replace(settings, run_date=settings.run_date.replace(year=2027))
     assert jobs.silver_investigation_cases(spark, small_dir, next_year).where("status_code = 'open'").isEmpty()

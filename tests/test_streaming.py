@@ -53,11 +53,21 @@ def test_shuffled_arrival_with_stops(spark, odd_dir, tmp_path, settings, monkeyp
     assert_as_stated(job(spark, str(source), one_by_one), job.__name__, odd_dir)
 
 
-def test_merge_rewrites_only_the_buckets_that_it_touches(spark, warehouse):
+@pytest.fixture
+def table(warehouse):
     def add_up(rows):
         return rows.groupBy("id").sum("total").toDF("id", "total")
 
-    table = MergedTable(warehouse, "sums", "id BIGINT, total BIGINT", ["id"], add_up)
+    return MergedTable(warehouse, "sums", "id BIGINT, total BIGINT", ["id"], add_up)
+
+
+def test_stream_that_starts_over_finds_nothing_of_its_earlier_life(spark, table):
+    for number, total in ((0, 1), (1, 10), (0, 100), (1, 1000)):
+        table.merge(spark.range(1).selectExpr("id", f"{total}L AS total"), number)
+    assert rows_of(table.read()) == {(0, 1100): 1}
+
+
+def test_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
     table.merge(spark.range(100).selectExpr("id", "1L AS total"), 0)
     files = set(table.read().inputFiles())
     for _ in range(2):
