@@ -54,7 +54,8 @@ class BronzeTables(RawFeeds):
 
     def load(self, files: DataFrame) -> None:
         """Append the records of those landed CSV files that the tables don't hold yet."""
-        with cached(with_header(csv_files(files))) as landed:
+        # Sorted by feed, the cache lets each feed's write skip the text of all others.
+        with cached(with_header(csv_files(files)).sortWithinPartitions("feed")) as landed:
             self._append(self._unseen(landed), self._unused_load_number())
 
     def ledger(self) -> DataFrame:

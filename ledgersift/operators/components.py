@@ -2,8 +2,8 @@
 
 The method alternates the large-star and small-star steps of Kiveris et al., "Connected Components
 in MapReduce and Beyond" (2014), which need a number of passes that is logarithmic in the size of a
-component. Two things cut this further: each task first collapses the edges that it happens to hold,
-and components that have become stars leave the computation.
+component. Two things cut this further: each task first collapses the edges that it holds, and
+leaves are set aside until their parent's component is known, so the graph shrinks with each pass.
 
 An edge is a row of ``node`` and ``parent``, where the parent is the smaller of the two.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.staging import stage
+from ledgersift.operators.staging import stage, stage_if_costly
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -36,19 +36,22 @@ def group_by_shared_values(rows: DataFrame, member: str, shared: Sequence[str])
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Tie each ``node`` to the smallest node of its component, its ``parent``, which has no row itself."""
-    finished = []
+    leaves_per_pass = []
     while True:
         edges = stage(_collapse(edges.select("node", "parent").distinct(), chunk_size).distinct())
-        unsettled = _unsettled_nodes(edges)
-        if unsettled.isEmpty():
-            return union_all([edges, *finished])
-        above = lookup(edges, unsettled, ["node"], "semi").select("parent")
-        open_stars = stage(above.union(unsettled).distinct())
-        finished.append(lookup(edges, open_stars, ["parent"], "anti"))
-        edges = _small_star(stage(_large_star(lookup(edges, open_stars, ["parent"], "semi"))))
-
-
-def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+        inner = stage_if_costly(_inner_nodes(edges))
+        if inner.isEmpty():
+            break
+        leaves_per_pass.append(lookup(edges, inner, ["node"], "anti"))
+        core = stage(lookup(edges, inner, ["node"], "semi"))
+        edges = _small_star(stage(_large_star(core)))
+    for leaves in reversed(leaves_per_pass):
+        rooted = lookup(leaves, edges.toDF("parent", "root"), ["parent"])
+        edges = stage(edges.unionByName(rooted.selectExpr("node", "coalesce(root, parent) AS parent")))
+    return edges
+
+
+def _inner_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that keep their component from being a star: with two parents, or parent and child."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
     nodes = summarise(ends, ["node"], parents="count_if(is_child)", degree="count(*)")
@@ -98,4 +101,5 @@ def _collapse(edges: DataFrame, chunk_size: int) -> DataFrame:
             yield from stars(pa.Table.from_batches(held))
 
     # Sorting puts neighbours in one chunk, and makes a task that runs again give the same edges.
-    return edges.sortWithinPartitions("parent", "node").mapInArrow(collapse, edges.schema.toNullable())
+    in_order = edges.repartitionByRange("parent", "node").sortWithinPartitions("parent", "node")
+    return in_order.mapInArrow(collapse, edges.schema.toNullable())
