@@ -85,6 +85,14 @@ def batch_layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def batch_coverage(files: DataFrame) -> DataFrame:
+    """Per batch that landed for any feed: its files and feeds, and whether no feed lacks it."""
+    all_feeds = files.selectExpr("count(DISTINCT feed)").scalar()
+    numbered = csv_files(files).where("batch_id IS NOT NULL")
+    batches = summarise(numbered, ["batch_id"], file_count="count(*)", feed_count="count(DISTINCT feed)")
+    return batches.withColumn("is_complete", F.col("feed_count") == all_feeds)
+
+
 def rows_per_file(tables: BronzeTables) -> DataFrame:
     """The loaded, rescued and corrupt rows of each file, counted in the tables."""
     return summarise(

@@ -57,6 +57,11 @@ def batch_layout_audit(spark: SparkSession, source_dir: str, settings: Settings
     return audit.batch_layouts(landing.exported_files(spark, source_dir))
 
 
+def landing_batch_coverage(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tell which batches have landed for every feed, and so could be refreshed from."""
+    return audit.batch_coverage(landing.exported_files(spark, source_dir))
+
+
 def bronze_batch_summary(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the files and rows of every loaded batch, with the change against the batch before."""
     deliveries = open_feeds(spark, source_dir).deliveries(FEEDS)

@@ -66,6 +66,10 @@ class Quarantine:
         """The stored rows of one run, without listing the files of the others."""
         return self._warehouse.read(TABLE, SCHEMA, partitions=[f"run_id={run}"]).select(*COLUMNS)
 
+    def newest(self, count: int = 100) -> DataFrame:
+        """The most recently detected rows, for a first look after a run."""
+        return self.read().orderBy(F.desc("detected_at"), "source_table", "source_record_id", "rule_id").limit(count)
+
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """The rows that the raw checks and cleaning stored for each feed's chosen batch."""
         of_feed = (

@@ -40,6 +40,7 @@ def test_rerun_replaces_its_own_run_even_by_nothing(spark, odd_dir, warehouse, s
         quarantine_snapshot(Snapshot.at(raw, ["transactions"], batch), warehouse, early, rules)
     stored = rows_of(Quarantine(warehouse).read(), ["run_id", "source_record_id"])
     assert set(stored.values()) == {1} and {run for run, _ in stored} == {"RUN-02-DQ", "RUN-03-DQ"}
+    assert rows_of(Quarantine(warehouse).newest(5), ["run_id"]) == {("RUN-03-DQ",): 5}
 
     much_later = replace(settings, run_date=date(2999, 1, 1))
     assert quarantine_snapshot(Snapshot.at(raw, ["transactions"], 3), warehouse, much_later, rules).isEmpty()
