@@ -4,11 +4,13 @@ The method alternates the large-star and small-star steps of Kiveris et al., "Co
 in MapReduce and Beyond" (2014), which need a number of passes that is logarithmic in the size of a
 component. Two things cut this further: each task first collapses the edges that it holds, and
 leaves are set aside until their parent's component is known, so the graph shrinks with each pass.
+The passes end when the remaining edges, which are counted, fit into one chunk.
 
 An edge is a row of ``node`` and ``parent``, where the parent is the smaller of the two.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.staging import stage, stage_if_costly
+from ledgersift.operators.staging import stage, staged
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -36,19 +38,34 @@ def group_by_shared_values(rows: DataFrame, member: str, shared: Sequence[str])
 
 def connected_components(edges: DataFrame, chunk_size: int = EDGES_PER_CHUNK) -> DataFrame:
     """Tie each ``node`` to the smallest node of its component, its ``parent``, which has no row itself."""
-    leaves_per_pass = []
-    while True:
-        edges = stage(_collapse(edges.select("node", "parent").distinct(), chunk_size).distinct())
-        inner = stage_if_costly(_inner_nodes(edges))
-        if inner.isEmpty():
-            break
-        leaves_per_pass.append(lookup(edges, inner, ["node"], "anti"))
-        core = stage(lookup(edges, inner, ["node"], "semi"))
-        edges = _small_star(stage(_large_star(core)))
-    for leaves in reversed(leaves_per_pass):
-        rooted = lookup(leaves, edges.toDF("parent", "root"), ["parent"])
-        edges = stage(edges.unionByName(rooted.selectExpr("node", "coalesce(root, parent) AS parent")))
-    return edges
+    with ExitStack() as until_done:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return until_done.enter_context(staged(rows))
+
+        leaves_per_pass = []
+        edges = keep(edges.select("node", "parent").distinct())
+        while edges.count() > chunk_size:
+            with ExitStack() as this_pass:
+                leaves, edges = map(keep, _shrink(edges, chunk_size, this_pass))
+            leaves_per_pass.append(leaves)
+        stars = _collapse(edges.coalesce(1), chunk_size)
+        for leaves in reversed(leaves_per_pass):
+            stars = keep(stars)
+            rooted = lookup(leaves, stars.toDF("parent", "root"), ["parent"])
+            stars = stars.unionByName(rooted.selectExpr("node", "coalesce(root, parent) AS parent"))
+        return stage(stars)
+
+
+def _shrink(edges: DataFrame, chunk_size: int, tables: ExitStack) -> tuple[DataFrame, DataFrame]:
+    """One pass: the edges of leaves, which are set aside, and the edges that remain to be resolved."""
+    # Sorting puts neighbours in one chunk, and makes a task that runs again give the same edges.
+    in_order = edges.repartitionByRange("parent", "node").sortWithinPartitions("parent", "node")
+    edges = tables.enter_context(staged(_collapse(in_order, chunk_size).distinct()))
+    inner = tables.enter_context(staged(_inner_nodes(edges)))
+    core = tables.enter_context(staged(lookup(edges, inner, ["node"], "semi")))
+    remaining = _small_star(tables.enter_context(staged(_large_star(core)))).distinct()
+    return lookup(edges, inner, ["node"], "anti"), remaining
 
 
 def _inner_nodes(edges: DataFrame) -> DataFrame:
@@ -100,6 +117,4 @@ def _collapse(edges: DataFrame, chunk_size: int) -> DataFrame:
         if size:
             yield from stars(pa.Table.from_batches(held))
 
-    # Sorting puts neighbours in one chunk, and makes a task that runs again give the same edges.
-    in_order = edges.repartitionByRange("parent", "node").sortWithinPartitions("parent", "node")
-    return in_order.mapInArrow(collapse, edges.schema.toNullable())
+    return edges.mapInArrow(collapse, edges.schema.toNullable())

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.joins import Lookup, enrich
 from ledgersift.operators.staging import stage
 
 
@@ -40,16 +39,26 @@ def first_rows(
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], number_as: str) -> DataFrame:
-    """Number all rows of each group from 1 by the ascending ``order`` columns, null first.
+    """Number all rows of each group from 1 by the ascending ``order`` columns, null first."""
+    return running_total(rows, group, order, "1", number_as)
 
-    The rows are cut into sorted slices of similar size. Each slice is numbered on its own and
-    shifted by the rows before it. Staging pins the slices, whose bounds Spark finds by sampling.
+
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, total_as: str
+) -> DataFrame:
+    """Add up the SQL expression ``value`` along each group, each row included in its own total.
+
+    The rows are cut into sorted slices of similar size. Each slice is summed on its own and shifted
+    by the slices before it, so no task sees a whole group, and ``group`` may be empty. Staging pins
+    the slices, whose bounds Spark finds by sampling.
     """
     sliced = stage(rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
-    groups, slices = ", ".join(group), [*group, "_slice"]
-    offsets = summarise(sliced, slices, _rows="count(*)").selectExpr(
-        *slices, f"sum(_rows) OVER (PARTITION BY {groups} ORDER BY _slice) - _rows AS _offset"
+    slices = [*group, "_slice"]
+    earlier = Window.partitionBy(*group).orderBy("_slice")
+    offsets = summarise(sliced, slices, _sum=f"sum({value})").select(
+        *slices, (F.sum("_sum").over(earlier) - F.col("_sum")).alias("_offset")
     )
-    within_slice = f"row_number() OVER (PARTITION BY {groups}, _slice ORDER BY {', '.join(order)})"
-    shifted = enrich(sliced, [Lookup(offsets, slices, nulls_match=True)])
-    return shifted.selectExpr(*rows.columns, f"_offset + {within_slice} AS {number_as}")
+    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = F.struct(*slices).alias("_part")
+    shifted = sliced.select("*", part).join(offsets.select(part, "_offset"), "_part")
+    return shifted.select(*rows.columns, (F.col("_offset") + F.sum(F.expr(value)).over(so_far)).alias(total_as))

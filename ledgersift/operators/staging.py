@@ -14,7 +14,8 @@ _MEGABYTE = 1024 * 1024
 def input_bytes(rows: DataFrame) -> int:
     """The size of the tables behind a frame, counting one that is scanned repeatedly only once."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum({int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())})
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(str(table.stats().sizeInBytes())) for table in tables.values())
 
 
 def is_small(rows: DataFrame) -> bool:
