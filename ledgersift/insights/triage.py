@@ -14,6 +14,7 @@ from ledgersift.functions.dates import start_of
 from ledgersift.functions.sql import literal, named
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.joins import lookup
+from ledgersift.operators.ranking import running_total
 from ledgersift.operators.staging import stage, stage_if_costly
 from ledgersift.sources.warehouse import Warehouse
 
@@ -36,9 +37,6 @@ _FEATURE_SLOTS = 4096
 # The weight of the L2 penalty in training rows: it steadies small samples and fades in large ones.
 _PENALTY_ROWS = 2.0
 
-# Scores are ranked to this many decimals, which bounds the rows that the ranking sorts.
-_RANKED_DECIMALS = 5
-
 
 def alert_examples(alerts: DataFrame, payments: DataFrame, merchants: DataFrame) -> DataFrame:
     """One row per clean alert that has a time: its ``label``, raw ``score`` and features."""
@@ -71,15 +69,10 @@ def ranking_quality(predictions: DataFrame) -> DataFrame:
     ranked = predictions.where("label IS NOT NULL AND score IS NOT NULL").selectExpr(
         "label", "stack(2, 'model', probability, 'raw_score', score) AS (ranking, value)"
     )
-    steps = summarise(
-        ranked,
-        ["ranking", f"round(value, {_RANKED_DECIMALS}) AS step"],
-        positives="count_if(label = 1)",
-        negatives="count_if(label = 0)",
-    )
-    beaten = "sum(negatives) OVER (PARTITION BY ranking ORDER BY step) - negatives / 2 AS beaten"
+    steps = summarise(ranked, ["ranking", "value"], positives="count_if(label = 1)", negatives="count_if(label = 0)")
+    steps = running_total(steps, ["ranking"], ["value"], "negatives", "negatives_so_far")
     return summarise(
-        steps.selectExpr("*", beaten),
+        steps.selectExpr("*", "negatives_so_far - negatives / 2 AS beaten"),
         ["ranking"],
         true_alerts="sum(positives)",
         false_alerts="sum(negatives)",

@@ -1,8 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A side that passes the size check is broadcast. Otherwise one narrow pass finds the hot keys, of
-which there can only be a bounded number. Their rows are salted across the reducers, and the
-matching rows of the other side are repeated once per salt. No row is dropped.
+Nothing is broadcast by force: compressed size says too little, so Spark decides, and at run time by
+the real size. Unless a side is small, one narrow pass first finds the hot keys, of which there can
+only be a bounded number. Their rows are salted across the reducers, and the matching rows of the
+other side are repeated once per salt. No row is dropped.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.staging import is_small
+from ledgersift.operators.staging import is_small, stage
 
 # Milder skew than one key in this many rows is left to adaptive execution.
 MAX_HOT_KEYS = 1000
+# A join that can multiply a row by more than this is spread over all reducers first.
+HIGH_FAN_OUT = 64
 
 
 @dataclass(frozen=True)
@@ -36,32 +39,46 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return enrich(rows, [Lookup(table, on, how)])
 
 
-def enrich(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Apply several lookups whose keys are all columns of ``rows``, sharing one search for hot keys."""
+def enrich(rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str] = ()) -> DataFrame:
+    """Apply several lookups whose keys are all columns of ``rows``, sharing one search for hot keys.
+
+    Name the ``identity`` of the rows if they have one: later filters can then be pushed into their scan.
+    """
     small = [is_small(each.table) for each in lookups]
     shuffled = [each for each, fits in zip(lookups, small) if not fits]
+    many_rows = any(small) and not is_small(rows)
     hot = _hot_keys(rows, [each.on for each in shuffled])
     for each, hot_keys in zip(shuffled, hot):
-        rows, table, on = _salt(rows, each.table, each.on, hot_keys, "_salt")
+        rows, table, on = _salt(rows, each.table, each.on, hot_keys, "_salt", identity)
         rows = _join(rows, table, on, each.how, each.nulls_match).drop("_salt")
     for each, fits in zip(lookups, small):
         if fits:
-            rows = _join(rows, F.broadcast(each.table), each.on, each.how, each.nulls_match)
+            table = _of_known_size(each.table) if many_rows else each.table
+            rows = _join(rows, table, each.on, each.how, each.nulls_match)
     return rows
 
 
 def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which either side may repeat a key, and be hot in it."""
-    if is_small(right):
-        return left.join(F.broadcast(right), list(on))
-    if is_small(left):
-        return F.broadcast(left).join(right, list(on))
-    (hot_left,), (hot_right,) = _hot_keys(left, [on]), _hot_keys(right, [on])
+    if (is_small(right) and not _fans_out(right, on)) or (is_small(left) and not _fans_out(left, on)):
+        return left.join(right, list(on))
+    (hot_left,), (hot_right,) = _frequent_keys(left, [on]), _frequent_keys(right, [on])
+    # The salts are partition numbers, of which a small side would have too few.
+    left, right = (side.repartition(_reducers(side)) if is_small(side) else side for side in (left, right))
     left, right, left_on = _salt(left, right, on, hot_left, "_left_salt")
     right, left, right_on = _salt(right, left, on, hot_right, "_right_salt")
     return left.join(right, list(dict.fromkeys(left_on + right_on))).drop("_left_salt", "_right_salt")
 
 
+def _of_known_size(table: DataFrame) -> DataFrame:
+    """Stage a small table that Spark overestimates, or it would shuffle the other side before it knows better."""
+    return table if is_small(table, by_estimate_only=True) else stage(table)
+
+
+def _fans_out(table: DataFrame, on: Sequence[str]) -> bool:
+    return not table.groupBy(*on).count().where(F.col("count") > HIGH_FAN_OUT).isEmpty()
+
+
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
     if not nulls_match:
         return rows.join(table, list(on), how)
@@ -79,9 +96,12 @@ def _reducers(rows: DataFrame) -> int:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
+    """:func:`_frequent_keys`, but none for rows so few that one task can take them all."""
+    return _frequent_keys(rows, keys) if keys and not is_small(rows) else [[] for _ in keys]
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
     """Per key, the fingerprints of values that would fill more than half a reducer on their own."""
-    if not keys or is_small(rows):
-        return [[] for _ in keys]
     most = min(2 * _reducers(rows), MAX_HOT_KEYS)
     sketches = [f"approx_top_k({_fingerprint(on)}, {most}, {10 * most})" for on in keys]
     total, *frequent = rows.selectExpr("count(*)", *sketches).first()
@@ -89,17 +109,23 @@ def _hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]
 
 
 def _salt(
-    spread: DataFrame, repeated: DataFrame, on: Sequence[str], hot_keys: Sequence[int], salt: str
+    spread: DataFrame,
+    repeated: DataFrame,
+    on: Sequence[str],
+    hot_keys: Sequence[int],
+    salt: str,
+    identity: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Add a salt to both sides and to the join columns, if there are hot keys.
 
-    The salt is the number of the row's input partition. Unlike a hash it also splits exact copies,
-    and unlike a random number it is the same when a lost task runs again.
+    The salt is a hash of the row's identity or, without one, the number of its input partition. That
+    also splits exact copies, and unlike a random number it is the same when a lost task runs again.
     """
     if not hot_keys:
         return spread, repeated, list(on)
     salts = _reducers(spread)
     is_hot = F.expr(_fingerprint(on)).isin(list(hot_keys))
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    source = F.hash(*identity) if identity else F.spark_partition_id()
+    own_salt = F.when(is_hot, F.pmod(source, F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return spread.withColumn(salt, own_salt), repeated.withColumn(salt, every_salt), [*on, salt]

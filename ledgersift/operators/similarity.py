@@ -3,7 +3,8 @@
 Each text emits signatures of which any close pair is certain to share one, so nothing is missed.
 A few coarse signatures, each a third of the text, settle most texts. Where too many texts share
 one, as a common surname in a huge block does, all of them emit fine signatures instead, which only
-texts that agree almost everywhere have in common.
+texts that agree almost everywhere have in common. If even those are many, the search starts over on
+their *cores*: what is left without the start and end that they share, which don't change a distance.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from ledgersift.operators.frames import summarise, union_all
+from ledgersift.operators.frames import summarise
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.staging import stage
 
@@ -25,6 +26,8 @@ CROWD = 128
 _LONGEST_SHORT_TEXT = 32
 _FINE_SEGMENTS = 8
 
+_TEXT = ("block", "text", "scope", "core")
+
 # The ways in which two edits can change the lengths of two segments without shortening the text.
 _GROWTH = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 
@@ -35,22 +38,59 @@ def close_pairs(texts: DataFrame, block: Sequence[str], text: str, crowd: int =
     Returns the block columns, ``text_a`` < ``text_b`` and ``distance``. Pass distinct rows.
     """
     texts = texts.selectExpr(f"struct({', '.join(block)}) AS block", f"{text} AS text")
-    coarse = _segment_signatures(texts, MAX_EDITS + 1)
-    sizes = stage(summarise(coarse, ["signature"], holders="count(*)").where("holders > 1"))
-    shared = stage(lookup(coarse, sizes, ["signature"], "inner"))
-    signed = [shared.where(f"holders <= {crowd}").drop("holders")]
-    crowded = shared.where(f"holders > {crowd}")
-    if not crowded.isEmpty():
-        crowded = crowded.select("block", "text").distinct()
-        signed.append(_deletion_signatures(crowded.where(f"length(text) <= {_LONGEST_SHORT_TEXT + MAX_EDITS}")))
-        signed.append(_segment_signatures(crowded.where(f"length(text) > {_LONGEST_SHORT_TEXT}"), _FINE_SEGMENTS))
-    return _verified_pairs(union_all(signed))
-
-
-def _verified_pairs(signed: DataFrame) -> DataFrame:
+    return _verified_pairs(_signed(texts.selectExpr("*", "xxhash64(block) AS scope", "text AS core"), crowd), crowd)
+
+
+def _signed(texts: DataFrame, crowd: int) -> DataFrame:
+    """Signatures for the cores of each ``scope``, refined for as long as that can thin out a crowd."""
+    coarse = _shared(_segment_signatures(texts, MAX_EDITS + 1))
+    is_crowded = f"holders > {crowd}"
+    if coarse.where(is_crowded).isEmpty():
+        return coarse
+    crowded = coarse.where(is_crowded).select(*_TEXT).distinct()
+    short = _deletion_signatures(crowded.where(f"length(core) <= {_LONGEST_SHORT_TEXT + MAX_EDITS}"))
+    long = _segment_signatures(crowded.where(f"length(core) > {_LONGEST_SHORT_TEXT}"), _FINE_SEGMENTS)
+    fine = _shared(short.unionByName(long).distinct())
+    ends = stage(_common_ends(fine.where(is_crowded)))
+    settled = coarse.where(f"NOT {is_crowded}").unionByName(lookup(fine, ends, ["signature"], "anti"))
+    if ends.isEmpty():
+        return settled
+    cores = lookup(fine, ends, ["signature"], "inner").selectExpr(
+        "block",
+        "text",
+        "xxhash64(scope, head, left(core, head), right(core, tail)) AS scope",
+        "substr(core, head + 1, length(core) - head - tail) AS core",
+    )
+    return settled.unionByName(_signed(stage(cores.distinct()), crowd))
+
+
+def _common_ends(signed: DataFrame) -> DataFrame:
+    """The lengths of the ``head`` and ``tail`` that all cores of a signature share, where that is most of them."""
+
+    def common_start(of: str) -> str:
+        same = f"zip_with(split(min({of}), ''), split(max({of}), ''), (one, other) -> one <=> other)"
+        return f"int(least(array_position(array_append({same}, false), false) - 1, min(length(core))))"
+
+    lengths = {"head": common_start("core"), "tail": common_start("reverse(core)"), "shortest": "min(length(core))"}
+    ends = summarise(signed, ["signature"], **lengths).where("2 * (head + tail) > shortest")
+    return ends.selectExpr("signature", "head", "least(tail, shortest - head) AS tail")
+
+
+def _shared(signed: DataFrame) -> DataFrame:
+    """The rows whose signature another row has too, with the number of its ``holders``."""
+    sizes = stage(summarise(signed, ["signature"], holders="count(*)").where("holders > 1"))
+    return stage(lookup(signed, sizes, ["signature"], "inner"))
+
+
+def _verified_pairs(signed: DataFrame, tile: int) -> DataFrame:
+    """Each pair of a signature's tiles is a join key of its own, so a key has about ``tile`` texts a side at most."""
+    tiles = f"ceil(holders / {tile})"
+    own, every = f"pmod(hash(text), {tiles})", f"explode(sequence(0, {tiles} - 1))"
+    first = signed.selectExpr("*", f"{own} AS tile_a", f"{every} AS tile_b").alias("a")
+    second = signed.selectExpr("*", f"{every} AS tile_a", f"{own} AS tile_b").alias("b")
     # Spark estimates an exploded table at the size of its source, and would broadcast it.
-    candidates = signed.alias("a").join(signed.alias("b").hint("merge"), "signature")
-    measured = candidates.where("a.text < b.text").selectExpr(
+    candidates = first.join(second.hint("merge"), ["signature", "tile_a", "tile_b"])
+    measured = candidates.where(f"a.text < b.text AND levenshtein(a.core, b.core, {MAX_EDITS}) >= 0").selectExpr(
         "a.block AS block",
         "a.text AS text_a",
         "b.text AS text_b",
@@ -62,10 +102,10 @@ def _verified_pairs(signed: DataFrame) -> DataFrame:
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Every way of deleting up to two characters; a position past the end deletes nothing."""
     return (
-        texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS first")
-        .selectExpr("*", "overlay(text, '', first, 1) AS shortened")
-        .selectExpr("*", "explode(sequence(first, greatest(first, length(text)))) AS second")
-        .selectExpr("block", "text", "xxhash64(block, overlay(shortened, '', second, 1)) AS signature")
+        texts.selectExpr("*", "explode(sequence(1, length(core) + 1)) AS first")
+        .selectExpr("*", "overlay(core, '', first, 1) AS shortened")
+        .selectExpr("*", "explode(sequence(first, greatest(first, length(core)))) AS second")
+        .selectExpr(*_TEXT, "xxhash64(scope, overlay(shortened, '', second, 1)) AS signature")
     )
 
 
@@ -81,13 +121,13 @@ def _segment_signatures(texts: DataFrame, segments: int) -> DataFrame:
     def start(segment: str) -> str:
         return f"int(bigint({segment}) * shorter DIV {segments})"
 
-    before = f"left(text, {start('first')})"
-    between = f"substr(text, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
-    after = f"right(text, shorter - {start('second + 1')})"
+    before = f"left(core, {start('first')})"
+    between = f"substr(core, {start('first + 1')} + shift + 1, {start('second')} - {start('first + 1')})"
+    after = f"right(core, shorter - {start('second + 1')})"
     return (
         texts.selectExpr("*", f"inline(array({listed})) AS (first, second, shift, growth)")
-        .selectExpr("*", "length(text) - growth AS shorter")
+        .selectExpr("*", "length(core) - growth AS shorter")
         .selectExpr(
-            "block", "text", f"xxhash64(block, shorter, first, second, {before}, {between}, {after}) AS signature"
+            *_TEXT, f"xxhash64(scope, shorter, first, second, {before}, {between}, {after}) AS signature"
         )
     )

@@ -18,7 +18,7 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(table.stats().sizeInBytes())) for table in tables.values())
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, by_estimate_only: bool = False) -> bool:
     """True if a frame is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark estimates a join as the product of its sides, so it never finds a cleaned table small.
@@ -28,7 +28,7 @@ def is_small(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if limit < 0:
         return False
-    if input_bytes(rows) <= limit:
+    if not by_estimate_only and input_bytes(rows) <= limit:
         return True
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 

@@ -50,8 +50,8 @@ def test_model_beats_the_raw_score_on_held_out_alerts(spark, data_dir, settings,
     raw_score = area_under_roc([(row.label, row.score) for row in held_out])
     assert model >= max(0.6, raw_score + 0.05)
 
-    reported = dict(rows_of(warehouse.read("triage/held_out_quality"), ["ranking", "area_under_roc"]).keys())
-    assert reported == pytest.approx({"model": model, "raw_score": raw_score}, abs=1e-4)
+    reported = dict(warehouse.read("triage/held_out_quality").select("ranking", "area_under_roc").collect())
+    assert reported == pytest.approx({"model": model, "raw_score": raw_score}, abs=1e-12)
     assert len(PipelineModel.load(warehouse.path("triage/model")).stages) == 2
 
 

@@ -70,6 +70,20 @@ def test_join_many_spreads_hot_keys_of_both_sides(spark, as_if_large):
     assert largest_task_share(joined) < 0.1
 
 
+def test_a_side_that_only_looks_small_on_disk_isnt_broadcast(spark):
+    compressible = stage(spark.range(2000).selectExpr("id AS key", "repeat('x', 30000) AS value"))
+    table = compressible.join(stage(spark.range(2000).toDF("key")), "key")
+    joined = lookup(stage(skewed(spark, 7)), table, ["key"]).selectExpr("sum(length(value))")
+    assert is_small(table) and "SortMergeJoin" in executed_plan(joined)
+
+
+def test_join_many_spreads_a_key_that_multiplies_small_sides(spark):
+    left, right = (stage(spark.range(600, numPartitions=1).selectExpr(f"id AS {name}", "1 AS key")) for name in "ab")
+    joined = join_many(left, right, ["key"])
+    assert joined.distinct().count() == joined.count() == 600 * 600
+    assert largest_task_share(joined) < 0.2
+
+
 def test_staged_rows_are_removed_after_their_block(spark):
     with staged(spark.range(3)) as rows:
         files = rows.inputFiles()
@@ -182,3 +196,10 @@ def test_close_pairs_misses_nothing_in_sparse_or_crowded_blocks(spark):
     )
     found = close_pairs(spark.createDataFrame(rows, "kind STRING, name STRING"), ["kind"], "name", crowd=12)
     assert rows_of(found) == Counter(pair for pair in measured if pair[3] <= 2)
+
+
+def test_close_pairs_among_long_texts_that_differ_only_at_the_end(spark):
+    names = [f"{'a long name that everybody shares ' * 2}{number:03d}" for number in range(300)]
+    measured = (("all", one, other, edit_distance(one[-4:], other[-4:])) for one, other in combinations(names, 2))
+    texts = spark.createDataFrame([("all", name) for name in names], "kind STRING, name STRING")
+    assert rows_of(close_pairs(texts, ["kind"], "name", crowd=40)) == Counter(each for each in measured if each[3] <= 2)
