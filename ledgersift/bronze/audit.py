@@ -13,7 +13,7 @@ from ledgersift.functions.lineage import batch_number, is_csv
 from ledgersift.functions.sql import identifier, literal
 from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.ranking import number_rows
+from ledgersift.operators.ranking import number_rows, running_total
 from ledgersift.operators.staging import stage_if_costly
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
@@ -35,7 +35,8 @@ def header_drift(files: DataFrame) -> DataFrame:
     """Compare each CSV file's header with the columns known when its turn to load comes.
 
     Only the first appearance of each name matters, so files are never scanned in order: a file
-    knows the declared columns, and the added ones that first appear in an earlier file.
+    knows the declared columns, and the added ones that first appear in an earlier file. Files with
+    the same header and the same number of known additions share one comparison.
     """
     declared = " ".join(
         f"WHEN {literal(name)} THEN array({', '.join(map(literal, feed.columns))})" for name, feed in FEEDS.items()
@@ -44,23 +45,24 @@ def header_drift(files: DataFrame) -> DataFrame:
         with_header(csv_files(files)).selectExpr("file_name", "feed", "batch_id", f"{column_names('header')} AS names")
     ).selectExpr("*", "struct(batch_id, file_name) AS turn", f"CASE feed {declared} ELSE array() END AS declared")
     undeclared = headers.selectExpr("feed", "turn", "posexplode(array_except(names, declared)) AS (position, name)")
-    first_seen = summarise(undeclared, ["feed", "name"], debut="min(struct(turn, position))")
-    additions = summarise(first_seen, ["feed"], additions="sort_array(collect_list(struct(debut, name)))")
-    earlier = "filter(additions, each -> each.debut.turn < turn).name"
-    return (
-        lookup(headers, stage_if_costly(additions), ["feed"])
-        .selectExpr("*", f"concat(declared, coalesce({earlier}, array())) AS known")
-        .selectExpr(
-            "file_name",
-            "feed",
-            "batch_id",
-            "names IS NOT NULL AS has_header",
-            "coalesce(sort_array(array_except(names, known)), array()) AS added_columns",
-            "coalesce(sort_array(array_except(known, names)), array()) AS missing_columns",
-            "coalesce(names != known AND sort_array(names) = sort_array(known), false) AS is_reordered",
-        )
-        .selectExpr("*", "size(added_columns) + size(missing_columns) > 0 AS has_drift")
+    debuts = summarise(undeclared, ["feed", "name"], debut="min(struct(turn, position))")
+    per_file = summarise(debuts, ["feed", "debut.turn.file_name AS file_name"], debuts="count(*)")
+    counted = running_total(
+        headers.join(per_file, ["feed", "file_name"], "left").fillna({"debuts": 0}), ["feed"], ["turn"], "debuts", "seen"
+    ).selectExpr("*", "struct(feed, names, int(seen - debuts) AS additions_known) AS variant")
+
+    additions = summarise(debuts, ["feed"], additions="sort_array(collect_list(struct(debut, name))).name")
+    variants = counted.select("variant", "variant.*", "declared").distinct().join(additions, "feed", "left")
+    known = "concat(declared, coalesce(slice(additions, 1, additions_known), array())) AS known"
+    differences = variants.selectExpr("*", known).selectExpr(
+        "variant",
+        "names IS NOT NULL AS has_header",
+        "coalesce(sort_array(array_except(names, known)), array()) AS added_columns",
+        "coalesce(sort_array(array_except(known, names)), array()) AS missing_columns",
+        "coalesce(names != known AND sort_array(names) = sort_array(known), false) AS is_reordered",
     )
+    compared = lookup(counted.select("file_name", "feed", "batch_id", "variant"), differences, ["variant"])
+    return compared.selectExpr("* EXCEPT (variant)", "size(added_columns) + size(missing_columns) > 0 AS has_drift")
 
 
 def batch_layouts(files: DataFrame) -> DataFrame:

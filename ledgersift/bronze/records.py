@@ -11,11 +11,10 @@ from ledgersift.functions import csv_text
 from ledgersift.functions.dates import as_utc_wall_clock
 from ledgersift.functions.lineage import LINEAGE_TYPES, record_hash, record_id, run_id
 from ledgersift.functions.sql import named
-from ledgersift.sources.feeds import FEEDS
+from ledgersift.sources.feeds import LOADABLE
 
 METADATA_TYPES = {
     **LINEAGE_TYPES,
-    "_source_file_modified_at": "TIMESTAMP_NTZ",
     "_rescued_data": "STRING",
     "_corrupt_record": "STRING",
     "_load_id": "INT",
@@ -33,7 +32,7 @@ class Layout:
     @property
     def declared(self) -> tuple[str, ...]:
         """The source columns; none for a feed that nobody has declared yet."""
-        return FEEDS[self.feed].columns if self.feed in FEEDS else ()
+        return LOADABLE[self.feed].columns if self.feed in LOADABLE else ()
 
     @property
     def stored_names(self) -> dict[str, str]:
@@ -102,7 +101,7 @@ def _with_identity(rows: DataFrame, layout: Layout, slots: dict[str, str]) -> Da
     added = F.struct(*(F.col(slots[name]).alias(name) for name in sorted(layout.added)))
     rows = rows.withColumn("_added", F.to_json(added, {"ignoreNullFields": "true"}) if layout.added else F.lit("{}"))
     identity = {
-        "_source_record_id": record_id(FEEDS[layout.feed].key) if layout.declared else "string(NULL)",
+        "_source_record_id": record_id(LOADABLE[layout.feed].key) if layout.declared else "string(NULL)",
         "_record_hash": record_hash(layout.declared, "_corrupt_record", ["nullif(_added, '{}')", "_rescued_data"]),
     }
     return rows.selectExpr("* EXCEPT (_added)", *named(identity))

@@ -1,12 +1,13 @@
 """The append-only Bronze tables of a warehouse, and the ledger of the files in them.
 
-Each load writes its rows to a folder of its own in every table and then enters its files in the
-ledger. Readers see only loads that reached the ledger, so an interrupted one stays invisible and its
-files go into a later load. A file in the ledger is never loaded again.
+A load takes the new files of one feed. It writes their rows to a folder of its own in the feed's
+table and then enters the files in the ledger, so no feed waits for another. Readers see only loads
+that reached the ledger: an interrupted one stays invisible, and its files go into a later load. A
+file in the ledger is never loaded again.
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from ledgersift.bronze.records import METADATA_SCHEMA, METADATA_TYPES, Layout, parse_records, with_header
 from ledgersift.concurrency import map_in_parallel
-from ledgersift.errors import ValidationError
 from ledgersift.functions.csv_text import column_names
 from ledgersift.functions.lineage import LINEAGE_COLUMNS
 from ledgersift.functions.sql import one_of
@@ -23,16 +23,13 @@ from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.staging import cached, stage
 from ledgersift.sources import filesystem
-from ledgersift.sources.feeds import FEEDS
+from ledgersift.sources.feeds import LOADABLE
 from ledgersift.sources.landing import csv_files
 from ledgersift.sources.raw import FeedExport, RawFeeds
 from ledgersift.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# More header names than this, over all feeds, mean that files are arriving without a header line.
-MAX_COLUMNS = 50_000
-
 _LEDGER = "control/loaded_files"
 _LEDGER_SCHEMA = "feed STRING, file_name STRING, modified_at TIMESTAMP_NTZ, header ARRAY<STRING>, _load_id INT"
 
@@ -56,7 +53,13 @@ class BronzeTables(RawFeeds):
         """Append the records of those landed CSV files that the tables don't hold yet."""
         # Sorted by feed, the cache lets each feed's write skip the text of all others.
         with cached(with_header(csv_files(files)).sortWithinPartitions("feed")) as landed:
-            self._append(self._unseen(landed), self._unused_load_number())
+            unseen, ledger = self._unseen(landed), self.ledger()
+            per_feed = sorted(unseen.groupBy("feed").count().collect(), key=lambda row: (-row["count"], row.feed))
+            loads = {row.feed: load for load, row in enumerate(per_feed, self._unused_load_number())}
+            self._opened.clear()
+            map_in_parallel(files.sparkSession, lambda feed: self._append(unseen, ledger, feed, loads[feed]), loads)
+        if loads:
+            self._warn_of_malformed_records(loads)
 
     def ledger(self) -> DataFrame:
         """One row per loaded file, with its header."""
@@ -77,18 +80,21 @@ class BronzeTables(RawFeeds):
         return union_all(labelled or [empty_table(self.spark, f"{METADATA_SCHEMA}, feed STRING")])
 
     def rows(self, feed: str) -> DataFrame:
-        return self._open(feed).selectExpr(*FEEDS[feed].stored_columns, *LINEAGE_COLUMNS)
+        return self._open(feed).selectExpr(*LOADABLE[feed].stored_columns, *LINEAGE_COLUMNS)
+
+    def query(self, feed: str) -> str:
+        columns = ", ".join([*LOADABLE[feed].stored_columns, *LINEAGE_COLUMNS])
+        committed = f"SELECT DISTINCT _load_id FROM {self.warehouse.relation(_LEDGER)}"
+        return f"SELECT {columns} FROM {self.warehouse.relation(_table_name(feed))} WHERE _load_id IN ({committed})"
 
     def stored_types(self, feeds: Collection[str]) -> dict[str, dict[str, str]]:
-        delivered = _header_names(self.ledger(), self.last_load)
+        delivered = _header_names(self.ledger().where(one_of("feed", feeds)), self.last_load)
         return {feed: {each.name: "string" for each in delivered if each.feed == feed and each.name} for feed in feeds}
 
     def _unused_load_number(self) -> int:
-        """An interrupted load has left folders under its number, which must never become visible."""
-        load = self.last_load + 1
-        while filesystem.glob(self.spark, self.warehouse.path(f"bronze/*/_load_id={load}")):
-            load += 1
-        return load
+        """An interrupted load has left a folder under its number, which must never become visible."""
+        begun = filesystem.glob(self.spark, self.warehouse.path("bronze/*/_load_id=*"))
+        return max([self.last_load, *(int(folder.rpartition("=")[2]) for folder in begun)]) + 1
 
     def _unseen(self, files: DataFrame) -> DataFrame:
         """Only names meet the ledger, so that the text of the files isn't shuffled."""
@@ -98,37 +104,27 @@ class BronzeTables(RawFeeds):
         resent = self.ledger().select(*identity).join(files.select(*identity), identity, "semi")
         return lookup(files, stage(resent), identity, "anti")
 
-    def _append(self, files: DataFrame, load: int) -> None:
-        entries = files.select("feed", "file_name", "modified_at", "header").distinct()
-        names = _header_names(self.ledger().unionByName(entries.withColumn("_load_id", F.lit(load))), load)
-        layouts = _layouts(names)
-        file_counts = {each.feed: each.new_files for each in names if each.new_files and not each.name}
-        feeds = sorted(file_counts, key=file_counts.get, reverse=True)
-        if not feeds:
-            return
-
-        def write_records(feed: str) -> None:
-            rows = parse_records(files.where(F.col("feed") == feed), layouts[feed])
-            self.warehouse.write(f"{_table_name(feed)}/_load_id={load}", rows, ["_batch_id"])
-            _warn_of_drift(layouts[feed], [name for name in names if name.feed == feed], load)
-
-        map_in_parallel(files.sparkSession, write_records, feeds)
-        self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries)
+    def _append(self, files: DataFrame, ledger: DataFrame, feed: str, load: int) -> None:
+        files, ledger = (rows.where(F.col("feed") == feed) for rows in (files, ledger))
+        entries = files.select("feed", "file_name", "modified_at", "header")
+        names = _header_names(ledger.unionByName(entries.withColumn("_load_id", F.lit(load))), load)
+        layout = _layouts(names)[feed]
+        self.warehouse.write(f"{_table_name(feed)}/_load_id={load}", parse_records(files, layout), ["_batch_id"])
+        self.warehouse.write(f"{_LEDGER}/_load_id={load}", entries.distinct())
         self._loads.add(load)
-        self._opened.clear()
-        self._warn_of_malformed_records(feeds)
+        _warn_of_drift(layout, names, load)
 
-    def _warn_of_malformed_records(self, feeds: Iterable[str]) -> None:
+    def _warn_of_malformed_records(self, loads: Mapping[str, int]) -> None:
         is_malformed = "_rescued_data IS NOT NULL OR _corrupt_record IS NOT NULL"
-        malformed = self.metadata(feeds).where(f"_load_id = {self.last_load} AND ({is_malformed})")
+        malformed = self.metadata(loads).where(f"{one_of('_load_id', loads.values())} AND ({is_malformed})")
         counts = summarise(malformed, ["feed"], rescued="count(_rescued_data)", corrupt="count(_corrupt_record)")
         for feed, rescued, corrupt in counts.collect():
-            log.warning("Load %d of %s has %d rescued and %d corrupt rows", self.last_load, feed, rescued, corrupt)
+            log.warning("Load %d of %s has %d rescued and %d corrupt rows", loads[feed], feed, rescued, corrupt)
 
     def _open(self, feed: str) -> DataFrame:
         """A table's declared and metadata columns. Its files are listed once per load."""
         if feed not in self._opened:
-            declared = [f"{name} STRING" for name in FEEDS[feed].stored_columns] if feed in FEEDS else []
+            declared = [f"{name} STRING" for name in LOADABLE[feed].stored_columns] if feed in LOADABLE else []
             self._opened[feed] = self._committed(_table_name(feed), ", ".join([*declared, METADATA_SCHEMA]))
         return self._opened[feed]
 
@@ -159,10 +155,7 @@ def _header_names(ledger: DataFrame, load: int) -> list[Row]:
         "feed", "_load_id", f"explode(array_append(coalesce({column_names('header')}, array()), '')) AS name"
     )
     counted = summarise(names, ["feed", "name"], first_load="min(_load_id)", new_files=f"count_if(_load_id = {load})")
-    found = counted.orderBy("first_load", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValidationError(f"The landed files name more than {MAX_COLUMNS} columns.")
-    return found
+    return sorted(counted.collect(), key=lambda each: (each.first_load, each.name))
 
 
 def _layouts(names: list[Row]) -> dict[str, Layout]:

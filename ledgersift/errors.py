@@ -9,5 +9,13 @@ class ValidationError(RuntimeError):
     """A check that guards later layers has failed."""
 
 
+class GateError(ValidationError):
+    """The blocking ``checks`` of a ``gate`` that wasn't waived have stopped a refresh."""
+
+    def __init__(self, gate: str, checks: list[str]):
+        super().__init__(f"The {gate} gate stopped the refresh: {', '.join(checks)}")
+        self.gate, self.checks = gate, checks
+
+
 class PolicyError(ValueError):
     """A request or a table would expose or mix data in a way that isn't allowed."""

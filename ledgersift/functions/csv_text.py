@@ -58,3 +58,8 @@ def fields(line: str) -> str:
 def ends_inside_quotes(text: str) -> str:
     """True if one or more lines, which start outside quotes, leave a quote open."""
     return f"""(contains({text}, '"') AND {matches(text, _UNCLOSED)})"""
+
+
+def closes_no_quote(text: str) -> str:
+    """True if a text that starts inside quotes stays inside them throughout."""
+    return matches(text, _INSIDE_QUOTES)

@@ -45,5 +45,5 @@ def as_utc_wall_clock(timestamp: str) -> str:
 
 
 def from_utc_wall_clock(time: str) -> str:
-    """The timestamp, to the second, at which a clock in UTC shows a time without zone."""
-    return f"timestamp_seconds(bigint(CAST({time} - {_EPOCH} AS INTERVAL SECOND)))"
+    """The timestamp at which a clock in UTC shows a time without zone."""
+    return f"timestamp_seconds(CAST(CAST({time} - {_EPOCH} AS INTERVAL SECOND) AS DECIMAL(20,6)))"

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from ledgersift.functions.sql import json_object
 
-# What every Bronze and Silver row tells about its origin. Load times are UTC.
+# What every Bronze and Silver row tells about its origin. Times are UTC; an export has no file times.
 LINEAGE_TYPES = {
     "_source_file": "STRING",
+    "_source_file_modified_at": "TIMESTAMP_NTZ",
     "_ingest_ts": "TIMESTAMP_NTZ",
     "_run_id": "STRING",
     "_batch_id": "BIGINT",

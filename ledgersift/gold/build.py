@@ -5,14 +5,14 @@ from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.concurrency import in_dependency_order, with_inputs
+from ledgersift.concurrency import in_dependency_order, map_in_parallel, with_inputs
 from ledgersift.errors import SnapshotError
-from ledgersift.gold.models import MODELS, PUBLISHED_TABLES
+from ledgersift.gold.models import MART, MODELS
 from ledgersift.governance.leaks import refuse_identifying_fields
 from ledgersift.operators.frames import stack, summarise
 from ledgersift.operators.staging import stage, stage_if_costly
 from ledgersift.settings import Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
+from ledgersift.silver.build import derive_silver, snapshot_for, stored_silver
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
@@ -40,19 +40,41 @@ def snapshot_behind(
     return snapshot_for(spark, source_dir, [*sources, *also], looked_up=silver_inputs(models))
 
 
-def silver_for(
+def silver_behind(
     spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], also: Collection[str] = ()
 ) -> tuple[dict[str, DataFrame], Batches]:
-    """Derive from the raw feeds the Silver rows behind ``models``, and ``also`` some tables; with their batches."""
+    """The Silver rows behind ``models``, and ``also`` some tables, with their batches.
+
+    They are read if the source stores them, and otherwise derived from its raw feeds.
+    """
+    feeds = [*silver_inputs(models), *also]
+    if stored := stored_silver(spark, source_dir, feeds):
+        return stored, _common_batch(stored)
     snapshot = snapshot_behind(spark, source_dir, models, also)
-    return derive_silver(snapshot, settings, [*silver_inputs(models), *also]), snapshot.batches
+    return derive_silver(snapshot, settings, feeds), snapshot.batches
+
+
+def stored_gold(spark: SparkSession, source_dir: str, models: Collection[str]) -> dict[str, DataFrame] | None:
+    """The models that the source holds; ``None`` for an export, or a warehouse that has none of them."""
+    source = Warehouse(spark, source_dir)
+    return read_gold(source, models) if source.holds(map(table_name, models)) else None
 
 
 def gold_for(
     spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str], reread: Iterable[str] = ()
 ) -> dict[str, DataFrame]:
-    """Derive models all the way from the raw feeds, without publishing anything."""
-    return derive_gold(*silver_for(spark, source_dir, settings, models), models, reread)
+    """Models as the source stores them or, if it doesn't, derived without publishing anything."""
+    stored = stored_gold(spark, source_dir, models)
+    return stored or derive_gold(*silver_behind(spark, source_dir, settings, models), models, reread)
+
+
+def stored_mart(source_dir: str, settings: Settings, models: Collection[str], output: Warehouse) -> Warehouse:
+    """A warehouse that stores the models: the source if it does, else ``output`` after publishing them there."""
+    source = Warehouse(output.spark, source_dir)
+    if source.holds(map(table_name, models)):
+        return source
+    publish_gold(*silver_behind(output.spark, source_dir, settings, models), models, output)
+    return output
 
 
 def derive_gold(
@@ -79,18 +101,22 @@ def publish_mart(silver: Mapping[str, DataFrame], warehouse: Warehouse) -> dict[
     Raises:
         SnapshotError: Before anything is written, if the Silver rows belong to several batches.
     """
-    inputs = {feed: silver[feed] for feed in silver_inputs(PUBLISHED_TABLES)}
-    spans = summarise(stack(inputs, "_batch_id"), ["table_name"], first="min(_batch_id)", last="max(_batch_id)")
+    inputs = {feed: silver[feed] for feed in silver_inputs(MART)}
+    return publish_gold(inputs, _common_batch(inputs), MART, warehouse)
+
+
+def read_gold(warehouse: Warehouse, models: Iterable[str] = MART) -> dict[str, DataFrame]:
+    """Models that were published earlier."""
+    return map_in_parallel(warehouse.spark, lambda name: warehouse.read(table_name(name)), dict.fromkeys(models))
+
+
+def _common_batch(silver: Mapping[str, DataFrame]) -> Batches:
+    spans = summarise(stack(silver, "_batch_id"), ["table_name"], first="min(_batch_id)", last="max(_batch_id)")
     found = {row.table_name: {row.first, row.last} for row in spans.collect()}
     batches = set().union(*found.values())
     if len(batches) > 1:
         raise SnapshotError(f"The Silver tables hold different batches: {found}")
-    return publish_gold(inputs, dict.fromkeys(inputs, next(iter(batches), None)), PUBLISHED_TABLES, warehouse)
-
-
-def read_gold(warehouse: Warehouse, models: Iterable[str] = PUBLISHED_TABLES) -> dict[str, DataFrame]:
-    """Models that were published earlier."""
-    return {name: warehouse.read(table_name(name)) for name in models}
+    return dict.fromkeys(silver, next(iter(batches), None))
 
 
 def _needed(models: Iterable[str]) -> dict[str, Collection[str]]:
@@ -117,7 +143,7 @@ def _build(
         rows = model.with_metadata(rows, batches[model.source_feed])
         if name in published:
             refuse_identifying_fields(name, rows.schema, OWNERSHIP_COLUMNS if model.audience == "customers" else ())
-            return warehouse.publish(table_name(name), rows)
+            return warehouse.publish(table_name(name), rows.sortWithinPartitions(model.lookup_column))
         if model.multiplies_rows and dependants[name]:
             return stage(rows)
         return stage_if_costly(rows, readers=read[name] + dependants[name])

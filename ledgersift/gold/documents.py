@@ -1,14 +1,19 @@
 """One nested document per case, for an assistant to read.
 
 A document has to fit into one row, but a case can have any number of payments. So a case whose
-items exceed the page size continues on further pages of the same layout. Nothing is left out, and
-no task holds more than a page of any case. Nearly all cases have a single page.
+items exceed the page size continues on further pages: further rows of the same table. Items run in
+key order from page to page, list after list. Nothing is left out, and no task holds more than a page
+of any case. Nearly all cases have a single page.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from ledgersift.operators.frames import summarise, union_all
+from ledgersift.functions.sql import literal
+from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import Lookup, enrich, lookup
+from ledgersift.operators.ranking import running_total
 from ledgersift.operators.staging import stage
 
 CONTEXT_VERSION = "2.0.0"
@@ -39,13 +44,36 @@ ITEM_FIELDS = {
 }
 _CHARGEBACK_FIELDS = "chargeback_id, scheme, amount, chargeback_stage, processed_at"
 
+# The fact that each list is made from. Chargebacks are nested in their disputes.
+LISTED_FACTS = {
+    "transactions": "fact_case_transaction",
+    "disputes": "fact_dispute",
+    "fraud_alerts": "fact_fraud_alert",
+    "authorization_attempts": "fact_authorization_attempt",
+    "safe_notes": "fact_investigation_note",
+    "party_summaries": "fact_case_party_summary",
+}
+_LIST_OF = {fact: name for name, fact in LISTED_FACTS.items()} | {"fact_chargeback": "disputes"}
+
+# What identifies an item within its case, and orders it within its list.
+_ITEM_KEYS = {
+    "fact_case_transaction": "transaction_id",
+    "fact_dispute": "dispute_id",
+    "fact_chargeback": "dispute_id, chargeback_id",
+    "fact_fraud_alert": "alert_id",
+    "fact_authorization_attempt": "attempt_id",
+    "fact_investigation_note": "note_id",
+    "fact_case_party_summary": "party_type, role",
+}
+_PLACEMENTS = "case_id STRING, fact STRING, item_key ARRAY<STRING>, page_no INT"
+
 _SUMMARY = (
     "concat_ws(' ', 'Case', case_id, 'is', cover.detail.status_code, 'with priority', "
     "cover.detail.priority, 'and fraud type', cover.detail.fraud_type_code)"
 )
 
 
-def case_pages(
+def investigation_context(
     dim_case: DataFrame,
     dim_merchant: DataFrame,
     dim_channel: DataFrame,
@@ -63,35 +91,27 @@ def case_pages(
 
     A dispute is repeated on each page that holds some of its chargebacks.
     """
-    facts = [
-        fact_case_transaction,
-        fact_dispute,
-        fact_chargeback,
-        fact_fraud_alert,
-        fact_authorization_attempt,
-        fact_case_party_summary,
-    ]
-    long_cases = _long_cases(facts, fact_investigation_note, page_bytes)
+    facts = {
+        "fact_case_transaction": fact_case_transaction,
+        "fact_dispute": fact_dispute,
+        "fact_chargeback": fact_chargeback,
+        "fact_fraud_alert": fact_fraud_alert,
+        "fact_authorization_attempt": fact_authorization_attempt,
+        "fact_investigation_note": fact_investigation_note,
+        "fact_case_party_summary": fact_case_party_summary,
+    }
+    long_cases, placements = _paginate(facts, page_bytes)
 
-    def paged(fact: DataFrame, item_key: str, *lookups: Lookup) -> DataFrame:
-        page_no = f"int(pmod(xxhash64({item_key}), coalesce(page_count, 1))) + 1 AS page_no"
-        return enrich(fact, [Lookup(long_cases, ["case_id"]), *lookups]).selectExpr("*", page_no)
+    def paged(fact: str, *lookups: Lookup) -> DataFrame:
+        pages = placements.where(f"fact = {literal(fact)}").drop("fact")
+        items = enrich(facts[fact], lookups).selectExpr("*", item_key(fact))
+        return items.join(pages, ["case_id", "item_key"], "left").fillna({"page_no": 1})
 
     merchants = dim_merchant.select("merchant_id", "merchant_name", "category_name", "category_group")
     channels = dim_channel.select("channel_code", "channel_name")
-    items = {
-        "transactions": paged(
-            fact_case_transaction,
-            "transaction_id",
-            Lookup(merchants, ["merchant_id"]),
-            Lookup(channels, ["channel_code"]),
-        ),
-        "disputes": _with_chargebacks(paged(fact_dispute, "dispute_id"), paged(fact_chargeback, "chargeback_id")),
-        "fraud_alerts": paged(fact_fraud_alert, "alert_id"),
-        "authorization_attempts": paged(fact_authorization_attempt, "attempt_id"),
-        "safe_notes": paged(fact_investigation_note, "note_id"),
-        "party_summaries": paged(fact_case_party_summary, "party_type, role"),
-    }
+    names = [Lookup(merchants, ["merchant_id"]), Lookup(channels, ["channel_code"])]
+    items = {name: paged(fact, *names) if name == "transactions" else paged(fact) for name, fact in LISTED_FACTS.items()}
+    items["disputes"] = _with_chargebacks(items["disputes"], paged("fact_chargeback"))
     entries = [
         rows.selectExpr("case_id", "page_no", f"struct({ITEM_FIELDS[name]}) AS {name}") for name, rows in items.items()
     ]
@@ -116,24 +136,38 @@ def case_pages(
     )
 
 
-def investigation_context(case_pages: DataFrame) -> DataFrame:
-    """The document of each case: its first, and nearly always only, page."""
-    return case_pages.where("page_no = 1")
+def item_key(fact: str) -> str:
+    """The column ``item_key``, for the rows of a fact and for the items made from them."""
+    return f"array({_ITEM_KEYS[fact]}) AS item_key"
+
+
+def items_of(pages: DataFrame, fact: str) -> DataFrame:
+    """The items that pages hold of a fact, one per row with their ``case_id``."""
+    items = pages.selectExpr("case_id", f"explode({_LIST_OF[fact]}) AS item")
+    if fact == "fact_chargeback":
+        items = items.selectExpr("case_id", "item.dispute_id", "explode(item.chargebacks) AS item")
+    return items.selectExpr("* EXCEPT (item)", "item.*")
 
 
-def investigation_context_continued(case_pages: DataFrame) -> DataFrame:
-    """The further pages of very large cases."""
-    return case_pages.where("page_no > 1")
+def _paginate(facts: Mapping[str, DataFrame], page_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``page_count`` of each case that needs several pages, and the ``page_no`` of each of its items."""
 
+    def sized(fact: str) -> DataFrame:
+        text = "coalesce(octet_length(safe_note_text), 0)" if fact == "fact_investigation_note" else "0"
+        place = [f"{literal(fact)} AS fact", f"{list(LISTED_FACTS).index(_LIST_OF[fact])} AS list_no", item_key(fact)]
+        # No item counts as more than a page, so no page stays empty.
+        return facts[fact].selectExpr("case_id", *place, f"least({ITEM_BYTES} + {text}, {page_bytes}) AS bytes")
 
-def _long_cases(facts: list[DataFrame], notes: DataFrame, page_bytes: int) -> DataFrame:
-    """The ``page_count`` of each case that needs several pages."""
-    sizes = [fact.selectExpr("case_id", f"{ITEM_BYTES} AS bytes") for fact in facts]
-    sizes.append(notes.selectExpr("case_id", f"{ITEM_BYTES} + octet_length(safe_note_text) AS bytes"))
-    cases = summarise(union_all(sizes), ["case_id"], page_count=f"int(ceil(sum(bytes) / {page_bytes}))")
+    items = union_all(map(sized, facts))
+    cases = summarise(items, ["case_id"], page_count=f"int(ceil(sum(bytes) / {page_bytes}))")
     long_cases = stage(cases.where("page_count > 1"))
-    # Telling the optimizer that there are none lets it drop every join with them.
-    return long_cases.limit(0) if long_cases.isEmpty() else long_cases
+    if long_cases.isEmpty():
+        # Telling the optimizer that there are none lets it drop every join with them.
+        return long_cases.limit(0), empty_table(items.sparkSession, _PLACEMENTS)
+    long_items = lookup(items, long_cases, ["case_id"], "semi")
+    totals = running_total(long_items, ["case_id"], ["list_no", "item_key"], "bytes", "total")
+    page_no = f"int(ceil(total / {page_bytes})) AS page_no"
+    return long_cases, stage(totals.selectExpr("case_id", "fact", "item_key", page_no))
 
 
 def _covers(cases: DataFrame, long_cases: DataFrame) -> DataFrame:

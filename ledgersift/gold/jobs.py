@@ -1,7 +1,7 @@
 """Gold jobs on the raw feeds in an export or a warehouse.
 
-A job derives the Silver rows that its model needs, overwrites the model's table, and returns the
-business columns of what it wrote.
+A job reads the Silver tables that its model needs, or derives them if the source stores none. It
+overwrites the model's table, and returns the business columns of what it wrote.
 """
 
 from collections.abc import Collection
@@ -9,12 +9,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.sql import literal
-from ledgersift.gold.build import publish_gold, publish_mart, silver_for, silver_inputs, snapshot_behind
+from ledgersift.gold.build import publish_gold, publish_mart, silver_behind, silver_inputs, snapshot_behind
 from ledgersift.gold.dimensions import link_warnings
-from ledgersift.gold.models import DOCUMENT_TABLES, MART, MODELS, PROVENANCE_COLUMNS, PUBLISHED_TABLES, QUALITY_COLUMNS
+from ledgersift.gold.models import DOCUMENTS, MART, MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS
 from ledgersift.operators.frames import constant_table, stack, summarise, union_all
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
+from ledgersift.silver.build import derive_silver, snapshot_for, stored_silver
 from ledgersift.sources.warehouse import Warehouse
 
 # The models whose quality is worth showing, because clean input can still leave rows incomplete.
@@ -109,19 +109,19 @@ def gold_fact_case_party_summary(spark: SparkSession, source_dir: str, settings:
 
 
 def gold_investigation_context(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the nested document of each case, and return it with any continuation pages."""
-    pages = union_all(_publish(spark, source_dir, settings, DOCUMENT_TABLES).values())
-    return pages.drop(*PROVENANCE_COLUMNS)
+    """Publish the nested document of each case; a very large case takes several pages."""
+    return _publish(spark, source_dir, settings, [DOCUMENTS])[DOCUMENTS].drop(*PROVENANCE_COLUMNS)
 
 
 def gold_build_all(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the whole mart from one Silver snapshot, and count what each model holds."""
-    snapshot = snapshot_behind(spark, source_dir, PUBLISHED_TABLES)
-    snapshot.require_aligned()
-    silver = derive_silver(snapshot, settings, silver_inputs(PUBLISHED_TABLES))
+    if not (silver := stored_silver(spark, source_dir, silver_inputs(MART))):
+        snapshot = snapshot_behind(spark, source_dir, MART)
+        snapshot.require_aligned()
+        silver = derive_silver(snapshot, settings, silver_inputs(MART))
     gold = publish_mart(silver, Warehouse.for_run(spark, settings))
     counts = summarise(
-        stack({name: gold[name] for name in MART}, "quality_status"),
+        stack(gold, "quality_status"),
         ["table_name AS model"],
         row_count="count(*)",
         partial_rows="count_if(quality_status = 'partial')",
@@ -139,7 +139,7 @@ def case_warning_rollup(spark: SparkSession, source_dir: str, settings: Settings
 
 
 def _publish(spark: SparkSession, source_dir: str, settings: Settings, models: Collection[str]) -> dict[str, DataFrame]:
-    silver, batches = silver_for(spark, source_dir, settings, models)
+    silver, batches = silver_behind(spark, source_dir, settings, models)
     return publish_gold(silver, batches, models, Warehouse.for_run(spark, settings))
 
 

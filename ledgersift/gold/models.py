@@ -48,15 +48,18 @@ class Model:
         """Only what was built for assistants may be given to one."""
         return "ai_allowed" if self.audience == "assistants" else "internal_only"
 
+    @property
+    def lookup_column(self) -> str:
+        """The column by which readers pick rows. Its files are sorted by it, so they can skip the rest."""
+        return "customer_id" if self.audience == "customers" else self.key[0]
+
     @property
     def inputs(self) -> list[str]:
         """The Silver and Gold tables that it needs."""
         return inspect.getfullargspec(self.build).args
 
     def with_metadata(self, rows: DataFrame, batch: int | None) -> DataFrame:
-        """Add the standard metadata to a builder's rows, unless they carry it from their input."""
-        if "pipeline_run_id" in rows.columns:
-            return rows
+        """Add the standard metadata to a builder's rows."""
         no_flags = "CAST(array() AS ARRAY<STRING>)"
         flags = f"coalesce(warning_flags, {no_flags})" if "warning_flags" in rows.columns else no_flags
         source = f"struct({literal(self.source_feed)} AS source_table, _source_record_id AS source_record_id)"
@@ -94,16 +97,12 @@ _MART = (
     Model(consumer.dim_consumer_card, ("card_id",), "customers"),
     Model(consumer.fact_consumer_transaction, ("transaction_id",), "customers"),
     Model(consumer.fact_consumer_dispute, ("dispute_id",), "customers"),
-    Model(documents.investigation_context, ("case_id",), "assistants"),
-)
-_SUPPORTING = (
-    Model(documents.case_pages, ("case_id", "page_no"), "assistants"),
-    Model(documents.investigation_context_continued, ("case_id", "page_no"), "assistants"),
+    Model(documents.investigation_context, ("case_id", "page_no"), "assistants"),
 )
 
-MODELS = {model.name: model for model in _MART + _SUPPORTING}
-MART = tuple(model.name for model in _MART)
+MODELS = {model.name: model for model in _MART}
+MART = tuple(MODELS)
+CASE_FACTS = tuple(model.name for model in _CASE_FACTS)
 CONSUMER_MODELS = tuple(model.name for model in _MART if model.audience == "customers")
 CODE_DIMENSIONS = ("dim_date", "dim_channel", "dim_dispute_reason", "dim_currency", "dim_merchant")
-DOCUMENT_TABLES = ("investigation_context", "investigation_context_continued")
-PUBLISHED_TABLES = tuple(dict.fromkeys(MART + DOCUMENT_TABLES))
+DOCUMENTS = "investigation_context"

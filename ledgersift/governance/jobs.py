@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bronze.tables import open_feeds
 from ledgersift.concurrency import map_in_parallel
-from ledgersift.gold.build import derive_gold, silver_inputs, snapshot_behind
-from ledgersift.gold.models import PROVENANCE_COLUMNS
-from ledgersift.governance import leaks, masking, tokens
+from ledgersift.gold.build import gold_for, publish_gold, silver_inputs, stored_gold
+from ledgersift.gold.models import DOCUMENTS, PROVENANCE_COLUMNS
+from ledgersift.governance import leaks, masking, provenance, tokens
 from ledgersift.governance.classification import DEFAULT_ROLE, PRIVILEGED_ROLE, classified_columns
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
-from ledgersift.sources.feeds import FEEDS
+from ledgersift.silver.build import publish_silver, silver_for, snapshot_for, stored_silver
+from ledgersift.sources.snapshot import Snapshot
+from ledgersift.sources.views import deploy
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation.inspection import save_report
 
@@ -37,11 +38,9 @@ def masked_payment_identifiers(spark: SparkSession, source_dir: str, settings: S
 def masked_views_publish(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each role's view of every classified feed, and measure what the masks let through."""
     raw = open_feeds(spark, source_dir)
-    tables = {feed: raw.rows(feed) for feed in FEEDS if classified_columns(feed)}
     roles = list(dict.fromkeys([PRIVILEGED_ROLE, DEFAULT_ROLE, settings.role]))
-    for role in roles:
-        masking.publish_masked_views(tables, role)
-    return masking.exposure(spark, list(tables), roles)
+    deploy(Warehouse.for_run(spark, settings), masking.definitions(raw, roles))
+    return masking.exposure({feed: raw.rows(feed) for feed in masking.CLASSIFIED_FEEDS}, roles)
 
 
 def tokenized_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,7 +50,7 @@ def tokenized_customers(spark: SparkSession, source_dir: str, settings: Settings
         ValidationError: If a written value doesn't have the shape of its token, hash or mask.
     """
     feeds = list(tokens.TOKENIZED)
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds)
+    silver = silver_for(spark, source_dir, settings, feeds)
     warehouse = Warehouse.for_run(spark, settings)
 
     def publish(feed: str) -> DataFrame:
@@ -68,10 +67,24 @@ def context_leak_scan(spark: SparkSession, source_dir: str, settings: Settings =
     Raises:
         PolicyError: If a document has an identifying field or belongs to a held case.
     """
-    snapshot = snapshot_behind(spark, source_dir, ["case_pages"])
-    silver = derive_silver(snapshot, settings, silver_inputs(["case_pages"]))
-    gold = derive_gold(silver, snapshot.batches, ["case_pages"], reread=["case_pages"])
-    leaks.refuse_identifying_fields("investigation_context", gold["case_pages"].schema)
-    documents = gold["case_pages"].drop(*PROVENANCE_COLUMNS)
-    leaks.refuse_held_cases(documents, snapshot.rows("investigation_cases"))
-    return leaks.scan_for_leaks(documents, "case_id", is_first_page="page_no = 1")
+    pages = gold_for(spark, source_dir, settings, [DOCUMENTS], reread=[DOCUMENTS])[DOCUMENTS]
+    leaks.refuse_identifying_fields(DOCUMENTS, pages.schema)
+    cases = Snapshot.latest(open_feeds(spark, source_dir), ["investigation_cases"]).rows("investigation_cases")
+    leaks.refuse_held_cases(pages, cases)
+    return leaks.scan_for_leaks(pages.drop(*PROVENANCE_COLUMNS), "case_id", is_first_page="page_no = 1")
+
+
+def context_lineage_trace(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, case_id: str | None = None
+) -> DataFrame:
+    """Name the record, file and batch behind each case document and each item in it, or behind one case's."""
+    warehouse, models = Warehouse.for_run(spark, settings), provenance.TRACED_MODELS
+    silver, gold = stored_silver(spark, source_dir, provenance.TRACED_FEEDS), stored_gold(spark, source_dir, models)
+    if not (silver and gold):
+        feeds = set(silver_inputs(models))
+        snapshot = snapshot_for(spark, source_dir, feeds)
+        silver = publish_silver(snapshot, settings, feeds, warehouse)
+        gold = publish_gold(silver, snapshot.batches, models, warehouse)
+    traced = warehouse.publish("governance/context_lineage", provenance.trace_documents(gold, silver, case_id))
+    save_report(warehouse, "context_lineage", [provenance.inspect_trace(traced)])
+    return traced.where("batch_id IS NOT NULL").drop("fact", "item_key")

@@ -2,33 +2,29 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.masks import hide
-from ledgersift.functions.sql import identifier, literal
+from ledgersift.functions.sql import identifier, literal, named
 from ledgersift.functions.text import has_personal_data
-from ledgersift.governance.classification import PRIVILEGED_ROLE, classified_columns
-from ledgersift.operators.frames import summarise, union_all
+from ledgersift.governance.classification import CLASSIFIED, PRIVILEGED_ROLE, REVEALING, classified_columns
+from ledgersift.operators.frames import constant_table, summarise, union_all
 from ledgersift.sources.feeds import FEEDS
+from ledgersift.sources.raw import RawFeeds
+from ledgersift.sources.views import ViewDefinition
 
-# Lineage columns from which masked values could be read or guessed.
-_REVEALING_LINEAGE = ("_record_hash", "_rescued_data", "_corrupt_record")
+CLASSIFIED_FEEDS = tuple(feed for feed in FEEDS if classified_columns(feed))
 
 
 def masks_for(table: str, role: str | None) -> dict[str, str]:
     """The expression shown for each column that a role mustn't see. Unknown roles are unprivileged."""
-    masks = {each.column: each.mask(each.column) for each in classified_columns(table)}
-    if role == PRIVILEGED_ROLE or not masks:
+    if role == PRIVILEGED_ROLE:
         return {}
-    revealing = list(_REVEALING_LINEAGE)
-    if table in FEEDS and not masks.keys().isdisjoint(FEEDS[table].key):
-        revealing.append("_source_record_id")
-    return masks | {column: hide(column) for column in revealing}
+    return {each.column: each.mask(each.column) for each in CLASSIFIED + REVEALING if each.table == table}
 
 
 def masked(rows: DataFrame, table: str, role: str | None) -> DataFrame:
-    """The rows of a Bronze, Silver or Gold table as the role sees them."""
+    """The rows of a Bronze, Silver or Gold table, or of ``quarantine_records``, as the role sees them."""
     return rows.withColumns({name: F.expr(sql) for name, sql in masks_for(table, role).items() if name in rows.columns})
 
 
@@ -37,37 +33,58 @@ def view_name(table: str, role: str) -> str:
     return identifier(f"{table}_for_{role}")
 
 
-def publish_masked_views(tables: Mapping[str, DataFrame], role: str) -> None:
-    """Create or replace the session's view of each table for a role."""
-    for table, rows in tables.items():
-        masked(rows, table, role).createOrReplaceTempView(view_name(table, role))
+def definitions(raw: RawFeeds, roles: Sequence[str]) -> list[ViewDefinition]:
+    """Each role's view of every classified feed, ready to be deployed."""
 
+    def define(feed: str, role: str) -> ViewDefinition:
+        masks, name = masks_for(feed, role), view_name(feed, role)
+        columns = ", ".join(named({column: masks.get(column, column) for column in raw.rows(feed).columns}))
+        statement = f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT {columns} FROM ({raw.query(feed)})"
+        return ViewDefinition("masked", feed, name, statement, role)
 
-def exposure(spark: SparkSession, tables: Sequence[str], roles: Sequence[str]) -> DataFrame:
-    """Measure, through the published views, what each role still sees of each classified column.
+    return [define(feed, role) for role in roles for feed in CLASSIFIED_FEEDS]
 
-    ``pattern_rows`` is counted in the role's own view. ``filled_rows`` and ``unchanged_rows`` need
-    the raw value, so they are counted in the privileged view, which must be published too.
+
+def exposure(tables: Mapping[str, DataFrame], roles: Sequence[str]) -> DataFrame:
+    """Measure what each role's published view still shows of each classified column of the raw ``tables``.
+
+    A view has no row id, and needs none: a raw value counts as unchanged if the view shows it in a
+    row that agrees in all the columns which no role has masked. Only hashes are shuffled for this.
     """
-    counts = []
-    for table in tables:
-        cells = [(role, each.column) for role in roles for each in classified_columns(table)]
-        for viewer in dict.fromkeys([PRIVILEGED_ROLE, *roles]):
-            measured = [_counts(table, role, column, viewer) for role, column in cells]
-            counts.append(spark.table(view_name(table, viewer)).selectExpr(f"inline(array({', '.join(measured)}))"))
-    totals = {name: f"sum({name})" for name in ("filled_rows", "unchanged_rows", "pattern_rows")}
-    return summarise(union_all(counts), ["role", "feed", "column_name"], **totals)
-
-
-def _counts(table: str, role: str, column: str, viewer: str) -> str:
-    """The part of a role's counts for a column that the view of ``viewer`` contributes."""
-    filled = unchanged = pattern = "0L"
-    if viewer == PRIVILEGED_ROLE:
-        filled = f"count({column})"
-        unchanged = f"count_if({masks_for(table, role).get(column, column)} = {column})"
-    if viewer == role:
-        pattern = f"count_if({has_personal_data(f'string({column})')})"
-    return (
-        f"struct({literal(role)} AS role, {literal(table)} AS feed, {literal(column)} AS column_name, "
-        f"{filled} AS filled_rows, {unchanged} AS unchanged_rows, {pattern} AS pattern_rows)"
+    spark, cell = next(iter(tables.values())).sparkSession, ["feed", "column_name"]
+    cells = union_all(
+        _cells(rows, feed, viewer, [name for name in raw.columns if name not in masks_for(feed, None)])
+        for feed, raw in tables.items()
+        for viewer, rows in enumerate([raw, *(spark.table(view_name(feed, role)) for role in roles)])
+    )
+    per_role = (
+        f"struct({literal(role)} AS role, least(count_if(viewer = 0), count_if(viewer = {viewer})) AS unchanged, "
+        f"count_if(viewer = {viewer} AND has_pattern) AS patterns)"
+        for viewer, role in enumerate(roles, start=1)
+    )
+    values = summarise(
+        cells, [*cell, "context", "value"], filled="count_if(viewer = 0)", roles=f"array({', '.join(per_role)})"
+    )
+    counts = summarise(
+        values.selectExpr(*cell, "filled", "explode(roles) AS shown"),
+        ["shown.role AS role", *cell],
+        filled_rows="sum(filled)",
+        unchanged_rows="sum(shown.unchanged)",
+        pattern_rows="sum(shown.patterns)",
+    )
+    declared = ((role, feed, each.column) for role in roles for feed in tables for each in classified_columns(feed))
+    return constant_table(spark, ["role", *cell], declared).join(counts, ["role", *cell], "left").fillna(0)
+
+
+def _cells(rows: DataFrame, feed: str, viewer: int, unmasked: Sequence[str]) -> DataFrame:
+    """One row per classified value that isn't null. Viewer 0 stands for the raw table."""
+    values = ", ".join(f"{literal(each.column)}, string({each.column})" for each in classified_columns(feed))
+    stacked = f"stack({len(classified_columns(feed))}, {values}) AS (column_name, shown)"
+    return rows.selectExpr(f"xxhash64({', '.join(unmasked)}) AS context", stacked).where("shown IS NOT NULL").selectExpr(
+        f"{literal(feed)} AS feed",
+        "column_name",
+        "context",
+        "xxhash64(shown) AS value",
+        f"{viewer} AS viewer",
+        f"{has_personal_data('shown') if viewer else 'false'} AS has_pattern",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.bronze.tables import open_feeds
 from ledgersift.insights import linkage, profiles, triage
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
+from ledgersift.silver.build import derive_silver, silver_for, snapshot_for, stored_silver
 from ledgersift.sources.feeds import RECORD_FEEDS
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
@@ -44,14 +44,15 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str, settings: S
 def linked_case_groups(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Group the cases that investigate the same payments, so that they can be worked together."""
     feeds = ["investigation_cases", "case_transactions"]
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds, reread=["case_transactions"])
+    silver = silver_for(spark, source_dir, settings, feeds, reread=["case_transactions"])
     return linkage.case_groups(silver["investigation_cases"], silver["case_transactions"])
 
 
 def alert_outcome_model(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate for each alert of the last 30 days how likely it is real, from verdicts on older ones."""
     feeds = ["fraud_alerts", "transactions", "merchants"]
-    silver = derive_silver(snapshot_for(spark, source_dir, ["fraud_alerts"], looked_up=feeds), settings, feeds)
+    if not (silver := stored_silver(spark, source_dir, feeds)):
+        silver = derive_silver(snapshot_for(spark, source_dir, ["fraud_alerts"], looked_up=feeds), settings, feeds)
     examples = triage.alert_examples(*(silver[feed] for feed in feeds))
     cutoff = settings.run_date - timedelta(days=TRIAGED_DAYS - 1)
     return triage.triage_alerts(examples, cutoff, Warehouse.for_run(spark, settings))

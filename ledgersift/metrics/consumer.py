@@ -1,7 +1,7 @@
 """What one customer may ask about their own accounts, cards, payments and disputes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from ledgersift.errors import PolicyError
 from ledgersift.functions.dates import start_of
 from ledgersift.functions.sql import literal
+from ledgersift.gold.build import table_name
+from ledgersift.gold.models import MODELS
 from ledgersift.metrics.query import AMOUNT_AVERAGE, AMOUNT_TOTAL, ROW_COUNT, Filter, Measure, aggregate
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.operators.ranking import first_rows
+from ledgersift.sources.views import ViewDefinition
+from ledgersift.sources.warehouse import Warehouse
 
 RECENT_DAYS = 30
-RECENT_ROWS = 100
+LISTED_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -38,14 +42,34 @@ class EveryCustomer:
 EVERY_CUSTOMER = EveryCustomer()
 
 
+@dataclass(frozen=True)
+class Search:
+    """What a customer narrows a listing by, in the terms that they are shown.
+
+    References may collide, so one stands for all of the customer's own accounts or cards that carry
+    it. Both dates are whole days in UTC, and included.
+    """
+
+    account_reference: str | None = None
+    card_reference: str | None = None
+    date_from: date | None = None
+    date_to: date | None = None
+    status: str | None = None
+
+
 @dataclass(frozen=True)
 class ConsumerView:
-    """The fields and measures that customers get of one consumer model; never its real ids."""
+    """The fields and measures that customers get of one consumer model; never its real ids.
+
+    Listings are ordered by the ``time_field``, and searches apply to it and to the ``status_field``.
+    """
 
     name: str
     model: str
     fields: tuple[str, ...]
     measures: Mapping[str, Measure]
+    time_field: str
+    status_field: str
 
     @property
     def shown(self) -> list[str]:
@@ -68,18 +92,56 @@ class ConsumerView:
         wanted = list(self.measures) if measures is None else measures
         return aggregate(self.rows(gold, scope), self.measures, wanted, [*_owner_column(scope), *by], where)
 
+    def listing(
+        self,
+        gold: Mapping[str, DataFrame],
+        scope: Scope | EveryCustomer,
+        search: Search = Search(),
+        per: Sequence[str] = (),
+    ) -> DataFrame:
+        """A customer's latest 100 rows that the search finds, or 100 ``per`` some fields, numbered by ``row_no``."""
+        rows = _in_scope(gold, self.model, scope)
+        wanted = {
+            "account_reference": search.account_reference,
+            "card_reference": search.card_reference,
+            self.status_field: search.status,
+        }
+        for field, value in wanted.items():
+            if value is not None and field not in self.fields:
+                raise PolicyError(f"{self.name} can't be searched by {field}.")
+            rows = rows if value is None else rows.where(F.col(field) == value)
+        holds_days = dict(rows.dtypes)[self.time_field] == "date"
+        for operator, day, later in ((">=", search.date_from, 0), ("<", search.date_to, 1)):
+            if day is not None:
+                bound = f"date_add({literal(day)}, {later})"
+                rows = rows.where(f"{self.time_field} {operator} {bound if holds_days else start_of(bound)}")
+        order = [f"{column} DESC" for column in (self.time_field, *MODELS[self.model].key)]
+        latest = first_rows(rows, ["customer_id", *per], order, LISTED_ROWS, "row_no")
+        return latest.selectExpr(*dict.fromkeys([*_owner_column(scope), *per, "row_no", *self.shown]))
+
+    def shown_to(self, requests: DataFrame, customer: str, **narrowed: str) -> DataFrame:
+        """Each request with the rows that the published view returns for it. The arguments name its columns."""
+        # Arguments that can't be null let Spark answer all requests with one equi-join.
+        arguments = (f"{name} => coalesce(asked.{column}, '')" for name, column in {"customer": customer, **narrowed}.items())
+        query = f"SELECT * FROM {{requests}} AS asked, LATERAL (SELECT * FROM {self.name}({', '.join(arguments)}))"
+        return requests.sparkSession.sql(query, requests=requests)
+
 
 ACCOUNTS = ConsumerView(
     "consumer_accounts",
     "dim_consumer_account",
     ("account_reference", "product_type", "account_status", "currency_code", "open_date"),
     {"account_count": ROW_COUNT, "active_account_count": Measure("count_if(account_status = 'active')")},
+    "open_date",
+    "account_status",
 )
 CARDS = ConsumerView(
     "consumer_cards",
     "dim_consumer_card",
     ("account_reference", "card_reference", "card_last_four", "card_type", "expiry_month", "card_status"),
     {"card_count": ROW_COUNT, "active_card_count": Measure("count_if(card_status = 'active')")},
+    "expiry_month",
+    "card_status",
 )
 TRANSACTIONS = ConsumerView(
     "consumer_transactions",
@@ -102,6 +164,8 @@ TRANSACTIONS = ConsumerView(
         "total_transaction_amount": AMOUNT_TOTAL,
         "average_transaction_amount": AMOUNT_AVERAGE,
     },
+    "transaction_at",
+    "transaction_status",
 )
 DISPUTES = ConsumerView(
     "consumer_disputes",
@@ -118,6 +182,8 @@ DISPUTES = ConsumerView(
         "amount",
     ),
     {"dispute_count": ROW_COUNT, "total_disputed_amount": AMOUNT_TOTAL},
+    "raised_at",
+    "dispute_status",
 )
 CONSUMER_VIEWS = (ACCOUNTS, CARDS, TRANSACTIONS, DISPUTES)
 
@@ -129,12 +195,22 @@ def holdings(gold: Mapping[str, DataFrame], scope: Scope | EveryCustomer) -> Dat
     return summarise(counts, _owner_column(scope), **totals)
 
 
+def search_payments(
+    gold: Mapping[str, DataFrame],
+    scope: Scope | EveryCustomer,
+    run_date: date,
+    search: Search = Search(),
+    per: Sequence[str] = (),
+) -> DataFrame:
+    """The listing of payments. A search without dates starts 30 days before the run date."""
+    if search.date_from is None and search.date_to is None:
+        search = replace(search, date_from=run_date - timedelta(days=RECENT_DAYS))
+    return TRANSACTIONS.listing(gold, scope, search, per)
+
+
 def recent_transactions(gold: Mapping[str, DataFrame], scope: Scope | EveryCustomer, run_date: date) -> DataFrame:
-    """A customer's newest 100 payments of the last 30 days, numbered by ``row_no``."""
-    since = start_of(literal(run_date - timedelta(days=RECENT_DAYS)))
-    recent = _in_scope(gold, TRANSACTIONS.model, scope).where(f"transaction_at >= {since}")
-    newest = first_rows(recent, ["customer_id"], ["transaction_at DESC", "transaction_id DESC"], RECENT_ROWS, "row_no")
-    return newest.select(
+    """A customer's newest 100 payments of the last 30 days, in the columns of a statement."""
+    return search_payments(gold, scope, run_date).select(
         *_owner_column(scope),
         "row_no",
         "transaction_reference",
@@ -149,22 +225,24 @@ def recent_transactions(gold: Mapping[str, DataFrame], scope: Scope | EveryCusto
     )
 
 
-def publish_consumer_views(gold: Mapping[str, DataFrame]) -> None:
-    """Offer the four views to SQL users as table functions that can't be called without a customer.
+def definitions(mart: Warehouse) -> list[ViewDefinition]:
+    """The four views over the stored models, as table functions that can't be called without a customer.
 
     For example: ``SELECT * FROM consumer_cards(customer => 'CUST-1', account => 'ACC-7')``.
     """
-    for view in CONSUMER_VIEWS:
-        source = gold[view.model]
-        source.createOrReplaceTempView(f"{view.name}_source")
-        narrowing = [part for part in ("account", "card") if f"{part}_id" in source.columns]
+
+    def statement(view: ConsumerView) -> str:
+        narrowing = [part for part in ("account", "card") if f"{part}_reference" in view.fields]
         parameters = ["customer STRING", *(f"{part} STRING DEFAULT NULL" for part in narrowing)]
         conditions = ["customer_id = customer", *(f"({part} IS NULL OR {part}_id = {part})" for part in narrowing)]
-        source.sparkSession.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {view.name}({', '.join(parameters)}) RETURNS TABLE "
-            f"RETURN SELECT {', '.join(view.shown)} FROM {view.name}_source WHERE {' AND '.join(conditions)}"
+        return (
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {view.name}({', '.join(parameters)}) RETURNS TABLE RETURN "
+            f"SELECT {', '.join(view.shown)} FROM {mart.relation(table_name(view.model))} "
+            f"WHERE {' AND '.join(conditions)}"
         )
 
+    return [ViewDefinition("consumer", view.model, view.name, statement(view)) for view in CONSUMER_VIEWS]
+
 
 def _owner_column(scope: Scope | EveryCustomer) -> list[str]:
     return ["customer_id"] if scope is EVERY_CUSTOMER else []

@@ -1,19 +1,23 @@
-"""Metric jobs on the raw feeds in an export or a warehouse. Each derives only the Gold rows that it reads.
+"""Metric jobs. They read the mart that a warehouse stores; for an export they derive the Gold rows that they need.
 
 The case facts are kept per case, so a payment that two cases investigate counts in both.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.functions.sql import literal
-from ledgersift.gold.build import gold_for
+from ledgersift.gold.build import gold_for, stored_mart
 from ledgersift.metrics import consumer
-from ledgersift.metrics.consumer import EVERY_CUSTOMER
+from ledgersift.metrics.consumer import EVERY_CUSTOMER, Search
 from ledgersift.metrics.query import Filter, Query
 from ledgersift.metrics.routes import Request, answer
-from ledgersift.metrics.views import VIEWS, publish_views, view_name
+from ledgersift.metrics.views import VIEWS, definitions, view_name
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.settings import DEFAULTS, Settings
+from ledgersift.sources.views import deploy
+from ledgersift.sources.warehouse import Warehouse
 
 REMOTE_EURO_PAYMENTS_PER_CASE = Request(
     "transaction_activity",
@@ -25,6 +29,7 @@ REMOTE_EURO_PAYMENTS_PER_CASE = Request(
         Filter.between("transaction_date_key", 20260501, 20260630),
     ),
 )
+SETTLED_IN_LATE_SPRING = Search(date_from=date(2026, 5, 1), date_to=date(2026, 6, 15), status="settled")
 
 
 def metric_case_overview(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -118,8 +123,8 @@ def metric_routed_request(
 
 def metric_views_publish(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the 14 metric views, and count through each to show that its joins keep the rows."""
-    read = [model for view in VIEWS.values() for model in (view.model, *(each.model for each in view.references))]
-    publish_views(gold_for(spark, source_dir, settings, read))
+    warehouse = Warehouse.for_run(spark, settings)
+    deploy(warehouse, definitions(stored_mart(source_dir, settings, VIEWS, warehouse)))
     counts = []
     for model, view in VIEWS.items():
         count_measure = next((measure.sql for measure in view.measures.values()), "NULL")
@@ -152,6 +157,31 @@ def consumer_recent_transactions(spark: SparkSession, source_dir: str, settings:
     return consumer.recent_transactions(gold, EVERY_CUSTOMER, settings.run_date)
 
 
+def consumer_account_listing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List up to 100 accounts of each customer, the most recently opened first."""
+    return consumer.ACCOUNTS.listing(gold_for(spark, source_dir, settings, [consumer.ACCOUNTS.model]), EVERY_CUSTOMER)
+
+
+def consumer_card_listing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List up to 100 cards behind each account reference of each customer, the last to expire first."""
+    gold = gold_for(spark, source_dir, settings, [consumer.CARDS.model])
+    return consumer.CARDS.listing(gold, EVERY_CUSTOMER, per=["account_reference"])
+
+
+def consumer_payment_search(
+    spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS, search: Search = SETTLED_IN_LATE_SPRING
+) -> DataFrame:
+    """Search the payments behind each card reference of each customer; by default, those settled in late spring."""
+    gold = gold_for(spark, source_dir, settings, [consumer.TRANSACTIONS.model])
+    with_card = {name: payments.where("card_reference IS NOT NULL") for name, payments in gold.items()}
+    return consumer.search_payments(with_card, EVERY_CUSTOMER, settings.run_date, search, per=["card_reference"])
+
+
+def consumer_dispute_listing(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the newest 100 disputes of each customer, of any age and status."""
+    return consumer.DISPUTES.listing(gold_for(spark, source_dir, settings, [consumer.DISPUTES.model]), EVERY_CUSTOMER)
+
+
 def _all_measures(model: str, *by: str) -> Query:
     return Query(VIEWS[model], list(VIEWS[model].measures), by)
 

@@ -1,7 +1,7 @@
 """Metric views, and questions to them.
 
 A view declares a source model, its many-to-one references, and measures. A query joins only the
-references whose fields it uses, and Spark pushes its filters into the scans.
+references whose fields it uses, and filters the source before it joins them.
 """
 
 from collections.abc import Collection, Mapping, Sequence
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgersift.errors import PolicyError
 from ledgersift.functions.sql import Scalar, named
+from ledgersift.gold.build import table_name
+from ledgersift.gold.models import MODELS
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.joins import Lookup, enrich
+from ledgersift.sources.warehouse import Warehouse
 
 CURRENCY = "currency_code"
 
@@ -44,6 +47,11 @@ class Reference:
     on: Mapping[str, str]
     fields: Mapping[str, str]
 
+    @property
+    def columns(self) -> list[str]:
+        """The SQL columns that the view takes from ``model``."""
+        return named({**self.on, **self.fields})
+
 
 @dataclass(frozen=True)
 class MetricView:
@@ -58,13 +66,26 @@ class MetricView:
         """The references that supply any of ``fields``; all of them for ``None``."""
         return [each for each in self.references if fields is None or not each.fields.keys().isdisjoint(fields)]
 
-    def rows(self, gold: Mapping[str, DataFrame], fields: Collection[str] | None = None) -> DataFrame:
-        """One row per row of the model. An unmatched reference gives nulls."""
+    def rows(
+        self, gold: Mapping[str, DataFrame], fields: Collection[str] | None = None, where: Sequence["Filter"] = ()
+    ) -> DataFrame:
+        """One row per row of the model that passes the filters on its own columns. Unmatched references give nulls."""
         lookups = [
-            Lookup(gold[each.model].selectExpr(*named({**each.on, **each.fields})), list(each.on))
-            for each in self.references_for(fields)
+            Lookup(gold[each.model].selectExpr(*each.columns), list(each.on)) for each in self.references_for(fields)
         ]
-        return enrich(gold[self.model].selectExpr("*", *named(self.computed)), lookups)
+        source = gold[self.model].selectExpr("*", *named(self.computed))
+        own = [each for each in where if each.field in source.columns]
+        return enrich(filtered(source, own), lookups, MODELS[self.model].key)
+
+    def query(self, mart: Warehouse) -> str:
+        """All of :meth:`rows` as SQL over the stored models."""
+        joins = (
+            f"LEFT JOIN (SELECT {', '.join(each.columns)} FROM {mart.relation(table_name(each.model))}) "
+            f"USING ({', '.join(each.on)})"
+            for each in self.references
+        )
+        columns = ", ".join(["*", *named(self.computed)])
+        return f"SELECT {columns} FROM {mart.relation(table_name(self.model))} {' '.join(joins)}"
 
 
 @dataclass(frozen=True)
@@ -127,7 +148,8 @@ class Query:
 
     def run(self, gold: Mapping[str, DataFrame]) -> DataFrame:
         """One row per group that has any rows."""
-        return aggregate(self.view.rows(gold, self.fields), self.view.measures, self.measures, self.by, self.where)
+        rows = self.view.rows(gold, self.fields, self.where)
+        return aggregate(rows, self.view.measures, self.measures, self.by, self.where)
 
 
 def aggregate(

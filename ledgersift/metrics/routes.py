@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgersift.errors import PolicyError
-from ledgersift.gold.models import DOCUMENT_TABLES
+from ledgersift.gold.models import DOCUMENTS
 from ledgersift.metrics.query import Filter, Query, check_measures, filtered
 from ledgersift.metrics.views import VIEWS
-from ledgersift.operators.frames import union_all
 
 CASE_DETAIL_LOOKUP = "case_detail_lookup"
 
@@ -110,13 +109,13 @@ class Request:
     @property
     def models(self) -> list[str]:
         """The Gold tables that the answer is read from."""
-        return list(DOCUMENT_TABLES) if self.route == CASE_DETAIL_LOOKUP else _query(self).models
+        return [DOCUMENTS] if self.route == CASE_DETAIL_LOOKUP else _query(self).models
 
 
 def answer(request: Request, gold: Mapping[str, DataFrame]) -> DataFrame:
     """The measures per group or, for the case detail lookup, all pages of the case's document."""
     if request.route == CASE_DETAIL_LOOKUP:
-        return filtered(union_all(gold[table] for table in DOCUMENT_TABLES), request.where)
+        return filtered(gold[DOCUMENTS], request.where)
     return _query(request).run(gold)
 
 

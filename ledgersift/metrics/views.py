@@ -1,16 +1,10 @@
-"""The 14 metric views for investigators, one per model outside the consumer tables.
-
-Every model has one row per key and every reference is many-to-one, so the number of distinct cases,
-or of distinct pairs of case and payment, is a plain row count and needs no second shuffle.
-"""
-
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+"""The 14 metric views for investigators, one per model outside the consumer tables."""
 
 from ledgersift.gold.documents import CASE_DETAIL
 from ledgersift.gold.models import CODE_DIMENSIONS
 from ledgersift.metrics.query import AMOUNT_AVERAGE, AMOUNT_TOTAL, ROW_COUNT, Measure, MetricView, Reference
+from ledgersift.sources.views import ViewDefinition
+from ledgersift.sources.warehouse import Warehouse
 
 
 def _same(*columns: str) -> dict[str, str]:
@@ -27,6 +21,8 @@ def _share(condition: str) -> Measure:
     return Measure(f"try_divide(count_if({condition}), count(*))")
 
 
+_CASE_COUNT = Measure("count(DISTINCT case_id)")
+
 _CASE = Reference("dim_case", _same("case_id"), {f"case_{column}": column for column in CASE_DETAIL})
 _MERCHANT = Reference(
     "dim_merchant",
@@ -41,12 +37,12 @@ _REASON = Reference("dim_dispute_reason", _same("reason_code"), {"reason_descrip
 _DISPUTE = Reference("fact_dispute", _same("case_id", "dispute_id"), _same("dispute_status"))
 
 _DECLARED = (
-    MetricView("dim_case", (_calendar("opened"), _calendar("closed")), {"case_count": ROW_COUNT}),
+    MetricView("dim_case", (_calendar("opened"), _calendar("closed")), {"case_count": _CASE_COUNT}),
     MetricView(
         "fact_case_transaction",
         (_CASE, _MERCHANT, _CHANNEL, _CURRENCY, _calendar("transaction")),
         {
-            "transaction_count": ROW_COUNT,
+            "transaction_count": Measure("count(DISTINCT case_id, transaction_id)"),
             "transaction_amount_total": AMOUNT_TOTAL,
             "transaction_amount_average": AMOUNT_AVERAGE,
         },
@@ -79,7 +75,7 @@ _DECLARED = (
     MetricView("fact_case_party_summary", (_CASE,), {"party_count": Measure("coalesce(sum(party_count), 0)")}),
     MetricView(
         "investigation_context",
-        measures={"investigation_context_count": ROW_COUNT},
+        measures={"investigation_context_count": _CASE_COUNT},
         computed={column: f"case_detail.{column}" for column in CASE_DETAIL},
     ),
     *(MetricView(model) for model in CODE_DIMENSIONS),
@@ -93,7 +89,10 @@ def view_name(model: str) -> str:
     return f"metrics_{model}"
 
 
-def publish_views(gold: Mapping[str, DataFrame]) -> None:
-    """Create or replace the session's view over each model."""
-    for model, view in VIEWS.items():
-        view.rows(gold).createOrReplaceTempView(view_name(model))
+def definitions(mart: Warehouse) -> list[ViewDefinition]:
+    """The views over the models that ``mart`` stores, ready to be deployed."""
+    create = "CREATE OR REPLACE TEMPORARY VIEW"
+    return [
+        ViewDefinition("metric", model, view_name(model), f"{create} {view_name(model)} AS {view.query(mart)}")
+        for model, view in VIEWS.items()
+    ]

@@ -33,12 +33,14 @@ class Surroundings:
         raw: The raw rows of a feed, by name.
         clean: The clean tables built so far.
         within: Columns that a row and its parent must share besides the key.
+        prepared: The tables of facts that were computed once for several feeds.
     """
 
     run_date: date
     raw: Callable[[str], DataFrame]
     clean: Mapping[str, DataFrame] = field(default_factory=dict)
     within: tuple[str, ...] = ()
+    prepared: Mapping["Fact", Lookup] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,7 @@ def judge(
     typed = {f"typed_{column}": read_as(column, kind) for column, kind in FEEDS[feed].types.items()}
     rows = rows.selectExpr("*", *named({**typed, "run_date": literal(around.run_date)}))
     facts = dict.fromkeys([*also_needs, *(fact for check in checks for fact in check.needs)])
-    informed = enrich(rows, [fact.lookup(around) for fact in facts])
+    informed = enrich(rows, [around.prepared.get(fact) or fact.lookup(around) for fact in facts])
     conditions: dict[str, str] = {}
     for check in checks:
         earlier = conditions.get(check.rule_id)

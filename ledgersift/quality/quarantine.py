@@ -4,15 +4,15 @@ It is partitioned by run and feed. A rerun overwrites exactly its own folder, so
 repeat, clears findings that no longer occur and never touches the history of other runs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.lineage import run_name
+from ledgersift.functions.lineage import run_id, run_name
 from ledgersift.functions.sql import any_of, literal, named, one_of
 from ledgersift.operators.joins import lookup
-from ledgersift.operators.staging import stage_if_costly
+from ledgersift.operators.staging import stage_if_costly, staged
 from ledgersift.quality.checks import Surroundings
 from ledgersift.quality.raw_rules import BRONZE_RULES, feeds_read_by, raw_findings
 from ledgersift.quality.registry import QUARANTINED, RULES, registry_table
@@ -58,6 +58,15 @@ class Quarantine:
         folder = f"{TABLE}/run_id={run}/source_table={feed}"
         self._warehouse.write(folder, self._records(findings).drop("source_table"))
 
+    def replace_raw_runs(self, batches: Iterable[int], findings: DataFrame) -> None:
+        """Make ``findings`` the only rows of the raw runs of many batches, in one write for all of them."""
+        runs, partition = set(map(raw_run_name, batches)), ["run_id", "source_table"]
+        with staged(self._records(findings, f"concat({run_id('batch_id')}, '-DQ') AS run_id")) as records:
+            emptied = self.read().where(one_of("run_id", runs)).select(*partition).subtract(records.select(*partition))
+            for run, feed in emptied.collect():
+                self.replace_feed(run, feed, findings.limit(0))
+            self._warehouse.write_partitions(TABLE, records, partition)
+
     def read(self) -> DataFrame:
         """The stored rows of all runs."""
         return self._warehouse.read_or_empty(TABLE, SCHEMA).select(*COLUMNS)
@@ -79,14 +88,14 @@ class Quarantine:
         )
         return self.read().where(any_of(of_feed))
 
-    def _records(self, findings: DataFrame) -> DataFrame:
+    def _records(self, findings: DataFrame, *more: str) -> DataFrame:
         computed = {
             "failure_reason": _FAILURE_REASON,
             "severity": "'quarantine'",
             "detected_at": "current_timestamp()",
         }
         columns = {name: computed.get(name, name) for name in COLUMNS if name != "run_id"}
-        return findings.join(F.broadcast(self._registry), "rule_id", "left").selectExpr(*named(columns))
+        return findings.join(F.broadcast(self._registry), "rule_id", "left").selectExpr(*named(columns), *more)
 
 
 def quarantine_snapshot(

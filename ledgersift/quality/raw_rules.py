@@ -1,48 +1,47 @@
 """The 35 rules that a raw snapshot is held to, in six families."""
 
 from collections.abc import Collection, Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from ledgersift.concurrency import in_parallel
 from ledgersift.functions.dates import is_after_day, start_of
+from ledgersift.functions.lineage import record_id
 from ledgersift.functions.reading import read_as
 from ledgersift.functions.sql import literal, one_of
 from ledgersift.functions.text import STRICT_EMAIL, empty, has_personal_data, lower_code, matches
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.joins import enrich
+from ledgersift.operators.joins import Lookup, enrich
+from ledgersift.operators.staging import stage
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, RawParent, Surroundings, orphaned
 from ledgersift.quality.registry import RULES, rule_ids
 from ledgersift.sources.feeds import FEEDS
 
 # The values that the sources may send.
-RISK_RATINGS = ("low", "medium", "high")
-DISPUTE_STATUSES = ("open", "in_review", "resolved", "rejected", "withdrawn")
+RISK_RATINGS = FEEDS["merchants"].accepted["risk_rating"]
+DISPUTE_STATUSES = FEEDS["disputes"].accepted["status"]
+PARTY_TYPES = FEEDS["case_parties"].accepted["party_type"]
 CASE_STATUSES = ("open", "in_progress", "suspended", "closed")
-PARTY_TYPES = ("customer", "merchant", "third_party")
 
 OLDEST_OPEN_CASE = "date_sub(run_date, 180)"
 CARD_IS_CLOSED = f"{lower_code('status')} = 'closed'"
 
-_PAYMENT = RawParent("payment", "transactions", "transaction_id")
-_TIMED_PAYMENT = RawParent(
-    "timed_payment",
-    "transactions",
-    "transaction_id",
-    aggregates=(("latest_ts", f"max({read_as('txn_ts', 'timestamp')})"),),
-)
+_LATEST_TIME = f"max({read_as('txn_ts', 'timestamp')})"
+_PAYMENT = RawParent("payment", "transactions", "transaction_id", aggregates=(("latest_ts", _LATEST_TIME),))
+_REPEATED_PAYMENT = "DQ-TXN-ID-DUP"
 _CLOSED_CARD = RawParent("closed_card", "cards", "card_id", where=CARD_IS_CLOSED)
 _HELD_CASE = RawParent("held_case", "investigation_cases", "case_id", where="legal_hold = 'true'")
 _CUSTOMER_PARTY = RawParent("customer", "customers", "party_id")
 _MERCHANT_PARTY = RawParent("merchant", "merchants", "party_id")
 
 
-def unresolved_party(customer: checks.Fact, merchant: checks.Fact) -> Check:
-    """The check that a party is found in the table that its type names."""
+def unresolved_party(customer: checks.Fact, merchant: checks.Fact, when: str = "true") -> Check:
+    """The check that a party is found in the table that its type names, for rows that meet ``when``."""
     lost = f"CASE party_type WHEN 'customer' THEN {customer.missing} WHEN 'merchant' THEN {merchant.missing} END"
-    return Check("DQ-CASEPARTY-RESOLVE", f"party_id IS NOT NULL AND {lost}", (customer, merchant))
+    return Check("DQ-CASEPARTY-RESOLVE", f"{when} AND {lost}", (customer, merchant))
 
 
 _PAYMENT_VALUES = (
@@ -72,20 +71,20 @@ _MASTER_VALUES = (
 _ORPHANS = (
     orphaned("DQ-ACC-CUST-FK", RawParent("customer", "customers", "customer_id")),
     orphaned("DQ-TXN-ACCT-FK", RawParent("account", "accounts", "account_id")),
-    orphaned("DQ-AUTH-TXN-FK", _TIMED_PAYMENT),
+    orphaned("DQ-AUTH-TXN-FK", _PAYMENT),
     orphaned("DQ-DEV-TXN-FK", _PAYMENT),
     orphaned("DQ-DISP-TXN-FK", _PAYMENT),
     orphaned("DQ-CASETXN-TXN-FK", _PAYMENT),
     orphaned("DQ-CBK-DISP-FK", RawParent("dispute", "disputes", "dispute_id")),
-    unresolved_party(_CUSTOMER_PARTY, _MERCHANT_PARTY),
+    unresolved_party(_CUSTOMER_PARTY, _MERCHANT_PARTY, when="party_id IS NOT NULL"),
 )
 
 _CROSS_TABLE = (
     Check("DQ-TXN-CARD-ACTIVE", _CLOSED_CARD.found, (_CLOSED_CARD,)),
     Check(
         "DQ-AUTH-TS-ORDER",
-        f"typed_auth_ts > coalesce({_TIMED_PAYMENT.value('latest_ts')}, {start_of('run_date')})",
-        (_TIMED_PAYMENT,),
+        f"typed_auth_ts > coalesce({_PAYMENT.value('latest_ts')}, {start_of('run_date')})",
+        (_PAYMENT,),
     ),
 )
 
@@ -125,12 +124,24 @@ def feeds_read_by(rules: Iterable[str]) -> list[str]:
 def raw_findings(around: Surroundings, rules: Collection[str]) -> DataFrame:
     """Judge raw rows by the given rules; see :func:`checks.findings` for the result."""
     row_checks = checks.by_feed(RAW_CHECKS[rule_id] for rule_id in rules if rule_id not in DUPLICATE_RULES)
+    duplicates = {each: partial(surplus_rows, around, each) for each in rules if each in DUPLICATE_RULES}
+
+    # Payments are by far the largest feed, so all rules that need them by id share one aggregation.
+    referring = {check.feed for own in row_checks.values() for check in own if _PAYMENT in check.needs}
+    if len(referring) + (_REPEATED_PAYMENT in duplicates) > 1:
+        found, latest = _PAYMENT.value("found"), _PAYMENT.value("latest_ts")
+        totals = {"_copies": "count(*)", latest: _LATEST_TIME}
+        payments = stage(summarise(around.raw("transactions"), ["transaction_id", "_batch_id"], **totals))
+        on = ["transaction_id", *around.within]
+        around = replace(around, prepared={_PAYMENT: Lookup(payments.selectExpr(*on, f"true AS {found}", latest), on)})
+        if _REPEATED_PAYMENT in duplicates:
+            copies = payments.selectExpr("*", f"{record_id(on[:1])} AS _source_record_id", "true AS _is_first")
+            duplicates[_REPEATED_PAYMENT] = partial(_surplus, copies, _REPEATED_PAYMENT)
 
     def failures(feed: str) -> DataFrame:
         return checks.failures(feed, checks.judge(feed, around.raw(feed), row_checks[feed], around), row_checks[feed])
 
-    parts = [partial(failures, feed) for feed in row_checks]
-    parts += [partial(surplus_rows, around, rule_id) for rule_id in rules if rule_id in DUPLICATE_RULES]
+    parts = [*(partial(failures, feed) for feed in row_checks), *duplicates.values()]
     spark = around.raw(feeds_read_by(rules)[0]).sparkSession
     return checks.findings(in_parallel(spark, parts))
 
@@ -153,6 +164,11 @@ def surplus_rows(around: Surroundings, rule_id: str) -> DataFrame:
         [*dict.fromkeys(key + rule.columns), "_source_record_id", "_batch_id", f"{is_first} AS _is_first"],
         _copies="count(*)",
     )
+    return _surplus(copies, rule_id)
+
+
+def _surplus(copies: DataFrame, rule_id: str) -> DataFrame:
+    rule = RULES[rule_id]
     columns = checks.failure_columns(
         rule.feed, literal(rule_id), rule.columns[-1], checks.evidence(rule_id), "_copies - int(_is_first)"
     )

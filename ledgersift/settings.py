@@ -16,7 +16,9 @@ class Settings:
         role: The role of the reader, which decides whether classified columns are masked.
         salt: The secret that goes into tokens and hashes. The default is for trials only.
         files_per_batch: The most files that a stream takes on in one micro-batch, which bounds the
-            work lost by a stop. Without a number, it takes all that are there.
+            work lost by a stop. Without a number, it takes 512 MB for each core.
+        stream_buckets: The hash buckets of a table that a stream merges into. A micro-batch rewrites
+            only those that it touches.
         keep_latest_copy: Cleaning normally removes all rows of a repeated key, as nothing tells
             which is right. With this, it judges the latest of them as if it were the only one.
     """
@@ -27,6 +29,7 @@ class Settings:
     salt: str = field(default="demo-salt", repr=False)
     files_per_batch: int | None = None
     keep_latest_copy: bool = False
+    stream_buckets: int = 16
 
 
 DEFAULTS = Settings()

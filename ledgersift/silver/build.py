@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +13,7 @@ from ledgersift.functions.lineage import run_name
 from ledgersift.functions.reading import read_as
 from ledgersift.governance.classification import classification_table
 from ledgersift.operators.ranking import greatest_row
-from ledgersift.operators.staging import is_small, stage_if_costly, staged
+from ledgersift.operators.staging import is_small, stage_if_costly
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, CleanParent, Surroundings
 from ledgersift.quality.quarantine import Quarantine
@@ -112,7 +111,21 @@ def publish_layer(snapshot: Snapshot, settings: Settings, warehouse: Warehouse)
 
 def read_silver(warehouse: Warehouse, feeds: Iterable[str] = FEEDS) -> dict[str, DataFrame]:
     """Clean tables that were published earlier."""
-    return {feed: warehouse.read(table_name(feed)) for feed in feeds}
+    return map_in_parallel(warehouse.spark, lambda feed: warehouse.read(table_name(feed)), dict.fromkeys(feeds))
+
+
+def stored_silver(spark: SparkSession, source_dir: str, feeds: Collection[str]) -> dict[str, DataFrame] | None:
+    """The clean tables that the source holds; ``None`` for an export, or a warehouse that has none of them."""
+    source = Warehouse(spark, source_dir)
+    return read_silver(source, feeds) if source.holds(map(table_name, feeds)) else None
+
+
+def silver_for(
+    spark: SparkSession, source_dir: str, settings: Settings, feeds: Collection[str], reread: Iterable[str] = ()
+) -> dict[str, DataFrame]:
+    """Clean tables as the source stores them or, if it doesn't, as :func:`derive_silver` gives them."""
+    stored = stored_silver(spark, source_dir, feeds)
+    return stored or derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds, reread)
 
 
 def silver_findings(snapshot: Snapshot, settings: Settings, wanted: Sequence[Check]) -> DataFrame:
@@ -160,10 +173,10 @@ def _publish(verdicts: Verdicts, batch: int | None, warehouse: Warehouse, quaran
     if batch is None or not verdicts.applied:
         return warehouse.publish(table_name(feed), verdicts.clean())
     # A large feed is judged once for both outputs. A small one is quicker judged twice, side by side.
-    with nullcontext(verdicts.rows) if is_small(verdicts.rows) else staged(verdicts.rows) as rows:
-        judged = replace(verdicts, rows=rows)
+    with nullcontext((verdicts.clean(), verdicts.failures())) if is_small(verdicts.rows) else verdicts.staged() as both:
+        clean, failures = both
         writes = [
-            lambda: warehouse.publish(table_name(feed), judged.clean()),
-            lambda: quarantine.replace_feed(run_name(batch), feed, checks.findings([judged.failures()])),
+            lambda: warehouse.publish(table_name(feed), clean),
+            lambda: quarantine.replace_feed(run_name(batch), feed, checks.findings([failures])),
         ]
         return in_parallel(warehouse.spark, writes)[0]

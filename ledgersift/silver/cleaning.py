@@ -99,6 +99,13 @@ def _later_namesake(rule_id: str, alias: str) -> Check:
     return Check(rule_id, f"{group.value('first_id')} < _source_record_id", (group,))
 
 
+def _surplus_namesake(rule_id: str, alias: str) -> Check:
+    """Like :func:`_later_namesake`, but the first id fails too if the group has it more than once."""
+    rule, later = RULES[rule_id], _later_namesake(rule_id, alias)
+    copies = Siblings(f"{alias}_and_key", rule.feed, FEEDS[rule.feed].key + rule.columns)
+    return Check(rule_id, f"{later.fails} OR {copies.found}", (*later.needs, copies))
+
+
 def _unless(rule_id: str, demand: str) -> Check:
     """A check that null fails as well."""
     return Check(rule_id, f"NOT {holds(demand)}")
@@ -134,8 +141,8 @@ _DECLARED = (
     Cleaning(
         "employees",
         checks=(
-            _later_namesake("DQ-EMP-EMAIL-UNIQ", "same_email"),
-            _later_namesake("DQ-EMP-NAME-NEAR-DUP", "same_name"),
+            _surplus_namesake("DQ-EMP-EMAIL-UNIQ", "same_email"),
+            _surplus_namesake("DQ-EMP-NAME-NEAR-DUP", "same_name"),
         ),
     ),
     Cleaning(
@@ -245,9 +252,10 @@ _DECLARED = (
     Cleaning(
         "case_transactions",
         checks=(
-            orphaned("DQ-CASETXN-TXN-FK", _PAYMENT),
+            orphaned("DQ-CASETXN-TXN-FK", _PAYMENT, when="transaction_id IS NOT NULL"),
             orphaned("DQ-CASETXN-CASE-FK", _CASE, when="case_id IS NOT NULL"),
         ),
+        raw_verdicts=(Check("DQ-CASETXN-TXN-FK", "transaction_id IS NULL"),),
     ),
     Cleaning(
         "case_parties",

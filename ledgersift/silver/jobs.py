@@ -25,6 +25,7 @@ from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
 _MASTER_FEEDS = ("customers", "accounts", "cards", "merchants")
+_CASEWORK_FEEDS = ("customer_contact_logs", "case_parties", "case_transactions", "employees")
 
 
 def silver_customers(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,8 +50,9 @@ def silver_cards(spark: SparkSession, source_dir: str, settings: Settings = DEFA
 
 
 def silver_cards_keep_latest(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish the cards as they are if a repeated card, account or customer keeps its latest row."""
-    return _table(spark, source_dir, replace(settings, keep_latest_copy=True), "cards")
+    """Publish under ``keep_latest/`` the cards that result if a repeated key keeps its latest row."""
+    apart = Warehouse.for_run(spark, settings).path("keep_latest")
+    return _table(spark, source_dir, replace(settings, keep_latest_copy=True, output_dir=apart), "cards")
 
 
 def silver_merchants(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -145,7 +147,11 @@ def silver_removal_reasons(spark: SparkSession, source_dir: str, settings: Setti
     around = build.surroundings(snapshot, settings, build.derive_silver(snapshot, settings, parents))
 
     def outcomes(feed: str) -> DataFrame:
-        return Verdicts.of(CLEANINGS[feed], around).outcomes().selectExpr(f"{literal(feed)} AS feed", "*")
+        judged = Verdicts.of(CLEANINGS[feed], around).outcomes()
+        if settings.keep_latest_copy:
+            copies = summarise(snapshot.rows(feed), FEEDS[feed].key, row_count="count(*) - 1").where("row_count > 0")
+            judged = judged.unionByName(copies.selectExpr("'superseded_version' AS outcome", "row_count"))
+        return judged.selectExpr(f"{literal(feed)} AS feed", "*")
 
     counted = union_all(map_in_parallel(spark, outcomes, FEEDS).values())
     return summarise(counted, ["feed", "outcome"], row_count="sum(row_count)")
@@ -153,13 +159,12 @@ def silver_removal_reasons(spark: SparkSession, source_dir: str, settings: Setti
 
 def quarantine_master_first_match(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Name the one rule to fix first for each failing customer, account, card and merchant."""
-    checks = [check for feed in _MASTER_FEEDS for check in CLEANINGS[feed].checks]
-    by_importance = f"array({', '.join(literal(check.rule_id) for check in checks)})"
-    return summarise(
-        _findings(spark, source_dir, settings, checks),
-        ["source_table", "source_record_id"],
-        rule_id=f"element_at({by_importance}, int(min(array_position({by_importance}, rule_id))))",
-    )
+    return _first_matches(spark, source_dir, settings, _MASTER_FEEDS)
+
+
+def quarantine_casework_first_match(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name the one rule to fix first for each failing contact log, case party, case link and employee."""
+    return _first_matches(spark, source_dir, settings, _CASEWORK_FEEDS)
 
 
 def quarantine_transactions_all_match(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -198,6 +203,16 @@ def _findings(spark: SparkSession, source_dir: str, settings: Settings, checks:
     return build.silver_findings(snapshot, settings, checks)
 
 
+def _first_matches(spark: SparkSession, source_dir: str, settings: Settings, feeds: Collection[str]) -> DataFrame:
+    checks = [check for feed in feeds for check in CLEANINGS[feed].checks]
+    by_importance = f"array({', '.join(literal(check.rule_id) for check in checks)})"
+    return summarise(
+        _findings(spark, source_dir, settings, checks),
+        ["source_table", "source_record_id"],
+        rule_id=f"element_at({by_importance}, int(min(array_position({by_importance}, rule_id))))",
+    )
+
+
 def _row_accounts(snapshot: Snapshot, silver: Mapping[str, DataFrame]) -> DataFrame:
     batch = snapshot.common_batch()
     delivered = snapshot.raw.deliveries(silver).where(f"batch_id = {batch}").selectExpr("feed", "false AS is_clean")

@@ -1,7 +1,8 @@
 """Judge one feed once, and derive its clean rows, findings and removal reasons from that."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from ledgersift.functions.lineage import LINEAGE_COLUMNS, record_hash
 from ledgersift.functions.sql import any_of, holds, labels_met, named
 from ledgersift.functions.text import blank
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.staging import spread
+from ledgersift.operators.staging import spread, staged
 from ledgersift.quality import checks
 from ledgersift.quality.checks import Check, Surroundings
 from ledgersift.silver.cleaning import Cleaning
@@ -42,16 +43,29 @@ class Verdicts:
 
     def clean(self) -> DataFrame:
         """The clean table, with lineage columns."""
-        lineage = {name: name for name in LINEAGE_COLUMNS}
-        if "_record_hash" not in self.rows.columns:
-            lineage["_record_hash"] = record_hash(FEEDS[self.cleaning.feed].columns)
-        columns = named(self.cleaning.projection | lineage)
+        columns = self._clean_columns()
         if not self.cleaning.latest_by:
             return self.rows.where(self._is_sound()).selectExpr(*columns)
         version = f"struct({', '.join(self.cleaning.latest_by)}, struct({', '.join(columns)}) AS row)"
         keys = self._per_key(_latest=f"max(IF({self._is_sound()}, {version}, NULL))")
         return keys.where("NOT _any_failed").select("_latest.row.*")
 
+    @contextmanager
+    def staged(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """:meth:`clean` and :meth:`failures` from one evaluation. Only failing rows keep their raw text in it."""
+        if self.cleaning.latest_by:
+            with staged(self.rows) as rows:
+                yield replace(self, rows=rows).clean(), replace(self, rows=rows).failures()
+            return
+        evidence = [*FEEDS[self.cleaning.feed].columns, "_source_record_id", "_batch_id", "_failed"]
+        either = self.rows.selectExpr(
+            f"IF({self._is_sound()}, struct({', '.join(self._clean_columns())}), NULL) AS clean",
+            f"IF(_failed != '', struct({', '.join(evidence)}), NULL) AS failing",
+        )
+        with staged(either) as rows:
+            clean, failing = (rows.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in rows.columns)
+            yield clean, replace(self, rows=failing).failures()
+
     def outcomes(self) -> DataFrame:
         """``outcome`` and ``row_count``: each raw row counts once, as kept or under its first fault."""
         reasons = f"concat_ws(',', nullif(_failed, ''), nullif({labels_met(self._faults())}, ''), '{KEPT}')"
@@ -66,6 +80,12 @@ class Verdicts:
         faulty = self.rows.where(f"NOT {self._is_sound()}").selectExpr(*counted)
         return faulty.unionByName(sound.where("row_count > 0"))
 
+    def _clean_columns(self) -> list[str]:
+        lineage = {name: name for name in LINEAGE_COLUMNS}
+        if "_record_hash" not in self.rows.columns:
+            lineage["_record_hash"] = record_hash(FEEDS[self.cleaning.feed].columns)
+        return named(self.cleaning.projection | lineage)
+
     def _per_key(self, **aggregates: str) -> DataFrame:
         """One row for each key that has a sound row."""
         keys = summarise(

@@ -1,4 +1,4 @@
-"""The 25 source feeds: their columns, keys, declared types and references to each other."""
+"""The 25 source feeds: their columns, keys, types, accepted values and references to each other."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,6 +12,8 @@ class Feed:
         columns: The source columns in order; the first ``key_length`` of them are the key.
         types: The declared type of each column that is more than text.
         references: For each referring column, the feed whose key it names.
+        optional: The columns that a source may leave blank.
+        accepted: For each column with a closed list of values, that list.
         is_code_list: True for the small feeds that describe codes instead of business records.
     """
 
@@ -20,6 +22,8 @@ class Feed:
     key_length: int = 1
     types: Mapping[str, str] = field(default_factory=dict)
     references: Mapping[str, str] = field(default_factory=dict)
+    optional: tuple[str, ...] = ()
+    accepted: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     is_code_list: bool = False
 
     @property
@@ -50,6 +54,7 @@ _RECORD_FEEDS = (
             "effective_at",
         ),
         types={"dob": "date", "created_at": "timestamp", "effective_at": "timestamp"},
+        optional=("email", "phone", "address", "tax_id"),
     ),
     Feed("employees", ("employee_id", "full_name", "email", "team", "role")),
     Feed(
@@ -57,18 +62,24 @@ _RECORD_FEEDS = (
         ("account_id", "customer_id", "product_type", "open_date", "status", "currency"),
         types={"open_date": "date"},
         references={"customer_id": "customers", "currency": "currencies"},
+        accepted={
+            "product_type": ("Everyday", "Savings", "Credit", "Debit"),
+            "status": ("active", "dormant", "closed", "frozen"),
+        },
     ),
     Feed(
         "cards",
         ("card_id", "account_id", "card_type", "pan", "expiry", "status", "effective_at"),
         types={"expiry": "month", "effective_at": "timestamp"},
         references={"account_id": "accounts"},
+        accepted={"card_type": ("debit", "credit"), "status": ("active", "blocked", "expired", "closed")},
     ),
     Feed(
         "merchants",
         ("merchant_id", "name", "mcc", "country", "risk_rating", "status", "effective_at"),
         types={"effective_at": "timestamp"},
         references={"mcc": "merchant_categories", "country": "countries"},
+        accepted={"risk_rating": ("low", "medium", "high"), "status": ("active", "suspended", "closed")},
     ),
     Feed(
         "transactions",
@@ -91,12 +102,15 @@ _RECORD_FEEDS = (
             "channel": "channels",
             "currency": "currencies",
         },
+        accepted={"status": ("authorized", "settled", "declined", "reversed", "refunded")},
     ),
     Feed(
         "auth_attempts",
         ("attempt_id", "transaction_id", "decision", "decline_reason", "auth_ts"),
         types={"auth_ts": "timestamp"},
         references={"transaction_id": "transactions"},
+        optional=("decline_reason",),
+        accepted={"decision": ("approved", "declined")},
     ),
     Feed(
         "transaction_devices",
@@ -108,6 +122,7 @@ _RECORD_FEEDS = (
         ("dispute_id", "transaction_id", "reason_code", "amount", "status", "raised_at"),
         types={"amount": "decimal(18,2)", "raised_at": "timestamp"},
         references={"transaction_id": "transactions", "reason_code": "dispute_reason_codes"},
+        accepted={"status": ("open", "in_review", "resolved", "rejected", "withdrawn")},
     ),
     Feed(
         "chargebacks",
@@ -120,6 +135,7 @@ _RECORD_FEEDS = (
         ("alert_id", "transaction_id", "rule_name", "score", "triggered_at", "disposition"),
         types={"score": "double", "triggered_at": "timestamp"},
         references={"transaction_id": "transactions"},
+        accepted={"disposition": ("open", "escalated_to_case", "dismissed", "true_positive", "false_positive")},
     ),
     Feed(
         "investigation_cases",
@@ -139,6 +155,8 @@ _RECORD_FEEDS = (
             "fraud_type_code": "fraud_types",
             "owner_employee_id": "employees",
         },
+        optional=("closed_at",),
+        accepted={"priority": ("low", "medium", "high", "critical")},
     ),
     Feed(
         "investigation_notes",
@@ -158,6 +176,10 @@ _RECORD_FEEDS = (
         ("case_id", "party_type", "party_id", "role"),
         key_length=3,
         references={"case_id": "investigation_cases"},
+        accepted={
+            "party_type": ("customer", "merchant", "third_party"),
+            "role": ("subject", "reporter", "witness", "merchant"),
+        },
     ),
     Feed(
         "customer_contact_logs",
@@ -173,6 +195,7 @@ _RECORD_FEEDS = (
         ),
         types={"do_not_contact": "boolean", "contacted_at": "timestamp"},
         references={"customer_id": "customers", "employee_id": "employees"},
+        accepted={"direction": ("inbound", "outbound"), "contact_method": ("phone", "email", "sms", "post")},
     ),
 )
 
@@ -202,3 +225,9 @@ _CODE_LISTS = (
 FEEDS = {feed.name: feed for feed in _RECORD_FEEDS + _CODE_LISTS}
 RECORD_FEEDS = tuple(feed.name for feed in _RECORD_FEEDS)
 CODE_LISTS = tuple(feed.name for feed in _CODE_LISTS)
+
+# Labels of known defects. They may land beside the feeds, but no layer waits for them.
+MANIFEST = Feed(
+    "defects_manifest", ("source_table", "record_key", "rule_id", "rule_name", "failure_reason", "severity"), 3
+)
+LOADABLE = {**FEEDS, MANIFEST.name: MANIFEST}

@@ -1,9 +1,11 @@
 """Folders on whatever file system Spark is configured for."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,6 +16,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and independent of the working directory."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -36,12 +44,17 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder that every executor can reach, under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/ledgersift-{purpose}-{uuid.uuid4().hex}"
+    return f"{(root or _local_root(spark)).rstrip('/')}/ledgersift-{purpose}-{uuid.uuid4().hex}"
+
+
+def _local_root(spark: SparkSession) -> str:
+    """A folder for a session on one machine that names none. It is removed when the application ends."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    root = Path(tempfile.mkdtemp(prefix="ledgersift-")).as_uri()
+    system, location = _locate(spark, root)
+    system.deleteOnExit(location)
+    return root
 
 
 def new_temporary_folder(spark: SparkSession) -> str:

@@ -10,9 +10,6 @@ SCHEMA = "file_name STRING, feed STRING, modified_at TIMESTAMP_NTZ, content STRI
 
 _EXPORT_TABLE = "landing_files.parquet"
 
-# A load caches its files, so it takes on no more at a time than the cluster can hold.
-_BYTES_PER_CORE = 512 * 1024 * 1024
-
 
 def exported_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """The files in the ``landing_files`` table of an export."""
@@ -21,7 +18,7 @@ def exported_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exported_file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """:func:`exported_files` as a stream."""
-    reader = file_reader(spark, files_per_batch, _BYTES_PER_CORE).schema(SCHEMA)
+    reader = file_reader(spark, files_per_batch).schema(SCHEMA)
     return reader.parquet(followable(spark, f"{source_dir}/{_EXPORT_TABLE}"))
 
 
@@ -31,7 +28,7 @@ def folder_stream(spark: SparkSession, landing_dir: str, files_per_batch: int |
     A file isn't opened if its content isn't selected or a filter on its length excludes it.
     """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-    reader = file_reader(spark, files_per_batch, _BYTES_PER_CORE).option("pathGlobFilter", "*.[cC][sS][vV]")
+    reader = file_reader(spark, files_per_batch).option("pathGlobFilter", "*.[cC][sS][vV]")
     return reader.load(f"{landing_dir}/*/", format="binaryFile", schema=schema).selectExpr(
         "substring_index(path, '/', -1) AS file_name",
         "split_part(path, '/', -2) AS feed",

@@ -12,6 +12,7 @@ from ledgersift.functions.sql import literal, named, one_of
 from ledgersift.operators.frames import summarise, union_all
 from ledgersift.sources.feeds import CODE_LISTS, FEEDS
 from ledgersift.sources.streams import file_reader, followable
+from ledgersift.sources.warehouse import Warehouse
 
 
 class RawFeeds(ABC):
@@ -23,6 +24,10 @@ class RawFeeds(ABC):
     def rows(self, feed: str) -> DataFrame:
         """The feed's stored columns and lineage, for all batches; ``_record_hash`` only if it is stored."""
 
+    @abstractmethod
+    def query(self, feed: str) -> str:
+        """:meth:`rows` as SQL that any session can run, and that also sees later deliveries."""
+
     @abstractmethod
     def stored_types(self, feeds: Collection[str]) -> dict[str, dict[str, str]]:
         """For each feed, the columns that its storage really has, with their types."""
@@ -93,6 +98,10 @@ class FeedExport(RawFeeds):
     def rows(self, feed: str) -> DataFrame:
         return self._feed_of(self._table(EXPORT_TABLE_OF[feed]), feed)
 
+    def query(self, feed: str) -> str:
+        table = Warehouse(self.spark, self._folder).relation(f"{EXPORT_TABLE_OF[feed]}.parquet")
+        return f"SELECT {', '.join(self._columns(feed))} FROM {table} WHERE {self._is_own_row(feed)}"
+
     def stream(self, feed: str, files_per_batch: int | None = None) -> DataFrame:
         """:meth:`rows` as a stream that follows the files of the feed's table."""
         table = EXPORT_TABLE_OF[feed]
@@ -131,16 +140,22 @@ class FeedExport(RawFeeds):
         text = ", ".join(f"{name} STRING" for name in export_text_columns(table))
         return f"{text}, batch_id BIGINT, source_file STRING, ingest_ts TIMESTAMP_NTZ"
 
+    def _feed_of(self, table: DataFrame, feed: str) -> DataFrame:
+        return table.where(self._is_own_row(feed)).selectExpr(*self._columns(feed))
+
+    @staticmethod
+    def _is_own_row(feed: str) -> str:
+        return f"feed = {literal(feed)}" if is_stacked(EXPORT_TABLE_OF[feed]) else "true"
+
     @staticmethod
-    def _feed_of(table: DataFrame, name: str) -> DataFrame:
+    def _columns(name: str) -> list[str]:
         feed = FEEDS[name]
-        if is_stacked(EXPORT_TABLE_OF[name]):
-            table = table.where(f"feed = {literal(name)}")
         lineage = {
             "_source_file": "source_file",
+            "_source_file_modified_at": "CAST(NULL AS TIMESTAMP_NTZ)",
             "_ingest_ts": "ingest_ts",
             "_run_id": run_id("batch_id"),
             "_batch_id": "batch_id",
             "_source_record_id": record_id(feed.key),
         }
-        return table.selectExpr(*feed.stored_columns, *named(lineage))
+        return [*feed.stored_columns, *named(lineage)]

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgersift.sources import filesystem
 
+# A micro-batch takes on no more than the cluster can hold in its cache, and so bounds the work lost by a stop.
+BYTES_PER_CORE = 512 * 1024 * 1024
 
-def file_reader(
-    spark: SparkSession, files_per_batch: int | None, bytes_per_core: int | None = None
-) -> DataStreamReader:
+
+def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader whose micro-batches are bounded by a number of files or, failing that, by a size.
 
     It takes late files too; by default Spark skips those that are a week older than the newest.
@@ -18,9 +19,7 @@ def file_reader(
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
-    if bytes_per_core:
-        return reader.option("maxBytesPerTrigger", bytes_per_core * spark.sparkContext.defaultParallelism)
-    return reader
+    return reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def followable(spark: SparkSession, path: str) -> str:

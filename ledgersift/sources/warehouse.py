@@ -1,11 +1,13 @@
 """A folder of Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgersift.errors import SnapshotError
+from ledgersift.functions.sql import identifier
 from ledgersift.operators.frames import empty_table
 from ledgersift.settings import Settings
 from ledgersift.sources import filesystem
@@ -27,6 +29,10 @@ class Warehouse:
         """Where a table lies."""
         return f"{self.root.rstrip('/')}/{table}"
 
+    def relation(self, table: str) -> str:
+        """The table's name in SQL, for any session and working directory."""
+        return f"parquet.{identifier(filesystem.absolute(self.spark, self.path(table)))}"
+
     def exists(self, table: str) -> bool:
         """True once anything was written to the table."""
         return filesystem.exists(self.spark, self.path(table))
@@ -35,6 +41,19 @@ class Warehouse:
         """True if the last write to the table finished."""
         return self.exists(f"{table}/_SUCCESS")
 
+    def holds(self, tables: Iterable[str]) -> bool:
+        """True if the tables are stored here, and False if none of them is.
+
+        Raises:
+            SnapshotError: If only some are, or if one was left half written.
+        """
+        tables = set(tables)
+        if not any(map(self.exists, tables)):
+            return False
+        if lacking := sorted(table for table in tables if not self.is_complete(table)):
+            raise SnapshotError(f"These tables are missing or incomplete; refresh the warehouse: {', '.join(lacking)}")
+        return True
+
     def read(self, table: str, schema: StructType | str | None = None, partitions: Sequence[str] = ()) -> DataFrame:
         """Read a table, or some of its partition folders. A known schema saves opening its files."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read

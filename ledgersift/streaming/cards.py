@@ -16,13 +16,13 @@ _SCHEMA = (
 )
 
 
-def upsert_cards(cards: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_cards(cards: DataFrame, warehouse: Warehouse, buckets: int) -> DataFrame:
     """Merge a stream of raw cards into ``streams/latest_cards`` and return that table.
 
     Versions rank by when they took effect, not by when they arrived, so a late old version never
     replaces a newer one.
     """
-    table = MergedTable(warehouse, "streams/latest_cards", _SCHEMA, ["card_id"], _latest)
+    table = MergedTable(warehouse, "streams/latest_cards", _SCHEMA, ["card_id"], _latest, buckets)
     versions = cards.where(filled("card_id")).selectExpr(
         "card_id",
         *_ATTRIBUTES,

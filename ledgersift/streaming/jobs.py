@@ -23,10 +23,11 @@ def stream_transaction_rules(spark: SparkSession, source_dir: str, settings: Set
 def stream_card_upsert(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep a table with the latest version of every card that was ever delivered."""
     arriving = FeedExport(spark, source_dir).stream("cards", settings.files_per_batch)
-    return upsert_cards(arriving, Warehouse.for_run(spark, settings))
+    return upsert_cards(arriving, Warehouse.for_run(spark, settings), settings.stream_buckets)
 
 
 def stream_daily_totals(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep payment totals per day and currency in which each payment counts once, as last delivered."""
     arriving = FeedExport(spark, source_dir).stream("transactions", settings.files_per_batch)
-    return maintain_daily_totals(arriving, Warehouse.for_run(spark, settings), settings.run_date)
+    warehouse = Warehouse.for_run(spark, settings)
+    return maintain_daily_totals(arriving, warehouse, settings.run_date, settings.stream_buckets)

@@ -34,13 +34,16 @@ def quarantine_arrivals(transactions: DataFrame, parents: RawFeeds, warehouse: W
 
     def judge(arrived: DataFrame, number: int) -> None:
         ids = summarise(arrived, ["_batch_id AS batch_id", "_source_record_id AS source_record_id"], copies="count(*)")
-        batches = [row.batch_id for row in seen.append(ids, number).select("batch_id").distinct().collect()]
+        ids = seen.append(ids, number)
+        batches = [row.batch_id for row in ids.select("batch_id").distinct().collect()]
 
         def rows_of(feed: str) -> DataFrame:
             return arrived if feed == "transactions" else parents.rows(feed).where(one_of("_batch_id", batches))
 
-        so_far = seen.read(before=number + 1).where(one_of("batch_id", batches))
-        repeated = summarise(so_far, _RECORD, total="sum(copies)").where("total > 1")
+        repeated = ids.where("copies > 1")
+        if number:
+            earlier = seen.read(before=number).where(one_of("batch_id", batches))
+            repeated = repeated.unionByName(earlier.join(ids, _RECORD, "semi")).select(*_RECORD).distinct()
         failing = raw_findings(Surroundings(run_date, rows_of, within=("_batch_id",)), ROW_RULES)
         found = failing.select(*_RECORD, "rule_id").union(repeated.selectExpr(*_RECORD, literal(REPEATED_ID_RULE)))
         if number:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgersift.functions.sql import one_of
+from ledgersift.settings import DEFAULTS
 from ledgersift.sources import filesystem
 from ledgersift.sources.warehouse import Warehouse
 
@@ -46,6 +47,7 @@ class MergedTable:
 
     Attributes:
         combine: Reduces any rows of the table's schema to one row per key.
+        buckets: The number of buckets of a new table.
     """
 
     warehouse: Warehouse
@@ -53,6 +55,7 @@ class MergedTable:
     schema: str
     key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    buckets: int = DEFAULTS.stream_buckets
 
     def merge(self, arriving: DataFrame, number: int) -> DataFrame:
         """Merge a micro-batch, and return the rewritten buckets with their bucket columns.
@@ -63,7 +66,7 @@ class MergedTable:
         aside = f"control/merges/{self.name}"
         if number == 0:
             _start_afresh(self.warehouse, aside)
-            first_rows = self._bucketed(self.combine(arriving), self._new_bucket_count())
+            first_rows = self._bucketed(self.combine(arriving), self.buckets)
             self.warehouse.write(self.name, first_rows, BUCKET_COLUMNS)
             return self._stored(self.name)
         if not (self.warehouse.is_complete(aside) and self.warehouse.exists(f"{aside}/_micro_batch={number}")):
@@ -84,15 +87,9 @@ class MergedTable:
         return self._bucketed(self.combine(known.unionByName(arriving)), buckets)
 
     def _bucket_count(self) -> int:
-        """The number of buckets is fixed by the first rows, whatever later sessions are set to."""
+        """The number of buckets is fixed by the first rows, whatever later runs ask for."""
         folders = filesystem.glob(self.warehouse.spark, self.warehouse.path(f"{self.name}/_buckets=*"))
-        return int(folders[0].rpartition("=")[2]) if folders else self._new_bucket_count()
-
-    def _new_bucket_count(self) -> int:
-        """About one bucket per core, in a number that keeps each shuffle partition within one bucket."""
-        partitions = int(self.warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
-        fewest = min(self.warehouse.spark.sparkContext.defaultParallelism, partitions)
-        return next(count for count in range(fewest, partitions + 1) if partitions % count == 0)
+        return int(folders[0].rpartition("=")[2]) if folders else self.buckets
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         return rows.selectExpr(

@@ -22,13 +22,15 @@ _PAYMENTS_SCHEMA = (
 )
 
 
-def maintain_daily_totals(transactions: DataFrame, warehouse: Warehouse, run_date: date) -> DataFrame:
+def maintain_daily_totals(transactions: DataFrame, warehouse: Warehouse, run_date: date, buckets: int) -> DataFrame:
     """Fold a stream of raw payments into ``streams/daily_totals`` and return that table.
 
     Each payment is remembered as its greatest batch delivered it. Totals are kept per bucket of
     payments, so a micro-batch sums only the buckets that it changed.
     """
-    payments = MergedTable(warehouse, "streams/latest_payments", _PAYMENTS_SCHEMA, ["transaction_id"], _latest_delivery)
+    payments = MergedTable(
+        warehouse, "streams/latest_payments", _PAYMENTS_SCHEMA, ["transaction_id"], _latest_delivery, buckets
+    )
 
     def update(arriving: DataFrame, number: int) -> None:
         changed = _bucket_totals(payments.merge(arriving, number), run_date)

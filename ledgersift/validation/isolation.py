@@ -1,20 +1,32 @@
-"""Checks that customers see their own rows and nobody else's."""
+"""Checks that customers see their own rows and nobody else's.
 
-from collections.abc import Mapping
+Every figure about what is shown comes from the rows that the published views return.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.errors import ValidationError
+from ledgersift.functions.sql import any_of, holds, literal
+from ledgersift.functions.text import matches
 from ledgersift.gold.models import PROVENANCE_COLUMNS
-from ledgersift.metrics.consumer import CONSUMER_VIEWS
-from ledgersift.operators.frames import stack, summarise
+from ledgersift.metrics.consumer import ACCOUNTS, CARDS, CONSUMER_VIEWS, DISPUTES, TRANSACTIONS, ConsumerView
+from ledgersift.operators.frames import summarise, union_all
+from ledgersift.operators.joins import lookup
+from ledgersift.operators.staging import stage
+from ledgersift.validation.inspection import Inspection
+
+_OWNED = {"own_cards": CARDS, "own_transactions": TRANSACTIONS, "own_disputes": DISPUTES}
 
-_OWNED = {
-    "own_cards": "dim_consumer_card",
-    "own_transactions": "fact_consumer_transaction",
-    "own_disputes": "fact_consumer_dispute",
+# The figures that must agree per currency, each with its view and its aggregate.
+_FIGURES = {
+    "own_transactions": (TRANSACTIONS, "count(*)"),
+    "own_disputes": (DISPUTES, "count(*)"),
+    "transaction_amount": (TRANSACTIONS, "sum(amount)"),
+    "disputed_amount": (DISPUTES, "sum(amount)"),
 }
 
 
@@ -28,31 +40,72 @@ def require_safe_views(spark: SparkSession) -> None:
             raise ValidationError(f"{view.name} can be read without naming a customer")
 
 
-def rows_per_scope(gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Per account: the rows that its owner is shown, and those shown to another customer who asks.
-
-    All scopes are evaluated at once, by joining them to the row counts per customer and account.
-    """
-    accounts = gold["dim_consumer_account"].select("account_id", "customer_id")
-    two_customers = accounts.select("customer_id").distinct().orderBy("customer_id").limit(2)
-    candidates = two_customers.agg(F.collect_list("customer_id")).scalar()
-    scopes = accounts.withColumn("other_customer_id", F.array_min(F.array_remove(candidates, F.col("customer_id"))))
-    shown = summarise(
-        stack({name: gold[model] for name, model in _OWNED.items()}, "account_id", "customer_id"),
-        ["account_id", "customer_id AS shown_to", "table_name"],
-        row_count="count(*)",
+def account_isolation(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Per account: the rows that its owner is shown, and those shown to another customer who asks for it."""
+    scopes = stage(_accounts_with_other_customer(gold))
+    shown = union_all(
+        view.shown_to(scopes, "customer_id", account="account_id").selectExpr("account_id", f"'{name}' AS figure")
+        for name, view in _OWNED.items()
     )
+    own = summarise(shown, ["account_id"], **{name: f"count_if(figure = '{name}')" for name in _OWNED})
+    counted = scopes.join(own, "account_id", "left").join(_foreign_rows(scopes, "account"), "account_id", "left")
+    return counted.fillna(0).select("account_id", "customer_id", *_OWNED, "other_customer_id", "foreign_rows")
 
-    def total(condition: str) -> str:
-        return f"coalesce(sum(row_count) FILTER (WHERE {condition}), 0)"
 
-    counted = summarise(
-        scopes.join(shown, "account_id", "left"),
-        ["account_id", "customer_id", "other_customer_id"],
-        **{name: total(f"shown_to = customer_id AND table_name = '{name}'") for name in _OWNED},
-        foreign_rows=total("shown_to = other_customer_id"),
+def card_isolation(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Per card and currency of its payments: what its owner is shown, whether the mart agrees, and what leaks."""
+    is_exposed = holds("card_reference = card_id OR NOT " + matches("card_last_four", r"\d{4}"))
+    others = _accounts_with_other_customer(gold).drop("customer_id")
+    cards = lookup(gold[CARDS.model], others, ["account_id"])
+    scopes = stage(cards.selectExpr("card_id", "customer_id", "other_customer_id", f"NOT {is_exposed} AS is_safely_masked"))
+    own = _figures_per_currency(gold, scopes, "card_id", card="card_id")
+    counted = scopes.join(own, "card_id", "left").join(_foreign_rows(scopes, "card"), "card_id", "left")
+    return counted.fillna(0).fillna({"reconciled": True}).select(
+        "card_id", "currency_code", "customer_id", *_FIGURES, "reconciled", "foreign_rows", "is_safely_masked"
     )
-    return counted.select("account_id", "customer_id", *_OWNED, "other_customer_id", "foreign_rows")
+
+
+def inspect_isolation(gold: Mapping[str, DataFrame], per_card: DataFrame) -> list[Inspection]:
+    """The findings of :func:`card_isolation`, and each customer's totals, which include payments without a card."""
+    customers = stage(gold[ACCOUNTS.model].select("customer_id").distinct())
+    totals = _figures_per_currency(gold, customers, "customer_id")
+    faults = {"card_totals": "NOT reconciled", "no_foreign_rows": "foreign_rows > 0", "masked": "NOT is_safely_masked"}
+    return [
+        Inspection([CARDS.name], per_card, faults, ["card_id", "currency_code"]),
+        Inspection([ACCOUNTS.name], totals, {"customer_totals": "NOT reconciled"}, ["customer_id", "currency_code"]),
+    ]
+
+
+def _accounts_with_other_customer(gold: Mapping[str, DataFrame]) -> DataFrame:
+    """Each account with its owner, and the smallest customer id that isn't the owner's."""
+    accounts = gold[ACCOUNTS.model].select("account_id", "customer_id")
+    two_customers = accounts.select("customer_id").distinct().orderBy("customer_id").limit(2)
+    candidates = F.lit([row.customer_id for row in two_customers.collect()]).cast("array<string>")
+    return accounts.withColumn("other_customer_id", F.array_min(F.array_remove(candidates, F.col("customer_id"))))
+
+
+def _foreign_rows(scopes: DataFrame, part: str) -> DataFrame:
+    """How many rows the other customer gets by asking for each account, or each card."""
+    key = f"{part}_id"
+    shown = union_all(view.shown_to(scopes, "other_customer_id", **{part: key}).select(key) for view in _OWNED.values())
+    return summarise(shown, [key], foreign_rows="count(*)")
+
+
+def _figures_per_currency(gold: Mapping[str, DataFrame], scopes: DataFrame, key: str, **narrowed: str) -> DataFrame:
+    """The figures that owners are shown per ``key`` and currency, and whether the facts have the same."""
+
+    def labelled(rows: DataFrame, view: ConsumerView, side: str) -> DataFrame:
+        return rows.selectExpr(key, "currency_code", "amount", f"{literal(f'{side} {view.name}')} AS origin")
+
+    def figures(side: str) -> Sequence[str]:
+        return [f"coalesce({sql} FILTER (WHERE origin = '{side} {view.name}'), 0)" for view, sql in _FIGURES.values()]
+
+    views = (TRANSACTIONS, DISPUTES)
+    shown = [labelled(view.shown_to(scopes, "customer_id", **narrowed), view, "shown") for view in views]
+    stored = [labelled(gold[view.model].where(f"{key} IS NOT NULL"), view, "stored") for view in views]
+    differs = any_of(f"{one} != {other}" for one, other in zip(figures("shown"), figures("stored")))
+    totals = dict(zip(_FIGURES, figures("shown")))
+    return summarise(union_all(shown + stored), [key, "currency_code"], **totals, reconciled=f"NOT {differs}")
 
 
 def _is_internal(column: str) -> bool:

@@ -1,4 +1,4 @@
-"""Validation jobs on the raw feeds in an export or a warehouse.
+"""Validation jobs. They check the tables that a warehouse stores, and derive them only for an export.
 
 They report failures instead of raising them. Under ``validation/`` they save the results of all
 their checks, also of those that the returned rows don't cover, with examples of offending rows.
@@ -7,15 +7,17 @@ their checks, also of those that the returned rows don't cover, with examples of
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.bronze.tables import open_feeds
-from ledgersift.gold.build import derive_gold, gold_for, silver_for
-from ledgersift.gold.models import CONSUMER_MODELS, PUBLISHED_TABLES
-from ledgersift.metrics.consumer import publish_consumer_views
+from ledgersift.gold.build import derive_gold, gold_for, read_gold, silver_behind, stored_gold, stored_mart
+from ledgersift.gold.models import CONSUMER_MODELS, MART
+from ledgersift.metrics import consumer
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
-from ledgersift.sources.feeds import FEEDS
+from ledgersift.silver.build import silver_for
+from ledgersift.sources.feeds import FEEDS, RECORD_FEEDS
 from ledgersift.sources.snapshot import Snapshot
+from ledgersift.sources.views import deploy
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation import bronze_checks, gold_checks, isolation, silver_checks
+from ledgersift.validation.conformance import conformance
 from ledgersift.validation.inspection import save_report
 from ledgersift.validation.references import reference_results
 
@@ -33,9 +35,19 @@ def validate_bronze_layer(spark: SparkSession, source_dir: str, settings: Settin
     return on_rows.selectExpr("table_name AS feed", "check_name", "severity", "violations", "passed")
 
 
+def source_contract_conformance(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Count missing and unaccepted values in every source column, before cleaning and after it."""
+    snapshot = Snapshot.latest(open_feeds(spark, source_dir), RECORD_FEEDS)
+    layers = {
+        "bronze": {feed: snapshot.rows(feed) for feed in RECORD_FEEDS},
+        "silver": silver_for(spark, source_dir, settings, RECORD_FEEDS),
+    }
+    return Warehouse.for_run(spark, settings).publish("validation/conformance", conformance(layers).repartition(1))
+
+
 def validate_silver_references(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check every reference between clean tables, also those to code lists that cleaning ignores."""
-    silver = derive_silver(snapshot_for(spark, source_dir, FEEDS), settings, FEEDS, reread=FEEDS)
+    silver = silver_for(spark, source_dir, settings, FEEDS, reread=FEEDS)
     inspections = [silver_checks.inspect_silver_keys(silver), *silver_checks.inspect_consistency(silver)]
     report = save_report(Warehouse.for_run(spark, settings), "silver_structure", inspections)
     results = reference_results(report.results, silver_checks.FOREIGN_KEYS)
@@ -45,7 +57,7 @@ def validate_silver_references(spark: SparkSession, source_dir: str, settings: S
 def validate_silver_rules(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the business rules on the clean tables, to see what cleaning lets through."""
     feeds = silver_checks.BUSINESS_RULE_INPUTS
-    silver = derive_silver(snapshot_for(spark, source_dir, feeds), settings, feeds, reread=["transactions"])
+    silver = silver_for(spark, source_dir, settings, feeds, reread=["transactions"])
     inspections = silver_checks.inspect_business_rules(silver, settings.run_date)
     report = save_report(Warehouse.for_run(spark, settings), "silver_rules", inspections)
     return report.results.select("check_name", "checked_rows", "violations", "passed")
@@ -53,7 +65,7 @@ def validate_silver_rules(spark: SparkSession, source_dir: str, settings: Settin
 
 def validate_gold_layer(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check the structure of the mart, and return how its references to dimensions resolve."""
-    gold = gold_for(spark, source_dir, settings, PUBLISHED_TABLES, reread=PUBLISHED_TABLES)
+    gold = gold_for(spark, source_dir, settings, MART, reread=MART)
     report = save_report(Warehouse.for_run(spark, settings), "gold_structure", gold_checks.inspect_structure(gold))
     results = reference_results(report.results, gold_checks.FOREIGN_KEYS)
     return results.withColumnsRenamed({"table_name": "model", "parent": "dimension", "violations": "unresolved_rows"})
@@ -63,16 +75,28 @@ def validate_gold_totals(spark: SparkSession, source_dir: str, settings: Setting
     """Reconcile the rows and amounts that customers see with Silver, currency by currency."""
     models = [*CONSUMER_MODELS, "fact_chargeback"]
     compared = ["accounts", "cards", "transactions", "disputes", "chargebacks", "case_transactions"]
-    silver, batches = silver_for(spark, source_dir, settings, models, also=compared)
-    gold = derive_gold(silver, batches, models, reread=CONSUMER_MODELS)
-    inspections = [gold_checks.inspect_row_counts(silver, gold), *gold_checks.inspect_display_references(gold)]
-    save_report(Warehouse.for_run(spark, settings), "gold_totals", inspections)
-    return gold_checks.consumer_totals(silver, gold)
+    silver, batches = silver_behind(spark, source_dir, settings, models, also=compared)
+    gold = stored_gold(spark, source_dir, models) or derive_gold(silver, batches, models, reread=CONSUMER_MODELS)
+    return gold_checks.save_totals(Warehouse.for_run(spark, settings), silver, gold)
 
 
 def validate_consumer_isolation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the consumer views, and show for each account that only its owner gets its rows."""
-    gold = gold_for(spark, source_dir, settings, CONSUMER_MODELS)
-    publish_consumer_views(gold)
-    isolation.require_safe_views(spark)
-    return isolation.rows_per_scope(gold)
+    return isolation.account_isolation(_behind_consumer_views(source_dir, settings, Warehouse.for_run(spark, settings)))
+
+
+def validate_card_isolation(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the consumer views, and show for each card that only its owner gets its amounts, and not its number."""
+    warehouse = Warehouse.for_run(spark, settings)
+    gold = _behind_consumer_views(source_dir, settings, warehouse)
+    per_card = warehouse.publish("validation/card_isolation/per_card", isolation.card_isolation(gold))
+    save_report(warehouse, "card_isolation", isolation.inspect_isolation(gold, per_card))
+    return per_card
+
+
+def _behind_consumer_views(source_dir: str, settings: Settings, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Publish the consumer views, and return the stored models that they show."""
+    mart = stored_mart(source_dir, settings, CONSUMER_MODELS, warehouse)
+    deploy(warehouse, consumer.definitions(mart))
+    isolation.require_safe_views(warehouse.spark)
+    return read_gold(mart, CONSUMER_MODELS)

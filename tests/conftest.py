@@ -1,4 +1,5 @@
 import os
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -6,10 +7,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.gold.build import publish_mart
+from ledgersift.metrics import consumer
 from ledgersift.session import build_session
 from ledgersift.settings import DEFAULTS, Settings
 from ledgersift.silver.build import publish_layer, snapshot_for
 from ledgersift.sources.feeds import FEEDS
+from ledgersift.sources.views import deploy
 from ledgersift.sources.warehouse import Warehouse
 from tests.support.exports import Export
 from tests.support.odd_rows import add_odd_rows
@@ -33,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -77,3 +82,14 @@ def silver(spark: SparkSession, odd_dir: str, published: Warehouse) -> dict[str,
 @pytest.fixture(scope="session")
 def gold(silver: dict[str, DataFrame], published: Warehouse) -> dict[str, DataFrame]:
     return publish_mart(silver, published)
+
+
+@pytest.fixture
+def mart_copy(gold: dict[str, DataFrame], published: Warehouse, tmp_path: Path) -> Warehouse:
+    """Silver and Gold, without any raw feed, for a test to damage."""
+    return Warehouse(published.spark, str(shutil.copytree(published.root, tmp_path / "copy")))
+
+
+@pytest.fixture
+def consumer_views(gold: dict[str, DataFrame], published: Warehouse, warehouse: Warehouse) -> None:
+    deploy(warehouse, consumer.definitions(published))

@@ -1,5 +1,6 @@
 """Compare tables as multisets of rows."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgersift.statements import PACKAGE_DIR, Statements
 from tests.support.exports import TABLES
@@ -38,9 +40,19 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"
 
 
-def assert_as_stated(actual: DataFrame, statement: str, source_dir: str) -> None:
-    """Assert that ``actual`` has the rows that a SQL statement gives on an export."""
-    assert_same(actual, run_sql(STATEMENTS.query(statement), source_dir))
+def assert_as_stated(actual: DataFrame, statement: str, source_dir: str, may_be_empty: bool = False) -> None:
+    """Assert that ``actual`` has the rows that a SQL statement gives on an export, in the same kinds of type."""
+    expected = run_sql(STATEMENTS.query(statement), source_dir)
+    assert may_be_empty or len(expected), f"{statement} gives no rows, which proves nothing"
+    found = to_arrow_schema(actual.schema)
+    for column in expected.schema:
+        assert _kind(found.field(column.name).type) == _kind(column.type), column.name
+    assert_same(actual, expected)
+
+
+def stated_columns(statement: str, source_dir: str) -> list[str]:
+    """The columns of a SQL statement, in order."""
+    return run_sql(f"DESCRIBE {STATEMENTS.query(statement)}", source_dir)["column_name"].to_pylist()
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -66,6 +78,12 @@ def session_conf(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """DuckDB widens whole numbers freely, and sums them as decimals without places."""
+    is_whole = pa.types.is_integer(data_type) or (pa.types.is_decimal(data_type) and data_type.scale == 0)
+    return "integer" if is_whole else re.match("[a-z]+", str(data_type))[0]
+
+
 def _plain(value: object) -> object:
     if isinstance(value, float):
         return float(f"{value:.10g}") if abs(value) > 1e-13 else 0.0

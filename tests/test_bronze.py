@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgersift.bronze import audit, jobs
 from ledgersift.bronze.pieces import read_in_pieces
+from ledgersift.bronze.records import parse_records
 from ledgersift.bronze.tables import BronzeTables
 from ledgersift.settings import Settings
 from ledgersift.sources import landing
@@ -178,13 +179,14 @@ def test_pieces_of_large_files_hold_exactly_their_records(spark, tmp_path):
     chance, parts = random.Random(6), ["a", "b", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r"]
     starts = ["", "\ufeff", "\ufeff\ufeff\n\n\n\n\r\n", '"multi\n\n\n\nline",']
     contents = {
-        f"odd [{number}] +%_01.csv": chance.choice(starts) + "h\n" + "".join(chance.choices(parts, k=400)) + "\n"
-        for number in range(12)
+        f"odd [{number}] +%_01.csv": chance.choice(starts) + "h\n" + "".join(chance.choices(parts, k=400)) + end
+        for number, end in enumerate(["\n", "", "\r", ',"open'] * 4)
     }
     for name, content in contents.items():
         land(tmp_path, "notes", name, content)
     with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
-        pieces = read_in_pieces(spark, [f"{tmp_path}/notes/{name}" for name in contents], lines_per_chunk=3).collect()
+        paths = [f"{tmp_path}/notes/{name}" for name in contents]
+        pieces = read_in_pieces(spark, paths, unclosed_bytes=10_000, lines_per_chunk=3).pieces.collect()
     assert len(pieces) > 10 * len(contents)
     for name, content in contents.items():
         header, *records = split_lines(content)
@@ -202,3 +204,42 @@ def test_large_and_small_files_load_alike(spark, tmp_path):
     assert_same(cut.rows("investigation_notes"), whole.rows("investigation_notes").drop("_ingest_ts"))
     assert cut.rows("investigation_notes").count() == 12_001
     assert cut.ledger().count() == 2
+
+
+def test_the_end_of_a_file_loads_alike_on_both_paths(spark, tmp_path):
+    for number, end in enumerate(["a,end", "a,end\r", "a,end\r\n", "short", 'a,"open', 'a,"open\n', 'a,"x\ny"']):
+        for mark in ("", "\ufeff"):
+            folder = land(tmp_path / "landing", "channels", f"{len(mark)}_{number}.csv", f"{mark}code,name\n{end}")
+    whole, cut = (
+        table_of(ingest_folder(folder, Warehouse(spark, str(tmp_path / str(size))), whole_file_bytes=size), "channels")
+        for size in (1000, 1)
+    )
+    assert whole.count() == 14
+    assert_same(cut, whole.drop("_ingest_ts"))
+
+
+def test_a_quote_that_never_closes_leaves_one_row_and_ordered_parts(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgersift.streaming.ingest.WHOLE_FILE_BYTES", 1000)
+    broken = 'pos,"open\n' + "".join(f'line,""{number}""\n' for number in range(60_000)) + "end"
+    folder = land(tmp_path / "landing", "channels", "channels_01.csv", "code,name\nweb,Web\n" + broken)
+    table = table_of(ingest_folder(folder, warehouse, whole_file_bytes=1000), "channels")
+    corrupt, sound = table.orderBy("code").collect()
+    parts = warehouse.read("corrupt_record_parts").orderBy("part_no").collect()
+    assert sound.code == "web" and len(corrupt._corrupt_record) < len(broken) / 2 and len(parts) > 3
+    assert corrupt._corrupt_record + "".join(part.text for part in parts) == broken
+
+
+def test_a_feed_that_cant_be_loaded_keeps_no_other_waiting(warehouse, tmp_path, monkeypatch):
+    def fail_for_countries(files, layout):
+        if layout.feed == "countries":
+            raise OSError("stopped")
+        return parse_records(files, layout)
+
+    folder = land(tmp_path / "landing", "channels", "channels_01.csv", "code\nweb\n")
+    land(Path(folder), "countries", "countries_01.csv", "code\nIE\n")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr("ledgersift.bronze.tables.parse_records", fail_for_countries)
+        ingest_folder(folder, warehouse)
+    assert rows_of(BronzeTables(warehouse).ledger(), ["feed"]) == {("channels",): 1}
+    loaded = ingest_folder(folder, warehouse).deliveries(["channels", "countries"])
+    assert rows_of(loaded, ["feed"]) == {("channels",): 1, ("countries",): 1}

@@ -5,14 +5,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgersift.errors import PolicyError, SnapshotError
 from ledgersift.gold import documents, jobs
 from ledgersift.gold.build import publish_gold, publish_mart, read_gold
 from ledgersift.gold.models import MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS, Model
+from ledgersift.gold.schemas import declared_schema
 from ledgersift.governance.leaks import scan_for_leaks
 from ledgersift.operators.staging import stage
 from ledgersift.sources.feeds import FEEDS
+from ledgersift.validation.stored_mart import audit_mart
 from tests.support.compare import assert_same, rows_of
 
 BATCHES = dict.fromkeys(FEEDS, 3)
@@ -77,14 +80,32 @@ def items_of(pages):
     return items + rows_of(disputes.drop("chargebacks").distinct())
 
 
-def test_large_cases_continue_on_further_pages_and_lose_nothing(gold):
-    inputs = {name: gold[name] for name in MODELS["case_pages"].inputs}
-    pages = stage(documents.case_pages(**inputs, page_bytes=10 * documents.ITEM_BYTES).drop("_source_record_id"))
+def test_large_cases_continue_on_further_pages_in_key_order_and_lose_nothing(gold):
+    inputs = {name: gold[name] for name in MODELS["investigation_context"].inputs}
+    pages = documents.investigation_context(**inputs, page_bytes=10 * documents.ITEM_BYTES)
+    pages = stage(pages.drop("_source_record_id"))
     whole = gold["investigation_context"].select(*pages.columns)
 
-    assert gold["investigation_context_continued"].isEmpty()
-    assert documents.investigation_context(pages).count() == gold["dim_case"].count() < pages.count()
+    assert pages.where("page_no = 1").count() == whole.count() == gold["dim_case"].count() < pages.count()
     assert pages.groupBy("case_id", "page_count").count().where("count != page_count").isEmpty()
-    assert pages.where(f"{' + '.join(f'size({name})' for name in documents.ITEM_FIELDS)} > 25").isEmpty()
+    assert pages.where(f"{' + '.join(f'size({name})' for name in documents.ITEM_FIELDS)} > 10").isEmpty()
     assert items_of(pages) == items_of(whole)
+    payments = sorted(rows_of(pages.selectExpr("case_id", "page_no", "posexplode(transactions.transaction_id)")))
+    assert [(row[0], row[3]) for row in payments] == sorted((row[0], row[3]) for row in payments)
     assert_same(scan_for_leaks(pages, "case_id", is_first_page="page_no = 1"), scan_for_leaks(whole, "case_id"))
+
+
+def test_the_one_document_table_holds_all_of_a_case_beyond_the_page_size(spark, silver, warehouse):
+    one_note = silver["investigation_notes"].limit(1).selectExpr("*", "explode(sequence(1, 600)) AS copy")
+    notes = stage(one_note.withColumns({"note_id": F.expr("string(copy)"), "note_text": F.lit("x" * 30_000)}))
+    gold = publish_mart({**silver, "investigation_notes": notes}, warehouse)
+    pages = gold["investigation_context"].where(F.col("case_id") == notes.first().case_id)
+
+    assert {path.name for path in Path(warehouse.path("gold")).iterdir()} == set(MODELS) and len(MODELS) == 18
+    assert tuple(pages.selectExpr("count(*)", "max(page_count)", "sum(size(safe_notes))").first()) == (3, 3, 600)
+    assert audit_mart(warehouse).where("NOT passed").isEmpty()
+
+
+def test_models_have_their_declared_columns_and_types(gold):
+    for name, table in gold.items():
+        assert table.schema.simpleString() == StructType.fromDDL(declared_schema(name)).simpleString()

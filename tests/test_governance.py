@@ -1,15 +1,18 @@
 """Masking, tokens and leak scans. The personal data in this file is made up for the tests."""
 
+import json
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.errors import PolicyError
-from ledgersift.governance import jobs, leaks, tokens
+from ledgersift.governance import jobs, leaks, masking, tokens
 from ledgersift.governance.classification import CLASSIFIED, DEFAULT_ROLE, PRIVILEGED_ROLE
 from ledgersift.governance.masking import masked
+from ledgersift.quality.quarantine import Quarantine
 from ledgersift.sources.raw import FeedExport
+from ledgersift.sources.views import attach, deploy
 from ledgersift.validation.inspection import save_report
 from tests.support.compare import assert_same, rows_of
 
@@ -36,6 +39,37 @@ def test_lineage_doesnt_give_away_a_masked_key(silver):
     assert_same(devices, silver["transaction_devices"].select("transaction_id", "device_type", "_batch_id"))
 
 
+def test_a_view_that_lost_its_masks_shows_as_unchanged(spark, odd_dir, warehouse):
+    raw = FeedExport(spark, odd_dir)
+    deploy(warehouse, masking.definitions(raw, [DEFAULT_ROLE]))
+    raw.rows("customers").createOrReplaceTempView(masking.view_name("customers", DEFAULT_ROLE))
+    measured = masking.exposure({feed: raw.rows(feed) for feed in ("customers", "cards")}, [DEFAULT_ROLE])
+    assert rows_of(measured.where("unchanged_rows = filled_rows"), ["feed"]) == {("customers",): 7}
+
+
+def test_a_session_gets_only_the_masked_views_of_its_role(spark, small_dir, warehouse):
+    deploy(warehouse, masking.definitions(FeedExport(spark, small_dir), [PRIVILEGED_ROLE, DEFAULT_ROLE]))
+    later = spark.newSession()
+    attach(later, warehouse.root, [DEFAULT_ROLE])
+    names = {table.name for table in later.catalog.listTables()}
+    assert names == {f"{feed}_for_{DEFAULT_ROLE}" for feed in masking.CLASSIFIED_FEEDS}
+
+
+def test_quarantined_raw_rows_are_masked_too(silver, published):
+    cards = masked(Quarantine(published).read().where("source_table = 'cards'"), "quarantine_records", DEFAULT_ROLE)
+    assert set(rows_of(cards, ["raw_record", "failure_reason"])) == {("***REDACTED***",) * 2}
+
+
+def test_trace_of_one_case_reports_an_item_without_a_source(spark, silver, gold, mart_copy, settings, warehouse):
+    note = gold["fact_investigation_note"].first()
+    mart_copy.write("silver/investigation_notes", silver["investigation_notes"].where(F.col("note_id") != note.note_id))
+    traced = jobs.context_lineage_trace(spark, mart_copy.root, settings, note.case_id)
+    assert set(rows_of(traced, ["case_id", "batch_id"])) == {(note.case_id, 3)}
+    assert (note.note_id,) not in rows_of(traced, ["source_record_id"])
+    (example,) = warehouse.read("validation/context_lineage/examples").collect()
+    assert json.loads(example.offending_row)["item_key"] == [note.note_id]
+
+
 def test_tokens_depend_on_the_salt_and_nothing_else(silver):
     def names(salt):
         return rows_of(tokens.tokenize(silver["employees"], "employees", salt).dropna(subset="email"), ["email"])

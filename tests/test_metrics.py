@@ -1,19 +1,23 @@
 """Routed requests and customer scopes."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgersift.errors import PolicyError, ValidationError
 from ledgersift.metrics import consumer
-from ledgersift.metrics.consumer import EVERY_CUSTOMER, Scope
+from ledgersift.metrics.consumer import EVERY_CUSTOMER, Scope, Search
+from ledgersift.metrics.jobs import metric_views_publish
 from ledgersift.metrics.query import Filter, Query
 from ledgersift.metrics.routes import CASE_DETAIL_LOOKUP, ROUTES, Request, answer
-from ledgersift.metrics.views import VIEWS, publish_views, view_name
+from ledgersift.metrics.views import VIEWS, definitions, view_name
+from ledgersift.operators.staging import stage
 from ledgersift.settings import DEFAULTS
+from ledgersift.sources.views import attach, deploy
 from ledgersift.validation.isolation import require_safe_views
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import AS_IF_LARGE, assert_same, executed_plan, rows_of, session_conf
 
 TOTAL = ["transaction_amount_total"]
 
@@ -76,9 +80,40 @@ def test_query_reads_only_the_dimensions_that_it_uses():
     assert query.models == ["fact_case_transaction", "dim_merchant"]
 
 
-def test_publishing_replaces_views_and_offers_document_details(spark, gold):
-    publish_views({name: table.limit(0) for name, table in gold.items()})
-    publish_views(gold)
+def test_filters_reach_the_scan_although_a_key_is_hot(spark, gold):
+    payments = stage(gold["fact_case_transaction"].withColumn("merchant_id", F.lit("UNKNOWN")))
+    where = [Filter.equals("currency_code", "EUR"), Filter.between("transaction_date_key", 20260501, 20260630)]
+    with session_conf(spark, {**AS_IF_LARGE, "spark.sql.maxMetadataStringLength": "1000"}):
+        request = Request("merchant_risk_exposure", TOTAL, ["risk_rating"], where)
+        plan = executed_plan(answer(request, {**gold, "fact_case_transaction": payments}))
+    assert "_salt" in plan and "EqualTo(currency_code,EUR)" in plan
+    assert "GreaterThanOrEqual(transaction_date_key,20260501)" in plan
+
+
+def test_a_repeated_dimension_key_shows_as_more_rows_than_the_count(spark, gold, mart_copy):
+    mart_copy.write("gold/dim_channel", gold["dim_channel"].union(gold["dim_channel"]))
+    counts = metric_views_publish(spark, mart_copy.root).where("model = 'fact_case_transaction'").first()
+    assert counts.view_rows > counts.count_measure == gold["fact_case_transaction"].count()
+
+
+def test_deployed_views_work_in_a_new_session_and_follow_their_tables(spark, gold, mart_copy, owner):
+    for _ in range(2):
+        deploy(mart_copy, definitions(mart_copy) + consumer.definitions(mart_copy))
+    later = spark.newSession()
+    assert len(attach(later, mart_copy.root)) == 18
+    assert {table.name for table in later.catalog.listTables()} == set(map(view_name, VIEWS))
+    require_safe_views(later)
+    assert not later.sql("SELECT * FROM consumer_cards(customer => ?)", [owner[0]]).isEmpty()
+    for model in ("dim_consumer_card", "fact_dispute"):
+        mart_copy.write(f"gold/{model}", gold[model].limit(0))
+    assert later.sql("SELECT * FROM consumer_cards(customer => ?)", [owner[0]]).isEmpty()
+    assert later.table(view_name("fact_dispute")).isEmpty()
+
+
+def test_deployed_views_have_the_rows_of_queries_and_offer_document_details(spark, gold, published, warehouse):
+    deploy(warehouse, definitions(published))
+    for model in ("fact_case_transaction", "fact_chargeback"):
+        assert_same(spark.table(view_name(model)), VIEWS[model].rows(gold))
     by_priority = spark.table(view_name("investigation_context")).groupBy("priority").count()
     assert_same(by_priority, gold["dim_case"].groupBy("priority").count())
 
@@ -87,6 +122,9 @@ def test_publishing_replaces_views_and_offers_document_details(spark, gold):
     "ask",
     [
         consumer.holdings,
+        consumer.ACCOUNTS.listing,
+        consumer.CARDS.listing,
+        consumer.DISPUTES.listing,
         lambda gold, scope: consumer.TRANSACTIONS.measure(gold, scope, by=["currency_code"]),
         lambda gold, scope: consumer.DISPUTES.measure(gold, scope, by=["currency_code"]),
         lambda gold, scope: consumer.recent_transactions(gold, scope, DEFAULTS.run_date),
@@ -107,6 +145,27 @@ def test_scope_narrows_to_a_card_and_never_crosses_customers(gold, owner):
     assert set(consumer.holdings(gold, Scope("someone else", account)).first()) == {0}
 
 
+def test_a_reference_that_all_cards_share_finds_only_the_customers_own(gold, owner):
+    payments = gold["fact_consumer_transaction"].withColumn("card_reference", F.lit("Card ••••0001"))
+    colliding, scope = {**gold, "fact_consumer_transaction": payments}, Scope(owner[0])
+    found = consumer.TRANSACTIONS.listing(colliding, scope, Search(card_reference="Card ••••0001"))
+    assert_same(found, consumer.TRANSACTIONS.listing(gold, scope).drop("card_reference"))
+    assert 0 < found.count() == min(payments.where(F.col("customer_id") == owner[0]).count(), 100)
+    assert consumer.CARDS.listing(gold, scope, Search(account_reference="Account ••••none")).isEmpty()
+    with pytest.raises(PolicyError, match="card_reference"):
+        consumer.ACCOUNTS.listing(gold, scope, Search(card_reference="Card ••••0001"))
+
+
+def test_searches_take_whole_days_and_apply_before_the_limit(spark, gold):
+    hourly = gold["fact_consumer_dispute"].limit(1).selectExpr("*", "explode(sequence(0, 479)) AS hour")
+    raised_at = F.expr("timestampadd(HOUR, hour, TIMESTAMP'2026-03-01 00:00:00Z')")
+    disputes = {"fact_consumer_dispute": hourly.withColumns({"raised_at": raised_at, "customer_id": F.lit("C")})}
+    search = Search(date_from=date(2026, 3, 2), date_to=date(2026, 3, 3))
+    found = consumer.DISPUTES.listing(disputes, Scope("C"), search).selectExpr("row_no", "string(raised_at)").collect()
+    assert (len(found), min(found)[1], max(found)[1]) == (48, "2026-03-03 23:00:00", "2026-03-02 00:00:00")
+    assert consumer.DISPUTES.listing(disputes, Scope("C")).count() == 100
+
+
 @pytest.mark.parametrize("customer", [None, "", " "])
 def test_scope_needs_a_customer(customer):
     with pytest.raises(PolicyError):
@@ -119,8 +178,7 @@ def test_customers_get_neither_mixed_currencies_nor_ids(gold, owner, by):
         consumer.TRANSACTIONS.measure(gold, Scope(owner[0]), by=by)
 
 
-def test_sql_functions_show_the_same_rows_as_scopes(spark, gold, owner):
-    consumer.publish_consumer_views(gold)
+def test_sql_functions_show_the_same_rows_as_scopes(spark, gold, owner, consumer_views):
     require_safe_views(spark)
     shown = spark.sql("SELECT * FROM consumer_transactions(customer => ?, card => ?)", [owner[0], owner[2]])
     assert not shown.isEmpty()
@@ -129,8 +187,7 @@ def test_sql_functions_show_the_same_rows_as_scopes(spark, gold, owner):
 
 
 @pytest.mark.parametrize(("parameter", "column"), [("DEFAULT NULL", "card_type"), ("", "card_id")])
-def test_view_without_required_scope_or_with_ids_is_noticed(spark, gold, parameter, column):
-    consumer.publish_consumer_views(gold)
+def test_view_without_required_scope_or_with_ids_is_noticed(spark, consumer_views, parameter, column):
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION consumer_cards(customer STRING {parameter}) "
         f"RETURNS TABLE RETURN SELECT 'x' AS {column}"

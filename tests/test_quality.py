@@ -17,7 +17,7 @@ from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.validation.inspection import save_report
-from tests.support.compare import rows_of
+from tests.support.compare import assert_as_stated, rows_of
 
 LABEL_SCHEMA = "source_table STRING, source_record_id STRING, rule_id STRING"
 
@@ -48,6 +48,14 @@ def test_rerun_replaces_its_own_run_even_by_nothing(spark, odd_dir, warehouse, s
     assert set(remaining) == {row for row in stored if row[0] == "RUN-02-DQ"}
 
 
+def test_backfill_clears_findings_that_no_longer_occur(spark, export, small_dir, tmp_path, settings):
+    assert ("disputes",) in rows_of(jobs.quarantine_run_replace(spark, small_dir, settings), ["source_table"])
+    for dispute in export.rows("disputes"):
+        dispute.update(status="open", reason_code="any")
+    mended = export.write(tmp_path / "export")
+    assert_as_stated(jobs.quarantine_run_replace(spark, mended, settings), "quarantine_run_replace", mended)
+
+
 def test_evidence_holds_key_and_offending_values_but_no_card_number(spark, odd_dir, warehouse, settings):
     rules = ["DQ-CARD-EXPIRED-ACTIVE", "DQ-CARD-DUP"]
     rows = quarantine_snapshot(Snapshot.latest(FeedExport(spark, odd_dir), ["cards"]), warehouse, settings, rules)

@@ -62,6 +62,17 @@ def test_removal_reasons_account_for_every_row(spark, odd_dir, silver):
     assert kept == {feed: table.count() for feed, table in silver.items()}
 
 
+def test_keeping_the_latest_copy_loses_no_row_silently_and_leaves_silver_alone(spark, odd_dir, settings, warehouse):
+    reasons = jobs.silver_removal_reasons(spark, odd_dir, replace(settings, keep_latest_copy=True))
+    export, counted = Export.read(odd_dir), rows_of(reasons)
+    assert {feed: sum(row[2] for row in counted if row[0] == feed) for feed in FEEDS} == {
+        feed: len(export.current(feed)) for feed in FEEDS
+    }
+    assert ("cards", "superseded_version") in {row[:2] for row in counted}
+    jobs.silver_cards_keep_latest(spark, odd_dir, settings)
+    assert [path.name for path in Path(warehouse.root).iterdir()] == ["keep_latest"]
+
+
 def test_rerun_of_one_feed_leaves_the_quarantine_of_others(spark, odd_dir, settings, warehouse):
     jobs.silver_employees(spark, odd_dir, settings)
     jobs.silver_merchants(spark, odd_dir, settings)

@@ -1,16 +1,20 @@
 """The checks must pass on sound tables and notice defects that are planted in them."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.errors import ValidationError
+from ledgersift.errors import SnapshotError, ValidationError
+from ledgersift.metrics import consumer
 from ledgersift.sources.raw import FeedExport
 from ledgersift.sources.snapshot import Snapshot
-from ledgersift.validation import bronze_checks, gold_checks, isolation, silver_checks
+from ledgersift.validation import bronze_checks, gold_checks, isolation, jobs, silver_checks
 from ledgersift.validation.inspection import KEY_CHECKS, Inspection, save_report
-from tests.support.compare import rows_of
+from ledgersift.validation.stored_mart import audit_mart
+from tests.support.compare import AS_IF_LARGE, assert_as_stated, executed_plan, rows_of, session_conf
 
 
 def failures(report):
@@ -97,9 +101,70 @@ def test_changed_amounts_dont_reconcile(silver, gold):
     assert set(rows_of(unreconciled, ["model", "currency_code"])) == {("fact_consumer_dispute", "EUR")}
 
 
-def test_rows_filed_under_the_wrong_customer_show_as_foreign(gold):
+def test_rows_filed_under_the_wrong_customer_show_as_foreign(spark, gold, mart_copy):
     first_customer = gold["dim_consumer_account"].agg(F.min("customer_id")).first()[0]
     cards = gold["dim_consumer_card"]
-    damaged = {**gold, "dim_consumer_card": cards.withColumn("customer_id", F.lit(first_customer))}
-    foreign_rows = isolation.rows_per_scope(damaged).agg(F.sum("foreign_rows")).first()[0]
+    mart_copy.write("gold/dim_consumer_card", cards.withColumn("customer_id", F.lit(first_customer)))
+    foreign_rows = jobs.validate_consumer_isolation(spark, mart_copy.root).agg(F.sum("foreign_rows")).first()[0]
     assert foreign_rows == cards.where(F.col("customer_id") != first_customer).count() > 0
+
+
+def plant_in_payment_view(published, old, new):
+    (view,) = (each for each in consumer.definitions(published) if each.name == consumer.TRANSACTIONS.name)
+    assert old in view.statement
+    published.spark.sql(view.statement.replace(old, new))
+
+
+def test_view_that_ignores_its_customer_shows_as_foreign_rows(gold, published, consumer_views):
+    plant_in_payment_view(published, "customer_id = customer", "true")
+    payments = gold["fact_consumer_transaction"]
+    assert isolation.account_isolation(gold).agg(F.sum("foreign_rows")).first()[0] == payments.count()
+    assert isolation.card_isolation(gold).where("own_transactions > foreign_rows").isEmpty()
+
+
+def test_view_that_hides_payments_doesnt_reconcile(gold, published, consumer_views, warehouse):
+    plant_in_payment_view(published, "WHERE", "WHERE amount > 20 AND")
+    report = save_report(warehouse, "isolation", isolation.inspect_isolation(gold, isolation.card_isolation(gold)))
+    assert {("consumer_cards", "card_totals"), ("consumer_accounts", "customer_totals")} <= failures(report)
+
+
+def test_all_scopes_are_answered_by_one_equi_join(spark, gold, consumer_views):
+    scopes = gold["dim_consumer_card"].select("customer_id", "card_id")
+    with session_conf(spark, AS_IF_LARGE):
+        plan = executed_plan(consumer.DISPUTES.shown_to(scopes, "customer_id", card="card_id"))
+    (join,) = (line for line in plan.splitlines() if "Join" in line)
+    assert re.search(r"Join \[[^]]*customer_id[^]]*card_id", join)
+
+
+def test_jobs_check_what_a_warehouse_stores_and_need_no_raw_feed(spark, silver, gold, mart_copy, odd_dir):
+    for job in (jobs.validate_gold_layer, jobs.validate_gold_totals, jobs.validate_silver_rules):
+        assert_as_stated(job(spark, mart_copy.root), job.__name__, odd_dir)
+    mart_copy.write("gold/dim_case", gold["dim_case"].limit(0))
+    mart_copy.write("silver/customers", silver["customers"].limit(0))
+    for lost in jobs.validate_gold_layer(spark, mart_copy.root).where("dimension = 'dim_case'").collect():
+        assert lost.unresolved_rows == lost.checked_rows > 0
+    for lost in jobs.validate_silver_references(spark, mart_copy.root).where("parent_feed = 'customers'").collect():
+        assert lost.violations == lost.checked_rows > 0
+    Path(mart_copy.path("gold/fact_dispute/_SUCCESS")).unlink()
+    with pytest.raises(SnapshotError, match="fact_dispute"):
+        jobs.validate_gold_layer(spark, mart_copy.root)
+
+
+def test_audit_reports_stale_retyped_and_unfinished_models(gold, mart_copy):
+    alert = gold["fact_fraud_alert"].first()
+    alerts = gold["fact_fraud_alert"].where((F.col("alert_id") != alert.alert_id) | (F.col("case_id") != alert.case_id))
+    mart_copy.write("gold/fact_fraud_alert", alerts)
+    mart_copy.write("gold/dim_channel", gold["dim_channel"].withColumn("batch_id", F.lit(2).cast("long")))
+    mart_copy.write("gold/dim_currency", gold["dim_currency"].withColumn("decimals", F.lit("two")))
+    mart_copy.write("gold/dim_case", gold["dim_case"].union(gold["dim_case"].withColumn("case_id", F.lit("new"))))
+    Path(mart_copy.path("gold/dim_date/_SUCCESS")).unlink()
+
+    audit = audit_mart(mart_copy)
+    assert audit.count() == 32
+    assert set(rows_of(audit.where("NOT passed"), ["model", "check_name", "violations"])) == {
+        ("dim_channel", "stale_batch", gold["dim_channel"].count()),
+        ("investigation_context", "fact_fraud_alert", 1),
+    }
+    saved = rows_of(mart_copy.read("validation/stored_mart/results").where("NOT passed"), ["table_name", "check_name"])
+    assert len(saved) == 5 and ("investigation_context", "same_cases") in saved
+    assert {("dim_date", "declared_columns"), ("dim_currency", "declared_columns")} <= saved.keys()
