@@ -47,9 +47,9 @@ def header_drift(files: DataFrame) -> DataFrame:
     undeclared = headers.selectExpr("feed", "turn", "posexplode(array_except(names, declared)) AS (position, name)")
     debuts = summarise(undeclared, ["feed", "name"], debut="min(struct(turn, position))")
     per_file = summarise(debuts, ["feed", "debut.turn.file_name AS file_name"], debuts="count(*)")
-    counted = running_total(
-        headers.join(per_file, ["feed", "file_name"], "left").fillna({"debuts": 0}), ["feed"], ["turn"], "debuts", "seen"
-    ).selectExpr("*", "struct(feed, names, int(seen - debuts) AS additions_known) AS variant")
+    counted = headers.join(per_file, ["feed", "file_name"], "left").fillna({"debuts": 0})
+    counted = running_total(counted, ["feed"], ["turn"], "debuts", "seen")
+    counted = counted.selectExpr("*", "struct(feed, names, int(seen - debuts) AS additions_known) AS variant")
 
     additions = summarise(debuts, ["feed"], additions="sort_array(collect_list(struct(debut, name))).name")
     variants = counted.select("variant", "variant.*", "declared").distinct().join(additions, "feed", "left")

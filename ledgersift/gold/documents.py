@@ -109,8 +109,8 @@ def investigation_context(
 
     merchants = dim_merchant.select("merchant_id", "merchant_name", "category_name", "category_group")
     channels = dim_channel.select("channel_code", "channel_name")
-    names = [Lookup(merchants, ["merchant_id"]), Lookup(channels, ["channel_code"])]
-    items = {name: paged(fact, *names) if name == "transactions" else paged(fact) for name, fact in LISTED_FACTS.items()}
+    lookups = {"transactions": [Lookup(merchants, ["merchant_id"]), Lookup(channels, ["channel_code"])]}
+    items = {name: paged(fact, *lookups.get(name, ())) for name, fact in LISTED_FACTS.items()}
     items["disputes"] = _with_chargebacks(items["disputes"], paged("fact_chargeback"))
     entries = [
         rows.selectExpr("case_id", "page_no", f"struct({ITEM_FIELDS[name]}) AS {name}") for name, rows in items.items()

@@ -80,7 +80,8 @@ def _cells(rows: DataFrame, feed: str, viewer: int, unmasked: Sequence[str]) ->
     """One row per classified value that isn't null. Viewer 0 stands for the raw table."""
     values = ", ".join(f"{literal(each.column)}, string({each.column})" for each in classified_columns(feed))
     stacked = f"stack({len(classified_columns(feed))}, {values}) AS (column_name, shown)"
-    return rows.selectExpr(f"xxhash64({', '.join(unmasked)}) AS context", stacked).where("shown IS NOT NULL").selectExpr(
+    cells = rows.selectExpr(f"xxhash64({', '.join(unmasked)}) AS context", stacked)
+    return cells.where("shown IS NOT NULL").selectExpr(
         f"{literal(feed)} AS feed",
         "column_name",
         "context",

@@ -121,8 +121,9 @@ class ConsumerView:
 
     def shown_to(self, requests: DataFrame, customer: str, **narrowed: str) -> DataFrame:
         """Each request with the rows that the published view returns for it. The arguments name its columns."""
+        columns = {"customer": customer, **narrowed}
         # Arguments that can't be null let Spark answer all requests with one equi-join.
-        arguments = (f"{name} => coalesce(asked.{column}, '')" for name, column in {"customer": customer, **narrowed}.items())
+        arguments = (f"{name} => coalesce(asked.{column}, '')" for name, column in columns.items())
         query = f"SELECT * FROM {{requests}} AS asked, LATERAL (SELECT * FROM {self.name}({', '.join(arguments)}))"
         return requests.sparkSession.sql(query, requests=requests)
 

@@ -56,8 +56,8 @@ def card_isolation(gold: Mapping[str, DataFrame]) -> DataFrame:
     """Per card and currency of its payments: what its owner is shown, whether the mart agrees, and what leaks."""
     is_exposed = holds("card_reference = card_id OR NOT " + matches("card_last_four", r"\d{4}"))
     others = _accounts_with_other_customer(gold).drop("customer_id")
-    cards = lookup(gold[CARDS.model], others, ["account_id"])
-    scopes = stage(cards.selectExpr("card_id", "customer_id", "other_customer_id", f"NOT {is_exposed} AS is_safely_masked"))
+    cards = lookup(gold[CARDS.model], others, ["account_id"]).selectExpr("*", f"NOT {is_exposed} AS is_safely_masked")
+    scopes = stage(cards.select("card_id", "customer_id", "other_customer_id", "is_safely_masked"))
     own = _figures_per_currency(gold, scopes, "card_id", card="card_id")
     counted = scopes.join(own, "card_id", "left").join(_foreign_rows(scopes, "card"), "card_id", "left")
     return counted.fillna(0).fillna({"reconciled": True}).select(

@@ -27,8 +27,9 @@ def audit_mart(warehouse: Warehouse) -> DataFrame:
     """
     spark = warehouse.spark
     stored = read_gold(warehouse, [name for name in MART if warehouse.is_complete(table_name(name))])
+    stored_types = {(name, column): found for name, table in stored.items() for column, found in table.dtypes}
     columns = [
-        (name, field.name, field.dataType.simpleString(), dict(stored[name].dtypes if name in stored else ()).get(field.name))
+        (name, field.name, field.dataType.simpleString(), stored_types.get((name, field.name)))
         for name in MART
         for field in StructType.fromDDL(declared_schema(name))
     ]
