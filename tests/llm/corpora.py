@@ -28,9 +28,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False
     return docs.select("*", *(F.lit("mine").alias(name) for name in CLASHING)) if clashing else docs
 
 
-def prose(rng: random.Random, words: int, topic: str = "") -> str:
-    """Random words, all of which start with the topic."""
-    return " ".join(topic + "".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=rng.randint(2, 7))) for _ in range(words))
+def prose(rng: random.Random, words: int) -> str:
+    """Random words."""
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyzé", k=rng.randint(2, 7))) for _ in range(words))
 
 
 def odd_rows() -> list[tuple]:
@@ -61,7 +61,8 @@ def stored_rows(source_dir: str) -> list[tuple]:
 
 def stated_result(name: str, source_dir: str) -> pa.Table:
     """The result of a job according to its statement in DuckDB SQL."""
+    statement = Path(ledgersift.llm.__file__).parent / "sql" / f"{name}.sql"
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings"):
             connection.read_parquet(f"{source_dir}/{table}.parquet").create_view(table)
-        return connection.sql((Path(ledgersift.llm.__file__).parent / "sql" / f"{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(statement.read_text()).to_arrow_table()

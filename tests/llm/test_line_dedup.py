@@ -69,8 +69,9 @@ def test_updates_give_what_a_fresh_index_would_and_deletions_bring_lines_back(sp
 @pytest.mark.parametrize("filter_bytes", [0, 40])
 def test_a_line_in_every_document_when_few_filters_can_be_broadcast(spark, filter_bytes):
     rule, rows = LineRule(shards=8), [(n, f"everywhere\nown {n}\ngroup {n % 35}") for n in range(330)]
+    docs = documents(spark, rows)
     with session_conf(spark, AS_IF_LARGE):
-        cleaned = LineIndex.empty(spark, rule).insert(documents(spark, rows)).clean(documents(spark, rows), filter_bytes)
+        cleaned = LineIndex.empty(spark, rule).insert(docs).clean(docs, filter_bytes)
         assert rows_of(cleaned, RESULT) == plain_cleaning(rows, rows, rule)
 
 

@@ -16,8 +16,8 @@ def plain_targets(sizes: Counter) -> dict:
     open_weights, targets = {source: (5, 2, 1)[n % 3] for n, source in enumerate(ordered)}, {}
     while open_weights:
         per_weight = (1.5 * sizes.total() - sum(targets.values())) / sum(open_weights.values())
-        above = {source: 2 * sizes[source] for source, own in open_weights.items() if own * per_weight > 2 * sizes[source]}
-        targets |= above or {source: own * per_weight for source, own in open_weights.items()}
+        shares = {source: own * per_weight for source, own in open_weights.items()}
+        targets |= {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]} or shares
         open_weights = {source: own for source, own in open_weights.items() if source not in targets}
     return targets
 
@@ -49,7 +49,8 @@ def test_odd_rows_are_planned_and_repeated_whole(spark):
     assert_production_mix(plan.collect(), rows)
     mixed = mix(docs, plan)
     assert mixed.columns == docs.columns
-    assert rows_of(mixed, ["doc_id", "copies"]) == Counter((r.doc_id, "mine") for r in plan.collect() for _ in range(r.copies))
+    expected = Counter((row.doc_id, "mine") for row in plan.collect() for _ in range(row.copies))
+    assert rows_of(mixed, ["doc_id", "copies"]) == expected
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):

@@ -66,7 +66,8 @@ def test_index_scores_follow_the_bm25_formula():
 
 def test_odd_rows_come_back_from_the_sequences_token_for_token(spark, vocabulary, tokenizer_file):
     packed = pack_by_retrieval(documents(spark, odd_rows(), clashing=True), vocabulary, 512, shard_tokens=100_000)
-    joined, pieces = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}, packed.collect()
+    joined = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
+    pieces = packed.collect()
     by_sequence(pieces, 512)
     restored = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):

@@ -61,6 +61,6 @@ def test_no_documents_give_no_sequences(spark, corpus_dir):
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
-    load = [sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'ledgersift' not in sys.modules"]
-    task = cloudpickle.dumps(TemplateIndex(TEMPLATES, 0.6).matches)
-    subprocess.run(load, input=task, cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
+    load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'ledgersift' not in sys.modules"
+    task, environment = cloudpickle.dumps(TemplateIndex(TEMPLATES, 0.6).matches), {**os.environ, "PYTHONPATH": ""}
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, env=environment, check=True)

@@ -12,7 +12,7 @@ from tests.llm.corpora import documents, odd_rows
 from tests.support.compare import rows_of
 
 # Made-up vocabularies of bad and of good text.
-WORDS = ("BUY!! NOW!! CHEAP$$$ CLICK### WIN%%% FREE***".split(), "the river runs past an old mill and its garden".split())
+WORDS = ("BUY!! NOW!! CHEAP$$$ CLICK### WIN%%% FREE***".split(), "the river runs past an old mill and a barn".split())
 
 
 def made_up(rng: random.Random, quality: int) -> str:

@@ -48,7 +48,8 @@ def test_odd_rows_and_an_id_with_most_rows_are_written_and_read_back(spark, tmp_
     sharded = assign_shards(documents(spark, rows, clashing=True), 4)
     assert set(loads_of(sharded.collect(), 4)) == {13, 14}
     write_shards(sharded, str(tmp_path / "shards"))
-    stored = [pq.read_table(sorted(folder.glob("*.parquet")), partitioning=None) for folder in tmp_path.glob("*/shard=*")]
+    folders = tmp_path.glob("shards/shard=*")
+    stored = [pq.read_table(sorted(folder.glob("*.parquet")), partitioning=None) for folder in folders]
     assert all(shard["slot"].to_pylist() == list(range(len(shard))) for shard in stored)
     found = Counter((row["doc_id"], row["text"], row["rank"]) for shard in stored for row in shard.to_pylist())
     assert found == Counter((doc_id, text, "mine") for doc_id, text, _ in rows if doc_id is not None)
