@@ -7,7 +7,8 @@ the two exchange parcels in turn:
 
 1. Blocks report their anchors, and buckets answer which of them occur in several documents.
 2. Blocks send the passages of those anchors. Buckets build a suffix array of each anchor's distinct
-   passages, in which equal strings are neighbours, and send back the spans to remove.
+   passages. Equal strings are neighbours in it, which gives the first document of each, and the
+   spans that later documents lose go back to their blocks.
 3. Blocks cut the spans out.
 
 Hashes only route passages; what is removed has been compared byte by byte. Identical passages are
@@ -116,7 +117,8 @@ class _Steps:
                 yield passages, keys[some] >> 32
 
         def send(passages: np.ndarray, buckets: np.ndarray) -> pa.Table:
-            is_copy = _find_copies(passages)[2]
+            number, first = _distinct(passages)
+            is_copy = passages["doc_id"] > passages["doc_id"][first][number]
             settled = _spans_of(passages[is_copy])
             sent = pack("passage", passages[~is_copy], buckets[~is_copy], block)
             return pa.concat_tables([sent, pack("span", settled, settled["block"], block)])
@@ -153,58 +155,54 @@ def _in_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["doc_id"].to_numpy(), *flat_bytes(rows["text"])
 
 
-def _find_copies(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the distinct passages. Also gives each number's first document, and who isn't in it."""
+def _distinct(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the passages by their bytes, and name for each number a passage with the smallest id."""
     content = np.column_stack([passages["text"], passages["length"].copy().view(np.uint8).reshape(-1, 2)])
     values = pa.Array.from_buffers(pa.binary(content.shape[1]), len(content), [None, pa.py_buffer(content.ravel())])
-    encoded = values.dictionary_encode()
-    number, first_doc = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(first_doc, number, np.ascontiguousarray(passages["doc_id"]))
-    return number, first_doc, passages["doc_id"] > first_doc[number]
+    number = values.dictionary_encode().indices.to_numpy()
+    order = np.lexsort([passages["doc_id"], number])
+    return number, order[changes(number[order])]
 
 
 def _repeated_spans(passages: np.ndarray, cutter: Cutter) -> Iterator[np.ndarray]:
     """Spans that cover the windows which a passage of an earlier document has too."""
-    number, first_doc, is_copy = _find_copies(passages)
-    yield _spans_of(passages[is_copy])
-
-    example = np.empty(len(first_doc), np.int64)
-    example[number[~is_copy]] = np.flatnonzero(~is_copy)
-    _, lane, lane_sizes = np.unique(passages["anchor"][example], return_inverse=True, return_counts=True)
+    number, first = _distinct(passages)
+    _, lane, lane_sizes = np.unique(passages["anchor"][first], return_inverse=True, return_counts=True)
     too_many = (lane_sizes[lane] > _PASSAGES_PER_LANE) & (cutter.choices > 1)
-
-    repeated = np.zeros((len(example), cutter.choices), bool)
-    to_sort = np.flatnonzero((lane_sizes[lane] > 1) & ~too_many)
+    to_sort = np.flatnonzero(~too_many)
     to_sort = to_sort[np.lexsort([lane[to_sort], lane_sizes[lane[to_sort]]])]
+
+    earliest = np.full((len(first), cutter.choices), np.iinfo(np.int64).max)
     firsts, counts = runs(changes(lane[to_sort]))
     for lanes in portions(counts, _BYTES_TO_SORT // cutter.window):
         some = to_sort[ranges(firsts[lanes], counts[lanes])]
-        passage, window = _repeated_windows(passages[example[some]], offsets_of(counts[lanes]), cutter.window)
-        repeated[some[passage], window] = True
+        passage, window, doc_id = _first_documents(passages[first[some]], offsets_of(counts[lanes]), cutter.window)
+        earliest[some[passage], window] = doc_id
 
     # The windows of a passage overlap, so its first and last repeated ones cover those between.
-    losers = np.flatnonzero(repeated.any(axis=1)[number] & ~is_copy)
-    spans, lost = _spans_of(passages[losers]), repeated[number[losers]]
-    first, last = lost.argmax(axis=1), cutter.choices - 1 - lost[:, ::-1].argmax(axis=1)
-    spans["start"], spans["length"] = spans["start"] + first, last - first + cutter.window
+    losers = np.flatnonzero(earliest.min(axis=1)[number] < passages["doc_id"])
+    spans, lost = _spans_of(passages[losers]), earliest[number[losers]] < passages["doc_id"][losers, None]
+    begin, last = lost.argmax(axis=1), cutter.choices - 1 - lost[:, ::-1].argmax(axis=1)
+    spans["start"], spans["length"] = spans["start"] + begin, last - begin + cutter.window
     yield spans
 
     if too_many.any():
-        finer, _ = cutter.finer().cut_again(passages[too_many[number] & ~is_copy])
+        finer, _ = cutter.finer().cut_again(passages[too_many[number]])
         yield from _repeated_spans(finer, cutter.finer())
 
 
-def _repeated_windows(passages: np.ndarray, lane_offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes of each lane, and list by passage and offset those that a smaller id starts too."""
+def _first_documents(
+    passages: np.ndarray, lane_offsets: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort the suffixes of each lane. Gives each window's passage, its offset, and the smallest id that has it."""
     data, offsets = bytes_of(passages)
     suffixes = suffix_arrays(data, offsets[lane_offsets])
     passage = np.repeat(np.arange(len(passages)), passages["length"])[suffixes]
     long_enough = suffixes + window <= offsets[passage + 1]
     suffixes, passage = suffixes[long_enough], passage[long_enough]
     firsts, counts = runs(changes(sliding_window_view(data, window)[suffixes].view(f"S{window}").ravel()))
-    doc_ids = passages["doc_id"][passage]
-    is_later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), counts)
-    return passage[is_later], (suffixes - offsets[passage])[is_later]
+    smallest = np.minimum.reduceat(passages["doc_id"][passage], firsts)
+    return passage, suffixes - offsets[passage], np.repeat(smallest, counts)
 
 
 def _spans_of(passages: np.ndarray) -> np.ndarray:
