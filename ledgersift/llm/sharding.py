@@ -6,7 +6,7 @@ guaranteed, and another shard takes little more than its own share from the othe
 
 All documents between two nodes, an *arc*, take the same way. The overflow is therefore worked out
 on the counts of the arcs, whose number doesn't depend on the data, and a document finds its shard
-and slot from its rank within its arc.
+and slot from its rank within its arc. Only hashes are ranked, so whole rows are shuffled once.
 """
 
 import math
@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.ranking import number_rows
+from ledgersift.operators.ranking import running_total
 from ledgersift.operators.staging import stage
 
 VIRTUAL_NODES = 256
@@ -81,16 +81,18 @@ def assign_shards(
     def arc_of(hashes: pa.Array) -> pa.Array:
         return pa.array(ring.arcs(hashes.to_numpy()))
 
-    hashed = docs.where("doc_id IS NOT NULL").selectExpr("xxhash64(CAST(doc_id AS BIGINT)) AS hash", "struct(*) AS row")
-    on_ring = stage(hashed).withColumn("arc", arc_of("hash"))
-    keys_per_arc = dict(on_ring.groupBy("arc").count().collect())
+    hashed = docs.where("doc_id IS NOT NULL").selectExpr("xxhash64(bigint(doc_id)) AS hash", "struct(*) AS row")
+    keys = stage(hashed.groupBy("hash").count().withColumn("arc", arc_of("hash")))
+    keys_per_arc = dict(keys.groupBy("arc").sum("count").collect())
     rows = sum(keys_per_arc.values())
     even = [rows // shards + (shard < rows % shards) for shard in range(shards)]
     capacities = [math.ceil((1 + slack) * rows / shards)] * shards if slack > 0 else even
     runs = docs.sparkSession.createDataFrame(ring.fill(keys_per_arc, capacities), _RUNS)
 
-    ranked = number_rows(on_ring, ["arc"], ["hash"], "rank")
-    placed = ranked.join(F.broadcast(runs), "arc").where("rank BETWEEN first_rank AND last_rank")
+    ranked = running_total(keys, ["arc"], ["hash"], "count", "rows_so_far").hint("shuffle_hash")
+    rank = "rows_so_far - count + row_number() OVER (PARTITION BY hash ORDER BY row.doc_id) AS rank"
+    placed = hashed.join(ranked, "hash").selectExpr("row", "arc", rank).join(F.broadcast(runs), "arc")
+    placed = placed.where("rank BETWEEN first_rank AND last_rank")
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.expr("first_slot + rank - first_rank"))
     return placed.select(row.alias("row")).select("row.*")
 
