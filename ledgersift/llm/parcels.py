@@ -1,47 +1,97 @@
-"""Shuffle many small records as one compressed row, a *parcel*, per sender and receiver."""
+"""Shuffle many small records as one compressed row, a *parcel*, per sending and receiving task.
+
+Between very many parts, each pair would have too few records to fill a parcel. Parts are then
+numbered in some radix, and a record travels in hops that each set one more digit of its receiver.
+Every stop on the way holds about as much as one part, and sends to a bounded number of others.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from ledgersift.llm.arrays import changes, offsets_of, runs
+
+PARCEL = "stop long, kind string, payload binary"
+FAN_OUT = 512
+
+_ADDRESS = np.dtype([("sender", "<u4"), ("receiver", "<u4")])
+_END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+
+
+class Delivery(NamedTuple):
+    """Records with their addresses. Those of one sender for one receiver keep their order."""
+
+    records: np.ndarray
+    senders: np.ndarray
+    receivers: np.ndarray
+
+
+@dataclass(frozen=True)
+class Post:
+    """Carries records between numbered ``parts``. ``kinds`` gives the structured type of each kind of record."""
+
+    parts: int
+    kinds: Mapping[str, np.dtype]
+    fan_out: int = FAN_OUT
+
+    @property
+    def hops(self) -> int:
+        """How many shuffles a record goes through."""
+        return next(hops for hops in count(1) if max(self.fan_out, 2) ** hops >= self.parts)
+
+    def send(self, kind: str, records: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
+        """The parcels that take each record on its way to its receiver."""
+        return self._pack(kind, Delivery(records, np.full(len(records), sender), receivers), hop=1)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Sent parcels, grouped by their receivers."""
+        for hop in range(2, self.hops + 1):
+            parcels = self._relay(parcels, hop)
+        return parcels.groupBy("stop")
+
+    def receive(self, kind: str, parcels: pa.Table) -> Delivery:
+        """The records of one kind in some parcels."""
+        record, payloads = self.kinds[kind], parcels["payload"].filter(pc.equal(parcels["kind"], kind)).to_pylist()
+        sizes = np.array([zstandard.frame_content_size(payload) for payload in payloads], np.int64)
+        bounds, decompressor = offsets_of(sizes // (record.itemsize + _ADDRESS.itemsize)), zstandard.ZstdDecompressor()
+        records, addresses = np.empty(bounds[-1], record), np.empty(bounds[-1], _ADDRESS)
+        for payload, first, end in zip(payloads, bounds, bounds[1:]):
+            fields, position = decompressor.decompress(payload), 0
+            for field in _fields(records[first:end], addresses[first:end]):
+                field[:] = np.ndarray(field.shape, field.dtype, fields, position)
+                position += field.nbytes
+        return Delivery(records, addresses["sender"], addresses["receiver"])
+
+    def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
+        def pass_on(held: pa.Table) -> pa.Table:
+            return pa.concat_tables(self._pack(kind, self.receive(kind, held), hop) for kind in self.kinds)
+
+        return parcels.groupBy("stop").applyInArrow(pass_on, PARCEL)
+
+    def _pack(self, kind: str, delivery: Delivery, hop: int) -> pa.Table:
+        addresses = np.empty(len(delivery.records), _ADDRESS)
+        addresses["sender"], addresses["receiver"] = delivery.senders, delivery.receivers
+        settled = next(radix for radix in count(1) if radix**self.hops >= self.parts) ** hop
+        stops = addresses["sender"] // settled * settled + addresses["receiver"] % settled
+        order = np.argsort(stops, kind="stable")
+        firsts, counts = runs(changes(stops[order]))
+        compressor, payloads = zstandard.ZstdCompressor(level=1), []
+        for first, length in zip(firsts, counts):
+            fields = _fields(*(each[order[first : first + length]] for each in (delivery.records, addresses)))
+            stream = compressor.compressobj(sum(field.nbytes for field in fields))
+            # Each field is a block of its own, which gets its own entropy code.
+            blocks = [stream.compress(field.tobytes()) + stream.flush(_END_OF_BLOCK) for field in fields]
+            payloads.append(b"".join([*blocks, stream.flush()]))
+        columns = [stops[order[firsts]].astype(np.int64), pa.repeat(kind, len(firsts)), pa.array(payloads, pa.binary())]
+        return pa.table(columns, names=["stop", "kind", "payload"])
+
 
-from ledgersift.llm.arrays import changes, runs
-
-PARCEL = "receiver long, sender long, kind string, payload binary"
-
-
-def pack(kind: str, records: np.ndarray, receivers: np.ndarray, sender: int) -> pa.Table:
-    """Parcels that take each record of a structured array to its receiver, in the given order."""
-    order = np.argsort(receivers, kind="stable")
-    firsts, counts = runs(changes(receivers[order]))
-    compressor = zstandard.ZstdCompressor(level=1)
-    payloads = []
-    for first, count in zip(firsts.tolist(), counts.tolist()):
-        own, stream = records[order[first : first + count]], compressor.compressobj(count * records.itemsize)
-        # Each field is a block of its own, which gets its own entropy code.
-        blocks = [
-            stream.compress(own[name].tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-            for name in records.dtype.names
-        ]
-        payloads.append(b"".join([*blocks, stream.flush()]))
-    return pa.table(
-        {
-            "receiver": receivers[order[firsts]].astype(np.int64),
-            "sender": np.full(len(firsts), sender, np.int64),
-            "kind": pa.repeat(kind, len(firsts)),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
-
-
-def unpack(parcels: pa.Table, record: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of some parcels in the order of their senders, and the sender of each."""
-    parcels = parcels.sort_by("sender")
-    payloads = parcels["payload"].to_pylist()
-    counts = [zstandard.frame_content_size(payload) // record.itemsize for payload in payloads]
-    records, decompressor, first = np.empty(sum(counts), record), zstandard.ZstdDecompressor(), 0
-    for payload, count in zip(payloads, counts):
-        fields = decompressor.decompress(payload)
-        for name, (kind, offset) in record.fields.items():
-            records[name][first : first + count] = np.frombuffer(fields, kind, count, offset * count)
-        first += count
-    return records, np.repeat(parcels["sender"].to_numpy(), counts)
+def _fields(*arrays: np.ndarray) -> list[np.ndarray]:
+    return [array[name] for array in arrays for name in array.dtype.names]

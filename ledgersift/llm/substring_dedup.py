@@ -20,14 +20,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import binary_column, changes, flat_bytes, offsets_of, portions, ranges, runs
 from ledgersift.llm.corpus import texts_of
-from ledgersift.llm.parcels import PARCEL, pack, unpack
+from ledgersift.llm.parcels import FAN_OUT, PARCEL, Post
 from ledgersift.llm.passages import Cuts, Cutter, bytes_of
 from ledgersift.llm.suffix_array import suffix_arrays
 
@@ -48,7 +47,11 @@ _PASSAGES_TO_SEND = 1 << 18
 
 
 def remove_repeated_strings(
-    docs: DataFrame, min_bytes: int = 50, block_bytes: int = BLOCK_BYTES, crowd: int = CROWDED_ANCHOR
+    docs: DataFrame,
+    min_bytes: int = 50,
+    block_bytes: int = BLOCK_BYTES,
+    crowd: int = CROWDED_ANCHOR,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every byte that lies in a string of ``min_bytes`` which a document with a smaller id has too.
 
@@ -58,34 +61,34 @@ def remove_repeated_strings(
     Strings are judged on the input and never cross documents. A null text is empty, a text shorter
     than ``min_bytes`` stays, and one of any length is searched whole. Rows that share an id take
     nothing from each other, and each gives a row. Rows without an id and other columns are ignored,
-    and no documents give no rows.
+    and no documents give no rows. The last three parameters divide the work and never change the result.
     """
     size = texts_of(docs).agg(F.sum(F.length("text") + 8)).first()[0] or 1
     to_fill_cores = min(docs.sparkSession.sparkContext.defaultParallelism, -(-32 * size // block_bytes))
-    steps = _Steps(Cutter.for_window(min_bytes), max(-(-size // block_bytes), to_fill_cores), crowd)
+    parts, cutter = max(-(-size // block_bytes), to_fill_cores), Cutter.for_window(min_bytes)
+    post = Post(parts, {"report": _REPORT, "answer": _ANSWER, "passage": cutter.record, "span": _SPAN}, fan_out)
+    steps = _Steps(cutter, post, crowd)
 
     def blocks() -> GroupedData:
         # All three uses have the same plan, so Spark shuffles the texts once.
-        return texts_of(docs).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(steps.parts))).groupBy("block")
+        return texts_of(docs).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("block")
 
-    reports = blocks().applyInArrow(lambda key, rows: steps.report_anchors(key[0].as_py(), rows), PARCEL)
-    answers = reports.groupBy("receiver").applyInArrow(lambda key, got: steps.answer(key[0].as_py(), got), PARCEL)
-    passages = blocks().cogroup(answers.groupBy("receiver")).applyInArrow(
-        lambda key, rows, got: steps.send_passages(key[0].as_py(), rows, got), PARCEL
-    )
-    spans = passages.groupBy("receiver").applyInArrow(lambda key, got: steps.find_spans(key[0].as_py(), got), PARCEL)
-    return blocks().cogroup(spans.groupBy("receiver")).applyInArrow(_cut_out, _RESULT)
+    reports = post.deliver(blocks().applyInArrow(lambda rows: steps.report_anchors(rows), PARCEL))
+    answers = post.deliver(reports.applyInArrow(lambda parcels: steps.answer(parcels), PARCEL))
+    passages = blocks().cogroup(answers).applyInArrow(lambda rows, parcels: steps.send_passages(rows, parcels), PARCEL)
+    spans = post.deliver(post.deliver(passages).applyInArrow(lambda parcels: steps.find_spans(parcels), PARCEL))
+    return blocks().cogroup(spans).applyInArrow(lambda rows, got: _cut_out(rows, post.receive("span", got)[0]), _RESULT)
 
 
 @dataclass(frozen=True)
 class _Steps:
-    """What blocks and buckets do. There are ``parts`` of each."""
+    """What blocks and buckets do."""
 
     cutter: Cutter
-    parts: int
+    post: Post
     crowd: int
 
-    def report_anchors(self, block: int, rows: pa.Table) -> pa.Table:
+    def report_anchors(self, rows: pa.Table) -> pa.Table:
         """Tell each bucket how many of the block's documents have each of its anchors."""
         _, data, offsets = _in_order(rows)
         cuts, keys = self._by_anchor(data, offsets)
@@ -93,21 +96,22 @@ class _Steps:
         firsts, documents = runs(changes(keys))
         reports = np.empty(len(firsts), _REPORT)
         reports["anchor"], reports["documents"] = keys[firsts], documents
-        return pack("report", reports, keys[firsts] >> 32, block)
+        return self.post.send("report", reports, rows["block"][0].as_py(), keys[firsts] >> 32)
 
-    def answer(self, bucket: int, parcels: pa.Table) -> pa.Table:
+    def answer(self, parcels: pa.Table) -> pa.Table:
         """Answer each report, in the order received, with how widely its anchor is spread."""
-        reports, blocks = unpack(parcels, _REPORT)
+        reports, blocks, _ = self.post.receive("report", parcels)
         anchor = pa.array(reports["anchor"]).dictionary_encode().indices.to_numpy()
         documents = np.bincount(anchor, reports["documents"])[anchor]
         spread = np.select([documents > self.crowd, documents > 1], [_CROWDED, _SHARED])
-        return pack("answer", spread.astype(np.uint8).view(_ANSWER), blocks, bucket)
+        return self.post.send("answer", spread.astype(np.uint8).view(_ANSWER), parcels["stop"][0].as_py(), blocks)
 
-    def send_passages(self, block: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
+    def send_passages(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """Send the passages of shared anchors to their buckets, but settle the block's own copies here."""
-        doc_ids, data, offsets = _in_order(rows)
+        block, (doc_ids, data, offsets) = rows["block"][0].as_py(), _in_order(rows)
         cuts, keys = self._by_anchor(data, offsets)
-        spread = unpack(parcels, _ANSWER)[0]["spread"][np.cumsum(changes(keys)) - 1]
+        answers, buckets, _ = self.post.receive("answer", parcels)
+        spread = answers["spread"][np.argsort(buckets, kind="stable")][np.cumsum(changes(keys)) - 1]
 
         def passages_of(wanted: int, limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             chosen = np.flatnonzero(spread == wanted)
@@ -116,12 +120,12 @@ class _Steps:
                 passages["block"], passages["doc_id"] = block, doc_ids[cuts.row[some]]
                 yield passages, keys[some] >> 32
 
-        def send(passages: np.ndarray, buckets: np.ndarray) -> pa.Table:
+        def send(passages: np.ndarray, receivers: np.ndarray) -> pa.Table:
             number, first = _distinct(passages)
             is_copy = passages["doc_id"] > passages["doc_id"][first][number]
             settled = _spans_of(passages[is_copy])
-            sent = pack("passage", passages[~is_copy], buckets[~is_copy], block)
-            return pa.concat_tables([sent, pack("span", settled, settled["block"], block)])
+            sent = self.post.send("passage", passages[~is_copy], block, receivers[~is_copy])
+            return pa.concat_tables([sent, self.post.send("span", settled, block, settled["block"])])
 
         sent = [send(*each) for each in passages_of(_SHARED, _PASSAGES_TO_SEND)]
         for passages, _ in passages_of(_CROWDED, _PASSAGES_TO_SEND // self.cutter.choices):
@@ -129,17 +133,14 @@ class _Steps:
             sent.append(send(windows, self._bucket_of(anchors)))
         return pa.concat_tables(sent)
 
-    def find_spans(self, bucket: int, parcels: pa.Table) -> pa.Table:
+    def find_spans(self, parcels: pa.Table) -> pa.Table:
         """The spans that the bucket's passages lose, and those that the block of this number has settled."""
-        is_passage = pc.field("kind") == "passage"
-        passages, _ = unpack(parcels.filter(is_passage), self.cutter.record)
-        spans = np.concatenate(list(_repeated_spans(passages, self.cutter)))
-        return pa.concat_tables(
-            [pack("span", spans, spans["block"], bucket), parcels.filter(~is_passage)], promote_options="default"
-        )
+        passages, settled = (self.post.receive(kind, parcels).records for kind in ("passage", "span"))
+        spans = np.concatenate([settled, *_repeated_spans(passages, self.cutter)])
+        return self.post.send("span", spans, parcels["stop"][0].as_py(), spans["block"])
 
     def _bucket_of(self, anchors: np.ndarray) -> np.ndarray:
-        return (anchors >> 32) % self.parts
+        return (anchors >> 32) % self.post.parts
 
     def _by_anchor(self, data: np.ndarray, offsets: np.ndarray) -> tuple[Cuts, np.ndarray]:
         """The passages in the order of their keys, which hold the bucket above 32 bits of the anchor."""
@@ -209,10 +210,9 @@ def _spans_of(passages: np.ndarray) -> np.ndarray:
     return passages[list(_SPAN.names)].astype(_SPAN)
 
 
-def _cut_out(rows: pa.Table, parcels: pa.Table) -> pa.Table:
+def _cut_out(rows: pa.Table, spans: np.ndarray) -> pa.Table:
     """Merge the spans of a block within each document, and remove them."""
     doc_ids, data, offsets = _in_order(rows)
-    spans, _ = unpack(parcels, _SPAN)
     spans = spans[np.argsort(spans["start"])]
     starts = spans["start"].astype(np.int64)
     ends, row = np.maximum.accumulate(starts + spans["length"]), np.searchsorted(offsets, starts, "right") - 1

@@ -52,14 +52,14 @@ def test_every_window_is_in_one_passage_and_equal_windows_share_their_anchor(tex
     assert starts == [start + i for start, text in zip(offsets, texts) for i in range(len(text) - window + 1)]
 
 
-@pytest.mark.parametrize(("window", "crowd"), [(50, 100_000), (50, 3), (13, 100_000), (3, 20)])
-def test_overlapping_quotations_across_many_blocks_match_brute_force(spark, window, crowd):
+@pytest.mark.parametrize(("window", "crowd", "fan_out"), [(50, 9999, 99), (50, 3, 4), (13, 9999, 2), (3, 20, 99)])
+def test_overlapping_quotations_across_many_blocks_match_brute_force(spark, window, crowd, fan_out):
     rng = random.Random(window)
     quoted = prose(rng, 80) + "ab" * 60
     cuts = [sorted(rng.sample(range(len(quoted)), 2)) for _ in range(200)]
     rows = [(rng.randrange(-500, 500), prose(rng, rng.randrange(9)) + quoted[a:b] + prose(rng, 2)) for a, b in cuts]
     rows += [(1000 + n, rows[0][1] + quoted) for n in range(100)]
-    found = remove_repeated_strings(documents(spark, rows), window, block_bytes=10_000, crowd=crowd)
+    found = remove_repeated_strings(documents(spark, rows), window, block_bytes=10_000, crowd=crowd, fan_out=fan_out)
     assert rows_of(found) == plain_removal(rows, window)
 
 
