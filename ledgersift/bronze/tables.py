@@ -168,7 +168,7 @@ def _layouts(names: list[Row]) -> dict[str, Layout]:
 
 def _warn_of_drift(layout: Layout, names: list[Row], load: int) -> None:
     files_with = {each.name: each.new_files for each in names}
-    if added := [each.name for each in names if each.first_load == load and each.name in layout.added]:
+    if added := [each.name for each in names if each.first_load == load and each.name not in ("", *layout.declared)]:
         log.warning("Load %d of %s adds columns: %s", load, layout.feed, added)
     if missing := [name for name in layout.stored_names if files_with.get(name, 0) < files_with[""]]:
         log.warning("Load %d of %s has files that lack columns: %s", load, layout.feed, missing)
