@@ -30,7 +30,7 @@ QUERY_TERMS = 32
 _ROUTE_BITS = 10
 # A document takes at least this fraction of a shard, which bounds the number in one.
 _MOST_DOCUMENTS = 1 << 14
-_TEXT_BYTES, _ID_BYTES = 48 << 20, 1 << 18
+_ID_BYTES = 1 << 18
 _PIECES = (
     "sequence_id long, offset long, doc_id long, copy long, start long, length long, doc_tokens long, ids binary"
 )
@@ -101,7 +101,7 @@ def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         shuffles = scramble(np.arange(1, 2 * vocabulary.size + 1, dtype=np.uint64)).reshape(2, -1).argsort()
         shuffles[:, vocabulary.end_id] = vocabulary.size
         shuffles = shuffles.astype(np.int32)
-        for batch in in_portions(batches, "text", _TEXT_BYTES):
+        for batch in batches:
             for rows, ids, offsets in vocabulary.encode(batch["text"]):
                 high, low = (np.minimum.reduceat(each.take(ids), offsets[:-1]) % 2**_ROUTE_BITS for each in shuffles)
                 yield pa.record_batch(

@@ -1,6 +1,7 @@
 """Turn texts into the token ids of a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -11,14 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from ledgersift.llm.arrays import offsets_of, portions, ranges
 
-# A tokenizer that gives this made-up text the ids of its single words is taken to ignore white space.
-_PROBE = "  One two,\tthree's\n\n4 5\x0b(six)\x0c\r\nÉtÉ ΟΔΟΣ ́x 中 文 ... ! "
-_WORDS_PER_CALL = 500
-_WORDS_PER_PORTION = 1 << 16
+# A made-up text with all that encoding word by word could get wrong: white space, case and punctuation.
+_PROBE = "  One TWO,\tthree's end.\n\n4 5\x0b(six)\x0c\r\nÉtÉ ΟΔΟΣ \u0301x 中 文 ... ! "
+# The letters of Latin-1. None of them combines with another, so each is normalised on its own.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_WORDS_PER_PORTION = 1 << 15
+_BYTES_PER_PORTION = 1 << 20
+_BYTES_PER_BATCH = 12 << 20
 
 
 @dataclass(frozen=True)
@@ -28,8 +32,8 @@ class Vocabulary:
     Attributes:
         size: One more than the greatest id.
         end_id: The id that ends every document.
-        word_by_word: Whether the ids of a text are those of its words. Each distinct word of a batch
-            is then encoded only once, which is several times faster.
+        word_by_word: Whether the tokenizer ignores white space and case, and splits off punctuation.
+            Each distinct word of a batch is then encoded only once, which is several times faster.
     """
 
     definition: Broadcast
@@ -43,9 +47,9 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *words = (tokenizer.encode(text, add_special_tokens=False).ids for text in [_PROBE, *_PROBE.split()])
-        size = max(end_id, *tokenizer.get_vocab().values()) + 1
-        return cls(spark.sparkContext.broadcast(tokenizer.to_str()), size, end_id, whole == list(chain(*words)))
+        size, definition = max(end_id, *tokenizer.get_vocab().values()) + 1, tokenizer.to_str()
+        whole, by_word = (next(encode(tokenizer, pa.array([_PROBE])))[1] for encode in (_by_text, _by_word))
+        return cls(spark.sparkContext.broadcast(definition), size, end_id, np.array_equal(whole, by_word))
 
     @property
     def id_type(self) -> np.dtype:
@@ -57,36 +61,71 @@ class Vocabulary:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, texts = Tokenizer.from_str(self.definition.value), texts.cast(pa.string())
-        for rows, ids, offsets in (_by_word if self.word_by_word else _by_text)(tokenizer, texts):
-            ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
-            yield rows, ended, offsets + np.arange(len(offsets))
+        for batch in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_BATCH):
+            for rows, ids, offsets in (_by_word if self.word_by_word else _by_text)(tokenizer, texts[batch]):
+                ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
+                yield slice(batch.start + rows.start, batch.start + rows.stop), ended, offsets + np.arange(len(offsets))
+            # Arrow would keep the memory of the word tables for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    for rows in portions(pc.binary_length(texts).to_numpy(), 8 * _WORDS_PER_PORTION):
+    for rows in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_PORTION // 4):
         ids = [each.ids for each in tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)]
         yield rows, np.fromiter(chain(*ids), np.uint32), offsets_of(np.array([len(each) for each in ids]))
 
 
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Number the words of each portion, and then the distinct words of all portions, which takes less memory."""
+    slices = list(portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_PORTION))
+    own_words, numbers, bounds = zip(*(_split(texts[rows]) for rows in slices))
+    first_word = offsets_of(np.array([len(each) for each in own_words]))
+    words = pa.concat_arrays(own_words).dictionary_encode()
+    parts, *parts_of_words = _split(_simplified(words.dictionary))
+    ids, offsets = _concatenated(*_encode_each(tokenizer, parts), *parts_of_words)
+    for rows, first, own, own_bounds in zip(slices, first_word, numbers, bounds):
+        yield rows, *_concatenated(ids, offsets, words.indices.to_numpy()[first:][own], own_bounds)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the number of each word in turn, and where each text starts."""
     words = pc.ascii_split_whitespace(texts)
-    first_word, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
-    ids, starts, lengths = _encode_words(tokenizer, words.dictionary)
-    numbers = words.indices.to_numpy()
-    for rows in portions(np.diff(first_word), _WORDS_PER_PORTION):
-        bounds = first_word[rows.start : rows.stop + 1]
-        own = numbers[bounds[0] : bounds[-1]]
-        yield rows, ids[ranges(starts[own], lengths[own])], offsets_of(lengths[own])[bounds - bounds[0]]
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all words, with each one's start and length. A line feed, which no word has, parts them."""
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    encoded = [np.zeros(0, np.uint32)]
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        lines = "\n".join(words.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)) + "\n"
-        encoded.append(np.array(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids, np.uint32))
-    ids = np.concatenate(encoded)
-    ends = np.flatnonzero(ids == tokenizer.token_to_id("\n")).astype(np.int32)
-    lengths = np.diff(ends, prepend=np.int32(-1)) - 1
-    return ids, ends - lengths, lengths
+    numbered = words.flatten().dictionary_encode()
+    return numbered.dictionary, numbered.indices.to_numpy(), words.offsets.to_numpy()
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Words of letters in lower case and apart from their closing mark, so that fewer are distinct."""
+    spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]+[.,]?$"), spaced, words)
+
+
+def _concatenated(
+    ids: np.ndarray, offsets: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of texts, from those of the distinct words whose ``numbers`` lie between the bounds."""
+    starts = offsets[numbers]
+    lengths = offsets[1:][numbers] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)[bounds]
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and offsets of words. Those of letters alone are respelt by a table and go straight to the model."""
+    spelling = str.maketrans({letter: _as_the_model_sees(tokenizer, letter) for letter in _LETTERS})
+    model, ids, lengths = tokenizer.model, array("I"), array("q")
+    for first in range(0, len(words), _WORDS_PER_PORTION):
+        some = words.slice(first, _WORDS_PER_PORTION)
+        columns = some, pc.match_substring_regex(some, f"^[{_LETTERS}]+$")
+        for word, only_letters in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns)):
+            if only_letters:
+                own = [token.id for token in model.tokenize(word.translate(spelling))]
+            else:
+                own = tokenizer.encode(word, add_special_tokens=False).ids
+            ids.fromlist(own)
+            lengths.append(len(own))
+    return np.asarray(ids), offsets_of(np.asarray(lengths))
+
+
+def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:
+    letter = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+    return tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] if tokenizer.pre_tokenizer else letter
