@@ -9,7 +9,7 @@ difference there can be. It is fitted on examples compressed with dictionaries t
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm.corpus import texts_of
-from ledgersift.operators.frames import summarise
-from ledgersift.operators.ranking import first_rows
+from ledgersift.operators.frames import summarise, union_all
+from ledgersift.operators.staging import staged
 
 # The most documents, and the most bytes of them, that are learnt from for each label.
 SAMPLE_DOCUMENTS = 4000
@@ -55,16 +55,14 @@ class CompressionClassifier:
         all texts get about the same score: a low one if there are only bad examples, else a high one.
         """
         judged = summarise(labels.where("quality IN (0, 1)"), ["doc_id"], quality="avg(quality)")
-        known = judged.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")
-        totals = dict(known.groupBy("quality").count().collect())
-        chosen = first_rows(known, ["quality"], ["xxhash64(doc_id)"], sample_documents, "turn")
-        examples = texts_of(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality", "turn")
-        examples = examples.where(F.length("text").between(1, sample_bytes // 16))
-        bytes_so_far = "sum(length(text)) OVER (PARTITION BY quality ORDER BY turn, text ROWS UNBOUNDED PRECEDING)"
-        sample = examples.withColumn("bytes", F.expr(bytes_so_far)).where(F.col("bytes") <= sample_bytes)
-        sample = sample.toArrow().sort_by([("quality", "ascending"), ("bytes", "ascending")])
+        with staged(judged.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "semi")) as known:
+            totals = dict(known.groupBy("quality").count().collect())
+            chosen = union_all(_draw(known, label, sample_documents, totals.get(label, 0)) for label in (0, 1))
+            examples = texts_of(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality", "turn")
+            with staged(examples.where(F.length("text").between(1, sample_bytes // 16))) as examples:
+                bad, good = (_first_texts(examples.where(F.col("quality") == label), sample_bytes) for label in (0, 1))
         good_share = totals.get(1, 0) / max(sum(totals.values()), 1)
-        return cls.from_examples(sample["text"].to_pylist(), sample["quality"].to_numpy() == 1, good_share)
+        return cls.from_examples(bad + good, np.repeat([False, True], [len(bad), len(good)]), good_share)
 
     @classmethod
     def from_examples(cls, texts: Sequence[bytes], is_good: np.ndarray, good_share: float) -> "CompressionClassifier":
@@ -103,6 +101,21 @@ class CompressionClassifier:
         return scored.where(F.col("score") >= threshold).select("row.*")
 
 
+def _draw(known: DataFrame, label: int, wanted: int, total: int) -> DataFrame:
+    """The ``wanted`` ids of a label whose hashed ``turn`` comes first. Only about twice as many are sorted."""
+    own = known.where(F.col("quality") == label).withColumn("turn", F.xxhash64("doc_id") / 2.0**64 + 0.5)
+    return own.where(F.col("turn") * total <= 2 * wanted + 50).orderBy("turn").limit(wanted)
+
+
+def _first_texts(examples: DataFrame, most_bytes: int) -> list[bytes]:
+    """One text for each turn, for as long as they fit. Lengths are fetched first, so no more text travels."""
+    lengths = sorted(summarise(examples, ["turn"], length="max(length(text))").collect())
+    totals = accumulate(length for _, length in lengths)
+    last_turn = max((turn for (turn, _), total in zip(lengths, totals) if total <= most_bytes), default=-1)
+    texts = summarise(examples.where(F.col("turn") <= last_turn), ["turn"], text="max(text)")
+    return [bytes(text) for _, text in sorted(texts.collect())]
+
+
 def _pieces(text: bytes) -> list[bytes]:
     count = -(-len(text) // _PIECE_BYTES)
     return [text[len(text) * piece // count : len(text) * (piece + 1) // count] for piece in range(count)]
