@@ -6,7 +6,7 @@ spanning forest of the links that it finds, never the pairs themselves.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ HASH_SEED = 42
 CROWDED_BUCKET = 8192
 
 _TEXT_BYTES = 1 << 19
+_SHINGLES_AT_ONCE = 1 << 16
 _SAMPLED_PER_CROWD = 64
 _FINGERPRINTS_AT_ONCE = 2048
 _ROWS_TO_VERIFY = 200_000
@@ -109,8 +110,12 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np
     counts = np.maximum(words - shingle_words + 1, words > 0)
     firsts = ranges(first_word[:-1], counts)
     lasts = firsts + np.repeat(np.minimum(words, shingle_words) - 1, counts)
-    shingles = [joined[start:end] for start, end in zip(starts[firsts].tolist(), ends[lasts].tolist())]
-    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(shingles)), counts
+    hashes = np.empty(len(firsts), "<u8")
+    for first in range(0, len(firsts), _SHINGLES_AT_ONCE):
+        some = slice(first, first + _SHINGLES_AT_ONCE)
+        bounds = zip(starts[firsts[some]].tolist(), ends[lasts[some]].tolist())
+        hashes[some] = [xxhash.xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in bounds]
+    return hashes, counts
 
 
 def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
