@@ -8,10 +8,13 @@ Decisions find their rows by id and hash of the text, so a repeated id never mix
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.operators.staging import spread
+from ledgersift.operators.staging import input_bytes
 
 ROW_KEY = ["doc_id", "text_hash"]
 
+# Spark gives a scan no more than one task for this many bytes of files.
+_BYTES_PER_TASK = 4 << 20
+
 
 def text_hash() -> Column:
     """The second part of :data:`ROW_KEY`."""
@@ -19,8 +22,13 @@ def text_hash() -> Column:
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """``doc_id`` as a long and ``text`` as UTF-8 bytes, neither of them null, and ``more`` columns."""
-    return spread(_identified(docs, _text_bytes().alias("text"), *more))
+    """``doc_id`` as a long and ``text`` as UTF-8 bytes, neither of them null, and ``more`` columns.
+
+    Files that hold seconds of work, but are too small to give every core a task, are dealt out first.
+    """
+    texts = _identified(docs, _text_bytes().alias("text"), *more)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if 1 <= input_bytes(docs) / _BYTES_PER_TASK < cores else texts
 
 
 def with_decisions(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
