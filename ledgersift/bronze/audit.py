@@ -14,7 +14,7 @@ from ledgersift.functions.sql import identifier, literal
 from ledgersift.operators.frames import empty_table, summarise, union_all
 from ledgersift.operators.joins import lookup
 from ledgersift.operators.ranking import number_rows, running_total
-from ledgersift.operators.staging import stage_if_costly
+from ledgersift.operators.staging import stage
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.landing import csv_files
 from ledgersift.sources.raw import RawFeeds
@@ -41,14 +41,14 @@ def header_drift(files: DataFrame) -> DataFrame:
     declared = " ".join(
         f"WHEN {literal(name)} THEN array({', '.join(map(literal, feed.columns))})" for name, feed in FEEDS.items()
     )
-    headers = stage_if_costly(
+    headers = stage(
         with_header(csv_files(files)).selectExpr("file_name", "feed", "batch_id", f"{column_names('header')} AS names")
     ).selectExpr("*", "struct(batch_id, file_name) AS turn", f"CASE feed {declared} ELSE array() END AS declared")
     undeclared = headers.selectExpr("feed", "turn", "posexplode(array_except(names, declared)) AS (position, name)")
     debuts = summarise(undeclared, ["feed", "name"], debut="min(struct(turn, position))")
     per_file = summarise(debuts, ["feed", "debut.turn.file_name AS file_name"], debuts="count(*)")
     counted = headers.join(per_file, ["feed", "file_name"], "left").fillna({"debuts": 0})
-    counted = running_total(counted, ["feed"], ["turn"], "debuts", "seen")
+    counted = running_total(counted, ["feed"], ["batch_id", "file_name"], "debuts", "seen")
     counted = counted.selectExpr("*", "struct(feed, names, int(seen - debuts) AS additions_known) AS variant")
 
     additions = summarise(debuts, ["feed"], additions="sort_array(collect_list(struct(debut, name))).name")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.concurrency import map_in_parallel
 from ledgersift.functions.sql import identifier, literal, named
 from ledgersift.functions.text import has_personal_data
 from ledgersift.governance.classification import CLASSIFIED, PRIVILEGED_ROLE, REVEALING, classified_columns
@@ -52,11 +53,13 @@ def exposure(tables: Mapping[str, DataFrame], roles: Sequence[str]) -> DataFrame
     row that agrees in all the columns which no role has masked. Only hashes are shuffled for this.
     """
     spark, cell = next(iter(tables.values())).sparkSession, ["feed", "column_name"]
-    cells = union_all(
-        _cells(rows, feed, viewer, [name for name in raw.columns if name not in masks_for(feed, None)])
-        for feed, raw in tables.items()
-        for viewer, rows in enumerate([raw, *(spark.table(view_name(feed, role)) for role in roles)])
-    )
+
+    def cells_of(feed: str) -> DataFrame:
+        unmasked = [name for name in tables[feed].columns if name not in masks_for(feed, None)]
+        shown = [tables[feed], *(spark.table(view_name(feed, role)) for role in roles)]
+        return union_all(_cells(rows, feed, viewer, unmasked) for viewer, rows in enumerate(shown))
+
+    cells = union_all(map_in_parallel(spark, cells_of, tables).values())
     per_role = (
         f"struct({literal(role)} AS role, least(count_if(viewer = 0), count_if(viewer = {viewer})) AS unchanged, "
         f"count_if(viewer = {viewer} AND has_pattern) AS patterns)"

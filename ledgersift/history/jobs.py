@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift.bronze.tables import open_feeds
 from ledgersift.history import changes, repair, versions
 from ledgersift.settings import DEFAULTS, Settings
-from ledgersift.silver.build import derive_silver, snapshot_for
+from ledgersift.silver.build import silver_for
 from ledgersift.sources.snapshot import Snapshot
 from ledgersift.sources.warehouse import Warehouse
 
@@ -61,6 +61,6 @@ def card_owner_repair(spark: SparkSession, source_dir: str, settings: Settings =
 def merchant_risk_as_of(spark: SparkSession, source_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each clean payment the risk rating that was known when it was made, beside today's."""
     feeds = ["transactions", "merchants"]
-    snapshot = snapshot_for(spark, source_dir, feeds)
-    silver = derive_silver(snapshot, settings, feeds, reread=["transactions"])
-    return versions.risk_at_payment_time(silver["transactions"], silver["merchants"], snapshot.raw.rows("merchants"))
+    silver = silver_for(spark, source_dir, settings, feeds, reread=["transactions"])
+    delivered = open_feeds(spark, source_dir).rows("merchants")
+    return versions.risk_at_payment_time(silver["transactions"], silver["merchants"], delivered)

@@ -10,6 +10,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from ledgersift.concurrency import map_in_parallel
 from ledgersift.sources.warehouse import Warehouse
 
 
@@ -29,8 +30,7 @@ class ViewDefinition(NamedTuple):
 def deploy(warehouse: Warehouse, definitions: Iterable[ViewDefinition]) -> None:
     """Create the views in this session, and store them in place of all earlier ones of their kinds."""
     definitions = list(definitions)
-    for view in definitions:
-        warehouse.spark.sql(view.statement)
+    _create(warehouse.spark, definitions)
     schema = pa.schema((field, pa.string()) for field in ViewDefinition._fields if field != "kind")
     for kind in {view.kind for view in definitions}:
         own = pa.Table.from_pylist([view._asdict() for view in definitions if view.kind == kind], schema)
@@ -44,6 +44,9 @@ def attach(spark: SparkSession, warehouse_dir: str, roles: Collection[str] = ())
     """
     stored = [ViewDefinition(**row.asDict()) for row in Warehouse(spark, warehouse_dir).read("views").collect()]
     offered = [view for view in stored if view.role is None or view.role in roles]
-    for view in offered:
-        spark.sql(view.statement)
+    _create(spark, offered)
     return offered
+
+
+def _create(spark: SparkSession, views: Iterable[ViewDefinition]) -> None:
+    map_in_parallel(spark, spark.sql, (view.statement for view in views))
