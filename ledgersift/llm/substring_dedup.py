@@ -42,7 +42,7 @@ _SHARED, _CROWDED = 1, 2
 
 # The lanes of a batch take as many steps as the longest, so anchors with more passages are cut finer.
 _PASSAGES_PER_LANE = 12
-_BYTES_TO_SORT = 1 << 19
+_BYTES_TO_SORT = 1 << 17
 _PASSAGES_TO_SEND = 1 << 18
 
 
@@ -89,7 +89,7 @@ class _Steps:
     crowd: int
 
     def report_anchors(self, rows: pa.Table) -> pa.Table:
-        """Tell each bucket how many of the block's documents have each of its anchors."""
+        """Tell each bucket how many of the block's documents have its anchors. Counts above one may run high."""
         _, data, offsets = _in_order(rows)
         cuts, keys = self._by_anchor(data, offsets)
         keys = keys[changes(keys, cuts.row)]
@@ -146,7 +146,7 @@ class _Steps:
         """The passages in the order of their keys, which hold the bucket above 32 bits of the anchor."""
         cuts = self.cutter.cut(data, offsets)
         keys = (self._bucket_of(cuts.anchor) << 32 | cuts.anchor & 0xFFFFFFFF).astype(np.int64)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         return cuts.only(order), keys[order]
 
 
