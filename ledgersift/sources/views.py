@@ -27,14 +27,16 @@ class ViewDefinition(NamedTuple):
     role: str | None = None
 
 
+_TABLE = "views"
+_SCHEMA = ", ".join(f"{field} STRING" for field in ViewDefinition._fields)
+
+
 def deploy(warehouse: Warehouse, definitions: Iterable[ViewDefinition]) -> None:
-    """Create the views in this session, and store them in place of all earlier ones of their kinds."""
+    """Create the views in this session, and store them in place of the earlier ones of their kind and role."""
     definitions = list(definitions)
     _create(warehouse.spark, definitions)
-    schema = pa.schema((field, pa.string()) for field in ViewDefinition._fields if field != "kind")
-    for kind in {view.kind for view in definitions}:
-        own = pa.Table.from_pylist([view._asdict() for view in definitions if view.kind == kind], schema)
-        warehouse.write(f"views/kind={kind}", warehouse.spark.createDataFrame(own).coalesce(1))
+    rows = warehouse.spark.createDataFrame(pa.table(list(zip(*definitions)), names=ViewDefinition._fields), _SCHEMA)
+    warehouse.write_partitions(_TABLE, rows.coalesce(1), ["kind", "role"])
 
 
 def attach(spark: SparkSession, warehouse_dir: str, roles: Collection[str] = ()) -> list[ViewDefinition]:
@@ -42,8 +44,8 @@ def attach(spark: SparkSession, warehouse_dir: str, roles: Collection[str] = ())
 
     This runs the stored SQL, so attach only a warehouse whose writers you trust.
     """
-    stored = [ViewDefinition(**row.asDict()) for row in Warehouse(spark, warehouse_dir).read("views").collect()]
-    offered = [view for view in stored if view.role is None or view.role in roles]
+    stored = Warehouse(spark, warehouse_dir).read(_TABLE, _SCHEMA).collect()
+    offered = [ViewDefinition(**view.asDict()) for view in stored if view.role is None or view.role in roles]
     _create(spark, offered)
     return offered
 
