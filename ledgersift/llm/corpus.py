@@ -5,7 +5,7 @@ A row without a ``doc_id`` takes no part, since no result could refer to it. A n
 Decisions find their rows by id and hash of the text, so a repeated id never mixes up two texts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgersift.operators.staging import input_bytes
@@ -14,6 +14,7 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 # Spark gives a scan no more than one task for this many bytes of files.
 _BYTES_PER_TASK = 4 << 20
+_TASKS_WITHOUT_TUNING = 4096
 
 
 def text_hash() -> Column:
@@ -51,6 +52,15 @@ def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return chosen.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
 
 
+def in_parts(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group rows by an int column that numbers ``parts`` of similar size.
+
+    Hashing would give some tasks several parts and others none, so the parts are dealt out in turn.
+    """
+    most_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _TASKS_WITHOUT_TUNING)
+    return rows.repartitionById(max(1, min(parts, most_tasks)), part).groupBy(part)
+
+
 def _identified(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), *columns)
 

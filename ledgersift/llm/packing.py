@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import binary_column, changes, flat_bytes, in_portions, offsets_of, runs, scramble
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings
-from ledgersift.llm.corpus import texts_of
+from ledgersift.llm.corpus import in_parts, texts_of
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.staging import stage
@@ -86,7 +86,7 @@ def pack_by_retrieval(
             }
         )
 
-    return _in_shards(tokenized, routes, shard_tokens).groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    return _in_shards(tokenized, routes, shard_tokens).applyInArrow(pack_shard, _PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -133,14 +133,16 @@ def _document_frequencies(tokenized: DataFrame, vocabulary: Vocabulary) -> np.nd
     return np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), size)
 
 
-def _in_shards(tokenized: DataFrame, routes: pa.Table, shard_tokens: int) -> DataFrame:
+def _in_shards(tokenized: DataFrame, routes: pa.Table, shard_tokens: int) -> GroupedData:
     """Lay the routes end to end, put each document at a hashed place within its own, and cut shards."""
     bounds = offsets_of(routes["load"].to_numpy())
-    bounds = bounds * (-(-bounds[-1] // shard_tokens) / max(bounds[-1], 1))
+    shards = -(-int(bounds[-1]) // shard_tokens)
+    bounds = bounds * (shards / max(bounds[-1], 1))
     layout = pa.table({"route": routes["route"], "first_shard": bounds[:-1], "shards": np.diff(bounds)})
     placed = tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(layout)), "route")
     within_route = "shiftrightunsigned(xxhash64(doc_id), 32) / pow(2, 32)"
-    return placed.selectExpr(f"floor(first_shard + shards * {within_route}) AS shard", "doc_id", "ids")
+    shard = f"int(floor(first_shard + shards * {within_route})) AS shard"
+    return in_parts(placed.selectExpr(shard, "doc_id", "ids"), "shard", shards)
 
 
 def _retrieval_order(

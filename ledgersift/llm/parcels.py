@@ -7,6 +7,7 @@ Every stop on the way holds about as much as one part, and sends to a bounded nu
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -17,8 +18,9 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from ledgersift.llm.arrays import changes, offsets_of, runs
+from ledgersift.llm.corpus import in_parts
 
-PARCEL = "stop long, kind string, payload binary"
+PARCEL = "stop int, kind string, payload binary"
 FAN_OUT = 512
 
 _ADDRESS = np.dtype([("sender", "<u4"), ("receiver", "<u4")])
@@ -46,16 +48,15 @@ class Post:
         """How many shuffles a record goes through."""
         return next(hops for hops in count(1) if max(self.fan_out, 2) ** hops >= self.parts)
 
+    @property
+    def radix(self) -> int:
+        """To how many others a stop sends."""
+        return next(radix for radix in count(1) if radix**self.hops >= self.parts)
+
     def send(self, kind: str, records: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
         """The parcels that take each record on its way to its receiver."""
         return self._pack(kind, Delivery(records, np.full(len(records), sender), receivers), hop=1)
 
-    def deliver(self, parcels: DataFrame) -> GroupedData:
-        """Sent parcels, grouped by their receivers."""
-        for hop in range(2, self.hops + 1):
-            parcels = self._relay(parcels, hop)
-        return parcels.groupBy("stop")
-
     def receive(self, kind: str, parcels: pa.Table) -> Delivery:
         """The records of one kind in some parcels."""
         record, payloads = self.kinds[kind], parcels["payload"].filter(pc.equal(parcels["kind"], kind)).to_pylist()
@@ -69,16 +70,14 @@ class Post:
                 position += field.nbytes
         return Delivery(records, addresses["sender"], addresses["receiver"])
 
-    def _relay(self, parcels: DataFrame, hop: int) -> DataFrame:
-        def pass_on(held: pa.Table) -> pa.Table:
-            return pa.concat_tables(self._pack(kind, self.receive(kind, held), hop) for kind in self.kinds)
-
-        return parcels.groupBy("stop").applyInArrow(pass_on, PARCEL)
+    def pass_on(self, parcels: pa.Table, hop: int) -> pa.Table:
+        """Repack what has reached a stop for the next hop."""
+        return pa.concat_tables(self._pack(kind, self.receive(kind, parcels), hop) for kind in self.kinds)
 
     def _pack(self, kind: str, delivery: Delivery, hop: int) -> pa.Table:
         addresses = np.empty(len(delivery.records), _ADDRESS)
         addresses["sender"], addresses["receiver"] = delivery.senders, delivery.receivers
-        settled = next(radix for radix in count(1) if radix**self.hops >= self.parts) ** hop
+        settled = self.radix**hop
         stops = addresses["sender"] // settled * settled + addresses["receiver"] % settled
         order = np.argsort(stops, kind="stable")
         firsts, counts = runs(changes(stops[order]))
@@ -89,9 +88,18 @@ class Post:
             # Each field is a block of its own, which gets its own entropy code.
             blocks = [stream.compress(field.tobytes()) + stream.flush(_END_OF_BLOCK) for field in fields]
             payloads.append(b"".join([*blocks, stream.flush()]))
-        columns = [stops[order[firsts]].astype(np.int64), pa.repeat(kind, len(firsts)), pa.array(payloads, pa.binary())]
+        columns = [stops[order[firsts]].astype(np.int32), pa.repeat(kind, len(firsts)), pa.array(payloads, pa.binary())]
         return pa.table(columns, names=["stop", "kind", "payload"])
 
 
+def deliver(post: Post, parcels: DataFrame) -> GroupedData:
+    """Sent parcels, taken through all hops and grouped by their receivers."""
+
+    def relay(sent: DataFrame, hop: int) -> DataFrame:
+        return in_parts(sent, "stop", post.parts).applyInArrow(lambda held: post.pass_on(held, hop), PARCEL)
+
+    return in_parts(reduce(relay, range(2, post.hops + 1), parcels), "stop", post.parts)
+
+
 def _fields(*arrays: np.ndarray) -> list[np.ndarray]:
     return [array[name] for array in arrays for name in array.dtype.names]

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import binary_column, changes, flat_bytes, offsets_of, portions, ranges, runs
-from ledgersift.llm.corpus import texts_of
-from ledgersift.llm.parcels import FAN_OUT, PARCEL, Post
+from ledgersift.llm.corpus import in_parts, texts_of
+from ledgersift.llm.parcels import FAN_OUT, PARCEL, Post, deliver
 from ledgersift.llm.passages import Cuts, Cutter, bytes_of
 from ledgersift.llm.suffix_array import suffix_arrays
 
@@ -71,12 +71,12 @@ def remove_repeated_strings(
 
     def blocks() -> GroupedData:
         # All three uses have the same plan, so Spark shuffles the texts once.
-        return texts_of(docs).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).groupBy("block")
+        return in_parts(texts_of(docs).withColumn("block", F.pmod(F.hash("doc_id"), F.lit(parts))), "block", parts)
 
-    reports = post.deliver(blocks().applyInArrow(lambda rows: steps.report_anchors(rows), PARCEL))
-    answers = post.deliver(reports.applyInArrow(lambda parcels: steps.answer(parcels), PARCEL))
+    reports = deliver(post, blocks().applyInArrow(lambda rows: steps.report_anchors(rows), PARCEL))
+    answers = deliver(post, reports.applyInArrow(lambda parcels: steps.answer(parcels), PARCEL))
     passages = blocks().cogroup(answers).applyInArrow(lambda rows, parcels: steps.send_passages(rows, parcels), PARCEL)
-    spans = post.deliver(post.deliver(passages).applyInArrow(lambda parcels: steps.find_spans(parcels), PARCEL))
+    spans = deliver(post, deliver(post, passages).applyInArrow(lambda parcels: steps.find_spans(parcels), PARCEL))
     return blocks().cogroup(spans).applyInArrow(lambda rows, got: _cut_out(rows, post.receive("span", got)[0]), _RESULT)
 
 
