@@ -5,7 +5,7 @@ numbered in some radix, and a record travels in hops that each set one more digi
 Every stop on the way holds about as much as one part, and sends to a bounded number of others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
@@ -55,7 +55,7 @@ class Post:
 
     def send(self, kind: str, records: np.ndarray, sender: int, receivers: np.ndarray) -> pa.Table:
         """The parcels that take each record on its way to its receiver."""
-        return self._pack(kind, Delivery(records, np.full(len(records), sender), receivers), hop=1)
+        return self.pack(kind, Delivery(records, np.full(len(records), sender), receivers), hop=1)
 
     def receive(self, kind: str, parcels: pa.Table) -> Delivery:
         """The records of one kind in some parcels."""
@@ -72,9 +72,10 @@ class Post:
 
     def pass_on(self, parcels: pa.Table, hop: int) -> pa.Table:
         """Repack what has reached a stop for the next hop."""
-        return pa.concat_tables(self._pack(kind, self.receive(kind, parcels), hop) for kind in self.kinds)
+        return pa.concat_tables(self.pack(kind, self.receive(kind, parcels), hop) for kind in self.kinds)
 
-    def _pack(self, kind: str, delivery: Delivery, hop: int) -> pa.Table:
+    def pack(self, kind: str, delivery: Delivery, hop: int) -> pa.Table:
+        """The parcels for one hop of addressed records. Hops count from 1."""
         addresses = np.empty(len(delivery.records), _ADDRESS)
         addresses["sender"], addresses["receiver"] = delivery.senders, delivery.receivers
         settled = self.radix**hop
@@ -92,11 +93,17 @@ class Post:
         return pa.table(columns, names=["stop", "kind", "payload"])
 
 
-def deliver(post: Post, parcels: DataFrame) -> GroupedData:
-    """Sent parcels, taken through all hops and grouped by their receivers."""
+def deliver(
+    post: Post, parcels: DataFrame, pass_on: Callable[[pa.Table, int], pa.Table] | None = None
+) -> GroupedData:
+    """Sent parcels, taken through all hops and grouped by their receivers.
+
+    ``pass_on`` stands in for :meth:`Post.pass_on`, to combine records at the stops on their way.
+    """
+    pass_on = pass_on or post.pass_on
 
     def relay(sent: DataFrame, hop: int) -> DataFrame:
-        return in_parts(sent, "stop", post.parts).applyInArrow(lambda held: post.pass_on(held, hop), PARCEL)
+        return in_parts(sent, "stop", post.parts).applyInArrow(lambda held: pass_on(held, hop), PARCEL)
 
     return in_parts(reduce(relay, range(2, post.hops + 1), parcels), "stop", post.parts)
 

@@ -12,7 +12,7 @@ the two exchange parcels in turn:
 3. Blocks cut the spans out.
 
 Hashes only route passages; what is removed has been compared byte by byte. Identical passages are
-merged before they are sent, and again before they are sorted, so copies make no hot spot.
+merged before every shuffle, and again before they are sorted, so copies make no hot spot.
 """
 
 from collections.abc import Iterator
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.llm.arrays import binary_column, changes, flat_bytes, offsets_of, portions, ranges, runs
 from ledgersift.llm.corpus import in_parts, texts_of
-from ledgersift.llm.parcels import FAN_OUT, PARCEL, Post, deliver
+from ledgersift.llm.parcels import FAN_OUT, PARCEL, Delivery, Post, deliver
 from ledgersift.llm.passages import Cuts, Cutter, bytes_of
 from ledgersift.llm.suffix_array import suffix_arrays
 
@@ -76,7 +76,8 @@ def remove_repeated_strings(
     reports = deliver(post, blocks().applyInArrow(lambda rows: steps.report_anchors(rows), PARCEL))
     answers = deliver(post, reports.applyInArrow(lambda parcels: steps.answer(parcels), PARCEL))
     passages = blocks().cogroup(answers).applyInArrow(lambda rows, parcels: steps.send_passages(rows, parcels), PARCEL)
-    spans = deliver(post, deliver(post, passages).applyInArrow(lambda parcels: steps.find_spans(parcels), PARCEL))
+    buckets = deliver(post, passages, steps.relay_passages)
+    spans = deliver(post, buckets.applyInArrow(lambda parcels: steps.find_spans(parcels), PARCEL))
     return blocks().cogroup(spans).applyInArrow(lambda rows, got: _cut_out(rows, post.receive("span", got)[0]), _RESULT)
 
 
@@ -121,11 +122,8 @@ class _Steps:
                 yield passages, keys[some] >> 32
 
         def send(passages: np.ndarray, receivers: np.ndarray) -> pa.Table:
-            number, first = _distinct(passages)
-            is_copy = passages["doc_id"] > passages["doc_id"][first][number]
-            settled = _spans_of(passages[is_copy])
-            sent = self.post.send("passage", passages[~is_copy], block, receivers[~is_copy])
-            return pa.concat_tables([sent, self.post.send("span", settled, block, settled["block"])])
+            outgoing = Delivery(passages, passages["block"], receivers)
+            return self._without_copies(outgoing, np.zeros(0, _SPAN), block, hop=1)
 
         sent = [send(*each) for each in passages_of(_SHARED, _PASSAGES_TO_SEND)]
         for passages, _ in passages_of(_CROWDED, _PASSAGES_TO_SEND // self.cutter.choices):
@@ -133,12 +131,27 @@ class _Steps:
             sent.append(send(windows, self._bucket_of(anchors)))
         return pa.concat_tables(sent)
 
+    def relay_passages(self, parcels: pa.Table, hop: int) -> pa.Table:
+        """Pass on what has reached a stop between blocks and buckets, and settle the copies that meet here."""
+        passing, settled = (self.post.receive(kind, parcels) for kind in ("passage", "span"))
+        return self._without_copies(passing, settled.records, parcels["stop"][0].as_py(), hop)
+
     def find_spans(self, parcels: pa.Table) -> pa.Table:
-        """The spans that the bucket's passages lose, and those that the block of this number has settled."""
+        """The spans that the bucket's passages lose, and those that were settled at this stop before."""
         passages, settled = (self.post.receive(kind, parcels).records for kind in ("passage", "span"))
         spans = np.concatenate([settled, *_repeated_spans(passages, self.cutter)])
         return self.post.send("span", spans, parcels["stop"][0].as_py(), spans["block"])
 
+    def _without_copies(self, passing: Delivery, settled: np.ndarray, stop: int, hop: int) -> pa.Table:
+        """A passage that an earlier document sends too is lost whole. Its span waits at this stop for the others."""
+        passages = passing.records
+        number, first = _distinct(passages)
+        is_copy = passages["doc_id"] > passages["doc_id"][first][number]
+        spans = np.concatenate([settled, _spans_of(passages[is_copy])])
+        here = np.full(len(spans), stop)
+        onward = self.post.pack("passage", Delivery(*(column[~is_copy] for column in passing)), hop)
+        return pa.concat_tables([onward, self.post.pack("span", Delivery(spans, here, here), hop)])
+
     def _bucket_of(self, anchors: np.ndarray) -> np.ndarray:
         return (anchors >> 32) % self.post.parts
 
