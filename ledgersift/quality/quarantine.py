@@ -61,7 +61,11 @@ class Quarantine:
     def replace_raw_runs(self, batches: Iterable[int], findings: DataFrame) -> None:
         """Make ``findings`` the only rows of the raw runs of many batches, in one write for all of them."""
         runs, partition = set(map(raw_run_name, batches)), ["run_id", "source_table"]
-        with staged(self._records(findings, f"concat({run_id('batch_id')}, '-DQ') AS run_id")) as records:
+        records = self._records(findings, f"concat({run_id('batch_id')}, '-DQ') AS run_id")
+        if not self._warehouse.exists(TABLE):
+            self._warehouse.write_partitions(TABLE, records, partition)
+            return
+        with staged(records) as records:
             emptied = self.read().where(one_of("run_id", runs)).select(*partition).subtract(records.select(*partition))
             for run, feed in emptied.collect():
                 self.replace_feed(run, feed, findings.limit(0))

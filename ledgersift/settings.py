@@ -6,7 +6,7 @@ from datetime import date
 
 @dataclass(frozen=True)
 class Settings:
-    """What a run is judged against and where it writes.
+    """What a run is judged against and where it writes. Stored layers are read as they were built.
 
     Attributes:
         run_date: The last day that the snapshot covers. Every rule about the future, expiry,
