@@ -21,7 +21,8 @@ from ledgersift.llm.arrays import changes, offsets_of, runs
 from ledgersift.llm.corpus import in_parts
 
 PARCEL = "stop int, kind string, payload binary"
-FAN_OUT = 512
+# Up to this many receivers, the overhead of small parcels takes less space than another hop would.
+FAN_OUT = 8192
 
 _ADDRESS = np.dtype([("sender", "<u4"), ("receiver", "<u4")])
 _END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
