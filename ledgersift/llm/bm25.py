@@ -1,14 +1,21 @@
 """One shard of a BM25 inverted index (Robertson and Zaragoza, 2009) whose terms are token ids."""
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from ledgersift.llm.arrays import changes, offsets_of, ranges, runs
+from ledgersift.llm.arrays import changes, offsets_of, portions, ranges, runs
 
 # The usual BM25 parameters: how soon a term's frequency saturates, and how much length counts.
 K1, B = 1.2, 0.75
 
+# A term that more than this share of all pairs of query and document have is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 400
+_DENSE_CELLS = 1 << 24
+_SCORES_AT_ONCE = 1 << 19
+_POSTINGS_AT_ONCE = 1 << 20
+
 
 @dataclass(frozen=True)
 class CorpusStatistics:
@@ -23,6 +30,12 @@ class CorpusStatistics:
         idf = np.log1p((documents - documents_with_term + 0.5) / (documents_with_term + 0.5))
         return cls(idf.astype(np.float32), tokens / max(documents, 1))
 
+    def query_of(self, ids: np.ndarray, query_terms: int) -> np.ndarray:
+        """The terms that weigh most in a document."""
+        terms, frequencies = np.unique(ids.astype(np.int32), return_counts=True)
+        weights = self.idf[terms] * frequencies / (frequencies + K1 * (1 - B + B * len(ids) / self.mean_length))
+        return terms[np.argsort(-weights, kind="stable")[:query_terms]]
+
 
 def postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Term, document and frequency for each term of each document, ordered by term."""
@@ -39,20 +52,49 @@ class ShardIndex:
     """The posting lists of some documents, given as their ids in one array and the offsets in it."""
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._ids, self._offsets, self._idf = ids, offsets, corpus.idf
+        self._ids, self._offsets, self._corpus = ids, offsets, corpus
         terms, self._documents, frequencies = postings(ids, offsets)
-        self._damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
-        self._impacts = self._weigh(terms, self._documents, frequencies)
+        damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
+        impacts = corpus.idf[terms] * (K1 + 1) * frequencies / (frequencies + damping[self._documents])
+        self._impacts = impacts.astype(np.float32)
         self._list_lengths = np.bincount(terms, minlength=len(corpus.idf))
         self._list_starts = offsets_of(self._list_lengths)
 
     def scores_like(self, document: int, query_terms: int) -> np.ndarray:
         """Every document's score for the query made of the terms that weigh most in one of them."""
         own = self._ids[self._offsets[document] : self._offsets[document + 1]]
-        terms, frequencies = np.unique(own.astype(np.uint32), return_counts=True)
-        query = terms[np.argsort(-self._weigh(terms, document, frequencies), kind="stable")[:query_terms]]
-        found = ranges(self._list_starts[query], self._list_lengths[query])
-        return np.bincount(self._documents[found], self._impacts[found], len(self._damping))
+        return next(self.scores([self._corpus.query_of(own, query_terms)]))[1][0]
+
+    def scores(self, queries: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+        """Slices of the queries, which list distinct terms, with a row of all documents' scores for each query.
+
+        Common terms are summed by a matrix product, and all others along their posting lists.
+        """
+        documents, sizes = len(self._offsets) - 1, np.array([len(query) for query in queries])
+        asked, bounds = np.concatenate(queries), offsets_of(sizes)
+        askers = np.bincount(asked, minlength=len(self._list_lengths))
+        pairs = askers * self._list_lengths
+        common = np.flatnonzero((askers > 1) & (pairs > _DENSE_SHARE * len(queries) * documents))
+        common = common[np.argsort(-pairs[common], kind="stable")[: _DENSE_CELLS // documents]]
+        column = np.full(len(pairs), len(common))
+        column[common] = np.arange(len(common))
+        weights = np.zeros((len(common), documents), np.float32)
+        self._add(weights, column[common], common)
+
+        step = max(1, _SCORES_AT_ONCE // max(documents, len(common)))
+        for first in range(0, len(queries), step):
+            some = slice(first, min(first + step, len(queries)))
+            terms, rows = asked[bounds[first] : bounds[some.stop]], np.repeat(np.arange(some.stop - first), sizes[some])
+            has, columns = np.zeros((some.stop - first, len(common) + 1), np.float32), column[terms]
+            has[rows, columns] = 1
+            scores, rare = has[:, :-1] @ weights, columns == len(common)
+            self._add(scores, rows[rare], terms[rare])
+            yield some, scores
 
-    def _weigh(self, terms: np.ndarray, documents: np.ndarray | int, frequencies: np.ndarray) -> np.ndarray:
-        return self._idf[terms] * (K1 + 1) * frequencies / (frequencies + self._damping[documents])
+    def _add(self, scores: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+        """Add the posting list of each term to its row of the scores."""
+        lengths = self._list_lengths[terms]
+        for some in portions(lengths, _POSTINGS_AT_ONCE):
+            found = ranges(self._list_starts[terms[some]], lengths[some])
+            cells = np.repeat(rows[some] * scores.shape[1], lengths[some]) + self._documents[found]
+            np.add.at(scores.reshape(-1), cells, self._impacts[found])

@@ -1,24 +1,27 @@
 """Pack documents into training sequences so that related ones share a window.
 
-A seed document opens a window, and its best unused BM25 neighbours fill it (after Staniszewski et
-al., "Structured Packing in LLM Training Improves Long Context Utilization", 2023). The document that
-overflows is cut, and its rest seeds the next window, so only the last sequence of a shard is short.
-
-The index is sharded by document, and scores by the statistics of the whole corpus. Documents are
-laid out by a MinHash of their terms before the shards are cut, so those that share rare terms tend
-to meet. Shards have a fixed size, and a MinHash value with many documents just spans many of them.
+A seed document opens a window, and its best unused BM25 neighbours in the whole corpus fill it (after
+Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization", 2023).
+The document that overflows is cut, and its rest seeds the next window of the same *chain*.
+
+Many chains grow side by side, so that one pass over the shards serves many seeds. A seed whose hits
+were all taken by others asks again, so each neighbour is the best that was unused when it was placed.
+Once no document is left, the chains' open windows are laid end to end, and only the last sequence is
+short. Work grows with seeds times documents, and the chains' bookkeeping takes 21 bytes per document.
 """
 
+from bisect import bisect
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.arrays import binary_column, changes, flat_bytes, in_portions, offsets_of, runs, scramble
-from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings
+from ledgersift.llm.arrays import binary_column, changes, flat_bytes, offsets_of, ranges, runs
 from ledgersift.llm.corpus import in_parts, texts_of
+from ledgersift.llm.retrieval import SHARD, CorpusSearch, Layout, Neighbours
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.staging import stage
@@ -26,11 +29,14 @@ from ledgersift.operators.staging import stage
 SHARD_TOKENS = 1 << 21
 QUERY_TERMS = 32
 
-# A route is two MinHashes of this many bits, which bounds the table of routes at about a million rows.
-_ROUTE_BITS = 10
+# Shards are counted before the texts are tokenized, from this estimate.
+_BYTES_PER_TOKEN = 3
 # A document takes at least this fraction of a shard, which bounds the number in one.
 _MOST_DOCUMENTS = 1 << 14
-_ID_BYTES = 1 << 18
+# Longer chains leave fewer open windows at the end, and take more passes.
+_WINDOWS_PER_CHAIN = 8
+_SEEDS_PER_PASS = 1 << 12
+_HITS_PER_PASS = 1 << 19
 _PIECES = (
     "sequence_id long, offset long, doc_id long, copy long, start long, length long, doc_tokens long, ids binary"
 )
@@ -47,7 +53,7 @@ def pack_by_retrieval(
 
     A piece stands at ``offset`` in the sequence ``sequence_id``, which has no gaps and at most
     ``window`` tokens. It holds ``length`` of the ``doc_tokens`` of ``doc_id`` from ``start`` on, as
-    ``ids`` in little-endian 32-bit numbers. Ties go to the smaller id, so reruns agree.
+    ``ids`` in little-endian 32-bit numbers. Ties go by shard and then id, so reruns agree.
 
     A null or empty text is just the end id, and a long one spans as many sequences as it needs.
     Repeated rows are all packed, numbered by ``copy`` from 0, and share a window only if nothing
@@ -55,38 +61,16 @@ def pack_by_retrieval(
     """
     if window < 1:
         raise ValueError("A window must hold at least one token.")
-    tokenized = stage(_tokenize(docs, vocabulary))
-    load = f"greatest(doc_tokens, {shard_tokens // _MOST_DOCUMENTS})"
-    routes = summarise(tokenized, ["route"], load=f"sum({load})", tokens="sum(doc_tokens)", documents="count(*)")
-    routes = routes.toArrow().sort_by("route")
-    documents, tokens = (int(routes[name].to_numpy().sum()) for name in ("documents", "tokens"))
-    corpus = CorpusStatistics.of(_document_frequencies(tokenized, vocabulary), documents, tokens)
-    id_type = vocabulary.id_type
-
-    def pack_shard(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        doc_ids, (ids, offsets) = rows["doc_id"].to_numpy(), _flat_ids(rows["ids"], id_type)
-        lengths = np.diff(offsets)
-        order = _retrieval_order(ShardIndex(ids, offsets, corpus), doc_ids, lengths, window, query_terms)
-        firsts, repeats = runs(changes(doc_ids))
-        copies = np.arange(len(doc_ids)) - np.repeat(firsts, repeats)
-        ids, offsets = _flat_ids(rows["ids"].take(order), id_type)
-        cuts = np.union1d(offsets, np.arange(0, len(ids), window))
-        place = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        return pa.table(
-            {
-                "sequence_id": (key[0].as_py() << 32) + cuts[:-1] // window,
-                "offset": cuts[:-1] % window,
-                "doc_id": doc_ids[order[place]],
-                "copy": copies[order[place]],
-                "start": cuts[:-1] - offsets[place],
-                "length": np.diff(cuts),
-                "doc_tokens": lengths[order[place]],
-                "ids": binary_column(ids.astype("<u4"), cuts),
-            }
-        )
-
-    return _in_shards(tokenized, routes, shard_tokens).applyInArrow(pack_shard, _PIECES)
+    load = f"sum(greatest(length(text) div {_BYTES_PER_TOKEN}, {shard_tokens // _MOST_DOCUMENTS}) + 1)"
+    count = -(-(texts_of(docs).selectExpr(load).first()[0] or 0) // shard_tokens)
+    if not count:
+        return docs.sparkSession.createDataFrame([], _PIECES)
+    shards = stage(_in_shards(_tokenize(docs, vocabulary), count))
+    search = CorpusSearch(shards, count, vocabulary)
+    side_by_side = int(search.lengths.sum()) // (window * _WINDOWS_PER_CHAIN) if count > 1 else 1
+    chains = _Chains(search, window, max(1, min(side_by_side, len(search.lengths) // _WINDOWS_PER_CHAIN)))
+    chains.grow(query_terms)
+    return _pieces(shards, search.layout, chains, window, -(-shard_tokens // window))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -98,68 +82,118 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def _tokenize(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shuffles = scramble(np.arange(1, 2 * vocabulary.size + 1, dtype=np.uint64)).reshape(2, -1).argsort()
-        shuffles[:, vocabulary.end_id] = vocabulary.size
-        shuffles = shuffles.astype(np.int32)
         for batch in batches:
             for rows, ids, offsets in vocabulary.encode(batch["text"]):
-                high, low = (np.minimum.reduceat(each.take(ids), offsets[:-1]) % 2**_ROUTE_BITS for each in shuffles)
                 yield pa.record_batch(
-                    [batch["doc_id"][rows], high << _ROUTE_BITS | low, np.diff(offsets), binary_column(ids, offsets)],
-                    names=["doc_id", "route", "doc_tokens", "ids"],
+                    [batch["doc_id"][rows], np.diff(offsets).astype(np.int32), binary_column(ids, offsets)],
+                    names=["doc_id", "doc_tokens", "ids"],
                 )
 
     readable = docs.select("doc_id", F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
-    return texts_of(readable).mapInArrow(tokenize, "doc_id long, route int, doc_tokens long, ids binary")
-
-
-def _flat_ids(column: pa.Array | pa.ChunkedArray, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = flat_bytes(column)
-    return data.view(id_type), offsets // id_type.itemsize
-
-
-def _document_frequencies(tokenized: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """For each id of the vocabulary, the number of documents that have it."""
-    size, id_type = vocabulary.size, vocabulary.id_type
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in in_portions(batches, "ids", _ID_BYTES):
-            counts += np.bincount(postings(*_flat_ids(batch["ids"], id_type))[0], minlength=size)
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], names=["term", "documents"])
-
-    per_task = tokenized.select("ids").mapInArrow(count, "term long, documents long")
-    totals = summarise(per_task, ["term"], documents="sum(documents)").toArrow()
-    return np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), size)
-
-
-def _in_shards(tokenized: DataFrame, routes: pa.Table, shard_tokens: int) -> GroupedData:
-    """Lay the routes end to end, put each document at a hashed place within its own, and cut shards."""
-    bounds = offsets_of(routes["load"].to_numpy())
-    shards = -(-int(bounds[-1]) // shard_tokens)
-    bounds = bounds * (shards / max(bounds[-1], 1))
-    layout = pa.table({"route": routes["route"], "first_shard": bounds[:-1], "shards": np.diff(bounds)})
-    placed = tokenized.join(F.broadcast(tokenized.sparkSession.createDataFrame(layout)), "route")
-    within_route = "shiftrightunsigned(xxhash64(doc_id), 32) / pow(2, 32)"
-    shard = f"int(floor(first_shard + shards * {within_route})) AS shard"
-    return in_parts(placed.selectExpr(shard, "doc_id", "ids"), "shard", shards)
-
-
-def _retrieval_order(
-    index: ShardIndex, doc_ids: np.ndarray, lengths: np.ndarray, window: int, query_terms: int
-) -> np.ndarray:
-    """The order in which a shard's documents, which are sorted by id, fill its windows."""
-    first_copy, end_of_copies = (np.searchsorted(doc_ids, doc_ids, side).tolist() for side in ("left", "right"))
-    lengths, used = lengths.tolist(), np.zeros(len(doc_ids), bool)
-    order, document, room = [], 0, 0
-    for _ in lengths:
-        order.append(document)
-        used[document] = True
-        room -= lengths[document]
-        if room < 0:
-            room %= window
-            scores = np.where(used, -np.inf, index.scores_like(document, query_terms))
-        copies = slice(first_copy[document], end_of_copies[document])
-        scores[copies] = np.where(used[copies], -np.inf, -1.0)
-        document = int(scores.argmax())
-    return np.array(order)
+    return texts_of(readable).mapInArrow(tokenize, "doc_id long, doc_tokens int, ids binary")
+
+
+def _in_shards(tokenized: DataFrame, count: int) -> DataFrame:
+    """Deal the documents out by a hash of their id, and make one row of each shard."""
+
+    def gather(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+        doc_ids, (data, _) = rows["doc_id"].to_numpy(), flat_bytes(rows["ids"])
+        firsts, repeats = runs(changes(doc_ids))
+        return pa.table(
+            {
+                "shard": rows["shard"][:1],
+                "doc_ids": [doc_ids],
+                "copies": [(np.arange(len(doc_ids)) - np.repeat(firsts, repeats)).astype(np.int32)],
+                "lengths": [rows["doc_tokens"].to_numpy()],
+                "ids": binary_column(data, np.array([0, len(data)])),
+            }
+        )
+
+    placed = tokenized.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(count)))
+    return in_parts(placed, "shard", count).applyInArrow(gather, SHARD)
+
+
+class _Chains:
+    """Documents laid end to end in chains: each one's ``chain`` and ``position``, and the chains' ``sizes``."""
+
+    def __init__(self, search: CorpusSearch, window: int, count: int):
+        documents, count = len(search.lengths), min(count, _SEEDS_PER_PASS)
+        self._search, self._window, self._used = search, window, np.zeros(documents, bool)
+        self.chain, self.position = np.zeros(documents, np.int32), np.zeros(documents, np.int64)
+        self.sizes, self._seeds, self._in_window = [0] * count, [0] * count, [set() for _ in range(count)]
+        for chain in range(count):
+            self._place(chain, chain * documents // count)
+
+    def grow(self, query_terms: int) -> None:
+        """Fill windows until every document is placed."""
+        waiting, at_once = deque(range(len(self.sizes))), len(self.sizes)
+        while not self._used.all():
+            asking = [waiting.popleft() for _ in range(at_once)]
+            seeds, held = ([each[chain] for chain in asking] for each in (self._seeds, self._in_window))
+            found = self._search.neighbours(seeds, held, self._used, max(1, _HITS_PER_PASS // at_once), query_terms)
+            filled = sum(map(self._fill, asking, found))
+            waiting.extend(asking)
+            # Where seeds compete for the same documents, fewer of them ask and each gets more hits.
+            at_once = min(len(waiting), max(1, at_once // 2, 2 * filled))
+
+    def _fill(self, chain: int, found: Neighbours) -> bool:
+        """Place neighbours in a chain's open window, and tell whether one has overflowed it."""
+        repeats = []
+        for document in map(int, found.numbers[~self._used[found.numbers]]):
+            if self._same_id(document) in self._in_window[chain]:
+                repeats.append(document)
+            elif self._place(chain, document):
+                return True
+        return found.complete and any(self._place(chain, document) for document in repeats)
+
+    def _place(self, chain: int, document: int) -> bool:
+        """Append a document, and tell whether it reaches into a new window, whose seed it then is."""
+        size, length = self.sizes[chain], int(self._search.lengths[document])
+        self._used[document], self.chain[document], self.position[document] = True, chain, size
+        self.sizes[chain] += length
+        if overflows := length > -size % self._window:
+            self._seeds[chain], self._in_window[chain] = document, set()
+        self._in_window[chain].add(self._same_id(document))
+        return overflows
+
+    def _same_id(self, document: int) -> range:
+        """The documents that share this one's id. They are numbered in a row."""
+        copies = self._search.copies
+        first = document - int(copies[document])
+        if document + 1 == len(copies) or not copies[document + 1]:
+            return range(first, document + 1)
+        return range(first, bisect(range(len(copies)), first, document, key=lambda at: at - int(copies[at])))
+
+
+def _pieces(shards: DataFrame, layout: Layout, chains: _Chains, window: int, windows_per_shard: int) -> DataFrame:
+    """Lay out the full windows of all chains and then the open ones, and cut the documents to match."""
+    full = np.array(chains.sizes) // window * window
+    full_at, open_at = offsets_of(full), full.sum() + offsets_of(chains.sizes - full)
+    places = shards.sparkSession.sparkContext.broadcast((chains.chain, chains.position))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in layout.read(batches):
+            chain, position = (each[shard.numbers] for each in places.value)
+            # A document has one stretch in full windows and one in an open window. Either may be empty.
+            head = np.clip(full[chain] - position, 0, shard.lengths)
+            sizes = np.column_stack([head, shard.lengths - head]).ravel()
+            begins = (np.stack([full_at[chain], open_at[chain] + head - full[chain]]) + position).T.ravel()
+            counts = np.where(sizes > 0, (begins % window + sizes - 1) // window + 1, 0)
+            number, stretch = ranges(begins // window, counts), np.repeat(np.arange(len(sizes)), counts)
+            begin, row = np.maximum(begins[stretch], number * window), stretch // 2
+            cuts = offsets_of(np.minimum((begins + sizes)[stretch], (number + 1) * window) - begin)
+            yield pa.record_batch(
+                {
+                    "sequence_id": (number // windows_per_shard << 32) + number % windows_per_shard,
+                    "offset": begin % window,
+                    "doc_id": shard.doc_ids[row],
+                    "copy": shard.copies[row],
+                    "start": cuts[:-1] - offsets_of(shard.lengths)[row],
+                    "length": np.diff(cuts),
+                    "doc_tokens": shard.lengths[row],
+                    "ids": binary_column(shard.ids.astype("<u4"), cuts),
+                }
+            )
+
+    return shards.mapInArrow(cut, _PIECES)

@@ -10,12 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgersift.llm import jobs
+from ledgersift.llm import jobs, packing
 from ledgersift.llm.arrays import offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex
 from ledgersift.llm.packing import pack_by_retrieval, sequences
 from ledgersift.llm.tokens import Vocabulary
-from tests.llm.corpora import documents, identified, odd_rows, stored_rows
+from tests.llm.corpora import documents, identified, odd_rows, prose, stored_rows
 from tests.support.compare import rows_of
 
 TRICKY = [" ", "\n", "\t\r", "\x0b", "\x1c", " ", " ", "́", "'s", "Σ", "İ", "12", "<|endoftext|>", "."]
@@ -97,6 +97,18 @@ def test_a_large_group_of_copies_spreads_over_shards(spark, vocabulary):
     assert len(loads) == 10 and max(loads.values()) < 260
 
 
+def test_a_seed_finds_its_relative_in_any_shard(spark, vocabulary, tokenizer_file, monkeypatch):
+    monkeypatch.setattr(packing, "_HITS_PER_PASS", 12, raising=False)
+    candidates = sorted(set(prose(random.Random(3), 20_000).split()))
+    encoded = zip(candidates, plain_ids(tokenizer_file, candidates))
+    words = list({ids[0]: word for word, ids in encoded if len(ids) == 2}.values())
+    # Documents n and n + 8 share one of their five words. They make one chain, so no seeds compete.
+    rows = [(n, " ".join([words[n % 8], *words[8 + 4 * n : 12 + 4 * n]])) for n in range(16)]
+    pieces = pack_by_retrieval(documents(spark, rows), vocabulary, window=12, shard_tokens=20).collect()
+    windows = sorted(sorted(piece.doc_id for piece in window) for window in by_sequence(pieces, 12))
+    assert windows == [[n, n + 8] for n in range(8)]
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert pack_by_retrieval(documents(spark, []), vocabulary).isEmpty()
 
