@@ -30,11 +30,10 @@ class CorpusStatistics:
         idf = np.log1p((documents - documents_with_term + 0.5) / (documents_with_term + 0.5))
         return cls(idf.astype(np.float32), tokens / max(documents, 1))
 
-    def query_of(self, ids: np.ndarray, query_terms: int) -> np.ndarray:
-        """The terms that weigh most in a document."""
-        terms, frequencies = np.unique(ids.astype(np.int32), return_counts=True)
-        weights = self.idf[terms] * frequencies / (frequencies + K1 * (1 - B + B * len(ids) / self.mean_length))
-        return terms[np.argsort(-weights, kind="stable")[:query_terms]]
+
+def query_of(ids: np.ndarray) -> np.ndarray:
+    """The query that stands for a document: all of its distinct terms."""
+    return np.unique(ids).astype(np.int32)
 
 
 def postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +51,7 @@ class ShardIndex:
     """The posting lists of some documents, given as their ids in one array and the offsets in it."""
 
     def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
-        self._ids, self._offsets, self._corpus = ids, offsets, corpus
+        self._ids, self._offsets = ids, offsets
         terms, self._documents, frequencies = postings(ids, offsets)
         damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
         impacts = corpus.idf[terms] * (K1 + 1) * frequencies / (frequencies + damping[self._documents])
@@ -60,10 +59,10 @@ class ShardIndex:
         self._list_lengths = np.bincount(terms, minlength=len(corpus.idf))
         self._list_starts = offsets_of(self._list_lengths)
 
-    def scores_like(self, document: int, query_terms: int) -> np.ndarray:
-        """Every document's score for the query made of the terms that weigh most in one of them."""
+    def scores_like(self, document: int) -> np.ndarray:
+        """Every document's score for the query made of all terms of one of them."""
         own = self._ids[self._offsets[document] : self._offsets[document + 1]]
-        return next(self.scores([self._corpus.query_of(own, query_terms)]))[1][0]
+        return next(self.scores([query_of(own)]))[1][0]
 
     def scores(self, queries: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the queries, which list distinct terms, with a row of all documents' scores for each query.

@@ -27,7 +27,6 @@ from ledgersift.operators.frames import summarise
 from ledgersift.operators.staging import stage
 
 SHARD_TOKENS = 1 << 21
-QUERY_TERMS = 32
 
 # Shards are counted before the texts are tokenized, from this estimate.
 _BYTES_PER_TOKEN = 3
@@ -47,7 +46,6 @@ def pack_by_retrieval(
     vocabulary: Vocabulary,
     window: int = 4096,
     shard_tokens: int = SHARD_TOKENS,
-    query_terms: int = QUERY_TERMS,
 ) -> DataFrame:
     """One row per piece of a document, every token lying in exactly one.
 
@@ -69,7 +67,7 @@ def pack_by_retrieval(
     search = CorpusSearch(shards, count, vocabulary)
     side_by_side = int(search.lengths.sum()) // (window * _WINDOWS_PER_CHAIN) if count > 1 else 1
     chains = _Chains(search, window, max(1, min(side_by_side, len(search.lengths) // _WINDOWS_PER_CHAIN)))
-    chains.grow(query_terms)
+    chains.grow()
     return _pieces(shards, search.layout, chains, window, -(-shard_tokens // window))
 
 
@@ -125,13 +123,13 @@ class _Chains:
         for chain in range(count):
             self._place(chain, chain * documents // count)
 
-    def grow(self, query_terms: int) -> None:
+    def grow(self) -> None:
         """Fill windows until every document is placed."""
         waiting, at_once = deque(range(len(self.sizes))), len(self.sizes)
         while not self._used.all():
             asking = [waiting.popleft() for _ in range(at_once)]
             seeds, held = ([each[chain] for chain in asking] for each in (self._seeds, self._in_window))
-            found = self._search.neighbours(seeds, held, self._used, max(1, _HITS_PER_PASS // at_once), query_terms)
+            found = self._search.neighbours(seeds, held, self._used, max(1, _HITS_PER_PASS // at_once))
             filled = sum(map(self._fill, asking, found))
             waiting.extend(asking)
             # Where seeds compete for the same documents, fewer of them ask and each gets more hits.

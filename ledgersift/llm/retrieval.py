@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgersift.llm.arrays import flat_bytes, offsets_of
-from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings
+from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings, query_of
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
 
@@ -69,17 +69,17 @@ class CorpusSearch:
         self._index = self._only and ShardIndex(self._only.ids, offsets_of(self._only.lengths), self._corpus)
 
     def neighbours(
-        self, seeds: Sequence[int], last: Sequence[Iterable[range]], used: np.ndarray, depth: int, query_terms: int
+        self, seeds: Sequence[int], last: Sequence[Iterable[range]], used: np.ndarray, depth: int
     ) -> list[Neighbours]:
         """Each seed's ``depth`` best unused documents, with those in its ``last`` ranges behind all others."""
         layout, corpus = self.layout, self._corpus
         if self._only:
-            queries = dict(_queries([self._only], np.array(seeds), corpus, query_terms))
+            queries = dict(_queries([self._only], np.array(seeds)))
             found = _best_hits(self._index, self._only.numbers, [queries[seed] for seed in seeds], last, len(used))
             return [_neighbours(hits[~used[_numbers(hits)]], depth) for hits in np.sort(found)[:, ::-1]]
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if own := dict(_queries(layout.read(batches), np.array(seeds), corpus, query_terms)):
+            if own := dict(_queries(layout.read(batches), np.array(seeds))):
                 yield pa.record_batch([list(own), list(own.values())], names=["seed", "terms"])
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,14 +122,12 @@ def _document_frequencies(shards: DataFrame, layout: Layout, size: int) -> np.nd
     return np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), size)
 
 
-def _queries(
-    shards: Iterable[Shard], seeds: np.ndarray, corpus: CorpusStatistics, query_terms: int
-) -> Iterator[tuple[int, np.ndarray]]:
+def _queries(shards: Iterable[Shard], seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The seeds that lie in these shards, each with its terms."""
     for shard in shards:
         first, offsets = shard.numbers[0], offsets_of(shard.lengths)
         for seed in seeds[(first <= seeds) & (seeds <= shard.numbers[-1])].tolist():
-            yield seed, corpus.query_of(shard.ids[offsets[seed - first] : offsets[seed - first + 1]], query_terms)
+            yield seed, query_of(shard.ids[offsets[seed - first] : offsets[seed - first + 1]])
 
 
 def _best_hits(

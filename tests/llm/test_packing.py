@@ -61,7 +61,15 @@ def test_index_scores_follow_the_bm25_formula():
 
     corpus = CorpusStatistics.of(having, 20, sum(map(len, docs)))
     index = ShardIndex(np.concatenate(docs).astype("<u2"), offsets_of(np.array([len(doc) for doc in docs])), corpus)
-    assert index.scores_like(3, 30) == pytest.approx([sum(weight(term, doc) for term in set(docs[3])) for doc in docs])
+    assert index.scores_like(3) == pytest.approx([sum(weight(term, doc) for term in set(docs[3])) for doc in docs])
+
+
+def test_even_the_lightest_term_of_a_long_seed_scores():
+    docs = [list(range(200)), [199, 200], [201, 202]]
+    ids = np.concatenate(docs).astype("<u2")
+    corpus = CorpusStatistics.of(np.bincount(ids), len(docs), len(ids))
+    _, related, unrelated = ShardIndex(ids, offsets_of(np.array([len(doc) for doc in docs])), corpus).scores_like(0)
+    assert related > unrelated == 0
 
 
 def test_odd_rows_come_back_from_the_sequences_token_for_token(spark, vocabulary, tokenizer_file):
