@@ -3,13 +3,14 @@
 The word triples of each template are winnowed (Schleimer et al., 2003) into an inverted index. All
 triples of a document are looked up, so every shared run of five words is certain to be seen. Hits
 at about the same shift against a template make a candidate, which a local alignment then checks
-within a narrow band around that shift. The index is as small as the templates, so the scan needs no
+within a narrow band around that shift. Alignments that follow each other in both the template and
+the text are chained, however far apart. The index is as small as the templates, so the scan needs no
 shuffle and no group of documents can slow it.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ from ledgersift.llm.license_templates import TEMPLATES, Template
 
 GRAM_WORDS = 3
 WINNOW_WINDOW = 3
-# The most words by which one edit may shift the rest of a template.
+# The most words by which one edit may shift the rest of a template within one band.
 MAX_DRIFT = 32
 
 _MATCH_SCORE, _EDIT_COST = 2, 1
@@ -61,7 +62,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     A match names the ``license`` and the ``kind`` of template. Its ``coverage`` is the share of the
     template's words that were aligned, at least ``min_coverage``. Its ``spans`` are the unbroken
     stretches of those words, in characters from 0 with the end excluded. Where matches overlap, the
-    best aligned one stands.
+    best aligned one stands. Parts of a licence with other text between them count together.
 
     Texts of any length are scanned whole, and null or empty ones have no matches. Every row with an
     id gives one row, repeated ones too; rows without an id and other columns are ignored, and no
@@ -140,6 +141,14 @@ class _Words(NamedTuple):
         return grams
 
 
+class _Chain(NamedTuple):
+    """Equal words, as rising positions in a template and in the texts."""
+
+    score: int
+    pairs: list[tuple[int, int]]
+    gap_cost: int = 0
+
+
 class _Alignment(NamedTuple):
     score: int
     coverage: float
@@ -174,8 +183,8 @@ class TemplateIndex:
         data, offsets = flat_bytes(texts)
         words = _Words.of(data, offsets)
         aligned = defaultdict(list)
-        for row, template, low, high in self._candidates(words):
-            if alignment := self._align(words, row, template, low, high):
+        for (row, template), clusters in groupby(self._candidates(words), lambda cluster: cluster[:2]):
+            for alignment in self._align(words, row, template, [cluster[2:] for cluster in clusters]):
                 aligned[row].append(alignment)
 
         matches = [[] for _ in range(len(texts))]
@@ -193,33 +202,73 @@ class TemplateIndex:
         return matches
 
     def _candidates(self, words: _Words) -> list[list[int]]:
-        """The text, template, and lowest and highest shift of each cluster with enough hits."""
+        """The text, template, and lowest and highest shift of each cluster, if the text has enough hits in all."""
         grams = words.grams()
         at = np.flatnonzero(self._may_be_indexed[(grams >> 64 - _PROBE_BITS).view(np.int64)])
         first, end = (np.searchsorted(self._postings["gram"], grams[at], side) for side in ("left", "right"))
         hits, at = self._postings[ranges(first, end - first)], np.repeat(at, end - first)
         row, template, shift = np.searchsorted(words.first, at, "right") - 1, hits["template"], at - hits["position"]
-        row, template, shift = np.stack([row, template, shift])[:, np.lexsort([shift, template, row])]
-        firsts, counts = runs(changes(row, template) | (np.diff(shift, prepend=0) > self._drift[template]))
-        clusters = np.column_stack([row[firsts], template[firsts], shift[firsts], shift[firsts + counts - 1]])
+        pair = np.unique(row * len(self._templates) + template, return_inverse=True)[1]
         # Scattered edits leave about coverage ** GRAM_WORDS of the grams whole; half of that will do.
-        return clusters[2 * counts >= self._fingerprints[template[firsts]] * self._min_coverage**GRAM_WORDS].tolist()
+        enough = 2 * np.bincount(pair)[pair] >= self._fingerprints[template] * self._min_coverage**GRAM_WORDS
+        order = np.lexsort([shift, template, row])
+        row, template, shift = np.stack([row, template, shift])[:, order[enough[order]]]
+        firsts, counts = runs(changes(row, template) | (np.diff(shift, prepend=0) > self._drift[template]))
+        return np.column_stack([row[firsts], template[firsts], shift[firsts], shift[firsts + counts - 1]]).tolist()
 
-    def _align(self, words: _Words, row: int, template: int, low: int, high: int) -> _Alignment | None:
+    def _align(self, words: _Words, row: int, template: int, clusters: list[list[int]]) -> Iterator[_Alignment]:
+        """The chains of a template's alignments in one text that cover enough and have the required phrases."""
         wanted, required, drift = self._words[template], self._required[template], int(self._drift[template])
-        begin, end = max(low - drift, int(words.first[row])), min(high + drift + len(wanted), words.first[row + 1])
-        text = words.hashes[begin:end].tolist()
-        if not {wanted[i] for phrase in required for i in phrase}.issubset(text):
-            return None
-        score, pairs = align_in_band(wanted, text, range(low - drift - begin, high + drift - begin + 1))
-        paired, coverage = dict(pairs), len(pairs) / len(wanted)
-        has_phrases = all(
-            all(i in paired for i in phrase) and all(paired[j] == paired[i] + 1 for i, j in pairwise(phrase))
-            for phrase in required
-        )
-        if not pairs or coverage < self._min_coverage or not has_phrases:
-            return None
-        return _Alignment(score, coverage, template, [begin + at for at in paired.values()])
+        bands = []
+        for low, high in clusters:
+            begin, end = max(low - drift, int(words.first[row])), min(high + drift + len(wanted), words.first[row + 1])
+            bands.append((words.hashes[begin:end].tolist(), begin, range(low - drift, high + drift + 1)))
+        if {wanted[i] for phrase in required for i in phrase}.difference(*(text for text, _, _ in bands)):
+            return
+        for score, pairs, gap_cost in _chains([part for band in bands for part in _parts_in_band(wanted, 0, *band)]):
+            paired, coverage = dict(pairs), len(pairs) / len(wanted)
+            if coverage >= self._min_coverage and all(
+                all(i in paired for i in phrase) and all(paired[j] == paired[i] + 1 for i, j in pairwise(phrase))
+                for phrase in required
+            ):
+                yield _Alignment(score - gap_cost, coverage, template, list(paired.values()))
+
+
+def _parts_in_band(wanted: list[int], first: int, text: list[int], begin: int, shifts: range) -> Iterator[_Chain]:
+    """The best alignment of template words from ``first`` with words from ``begin``, and those around it."""
+    if min(len(wanted), len(text)) < GRAM_WORDS:
+        return
+    score, pairs = align_in_band(wanted, text, range(shifts.start + first - begin, shifts.stop + first - begin))
+    if len(pairs) >= GRAM_WORDS:
+        (i, j), (k, m) = pairs[0], pairs[-1]
+        yield from _parts_in_band(wanted[:i], first, text[:j], begin, shifts)
+        yield _Chain(score, [(first + word, begin + at) for word, at in pairs])
+        yield from _parts_in_band(wanted[k + 1 :], first + k + 1, text[m + 1 :], begin + m + 1, shifts)
+
+
+def _chains(parts: list[_Chain]) -> Iterator[_Chain]:
+    """Each part alone, and the best chains that end in it with and without regard to their gaps."""
+    # Of chains over the same words of the template the nearest stands for all, so repeats take linear time.
+    nearest = {}
+    for part in sorted(parts, key=lambda part: part.pairs[0][1]):
+        found = [part]
+        if longer := [chain for before in nearest.values() if (chain := _joined(before, part))]:
+            found.append(max(longer, key=lambda chain: (chain.score, -chain.gap_cost)))
+            found.append(max(longer, key=lambda chain: chain.score - chain.gap_cost))
+        nearest.update({(each.pairs[0][0], each.pairs[-1][0], len(each.pairs)): each for each in found})
+        yield from found
+
+
+def _joined(before: _Chain, part: _Chain) -> _Chain | None:
+    """A chain continued by a part, if most of that follows it. Their ends may overlap by chance."""
+    last_word, last_at = before.pairs[-1]
+    pairs = [(word, at) for word, at in part.pairs if word > last_word and at > last_at]
+    if 2 * len(pairs) <= len(part.pairs):
+        return None
+    score = before.score + part.score - _MATCH_SCORE * (len(part.pairs) - len(pairs))
+    # The cost of a gap only ranks matches that overlap, so no gap is too long.
+    gap = pairs[0][0] - last_word + pairs[0][1] - last_at
+    return _Chain(score, before.pairs + pairs, before.gap_cost + _MATCH_SCORE * gap.bit_length())
 
 
 def _without_overlaps(alignments: list[_Alignment]) -> list[_Alignment]:

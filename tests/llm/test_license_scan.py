@@ -68,6 +68,27 @@ def test_coverage_is_the_share_of_the_template_that_is_left():
     assert matches_of(" ".join(words[:50])) == []
 
 
+@pytest.mark.parametrize("added", [20, 33, 200, 20_000])
+@pytest.mark.parametrize("places", [["THE SOFTWARE IS"], ["to any person"], ["and to permit", "IN NO EVENT"]])
+def test_parts_around_long_insertions_count_together(added, places):
+    # The added clauses are made up for the test.
+    text = MIT
+    for place in places:
+        text = text.replace(place, f"{'clause ' * added}{place}")
+    first, second = matches_of(f"{text}\n{text}")
+    for match in first, second:
+        assert (match["license"], match["kind"], match["coverage"]) == ("MIT", "text", 1.0)
+        assert len(match["spans"]) == len(places) + 1
+    assert first["spans"][-1][1] <= len(text) < second["spans"][0][0]
+
+
+def test_parts_out_of_order_or_repeated_do_not_add_up():
+    # The licence is cut up and padded for the test.
+    middle, padding = MIT.index("THE SOFTWARE IS"), " clause " * 50
+    assert matches_of(MIT[middle:] + padding + MIT[:middle]) == []
+    assert matches_of(MIT[:middle] + padding + MIT[:middle]) == []
+
+
 @pytest.mark.parametrize(
     "text",
     [
