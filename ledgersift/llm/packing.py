@@ -63,7 +63,7 @@ def pack_by_retrieval(
     count = -(-(texts_of(docs).selectExpr(load).first()[0] or 0) // shard_tokens)
     if not count:
         return docs.sparkSession.createDataFrame([], _PIECES)
-    shards = stage(_in_shards(_tokenize(docs, vocabulary), count))
+    shards = stage(_in_shards(_tokenize(docs, vocabulary), count), bulky=True)
     search = CorpusSearch(shards, count, vocabulary)
     side_by_side = int(search.lengths.sum()) // (window * _WINDOWS_PER_CHAIN) if count > 1 else 1
     chains = _Chains(search, window, max(1, min(side_by_side, len(search.lengths) // _WINDOWS_PER_CHAIN)))

@@ -15,6 +15,7 @@ from ledgersift.llm.arrays import flat_bytes, offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings, query_of
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
+from ledgersift.operators.staging import in_small_batches
 
 SHARD = "shard int, doc_ids array<long>, copies array<int>, lengths array<int>, ids binary"
 
@@ -53,9 +54,10 @@ class Neighbours(NamedTuple):
 
 
 class CorpusSearch:
-    """Searches a stored table of :data:`SHARD` rows. ``lengths`` and ``copies`` are listed by number."""
+    """Searches a staged table of :data:`SHARD` rows. ``lengths`` and ``copies`` are listed by number."""
 
     def __init__(self, shards: DataFrame, count: int, vocabulary: Vocabulary):
+        shards = in_small_batches(shards)
         listed = shards.selectExpr("shard", "size(lengths) AS size", "lengths", "copies").toArrow().sort_by("shard")
         self.lengths, self.copies = (listed[n].combine_chunks().flatten().to_numpy() for n in ("lengths", "copies"))
         if len(self.lengths) > _LAST_NUMBER:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgersift.llm import jobs, packing
+from ledgersift.llm import jobs, packing, retrieval
 from ledgersift.llm.arrays import offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex
 from ledgersift.llm.packing import pack_by_retrieval, sequences
@@ -117,6 +117,21 @@ def test_a_seed_finds_its_relative_in_any_shard(spark, vocabulary, tokenizer_fil
     assert windows == [[n, n + 8] for n in range(8)]
 
 
+def test_a_task_is_handed_its_shards_a_few_at_a_time(spark, vocabulary, monkeypatch):
+    frequencies, handed = retrieval._document_frequencies, []
+
+    def sizes(batches):
+        return (pa.record_batch([[batch.nbytes]], names=["size"]) for batch in batches)
+
+    def measured(shards, *arguments):
+        handed.extend(row.size for row in shards.coalesce(1).mapInArrow(sizes, "size long").collect())
+        return frequencies(shards, *arguments)
+
+    monkeypatch.setattr(retrieval, "_document_frequencies", measured)
+    pack_by_retrieval(documents(spark, [(n, "a b " * 5000) for n in range(200)]), vocabulary, 1 << 21, 100_000)
+    assert sum(handed) > 4_000_000 and max(handed) < 2_000_000
+
+
 def test_no_documents_give_no_rows(spark, vocabulary):
     assert pack_by_retrieval(documents(spark, []), vocabulary).isEmpty()
 
