@@ -6,6 +6,7 @@ from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -206,6 +207,23 @@ def test_large_and_small_files_load_alike(spark, tmp_path):
     assert cut.ledger().count() == 2
 
 
+def test_a_file_of_long_lines_is_stored_and_parsed_in_small_portions(warehouse, tmp_path, monkeypatch):
+    values, row_groups = [], []
+
+    def measured(files, layout):
+        values.extend(size for (size,) in files.selectExpr("octet_length(content)").collect())
+        for stored in map(pq.read_metadata, files.inputFiles()):
+            row_groups.extend(stored.row_group(at).total_byte_size for at in range(stored.num_row_groups))
+        return parse_records(files, layout)
+
+    monkeypatch.setattr("ledgersift.bronze.tables.parse_records", measured)
+    records = "".join(f"{number},{'x' * 4000}\n" for number in range(3000))
+    tables = ingest_folder(land(tmp_path / "landing", "channels", "long_01.csv", "code,name\n" + records), warehouse)
+    loaded = tables.rows("channels").selectExpr("int(code) AS code", "length(name) AS size")
+    assert rows_of(loaded) == {(number, 4000): 1 for number in range(3000)}
+    assert max(values) < 300_000 and max(row_groups) < 8_000_000
+
+
 def test_the_end_of_a_file_loads_alike_on_both_paths(spark, tmp_path):
     for number, end in enumerate(["a,end", "a,end\r", "a,end\r\n", "short", 'a,"open', 'a,"open\n', 'a,"x\ny"']):
         for mark in ("", "\ufeff"):
