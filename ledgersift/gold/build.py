@@ -140,10 +140,12 @@ def _build(
     def build(name: str, gold: Mapping[str, DataFrame]) -> DataFrame:
         model = MODELS[name]
         rows = model.build(**{each: silver[each] for each in model.inputs if each not in gold}, **gold)
+        # Sorted before they get their metadata, the rows take far less of a task's memory.
+        rows = rows.sortWithinPartitions(model.lookup_column) if name in published else rows
         rows = model.with_metadata(rows, batches[model.source_feed])
         if name in published:
             refuse_identifying_fields(name, rows.schema, OWNERSHIP_COLUMNS if model.audience == "customers" else ())
-            return warehouse.publish(table_name(name), rows.sortWithinPartitions(model.lookup_column))
+            return warehouse.publish(table_name(name), rows)
         if model.multiplies_rows and dependants[name]:
             return stage(rows)
         return stage_if_costly(rows, readers=read[name] + dependants[name])

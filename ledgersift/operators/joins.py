@@ -4,6 +4,8 @@ Nothing is broadcast by force: compressed size says too little, so Spark decides
 the real size. Unless a side is small, one narrow pass first finds the hot keys, of which there can
 only be a bounded number. Their rows are salted across the reducers, and the matching rows of the
 other side are repeated once per salt. No row is dropped.
+
+A side that spreads evenly and gives each reducer little is hashed, so the other streams past it unsorted.
 """
 
 from collections.abc import Sequence
@@ -12,12 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.staging import is_small, stage
+from ledgersift.operators.staging import input_bytes, is_small, stage
 
 # Milder skew than one key in this many rows is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 # A join that can multiply a row by more than this is spread over all reducers first.
 HIGH_FAN_OUT = 64
+# A hash table can't spill, so a side whose files hold more than this for each reducer is sorted instead.
+MAX_HASHED_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -50,7 +54,7 @@ def enrich(rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str] =
     hot = _hot_keys(rows, [each.on for each in shuffled])
     for each, hot_keys in zip(shuffled, hot):
         rows, table, on = _salt(rows, each.table, each.on, hot_keys, "_salt", identity)
-        rows = _join(rows, table, on, each.how, each.nulls_match).drop("_salt")
+        rows = _join(rows, _hashed_if_bounded(table), on, each.how, each.nulls_match).drop("_salt")
     for each, fits in zip(lookups, small):
         if fits:
             table = _of_known_size(each.table) if many_rows else each.table
@@ -70,6 +74,10 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     return left.join(right, list(dict.fromkeys(left_on + right_on))).drop("_left_salt", "_right_salt")
 
 
+def _hashed_if_bounded(side: DataFrame) -> DataFrame:
+    return side.hint("shuffle_hash") if input_bytes(side) <= MAX_HASHED_BYTES * _reducers(side) else side
+
+
 def _of_known_size(table: DataFrame) -> DataFrame:
     """Stage a small table that Spark overestimates, or it would shuffle the other side before it knows better."""
     return table if is_small(table, by_estimate_only=True) else stage(table)

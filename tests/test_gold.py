@@ -3,6 +3,7 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,8 +16,9 @@ from ledgersift.gold.schemas import declared_schema
 from ledgersift.governance.leaks import scan_for_leaks
 from ledgersift.operators.staging import stage
 from ledgersift.sources.feeds import FEEDS
+from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation.stored_mart import audit_mart
-from tests.support.compare import assert_same, rows_of
+from tests.support.compare import assert_same, executed_plan, rows_of
 
 BATCHES = dict.fromkeys(FEEDS, 3)
 
@@ -109,3 +111,18 @@ def test_the_one_document_table_holds_all_of_a_case_beyond_the_page_size(spark,
 def test_models_have_their_declared_columns_and_types(gold):
     for name, table in gold.items():
         assert table.schema.simpleString() == StructType.fromDDL(declared_schema(name)).simpleString()
+
+
+def test_files_are_sorted_without_the_metadata_passing_through_the_sort(silver, warehouse, monkeypatch):
+    publish, plans = Warehouse.publish, {}
+
+    def recorded(store, table, rows):
+        plans[table] = executed_plan(rows)
+        return publish(store, table, rows)
+
+    monkeypatch.setattr(Warehouse, "publish", recorded)
+    (payments,) = publish_gold(silver, BATCHES, ["fact_consumer_transaction"], warehouse).values()
+    above, _, below = plans["gold/fact_consumer_transaction"].split("Initial Plan")[0].partition("Sort [customer_id")
+    assert "AS usage_restrictions" in above and below and "usage_restrictions" not in below
+    owners = [pq.read_table(file)["customer_id"].to_pylist() for file in payments.inputFiles()]
+    assert any(owners) and all(each == sorted(each) for each in owners)

@@ -48,6 +48,13 @@ def test_lookup_spreads_a_hot_known_null_or_orphan_key(spark, as_if_large, hot_k
     assert largest_task_share(lookup(rows, table, ["key"])) < 0.1
 
 
+def test_lookup_sorts_no_rows_unless_its_table_is_too_large_to_hash(spark, as_if_large, monkeypatch):
+    rows, table = skewed(spark, 7), spark.range(500).selectExpr("id AS key", "-id AS value")
+    assert "Sort" not in executed_plan(lookup(rows, table, ["key"]))
+    monkeypatch.setattr("ledgersift.operators.joins.MAX_HASHED_BYTES", 100)
+    assert "SortMergeJoin" in executed_plan(lookup(rows, table, ["key"]))
+
+
 def test_hot_nulls_can_match(spark, as_if_large):
     table = spark.createDataFrame([(None, "nothing"), (1, "one")], "key BIGINT, value STRING")
     joined = enrich(skewed(spark, "NULL"), [Lookup(table, ["key"], "inner", nulls_match=True)])
