@@ -168,3 +168,14 @@ def test_audit_reports_stale_retyped_and_unfinished_models(gold, mart_copy):
     saved = rows_of(mart_copy.read("validation/stored_mart/results").where("NOT passed"), ["table_name", "check_name"])
     assert len(saved) == 5 and ("investigation_context", "same_cases") in saved
     assert {("dim_date", "declared_columns"), ("dim_currency", "declared_columns")} <= saved.keys()
+
+
+def test_lineage_is_judged_once_per_file_and_counted_per_row(spark, warehouse, tmp_path, monkeypatch):
+    files = [("cards_01.csv", 1)] * 50 + [("cards_01.csv", 2)] * 30 + [(None, 2)] * 4
+    delivered = spark.createDataFrame(files, "source_file STRING, batch_id BIGINT").withColumn("feed", F.lit("cards"))
+    monkeypatch.setattr(FeedExport, "deliveries", lambda *_: delivered)
+    _, lineage = bronze_checks._deliveries(FeedExport(spark, str(tmp_path)))
+    assert lineage.rows.count() == 3
+    (failed,) = save_report(warehouse, "files", [lineage]).failed
+    assert (failed.table_name, failed.checked_rows, failed.violations) == ("cards", 84, 34)
+    assert rows_of(warehouse.read("validation/files/examples"), ["row_count"]) == {(30,): 1, (4,): 1}
