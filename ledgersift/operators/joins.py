@@ -71,6 +71,7 @@ def join_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
     left, right = (side.repartition(_reducers(side)) if is_small(side) else side for side in (left, right))
     left, right, left_on = _salt(left, right, on, hot_left, "_left_salt")
     right, left, right_on = _salt(right, left, on, hot_right, "_right_salt")
+    right = right if hot_right else _hashed_if_bounded(right)
     return left.join(right, list(dict.fromkeys(left_on + right_on))).drop("_left_salt", "_right_salt")
 
 

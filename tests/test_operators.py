@@ -77,6 +77,14 @@ def test_join_many_spreads_hot_keys_of_both_sides(spark, as_if_large):
     assert largest_task_share(joined) < 0.1
 
 
+def test_join_many_hashes_only_a_side_without_hot_keys(spark, as_if_large):
+    events, links = skewed(spark, 7), spark.range(2000).selectExpr("id AS link", "id % 1000 AS key")
+    joined = join_many(events, links, ["key"])
+    assert_same(joined, events.join(links, "key"))
+    assert "Sort" not in executed_plan(joined)
+    assert "SortMergeJoin" in executed_plan(join_many(links, events, ["key"]))
+
+
 def test_a_side_that_only_looks_small_on_disk_isnt_broadcast(spark):
     compressible = stage(spark.range(2000).selectExpr("id AS key", "repeat('x', 30000) AS value"))
     table = compressible.join(stage(spark.range(2000).toDF("key")), "key")
