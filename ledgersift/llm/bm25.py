@@ -15,6 +15,11 @@ _DENSE_SHARE = 1 / 400
 _DENSE_CELLS = 1 << 24
 _SCORES_AT_ONCE = 1 << 19
 _POSTINGS_AT_ONCE = 1 << 20
+# Fewer queries share a tighter bound, and more make a faster product.
+_QUERIES_PER_BOUND = 64
+_TERMS_TO_ORDER_BY = 512
+# Bounds are widened by far more than the rounding of any sum.
+_BOUND_MARGIN = 1.01
 
 
 @dataclass(frozen=True)
@@ -36,6 +41,27 @@ def query_of(ids: np.ndarray) -> np.ndarray:
     return np.unique(ids).astype(np.int32)
 
 
+def alike_together(queries: Sequence[np.ndarray]) -> np.ndarray:
+    """An order of the queries in which neighbours share many terms, so that the same documents are beyond them."""
+    asked, rows = np.concatenate(queries), np.repeat(np.arange(len(queries)), [len(query) for query in queries])
+    ranks = np.argsort(np.argsort(-np.bincount(asked), kind="stable"))
+    has = np.zeros((len(queries), _TERMS_TO_ORDER_BY + 1), np.float32)
+    has[rows, np.minimum(ranks, _TERMS_TO_ORDER_BY)[asked]] = 1
+
+    def ordered(some: np.ndarray) -> np.ndarray:
+        """Halve the queries along the direction in which they differ most, found by power iteration."""
+        if len(some) <= _QUERIES_PER_BOUND:
+            return some
+        centred = has[some] - has[some].mean(axis=0)
+        along = centred @ centred[np.abs(centred).sum(axis=1).argmax()]
+        for _ in range(4):
+            along = centred @ (along @ centred) / (np.abs(along).max() or 1)
+        half = -(-len(some) // (2 * _QUERIES_PER_BOUND)) * _QUERIES_PER_BOUND
+        return np.concatenate([ordered(part) for part in np.split(some[np.argsort(along, kind="stable")], [half])])
+
+    return ordered(np.arange(len(queries)))
+
+
 def postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Term, document and frequency for each term of each document, ordered by term."""
     doc_bits = len(offsets).bit_length()
@@ -64,10 +90,14 @@ class ShardIndex:
         own = self._ids[self._offsets[document] : self._offsets[document + 1]]
         return next(self.scores([query_of(own)]))[1][0]
 
-    def scores(self, queries: Sequence[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    def scores(
+        self, queries: Sequence[np.ndarray], floors: np.ndarray | None = None
+    ) -> Iterator[tuple[slice, np.ndarray]]:
         """Slices of the queries, which list distinct terms, with a row of all documents' scores for each query.
 
-        Common terms are summed by a matrix product, and all others along their posting lists.
+        Common terms are summed by a matrix product, and all others along their posting lists. The product
+        leaves out documents that provably can't reach the queries' ``floors``, so a score below its
+        query's floor may come out too low. All other scores are exact.
         """
         documents, sizes = len(self._offsets) - 1, np.array([len(query) for query in queries])
         asked, bounds = np.concatenate(queries), offsets_of(sizes)
@@ -81,12 +111,18 @@ class ShardIndex:
         self._add(weights, column[common], common)
 
         step = max(1, _SCORES_AT_ONCE // max(documents, len(common)))
+        if floors is not None:
+            is_rare = np.repeat((column == len(common)) & (askers > 0), self._list_lengths)
+            rare_totals = np.bincount(self._documents[is_rare], self._impacts[is_rare], documents)
+            step, weights = min(step, _QUERIES_PER_BOUND), np.asfortranarray(weights)
         for first in range(0, len(queries), step):
             some = slice(first, min(first + step, len(queries)))
             terms, rows = asked[bounds[first] : bounds[some.stop]], np.repeat(np.arange(some.stop - first), sizes[some])
             has, columns = np.zeros((some.stop - first, len(common) + 1), np.float32), column[terms]
             has[rows, columns] = 1
-            scores, rare = has[:, :-1] @ weights, columns == len(common)
+            kept = slice(None) if floors is None else _within_reach(has[:, :-1], weights, rare_totals, floors[some])
+            scores, rare = np.zeros((len(has), documents), np.float32), columns == len(common)
+            scores[:, kept] = has[:, :-1] @ weights.T[kept].T
             self._add(scores, rows[rare], terms[rare])
             yield some, scores
 
@@ -97,3 +133,19 @@ class ShardIndex:
             found = ranges(self._list_starts[terms[some]], lengths[some])
             cells = np.repeat(rows[some] * scores.shape[1], lengths[some]) + self._documents[found]
             np.add.at(scores.reshape(-1), cells, self._impacts[found])
+
+
+def _within_reach(
+    has: np.ndarray, weights: np.ndarray, rare_totals: np.ndarray, floors: np.ndarray
+) -> np.ndarray | slice:
+    """The documents that may reach the floor of one of some queries.
+
+    Each term counts as its share of the lowest floor among the queries that have it. A document whose
+    shares add up to less than one stays below every floor.
+    """
+    if not floors.all():
+        return slice(None)
+    shares = (has / floors[:, None]).max(axis=0) @ weights + rare_totals / floors.min()
+    kept = np.flatnonzero(shares * _BOUND_MARGIN >= 1)
+    # Copying out nearly all documents costs more than it saves, and a product with a vector rounds differently.
+    return slice(None) if 5 * len(kept) > 4 * len(shares) or 1 in (len(has), len(kept)) else kept

@@ -2,6 +2,7 @@
 
 Every query goes to every shard, and the hits are merged per query. Documents are numbered shard by
 shard. A *hit* is one long that holds the score above the number, so that better hits are greater.
+A task passes over the documents that can't beat the hits that it already has, which loses none.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgersift.llm.arrays import flat_bytes, offsets_of
-from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, postings, query_of
+from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, alike_together, postings, query_of
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.staging import in_small_batches
@@ -85,22 +86,25 @@ class CorpusSearch:
                 yield pa.record_batch([list(own), list(own.values())], names=["seed", "terms"])
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            asked, behind, bits = request.value
+            places, asked, behind, bits = request.value
             best = np.zeros((len(asked), 0), np.int64)
             for shard in layout.read(batches):
                 free = bits[shard.numbers >> 3] >> (shard.numbers & 7) & 1 == 0
                 if free.any():
                     ids, offsets = shard.ids[np.repeat(free, shard.lengths)], offsets_of(shard.lengths[free])
-                    hits = _best_hits(ShardIndex(ids, offsets, corpus), shard.numbers[free], asked, behind, depth)
+                    index, floors = ShardIndex(ids, offsets, corpus), _floors(best, depth)
+                    hits = _best_hits(index, shard.numbers[free], asked, behind, depth, floors)
                     best = _greatest(np.hstack([best, hits]), depth)
             lists = pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], best.ravel())
-            yield pa.record_batch([np.arange(len(best)), lists], names=["query", "hits"])
+            yield pa.record_batch([places, lists], names=["query", "hits"])
 
         context = self._shards.sparkSession.sparkContext
         shards = self._shards.coalesce(context.defaultParallelism)
         terms = shards.mapInArrow(ask, "seed long, terms array<int>").toArrow()
         queries = dict(zip(terms["seed"].to_pylist(), terms["terms"].to_numpy()))
-        request = context.broadcast(([queries[seed] for seed in seeds], last, np.packbits(used, bitorder="little")))
+        order = alike_together([queries[seed] for seed in seeds])
+        in_order = [queries[seeds[at]] for at in order], [last[at] for at in order]
+        request = context.broadcast((order, *in_order, np.packbits(used, bitorder="little")))
         try:
             per_task = shards.mapInArrow(search, "query long, hits array<long>")
             merged = f"slice(reverse(sort_array(flatten(collect_list(hits)))), 1, {depth})"
@@ -133,21 +137,34 @@ def _queries(shards: Iterable[Shard], seeds: np.ndarray) -> Iterator[tuple[int,
 
 
 def _best_hits(
-    index: ShardIndex, numbers: np.ndarray, queries: Sequence[np.ndarray], last: Sequence[Iterable[range]], depth: int
+    index: ShardIndex,
+    numbers: np.ndarray,
+    queries: Sequence[np.ndarray],
+    last: Sequence[Iterable[range]],
+    depth: int,
+    floors: np.ndarray | None = None,
 ) -> np.ndarray:
-    """One row per query with its best hits in one index, in no order."""
-    found, lowest, highest = [], int(numbers[0]), int(numbers[-1])
-    for some, scores in index.scores(queries):
+    """One row per query with its best hits in one index, in no order. Any below its floor only fill the row."""
+    found, lowest, highest = np.full((len(queries), min(depth, len(numbers))), -1), int(numbers[0]), int(numbers[-1])
+    for some, scores in index.scores(queries, floors):
+        kept = slice(None) if floors is None else np.flatnonzero((scores >= floors[some, None]).any(axis=0))
         # Floats that aren't negative are ordered like their bits. Zero is kept for what ranks last.
-        hits = np.add(scores.view(np.int32), 1, dtype=np.int64)
+        hits, own = np.add(scores[:, kept].view(np.int32), 1, dtype=np.int64, order="C"), numbers[kept]
         for row, behind in zip(hits, last[some]):
             for each in behind:
                 if each.start <= highest and each.stop > lowest:
-                    row[slice(*np.searchsorted(numbers, [each.start, each.stop]))] = 0
+                    row[slice(*np.searchsorted(own, [each.start, each.stop]))] = 0
         hits <<= 32
-        hits |= _LAST_NUMBER - numbers
-        found.append(_greatest(hits, depth))
-    return np.vstack(found)
+        hits |= _LAST_NUMBER - own
+        found[some, : len(own)] = _greatest(hits, depth)
+    return found
+
+
+def _floors(best: np.ndarray, depth: int) -> np.ndarray:
+    """The score that a further hit of each query has to reach; zero until they have all their hits."""
+    if best.shape[1] < depth:
+        return np.zeros(len(best), np.float32)
+    return np.maximum((best.min(axis=1) >> 32) - 1, 0).astype(np.int32).view(np.float32)
 
 
 def _greatest(hits: np.ndarray, depth: int) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgersift.llm import jobs, packing, retrieval
+from ledgersift.llm import bm25, jobs, packing, retrieval
 from ledgersift.llm.arrays import offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex
 from ledgersift.llm.packing import pack_by_retrieval, sequences
@@ -72,6 +72,26 @@ def test_even_the_lightest_term_of_a_long_seed_scores():
     assert related > unrelated == 0
 
 
+def test_documents_out_of_reach_are_passed_over_and_no_hit_is_lost():
+    rng = np.random.default_rng(4)
+    # Four topics have 60 terms each, and share ten with the next.
+    docs = [(50 * (n % 4) + rng.integers(60, size=rng.integers(20, 80))).astype("<u2") for n in range(512)]
+    queries, lengths = [bm25.query_of(doc) for doc in docs], np.array([len(doc) for doc in docs])
+    corpus = CorpusStatistics.of(np.bincount(np.concatenate(queries)), len(docs), lengths.sum())
+    index, order = ShardIndex(np.concatenate(docs), offsets_of(lengths), corpus), bm25.alike_together(queries)
+    assert sorted(order) == list(range(512))
+    asked, last = [queries[n] for n in order], [[range(n, n + 1), range(n + 512, n + 513)] for n in order]
+    # The same documents come again under smaller numbers, so they win every tie.
+    best = retrieval._best_hits(index, np.arange(512, 1024), asked, last, 5)
+    for depth in (1, 5):
+        held = np.sort(best)[:, -depth:]
+        floors = retrieval._floors(held, depth)
+        found = (retrieval._best_hits(index, np.arange(512), asked, last, depth, each) for each in (None, floors))
+        assert np.array_equal(*(retrieval._numbers(np.sort(np.hstack([held, hits]))[:, -depth:]) for hits in found))
+    whole, bounded = (np.vstack([scores for _, scores in index.scores(asked, each)]) for each in (None, floors))
+    assert np.count_nonzero(bounded) < 0.7 * np.count_nonzero(whole)
+
+
 def test_odd_rows_come_back_from_the_sequences_token_for_token(spark, vocabulary, tokenizer_file):
     packed = pack_by_retrieval(documents(spark, odd_rows(), clashing=True), vocabulary, 512, shard_tokens=100_000)
     joined = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
