@@ -9,6 +9,8 @@ import pytest
 
 from ledgersift.errors import SnapshotError
 from ledgersift.functions.lineage import LINEAGE_COLUMNS
+from ledgersift.operators.staging import stage
+from ledgersift.quality.checks import Check, RawParent, Surroundings, judge
 from ledgersift.quality.quarantine import Quarantine
 from ledgersift.quality.registry import RULES
 from ledgersift.silver import jobs
@@ -83,6 +85,17 @@ def test_rerun_of_one_feed_leaves_the_quarantine_of_others(spark, odd_dir, setti
     assert {row[1] for row in before} == {"employees", "merchants"}
 
 
+def test_children_are_not_shuffled_for_the_few_parents_that_meet_a_condition(spark, settings):
+    cards = stage(spark.range(0, 5000, 1, 1).selectExpr("string(id) AS card_id", "IF(id = 7, 'closed', '') AS status"))
+    payments = stage(cards.selectExpr("card_id", "'1' AS amount", "'' AS txn_ts"))
+    closed = RawParent("closed", "cards", "card_id", "status = 'closed'")
+    around = Surroundings(settings.run_date, lambda feed: cards)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "4000"}):
+        judged = judge("transactions", payments, [Check("DQ-TXN-CARD-ACTIVE", closed.found, (closed,))], around)
+        assert "hashpartitioning" not in executed_plan(judged)
+    assert rows_of(judged.where("_failed != ''"), ["card_id"]) == {("7",): 1}
+
+
 def test_layer_is_refused_if_a_code_list_lags(spark, export, tmp_path, settings):
     export.remove("branches", export.current("branches"))
     with pytest.raises(SnapshotError, match="branches"):
