@@ -56,15 +56,8 @@ def fact_consumer_transaction(
     shops = categorised_merchants(merchants, merchant_categories).selectExpr(
         "merchant_id", "name AS merchant_name", "category_name AS merchant_category", "country AS merchant_country"
     )
-    described = enrich(
-        transactions,
-        [
-            Lookup(accounts.select("account_id", "customer_id"), ["account_id"], "inner"),
-            Lookup(cards.selectExpr("card_id", "account_id AS card_account_id", _CARD_REFERENCE), ["card_id"]),
-            Lookup(shops, ["merchant_id"]),
-        ],
-    )
-    return described.where("card_id IS NULL OR card_account_id = account_id").selectExpr(
+    payers = Lookup(_ways_to_pay(accounts, cards), ["account_id", "card_id"], "inner", nulls_match=True)
+    return enrich(transactions, [payers, Lookup(shops, ["merchant_id"])]).selectExpr(
         "transaction_id",
         "customer_id",
         "account_id",
@@ -109,5 +102,12 @@ def fact_consumer_dispute(
     )
 
 
+def _ways_to_pay(accounts: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each account without a card and with each of its own, so that payments find both in one shuffle."""
+    owners = accounts.where("account_id IS NOT NULL").select("account_id", "customer_id")
+    issued = cards.where("card_id IS NOT NULL").selectExpr("account_id", "card_id", _CARD_REFERENCE)
+    return lookup(issued, owners, ["account_id"], "inner").unionByName(owners, allowMissingColumns=True)
+
+
 def _warn_if_null(column: str, flag: str) -> str:
     return f"IF({column} IS NULL, array('{flag}'), array()) AS warning_flags"

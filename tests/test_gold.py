@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.errors import PolicyError, SnapshotError
-from ledgersift.gold import documents, jobs
+from ledgersift.gold import consumer, documents, jobs
 from ledgersift.gold.build import publish_gold, publish_mart, read_gold
 from ledgersift.gold.models import MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS, Model
 from ledgersift.gold.schemas import declared_schema
@@ -18,7 +18,7 @@ from ledgersift.operators.staging import stage
 from ledgersift.sources.feeds import FEEDS
 from ledgersift.sources.warehouse import Warehouse
 from ledgersift.validation.stored_mart import audit_mart
-from tests.support.compare import assert_same, executed_plan, rows_of
+from tests.support.compare import AS_IF_LARGE, assert_same, executed_plan, rows_of, session_conf
 
 BATCHES = dict.fromkeys(FEEDS, 3)
 
@@ -33,6 +33,28 @@ def test_every_table_carries_the_standard_metadata(gold, published):
     assert tuple(document) == ("ai_allowed", ["investigation_cases"])
 
 
+def test_payments_find_their_account_and_card_in_one_shuffle(spark):
+    def table(columns: str, *rows: tuple):
+        return spark.createDataFrame(list(rows), ", ".join(f"{name} STRING" for name in columns.split()))
+
+    paid_with = [("A1", "K1"), ("A1", None), ("A1", "K2"), ("A1", ""), ("A3", "K3"), (None, None), (None, "K4")]
+    payments = table("transaction_id account_id card_id", *((f"T{n}", *ids) for n, ids in enumerate(paid_with)))
+    others = dict.fromkeys(["merchant_id", "channel", "currency", "txn_ts", "status", "amount"], F.lit("1"))
+    accounts = table("account_id customer_id", ("A1", "C1"), ("A2", "C2"), (None, "C3"))
+    cards = table("card_id account_id", ("K1", "A1"), ("K2", "A2"), ("K3", "A3"), ("K4", None), (None, "A1"))
+    with session_conf(spark, AS_IF_LARGE):
+        fact = consumer.fact_consumer_transaction(
+            payments.withColumns({**others, "_source_record_id": F.col("transaction_id")}),
+            accounts,
+            cards.withColumn("pan", F.lit("0042")),
+            table("merchant_id name mcc country", ("1", "Shop", "1", "NO")),
+            table("code name detail", ("1", "Food", "Daily")),
+        )
+        assert "hashpartitioning(card_id" not in executed_plan(fact)
+    shown = rows_of(fact, ["transaction_id", "customer_id", "card_reference"])
+    assert shown == {("T0", "C1", "Card ••••0042"): 1, ("T1", "C1", None): 1}
+
+
 def test_rebuilding_changes_only_the_refresh_time(silver, gold, warehouse):
     rebuilt = publish_mart(silver, warehouse)
     for name, table in gold.items():
