@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ledgersift.functions.dates import date_key_of
 from ledgersift.gold.dimensions import UNKNOWN
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.joins import join_many, lookup
+from ledgersift.operators.joins import Lookup, enrich, join_many
 
 
 def fact_case_transaction(case_transactions: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def fact_case_transaction(case_transactions: DataFrame, transactions: DataFrame)
     payments = transactions.selectExpr(
         "transaction_id", "merchant_id", "channel", "currency", "amount", "txn_ts", "status", "true AS is_found"
     )
-    return lookup(links, payments, ["transaction_id"]).selectExpr(
+    return enrich(links, [Lookup(payments, ["transaction_id"])], as_stored=True).selectExpr(
         "case_id",
         "transaction_id",
         f"coalesce(merchant_id, '{UNKNOWN}') AS merchant_id",

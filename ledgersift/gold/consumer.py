@@ -86,8 +86,8 @@ def fact_consumer_dispute(
     shown = ["transaction_reference", "account_reference", "card_reference"]
     payments = fact_consumer_transaction.select("transaction_id", "currency_code", *owners, *shown)
     reasons = dispute_reason_codes.selectExpr("code AS reason_code", "name AS reason_description")
-    described = enrich(disputes, [Lookup(payments, ["transaction_id"], "inner"), Lookup(reasons, ["reason_code"])])
-    return described.selectExpr(
+    lookups = [Lookup(payments, ["transaction_id"], "inner"), Lookup(reasons, ["reason_code"])]
+    return enrich(disputes, lookups, as_stored=True).selectExpr(
         "dispute_id",
         *owners,
         f"{display_reference('Dispute', 'dispute_id', 6)} AS dispute_reference",

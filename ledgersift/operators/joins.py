@@ -22,6 +22,8 @@ MAX_HOT_KEYS = 1000
 HIGH_FAN_OUT = 64
 # A hash table can't spill, so a side whose files hold more than this for each reducer is sorted instead.
 MAX_HASHED_BYTES = 16 * 1024 * 1024
+# Whole rows take more memory for each byte of their files than the few columns of a lookup table.
+_WHOLE_ROW_FACTOR = 8
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return enrich(rows, [Lookup(table, on, how)])
 
 
-def enrich(rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str] = ()) -> DataFrame:
+def enrich(
+    rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str] = (), as_stored: bool = False
+) -> DataFrame:
     """Apply several lookups whose keys are all columns of ``rows``, sharing one search for hot keys.
 
     Name the ``identity`` of the rows if they have one: later filters can then be pushed into their scan.
+    Rows that are ``as_stored``, not multiplied since, are hashed in place of a far larger table.
     """
     small = [is_small(each.table) for each in lookups]
     shuffled = [each for each, fits in zip(lookups, small) if not fits]
@@ -54,7 +59,11 @@ def enrich(rows: DataFrame, lookups: Sequence[Lookup], identity: Sequence[str] =
     hot = _hot_keys(rows, [each.on for each in shuffled])
     for each, hot_keys in zip(shuffled, hot):
         rows, table, on = _salt(rows, each.table, each.on, hot_keys, "_salt", identity)
-        rows = _join(rows, _hashed_if_bounded(table), on, each.how, each.nulls_match).drop("_salt")
+        if as_stored and each.how in ("left", "inner") and _are_cheaper_to_hash(rows, table):
+            rows = rows.hint("shuffle_hash")
+        else:
+            table = _hashed_if_bounded(table)
+        rows = _join(rows, table, on, each.how, each.nulls_match).drop("_salt")
     for each, fits in zip(lookups, small):
         if fits:
             table = _of_known_size(each.table) if many_rows else each.table
@@ -79,6 +88,10 @@ def _hashed_if_bounded(side: DataFrame) -> DataFrame:
     return side.hint("shuffle_hash") if input_bytes(side) <= MAX_HASHED_BYTES * _reducers(side) else side
 
 
+def _are_cheaper_to_hash(rows: DataFrame, table: DataFrame) -> bool:
+    return _WHOLE_ROW_FACTOR * input_bytes(rows) < min(input_bytes(table), MAX_HASHED_BYTES * _reducers(rows))
+
+
 def _of_known_size(table: DataFrame) -> DataFrame:
     """Stage a small table that Spark overestimates, or it would shuffle the other side before it knows better."""
     return table if is_small(table, by_estimate_only=True) else stage(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgersift.errors import PolicyError, SnapshotError
-from ledgersift.gold import consumer, documents, jobs
+from ledgersift.gold import case_facts, consumer, documents, jobs
 from ledgersift.gold.build import publish_gold, publish_mart, read_gold
 from ledgersift.gold.models import MODELS, PROVENANCE_COLUMNS, QUALITY_COLUMNS, Model
 from ledgersift.gold.schemas import declared_schema
@@ -55,6 +55,31 @@ def test_payments_find_their_account_and_card_in_one_shuffle(spark):
     assert shown == {("T0", "C1", "Card ••••0042"): 1, ("T1", "C1", None): 1}
 
 
+def test_payments_stream_past_their_few_links_and_disputes(spark):
+    def table(ids, columns: str):
+        filled = (f"'1' AS {name}" for name in columns.split())
+        return stage(ids.selectExpr("string(id) AS transaction_id", "timestamp_seconds(0) AS txn_ts", *filled))
+
+    payments = table(
+        spark.range(0, 50000, 1, 1),
+        "merchant_id channel currency amount status currency_code customer_id account_id card_id "
+        "transaction_reference account_reference card_reference",
+    )
+    few = table(
+        spark.createDataFrame([(7,), (7,), (-1,), (None,)], "id BIGINT").coalesce(1),
+        "case_id dispute_id reason_code raised_at status amount _source_record_id",
+    )
+    reasons = stage(spark.range(1).selectExpr("'1' AS code", "'Not received' AS name"))
+    with session_conf(spark, AS_IF_LARGE):
+        linked = case_facts.fact_case_transaction(few, payments)
+        disputed = consumer.fact_consumer_dispute(few, reasons, payments)
+        assert "LeftOuter, BuildLeft" in executed_plan(linked)
+        assert "Inner, BuildLeft" in executed_plan(disputed)
+        statuses = rows_of(linked, ["transaction_id", "transaction_status"])
+        assert statuses == {("7", "1"): 2, ("-1", None): 1, (None, None): 1}
+        assert rows_of(disputed, ["customer_id", "reason_description"]) == {("1", "Not received"): 2}
+
+
 def test_rebuilding_changes_only_the_refresh_time(silver, gold, warehouse):
     rebuilt = publish_mart(silver, warehouse)
     for name, table in gold.items():
