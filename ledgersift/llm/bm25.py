@@ -81,7 +81,7 @@ class ShardIndex:
         terms, self._documents, frequencies = postings(ids, offsets)
         damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
         impacts = corpus.idf[terms] * (K1 + 1) * frequencies / (frequencies + damping[self._documents])
-        self._impacts = impacts.astype(np.float32)
+        self._impacts = _exactly_summable(impacts, self._documents)
         self._list_lengths = np.bincount(terms, minlength=len(corpus.idf))
         self._list_starts = offsets_of(self._list_lengths)
 
@@ -135,6 +135,15 @@ class ShardIndex:
             np.add.at(scores.reshape(-1), cells, self._impacts[found])
 
 
+def _exactly_summable(impacts: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Round impacts to the precision of their document's total, so that no sum of them is rounded again.
+
+    A matrix product adds in an order that depends on its shape and on the processor, which would decide ties.
+    """
+    steps = np.ldexp(float(np.finfo(np.float32).eps), np.frexp(np.bincount(documents, impacts))[1])[documents]
+    return (np.maximum(np.rint(impacts / steps), 1) * steps).astype(np.float32)
+
+
 def _within_reach(
     has: np.ndarray, weights: np.ndarray, rare_totals: np.ndarray, floors: np.ndarray
 ) -> np.ndarray | slice:

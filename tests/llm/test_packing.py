@@ -92,6 +92,16 @@ def test_documents_out_of_reach_are_passed_over_and_no_hit_is_lost():
     assert np.count_nonzero(bounded) < 0.7 * np.count_nonzero(whole)
 
 
+def test_a_score_is_the_same_whatever_other_queries_are_asked():
+    rng = np.random.default_rng(5)
+    docs = [rng.integers(200, size=rng.integers(50, 300)).astype("<u2") for _ in range(100)]
+    queries, lengths = [bm25.query_of(doc) for doc in docs], np.array([len(doc) for doc in docs])
+    corpus = CorpusStatistics.of(np.bincount(np.concatenate(queries)), len(docs), lengths.sum())
+    index = ShardIndex(np.concatenate(docs), offsets_of(lengths), corpus)
+    together = np.vstack([scores for _, scores in index.scores(queries)])
+    assert np.array_equal(together, [index.scores_like(n) for n in range(len(docs))])
+
+
 def test_odd_rows_come_back_from_the_sequences_token_for_token(spark, vocabulary, tokenizer_file):
     packed = pack_by_retrieval(documents(spark, odd_rows(), clashing=True), vocabulary, 512, shard_tokens=100_000)
     joined = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(packed).collect()}
