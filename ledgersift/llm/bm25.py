@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,11 +16,12 @@ _DENSE_SHARE = 1 / 400
 _DENSE_CELLS = 1 << 24
 _SCORES_AT_ONCE = 1 << 19
 _POSTINGS_AT_ONCE = 1 << 20
-# Fewer queries share a tighter bound, and more make a faster product.
-_QUERIES_PER_BOUND = 64
+# Fewer queries or documents share a tighter bound, and more make a faster product.
+_QUERIES_PER_BOUND = 32
+_QUERIES_PER_PRODUCT = 128
+_DOCUMENTS_PER_BLOCK = 1024
 _TERMS_TO_ORDER_BY = 512
-# Bounds are widened by far more than the rounding of any sum.
-_BOUND_MARGIN = 1.01
+_BLOCKS_PER_TOPIC = 2
 
 
 @dataclass(frozen=True)
@@ -43,10 +45,7 @@ def query_of(ids: np.ndarray) -> np.ndarray:
 
 def alike_together(queries: Sequence[np.ndarray]) -> np.ndarray:
     """An order of the queries in which neighbours share many terms, so that the same documents are beyond them."""
-    asked, rows = np.concatenate(queries), np.repeat(np.arange(len(queries)), [len(query) for query in queries])
-    ranks = np.argsort(np.argsort(-np.bincount(asked), kind="stable"))
-    has = np.zeros((len(queries), _TERMS_TO_ORDER_BY + 1), np.float32)
-    has[rows, np.minimum(ranks, _TERMS_TO_ORDER_BY)[asked]] = 1
+    has = _commonest_terms(np.concatenate(queries), np.array([len(query) for query in queries]))
 
     def ordered(some: np.ndarray) -> np.ndarray:
         """Halve the queries along the direction in which they differ most, found by power iteration."""
@@ -62,28 +61,87 @@ def alike_together(queries: Sequence[np.ndarray]) -> np.ndarray:
     return ordered(np.arange(len(queries)))
 
 
-def postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term, document and frequency for each term of each document, ordered by term."""
-    doc_bits = len(offsets).bit_length()
-    kind = np.uint32 if 8 * ids.itemsize + doc_bits <= 32 else np.uint64
-    keys = ids.astype(kind) << kind(doc_bits) | np.repeat(np.arange(len(offsets) - 1, dtype=kind), np.diff(offsets))
-    keys.sort()
-    firsts, frequencies = runs(changes(keys))
-    keys = keys[firsts].astype(np.int64)
-    return keys >> doc_bits, keys & (1 << doc_bits) - 1, frequencies
+class TermCounts(NamedTuple):
+    """How many distinct terms each document has, and these terms with their frequencies, document by document."""
+
+    sizes: np.ndarray
+    terms: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, offsets: np.ndarray) -> "TermCounts":
+        """Count the terms of some documents, given as their ids in one array and the offsets in it."""
+        term_bits = min(8 * ids.itemsize, 32)
+        kind = np.uint32 if term_bits + len(offsets).bit_length() <= 32 else np.uint64
+        keys = np.repeat(np.arange(len(offsets) - 1, dtype=kind) << kind(term_bits), np.diff(offsets))
+        keys |= ids.astype(kind)
+        keys.sort()
+        firsts, frequencies = runs(changes(keys))
+        terms = (keys[firsts] & kind((1 << term_bits) - 1)).astype(ids.dtype)
+        return cls(np.diff(np.searchsorted(firsts, offsets)), terms, frequencies.astype(np.uint32))
+
+    def take(self, documents: np.ndarray) -> "TermCounts":
+        """The counts of the documents at these places."""
+        own = ranges(offsets_of(self.sizes)[documents], self.sizes[documents])
+        return TermCounts(self.sizes[documents], self.terms[own], self.frequencies[own])
+
+
+def alike_blocks(counts: TermCounts) -> list[np.ndarray]:
+    """All documents in blocks of similar terms and size, so that a whole block is beyond many queries.
+
+    Topics are found by spherical k-means, from large documents that share little. Blocks of large documents
+    come first, because they tend to hold the best hits.
+    """
+    has = _commonest_terms(counts.terms, counts.sizes)
+    large = has[np.argsort(-has.sum(axis=1), kind="stable")[: len(has) // 4 + 1]]
+    centres = large[:1]
+    while len(centres) * _BLOCKS_PER_TOPIC * _DOCUMENTS_PER_BLOCK < len(has):
+        centres = np.vstack([centres, large[(large @ centres.T).max(axis=1).argmin()]])
+    for _ in range(3):
+        topics = (has @ centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1)).argmax(axis=1)
+        centres = np.eye(len(centres), dtype=np.float32)[:, topics] @ has
+    order = np.lexsort((-counts.sizes, topics))
+    by_topic = np.split(order, np.flatnonzero(changes(topics[order]))[1:])
+    blocks = [block for own in by_topic for block in np.array_split(own, -(-len(own) // _DOCUMENTS_PER_BLOCK))]
+    return sorted(blocks, key=lambda block: -counts.sizes[block[0]])
+
+
+class Queries:
+    """Queries, which list distinct terms, prepared once for many indexes.
+
+    Neighbours form ``groups``, and ``askers`` tells for each term how many queries of each group have it.
+    """
+
+    def __init__(self, terms: Sequence[np.ndarray], vocabulary_size: int):
+        self.terms, self.sizes = terms, np.array([len(each) for each in terms])
+        self.groups = np.arange(len(terms)) // _QUERIES_PER_BOUND
+        self.askers = np.zeros((vocabulary_size, self.groups[-1] + 1), np.min_scalar_type(_QUERIES_PER_BOUND))
+        for own, group in zip(terms, self.groups):
+            self.askers[own, group] += 1
+
+    def __len__(self) -> int:
+        return len(self.terms)
 
 
 class ShardIndex:
-    """The posting lists of some documents, given as their ids in one array and the offsets in it."""
+    """The posting lists of some documents, given as their ids in one array and the offsets in it.
+
+    With ``frequencies``, the ids are the distinct ones of :class:`TermCounts`, and aren't counted again.
+    """
 
-    def __init__(self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics):
+    def __init__(
+        self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics, frequencies: np.ndarray | None = None
+    ):
         self._ids, self._offsets = ids, offsets
-        terms, self._documents, frequencies = postings(ids, offsets)
-        damping = K1 * (1 - B + B * np.diff(offsets) / corpus.mean_length)
-        impacts = corpus.idf[terms] * (K1 + 1) * frequencies / (frequencies + damping[self._documents])
-        self._impacts = _exactly_summable(impacts, self._documents)
-        self._list_lengths = np.bincount(terms, minlength=len(corpus.idf))
-        self._list_starts = offsets_of(self._list_lengths)
+        counts = TermCounts.of(ids, offsets) if frequencies is None else TermCounts(np.diff(offsets), ids, frequencies)
+        count, frequencies = len(counts.sizes), counts.frequencies.astype(np.float64)
+        documents, order = np.repeat(np.arange(count), counts.sizes), np.argsort(counts.terms, kind="stable")
+        damping = K1 * (1 - B + B * np.bincount(documents, frequencies, count) / corpus.mean_length)
+        impacts = corpus.idf[counts.terms] * (K1 + 1) * frequencies / (frequencies + damping[documents])
+        self._documents, self._impacts = documents[order], _exactly_summable(impacts, documents)[order]
+        self._totals = np.bincount(self._documents, self._impacts, count).astype(np.float32)
+        self._list_lengths = np.bincount(counts.terms, minlength=len(corpus.idf))
+        self._list_starts, self._terms = offsets_of(self._list_lengths), np.flatnonzero(self._list_lengths)
 
     def scores_like(self, document: int) -> np.ndarray:
         """Every document's score for the query made of all terms of one of them."""
@@ -91,48 +149,70 @@ class ShardIndex:
         return next(self.scores([query_of(own)]))[1][0]
 
     def scores(
-        self, queries: Sequence[np.ndarray], floors: np.ndarray | None = None
-    ) -> Iterator[tuple[slice, np.ndarray]]:
-        """Slices of the queries, which list distinct terms, with a row of all documents' scores for each query.
+        self, queries: Queries | Sequence[np.ndarray], floors: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of a few queries at a time, with a row of all documents' scores for each query.
 
-        Common terms are summed by a matrix product, and all others along their posting lists. The product
-        leaves out documents that provably can't reach the queries' ``floors``, so a score below its
-        query's floor may come out too low. All other scores are exact.
+        Common terms are summed by a matrix product, and all others along their posting lists. Pairs that
+        provably can't reach the queries' ``floors`` are left out, so a score below its query's floor may come
+        out too low, and a query with no other scores may be missing. All other scores are exact.
         """
-        documents, sizes = len(self._offsets) - 1, np.array([len(query) for query in queries])
-        asked, bounds = np.concatenate(queries), offsets_of(sizes)
-        askers = np.bincount(asked, minlength=len(self._list_lengths))
-        pairs = askers * self._list_lengths
-        common = np.flatnonzero((askers > 1) & (pairs > _DENSE_SHARE * len(queries) * documents))
-        common = common[np.argsort(-pairs[common], kind="stable")[: _DENSE_CELLS // documents]]
-        column = np.full(len(pairs), len(common))
-        column[common] = np.arange(len(common))
-        weights = np.zeros((len(common), documents), np.float32)
-        self._add(weights, column[common], common)
-
-        step = max(1, _SCORES_AT_ONCE // max(documents, len(common)))
+        queries = queries if isinstance(queries, Queries) else Queries(queries, len(self._list_lengths))
+        documents, groups, asking = len(self._totals), queries.groups, np.arange(len(queries))
+        askers = queries.askers[self._terms].astype(np.float32)
         if floors is not None:
-            is_rare = np.repeat((column == len(common)) & (askers > 0), self._list_lengths)
-            rare_totals = np.bincount(self._documents[is_rare], self._impacts[is_rare], documents)
-            step, weights = min(step, _QUERIES_PER_BOUND), np.asfortranarray(weights)
-        for first in range(0, len(queries), step):
-            some = slice(first, min(first + step, len(queries)))
-            terms, rows = asked[bounds[first] : bounds[some.stop]], np.repeat(np.arange(some.stop - first), sizes[some])
-            has, columns = np.zeros((some.stop - first, len(common) + 1), np.float32), column[terms]
-            has[rows, columns] = 1
-            kept = slice(None) if floors is None else _within_reach(has[:, :-1], weights, rare_totals, floors[some])
-            scores, rare = np.zeros((len(has), documents), np.float32), columns == len(common)
-            scores[:, kept] = has[:, :-1] @ weights.T[kept].T
+            ceilings = self._ceilings(askers)
+            asking = np.flatnonzero(floors <= ceilings.max(axis=1)[groups])
+        shares = np.bincount(groups[asking], minlength=askers.shape[1]) / np.bincount(groups)
+        common = self._terms[self._common(askers @ shares.astype(np.float32), len(asking))]
+        # Two more columns take the rare terms, and those that no document has.
+        column, width = np.full(len(self._list_lengths), len(common) + 1, np.int32), len(common) + 2
+        column[self._terms] = len(common)
+        column[common] = np.arange(len(common))
+        weights = self._weights(common)
+
+        step = min(_QUERIES_PER_PRODUCT, max(1, _SCORES_AT_ONCE // max(documents, width)))
+        for some in (asking[first : first + step] for first in range(0, len(asking), step)):
+            terms = np.concatenate([queries.terms[at] for at in some.tolist()], dtype=np.intp)
+            rows, columns = np.repeat(np.arange(len(some)), queries.sizes[some]), column[terms]
+            has, scores = np.zeros((len(some), width), np.float32), np.zeros((len(some), documents), np.float32)
+            has.reshape(-1)[rows * width + columns] = 1
+            kept = slice(None) if floors is None else _within_reach(ceilings, groups[some], floors[some])
+            scores[:, kept] = has[:, : len(common)] @ weights[kept].T
+            rare = np.flatnonzero(columns == len(common))
             self._add(scores, rows[rare], terms[rare])
             yield some, scores
 
+    def _ceilings(self, askers: np.ndarray) -> np.ndarray:
+        """The most that each document can score in each group: its total less the common terms that none asks for."""
+        common = self._common(askers.max(axis=1), _QUERIES_PER_BOUND)
+        return self._totals - (askers[common] == 0).astype(np.float32).T @ self._weights(self._terms[common]).T
+
+    def _common(self, askers: np.ndarray, queries: int) -> np.ndarray:
+        """The places of the terms that belong in a matrix product, if so many of the queries ask for each."""
+        pairs, documents = askers * self._list_lengths[self._terms], len(self._totals)
+        common = np.flatnonzero((askers > 1) & (pairs > _DENSE_SHARE * queries * documents))
+        return np.sort(common[np.argsort(-pairs[common], kind="stable")[: _DENSE_CELLS // documents]])
+
+    def _weights(self, terms: np.ndarray) -> np.ndarray:
+        """A row for each document with the impacts of these terms."""
+        weights = np.zeros((len(self._totals), len(terms)), np.float32)
+        for some, lengths, found in self._postings(terms):
+            cells = self._documents[found] * len(terms) + np.repeat(np.arange(some.start, some.stop), lengths)
+            weights.reshape(-1)[cells] = self._impacts[found]
+        return weights
+
     def _add(self, scores: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
         """Add the posting list of each term to its row of the scores."""
+        for some, lengths, found in self._postings(terms):
+            cells = np.repeat(rows[some] * scores.shape[1], lengths) + self._documents[found]
+            np.add.at(scores.reshape(-1), cells, self._impacts[found])
+
+    def _postings(self, terms: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a few of the terms at a time: which they are, their lists' lengths, and the places of the postings."""
         lengths = self._list_lengths[terms]
         for some in portions(lengths, _POSTINGS_AT_ONCE):
-            found = ranges(self._list_starts[terms[some]], lengths[some])
-            cells = np.repeat(rows[some] * scores.shape[1], lengths[some]) + self._documents[found]
-            np.add.at(scores.reshape(-1), cells, self._impacts[found])
+            yield some, lengths[some], ranges(self._list_starts[terms[some]], lengths[some])
 
 
 def _exactly_summable(impacts: np.ndarray, documents: np.ndarray) -> np.ndarray:
@@ -144,17 +224,19 @@ def _exactly_summable(impacts: np.ndarray, documents: np.ndarray) -> np.ndarray:
     return (np.maximum(np.rint(impacts / steps), 1) * steps).astype(np.float32)
 
 
-def _within_reach(
-    has: np.ndarray, weights: np.ndarray, rare_totals: np.ndarray, floors: np.ndarray
-) -> np.ndarray | slice:
-    """The documents that may reach the floor of one of some queries.
+def _within_reach(ceilings: np.ndarray, groups: np.ndarray, floors: np.ndarray) -> np.ndarray | slice:
+    """The documents that may reach the floor of one of some queries, which are listed group by group."""
+    firsts = np.flatnonzero(changes(groups))
+    kept = np.flatnonzero((ceilings[groups[firsts]] >= np.minimum.reduceat(floors, firsts)[:, None]).any(axis=0))
+    # Copying out nearly all documents costs more than it saves.
+    return slice(None) if 5 * len(kept) > 4 * ceilings.shape[1] else kept
 
-    Each term counts as its share of the lowest floor among the queries that have it. A document whose
-    shares add up to less than one stays below every floor.
-    """
-    if not floors.all():
-        return slice(None)
-    shares = (has / floors[:, None]).max(axis=0) @ weights + rare_totals / floors.min()
-    kept = np.flatnonzero(shares * _BOUND_MARGIN >= 1)
-    # Copying out nearly all documents costs more than it saves, and a product with a vector rounds differently.
-    return slice(None) if 5 * len(kept) > 4 * len(shares) or 1 in (len(has), len(kept)) else kept
+
+def _commonest_terms(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row for each list of terms, which tells which of the commonest it has, and whether it has any other."""
+    ranks = np.minimum(np.argsort(np.argsort(-np.bincount(terms), kind="stable")), _TERMS_TO_ORDER_BY)
+    has, offsets = np.zeros((len(sizes), _TERMS_TO_ORDER_BY + 1), np.float32), offsets_of(sizes)
+    for some in portions(sizes, _POSTINGS_AT_ONCE):
+        own = terms[offsets[some.start] : offsets[some.stop]]
+        has[np.repeat(np.arange(some.start, some.stop), sizes[some]), ranks[own]] = 1
+    return has

@@ -1,10 +1,12 @@
 """Find the best unused BM25 neighbours of some documents in a whole sharded corpus.
 
-Every query goes to every shard, and the hits are merged per query. Documents are numbered shard by
-shard. A *hit* is one long that holds the score above the number, so that better hits are greater.
-A task passes over the documents that can't beat the hits that it already has, which loses none.
+The terms of all documents are counted once, and staged in *blocks* of alike documents. Every query goes
+to every block, and the hits are merged per query. Documents are numbered shard by shard. A *hit* is one
+long that holds the score above the number, so that better hits are greater. A task passes over the
+blocks and documents that can't beat the hits that it already has, which loses none.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,15 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgersift.llm.arrays import flat_bytes, offsets_of
-from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex, alike_together, postings, query_of
+from ledgersift.llm.arrays import binary_column, flat_bytes, offsets_of
+from ledgersift.llm.bm25 import CorpusStatistics, Queries, ShardIndex, TermCounts, alike_blocks, alike_together
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
-from ledgersift.operators.staging import in_small_batches
+from ledgersift.operators.staging import in_small_batches, stage
 
 SHARD = "shard int, doc_ids array<long>, copies array<int>, lengths array<int>, ids binary"
 
+# The frequencies of a block are as wide as its greatest needs.
+_BLOCK = "numbers array<long>, terms array<binary>, frequencies binary"
 _LAST_NUMBER = (1 << 32) - 1
+# About this many postings are sorted into blocks together. A short document counts as the least size.
+_POSTINGS_TOGETHER = 1 << 22
+_LEAST_SIZE = 256
 
 
 class Shard(NamedTuple):
@@ -58,55 +65,55 @@ class CorpusSearch:
     """Searches a staged table of :data:`SHARD` rows. ``lengths`` and ``copies`` are listed by number."""
 
     def __init__(self, shards: DataFrame, count: int, vocabulary: Vocabulary):
-        shards = in_small_batches(shards)
+        spark, shards = shards.sparkSession, in_small_batches(shards)
         listed = shards.selectExpr("shard", "size(lengths) AS size", "lengths", "copies").toArrow().sort_by("shard")
         self.lengths, self.copies = (listed[n].combine_chunks().flatten().to_numpy() for n in ("lengths", "copies"))
         if len(self.lengths) > _LAST_NUMBER:
             raise ValueError(f"At most {_LAST_NUMBER} documents can be searched together.")
         sizes = np.bincount(listed["shard"].to_numpy(), listed["size"].to_numpy(), count)
-        self.layout, self._shards = Layout(offsets_of(sizes), vocabulary.id_type), shards
+        self.layout, self._context = Layout(offsets_of(sizes), vocabulary.id_type), spark.sparkContext
         having = _document_frequencies(shards, self.layout, vocabulary.size)
         self._corpus = CorpusStatistics.of(having, len(self.lengths), int(self.lengths.sum()))
         # A corpus of one shard is searched in place, which saves two jobs per call.
         self._only = next(self.layout.read(shards.toArrow().to_batches())) if count == 1 else None
-        self._index = self._only and ShardIndex(self._only.ids, offsets_of(self._only.lengths), self._corpus)
+        if self._only:
+            sizes, terms, frequencies = TermCounts.of(self._only.ids, offsets_of(self._only.lengths))
+            self._index = ShardIndex(terms, offsets_of(sizes), self._corpus, frequencies)
+            self._queries = np.split(terms, offsets_of(sizes)[1:-1])
+        else:
+            cores = self._context.defaultParallelism
+            blocks = stage(_in_blocks(shards.coalesce(cores), self.layout), bulky=True, owner=spark)
+            self._blocks = in_small_batches(blocks).coalesce(cores)
 
     def neighbours(
         self, seeds: Sequence[int], last: Sequence[Iterable[range]], used: np.ndarray, depth: int
     ) -> list[Neighbours]:
         """Each seed's ``depth`` best unused documents, with those in its ``last`` ranges behind all others."""
-        layout, corpus = self.layout, self._corpus
+        id_type, corpus = self.layout.id_type, self._corpus
         if self._only:
-            queries = dict(_queries([self._only], np.array(seeds)))
-            found = _best_hits(self._index, self._only.numbers, [queries[seed] for seed in seeds], last, len(used))
+            found = _best_hits(self._index, self._only.numbers, [self._queries[at] for at in seeds], last, len(used))
             return [_neighbours(hits[~used[_numbers(hits)]], depth) for hits in np.sort(found)[:, ::-1]]
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if own := dict(_queries(layout.read(batches), np.array(seeds))):
-                yield pa.record_batch([list(own), list(own.values())], names=["seed", "terms"])
-
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            places, asked, behind, bits = request.value
-            best = np.zeros((len(asked), 0), np.int64)
-            for shard in layout.read(batches):
-                free = bits[shard.numbers >> 3] >> (shard.numbers & 7) & 1 == 0
-                if free.any():
-                    ids, offsets = shard.ids[np.repeat(free, shard.lengths)], offsets_of(shard.lengths[free])
-                    index, floors = ShardIndex(ids, offsets, corpus), _floors(best, depth)
-                    hits = _best_hits(index, shard.numbers[free], asked, behind, depth, floors)
-                    best = _greatest(np.hstack([best, hits]), depth)
-            lists = pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * best.shape[1], best.ravel())
+            places, terms, behind, bits = request.value
+            asked, best = Queries(terms, len(corpus.idf)), np.full((len(terms), depth), -1)
+            for numbers, counts in _read_blocks(batches, id_type):
+                free = np.flatnonzero(bits[numbers >> 3] >> (numbers & 7) & 1 == 0)
+                if len(free):
+                    own = counts.take(free)
+                    index = ShardIndex(own.terms, offsets_of(own.sizes), corpus, own.frequencies)
+                    _best_hits(index, numbers[free], asked, behind, depth, _floors(best, depth), best)
+            lists = pa.ListArray.from_arrays(offsets_of((best >= 0).sum(axis=1)).astype(np.int32), best[best >= 0])
             yield pa.record_batch([places, lists], names=["query", "hits"])
 
-        context = self._shards.sparkSession.sparkContext
-        shards = self._shards.coalesce(context.defaultParallelism)
-        terms = shards.mapInArrow(ask, "seed long, terms array<int>").toArrow()
-        queries = dict(zip(terms["seed"].to_pylist(), terms["terms"].to_numpy()))
+        documents = self._blocks.selectExpr("inline(arrays_zip(numbers, terms)) AS (number, terms)")
+        rows = documents.where(f"number IN ({', '.join(map(str, seeds))})").toArrow().to_pylist()
+        queries = {row["number"]: np.frombuffer(row["terms"], id_type) for row in rows}
         order = alike_together([queries[seed] for seed in seeds])
         in_order = [queries[seeds[at]] for at in order], [last[at] for at in order]
-        request = context.broadcast((order, *in_order, np.packbits(used, bitorder="little")))
+        request = self._context.broadcast((order, *in_order, np.packbits(used, bitorder="little")))
         try:
-            per_task = shards.mapInArrow(search, "query long, hits array<long>")
+            per_task = self._blocks.mapInArrow(search, "query long, hits array<long>")
             merged = f"slice(reverse(sort_array(flatten(collect_list(hits)))), 1, {depth})"
             found = summarise(per_task, ["query"], hits=merged).toArrow().sort_by("query")
         finally:
@@ -120,7 +127,7 @@ def _document_frequencies(shards: DataFrame, layout: Layout, size: int) -> np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for shard in layout.read(batches):
-            counts += np.bincount(postings(shard.ids, offsets_of(shard.lengths))[0], minlength=size)
+            counts += np.bincount(TermCounts.of(shard.ids, offsets_of(shard.lengths)).terms, minlength=size)
         yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], names=["term", "documents"])
 
     per_task = shards.mapInArrow(count, "term long, documents long")
@@ -128,35 +135,75 @@ def _document_frequencies(shards: DataFrame, layout: Layout, size: int) -> np.nd
     return np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), size)
 
 
-def _queries(shards: Iterable[Shard], seeds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The seeds that lie in these shards, each with its terms."""
-    for shard in shards:
-        first, offsets = shard.numbers[0], offsets_of(shard.lengths)
-        for seed in seeds[(first <= seeds) & (seeds <= shard.numbers[-1])].tolist():
-            yield seed, query_of(shard.ids[offsets[seed - first] : offsets[seed - first + 1]])
+def _in_blocks(shards: DataFrame, layout: Layout) -> DataFrame:
+    """Count the terms of all documents, and regroup those of a few shards at a time into rows of ``_BLOCK``."""
+
+    def regroup(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        numbers, *columns = map(np.concatenate, zip(*held))
+        counts = TermCounts(*columns)
+        for block in alike_blocks(counts):
+            sizes, terms, frequencies = counts.take(block[np.argsort(numbers[block])])
+            narrow = frequencies.astype(f"<u{np.min_scalar_type(frequencies.max()).itemsize}")
+            yield pa.record_batch(
+                {
+                    "numbers": [np.sort(numbers[block])],
+                    "terms": pa.ListArray.from_arrays([0, len(block)], binary_column(terms, offsets_of(sizes))),
+                    "frequencies": [narrow.tobytes()],
+                }
+            )
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, load = [], 0
+        for shard in layout.read(batches):
+            counts = TermCounts.of(shard.ids, offsets_of(shard.lengths))
+            held.append((shard.numbers, *counts))
+            load += np.maximum(counts.sizes, _LEAST_SIZE).sum()
+            if load >= _POSTINGS_TOGETHER:
+                yield from regroup(held)
+                held, load = [], 0
+        if held:
+            yield from regroup(held)
+
+    return shards.mapInArrow(index, _BLOCK)
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[np.ndarray, TermCounts]]:
+    """The ascending numbers and the term counts of the documents in each row of ``_BLOCK``."""
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        (data, offsets), (narrow, _) = flat_bytes(row["terms"].flatten()), flat_bytes(row["frequencies"])
+        terms = data.view(id_type)
+        frequencies = narrow.view(f"<u{len(narrow) // len(terms)}")
+        yield row["numbers"].flatten().to_numpy(), TermCounts(np.diff(offsets) // id_type.itemsize, terms, frequencies)
 
 
 def _best_hits(
     index: ShardIndex,
     numbers: np.ndarray,
-    queries: Sequence[np.ndarray],
+    queries: Queries | Sequence[np.ndarray],
     last: Sequence[Iterable[range]],
     depth: int,
     floors: np.ndarray | None = None,
+    found: np.ndarray | None = None,
 ) -> np.ndarray:
-    """One row per query with its best hits in one index, in no order. Any below its floor only fill the row."""
-    found, lowest, highest = np.full((len(queries), min(depth, len(numbers))), -1), int(numbers[0]), int(numbers[-1])
+    """One row per query with its best hits in one index, in no order. Any below its floor only fill the row.
+
+    They are merged into the rows of ``found``, if there are earlier hits.
+    """
+    found = np.full((len(queries), min(depth, len(numbers))), -1) if found is None else found
     for some, scores in index.scores(queries, floors):
-        kept = slice(None) if floors is None else np.flatnonzero((scores >= floors[some, None]).any(axis=0))
+        own = numbers
+        if floors is not None:
+            reached = scores >= floors[some, None]
+            rows, columns = reached.any(axis=1), reached.any(axis=0)
+            some, scores, own = some[rows], scores[rows].compress(columns, axis=1), numbers[columns]
         # Floats that aren't negative are ordered like their bits. Zero is kept for what ranks last.
-        hits, own = np.add(scores[:, kept].view(np.int32), 1, dtype=np.int64, order="C"), numbers[kept]
-        for row, behind in zip(hits, last[some]):
-            for each in behind:
-                if each.start <= highest and each.stop > lowest:
-                    row[slice(*np.searchsorted(own, [each.start, each.stop]))] = 0
+        hits, listed = np.add(scores.view(np.int32), 1, dtype=np.int64), own.tolist()
+        for row, at in zip(hits, some.tolist()):
+            for each in last[at]:
+                row[bisect_left(listed, each.start) : bisect_left(listed, each.stop)] = 0
         hits <<= 32
         hits |= _LAST_NUMBER - own
-        found[some, : len(own)] = _greatest(hits, depth)
+        found[some] = _greatest(np.hstack([found[some], hits]), found.shape[1])
     return found
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.session import sibling_session
 from ledgersift.sources.filesystem import new_temporary_folder, temporary_folder
@@ -43,13 +43,14 @@ def is_small(rows: DataFrame, by_estimate_only: bool = False) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def stage(rows: DataFrame, bulky: bool = False) -> DataFrame:
+def stage(rows: DataFrame, bulky: bool = False, owner: SparkSession | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts its lineage, survives the loss of any executor and tells Spark its true size.
     ``bulky`` rows, which may hold megabytes each, are stored so that a task holds only a few at a time.
+    The session ``owner`` names the shared folder, if the frame belongs to one of its siblings.
     """
-    return _stored_in(new_temporary_folder(rows.sparkSession), rows, bulky)
+    return _stored_in(new_temporary_folder(owner or rows.sparkSession), rows, bulky)
 
 
 @contextmanager

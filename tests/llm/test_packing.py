@@ -15,6 +15,7 @@ from ledgersift.llm.arrays import offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex
 from ledgersift.llm.packing import pack_by_retrieval, sequences
 from ledgersift.llm.tokens import Vocabulary
+from ledgersift.operators.staging import staged
 from tests.llm.corpora import documents, identified, odd_rows, prose, stored_rows
 from tests.support.compare import rows_of
 
@@ -92,6 +93,36 @@ def test_documents_out_of_reach_are_passed_over_and_no_hit_is_lost():
     assert np.count_nonzero(bounded) < 0.7 * np.count_nonzero(whole)
 
 
+def test_a_query_that_is_beyond_all_documents_of_an_index_is_not_scored():
+    docs = [np.arange(first, first + 40, dtype="<u2") for first in [0] * 64 + [39] * 64]
+    corpus = CorpusStatistics.of(np.bincount(np.concatenate(docs)), 128, 128 * 40)
+    index = ShardIndex(np.concatenate(docs[:64]), offsets_of(np.full(64, 40)), corpus)
+    # The first 64 queries tie with their floor, and the others share just one term with the documents.
+    floors = np.full(128, index.scores_like(0)[0])
+    assert [at for some, _ in index.scores(docs, floors) for at in np.arange(128)[some]] == list(range(64))
+
+
+def test_searches_need_no_tokens_once_they_are_indexed_and_equal_brute_force(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr(bm25, "_DOCUMENTS_PER_BLOCK", 8, raising=False)
+    monkeypatch.setattr(retrieval, "_POSTINGS_TOGETHER", 10_000, raising=False)
+    rng = random.Random(6)
+    topics = [prose(rng, 50).split() for _ in range(3)]
+    rows = [(n, " ".join(rng.choices(topics[n % 3], k=rng.randint(0, 90)))) for n in range(600)]
+    # Copies tie, and two frequencies don't fit into one and two bytes.
+    rows += [(n, rows[1][1]) for n in range(600, 640)] + [(640, "a " * 300), (641, "a " * 70_000), (642, "a")]
+    with staged(packing._in_shards(packing._tokenize(documents(spark, rows), vocabulary), 20), bulky=True) as shards:
+        search = retrieval.CorpusSearch(shards, 20, vocabulary)
+        ids = np.frombuffer(b"".join(row.ids for row in shards.orderBy("shard").collect()), vocabulary.id_type)
+    offsets, numbers = offsets_of(search.lengths), np.arange(len(rows))
+    having = np.bincount(np.concatenate([np.unique(own) for own in np.split(ids, offsets[1:-1])]))
+    whole = ShardIndex(ids, offsets, CorpusStatistics.of(having, len(rows), len(ids)))
+    ranked = [np.argsort(np.where(numbers == seed, 1, -whole.scores_like(seed)), kind="stable") for seed in numbers]
+    for used in (numbers % 4 == 0, numbers >= 2):
+        found = search.neighbours(numbers.tolist(), [[range(seed, seed + 1)] for seed in numbers], used, 3)
+        assert [each.numbers.tolist() for each in found] == [best[~used[best]][:3].tolist() for best in ranked]
+        assert {each.complete for each in found} == {np.count_nonzero(~used) < 3}
+
+
 def test_a_score_is_the_same_whatever_other_queries_are_asked():
     rng = np.random.default_rng(5)
     docs = [rng.integers(200, size=rng.integers(50, 300)).astype("<u2") for _ in range(100)]
