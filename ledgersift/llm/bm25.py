@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,17 +12,25 @@ from ledgersift.llm.arrays import changes, offsets_of, portions, ranges, runs
 # The usual BM25 parameters: how soon a term's frequency saturates, and how much length counts.
 K1, B = 1.2, 0.75
 
-# A term that more than this share of all pairs of query and document have is cheaper in a matrix product.
-_DENSE_SHARE = 1 / 400
+# A term that more than this share of an index's documents have is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 48
+# Bounds look at the terms above this share, and take all others for asked.
+_BOUND_SHARE = 1 / 128
 _DENSE_CELLS = 1 << 24
-_SCORES_AT_ONCE = 1 << 19
-_POSTINGS_AT_ONCE = 1 << 20
-# Fewer queries or documents share a tighter bound, and more make a faster product.
-_QUERIES_PER_BOUND = 32
-_QUERIES_PER_PRODUCT = 128
-_DOCUMENTS_PER_BLOCK = 1024
+_SCORES_AT_ONCE = 1 << 20
+# The bytes that tell which terms the queries of one product ask for.
+_ASKED_AT_ONCE = 1 << 23
+_POSTINGS_AT_ONCE = 1 << 16
+# Each query of a group has one bit of a mask. The group shares a bound.
+_MASK = np.dtype("<u4")
+_QUERIES_PER_BOUND = 8 * _MASK.itemsize
+# Larger products are faster, so groups share one although it scores this share and number of documents in vain.
+_SPARE_SHARE, _SPARE_DOCUMENTS = 1 / 8, 256
+_DOCUMENTS_PER_BLOCK = 2048
+_POSTINGS_PER_BLOCK = 3 << 18
 _TERMS_TO_ORDER_BY = 512
-_BLOCKS_PER_TOPIC = 2
+# Two topics are learnt from this many documents. They stay one above this cosine, or if one has a smaller share.
+_TOPIC_SAMPLE, _SAME_TOPIC, _LEAST_TOPIC = 2048, 0.8, 1 / 32
 
 
 @dataclass(frozen=True)
@@ -48,13 +57,10 @@ def alike_together(queries: Sequence[np.ndarray]) -> np.ndarray:
     has = _commonest_terms(np.concatenate(queries), np.array([len(query) for query in queries]))
 
     def ordered(some: np.ndarray) -> np.ndarray:
-        """Halve the queries along the direction in which they differ most, found by power iteration."""
+        """Halve the queries along the direction in which they differ most."""
         if len(some) <= _QUERIES_PER_BOUND:
             return some
-        centred = has[some] - has[some].mean(axis=0)
-        along = centred @ centred[np.abs(centred).sum(axis=1).argmax()]
-        for _ in range(4):
-            along = centred @ (along @ centred) / (np.abs(along).max() or 1)
+        along = _along_widest_spread(has[some])
         half = -(-len(some) // (2 * _QUERIES_PER_BOUND)) * _QUERIES_PER_BOUND
         return np.concatenate([ordered(part) for part in np.split(some[np.argsort(along, kind="stable")], [half])])
 
@@ -71,77 +77,116 @@ class TermCounts(NamedTuple):
     @classmethod
     def of(cls, ids: np.ndarray, offsets: np.ndarray) -> "TermCounts":
         """Count the terms of some documents, given as their ids in one array and the offsets in it."""
-        term_bits = min(8 * ids.itemsize, 32)
-        kind = np.uint32 if term_bits + len(offsets).bit_length() <= 32 else np.uint64
-        keys = np.repeat(np.arange(len(offsets) - 1, dtype=kind) << kind(term_bits), np.diff(offsets))
-        keys |= ids.astype(kind)
-        keys.sort()
-        firsts, frequencies = runs(changes(keys))
-        terms = (keys[firsts] & kind((1 << term_bits) - 1)).astype(ids.dtype)
-        return cls(np.diff(np.searchsorted(firsts, offsets)), terms, frequencies.astype(np.uint32))
+        keys = ids.astype(np.uint32)
+        for first, end in pairwise(offsets.tolist()):
+            keys[first:end].sort()
+        is_first = changes(keys)
+        is_first[offsets[offsets < len(keys)]] = True
+        firsts, frequencies = runs(is_first)
+        terms = keys.take(firsts).astype(ids.dtype)
+        narrow = frequencies.astype(np.min_scalar_type(frequencies.max(initial=0)))
+        return cls(np.diff(np.searchsorted(firsts, offsets)), terms, narrow)
 
     def take(self, documents: np.ndarray) -> "TermCounts":
         """The counts of the documents at these places."""
         own = ranges(offsets_of(self.sizes)[documents], self.sizes[documents])
-        return TermCounts(self.sizes[documents], self.terms[own], self.frequencies[own])
+        return TermCounts(self.sizes[documents], self.terms.take(own), self.frequencies.take(own))
 
+    def where(self, kept: np.ndarray) -> "TermCounts":
+        """The counts of the documents that a mask keeps."""
+        own = slice(None) if kept.all() else np.repeat(kept, self.sizes)
+        return TermCounts(self.sizes[kept], self.terms[own], self.frequencies[own])
 
-def alike_blocks(counts: TermCounts) -> list[np.ndarray]:
-    """All documents in blocks of similar terms and size, so that a whole block is beyond many queries.
+    def impacts(self, corpus: CorpusStatistics) -> tuple[np.ndarray, np.ndarray]:
+        """What each term adds to a score of its document, and each document's total, which no score exceeds.
 
-    Topics are found by spherical k-means, from large documents that share little. Blocks of large documents
-    come first, because they tend to hold the best hits.
+        Impacts are rounded to the precision of their total, so that no sum of them is rounded again. A matrix
+        product adds in an order that depends on its shape and on the processor, which would decide ties.
+        """
+        impacts = self.frequencies.astype(np.float64)
+        damped = np.repeat(K1 * (1 - B + B * _sums(impacts, self.sizes) / corpus.mean_length), self.sizes)
+        damped += impacts
+        impacts *= (corpus.idf * (K1 + 1)).take(self.terms)
+        impacts /= damped
+        steps = np.ldexp(np.finfo(np.float32).eps, np.frexp(_sums(impacts, self.sizes))[1])
+        impacts *= np.repeat(1 / steps, self.sizes)
+        impacts = np.rint(impacts, out=impacts).astype(np.float32)
+        impacts[impacts < 1] = 1
+        impacts *= np.repeat(steps, self.sizes)
+        return impacts, _sums(impacts, self.sizes)
+
+
+def alike_blocks(counts: TermCounts, totals: np.ndarray) -> list[np.ndarray]:
+    """All documents in blocks of similar terms and falling totals, so that a whole block is beyond many queries.
+
+    Topics are found by splitting the documents in two, for as long as the parts have little in common.
     """
-    has = _commonest_terms(counts.terms, counts.sizes)
-    large = has[np.argsort(-has.sum(axis=1), kind="stable")[: len(has) // 4 + 1]]
-    centres = large[:1]
-    while len(centres) * _BLOCKS_PER_TOPIC * _DOCUMENTS_PER_BLOCK < len(has):
-        centres = np.vstack([centres, large[(large @ centres.T).max(axis=1).argmin()]])
-    for _ in range(3):
-        topics = (has @ centres.T / np.maximum(np.linalg.norm(centres, axis=1), 1)).argmax(axis=1)
-        centres = np.eye(len(centres), dtype=np.float32)[:, topics] @ has
-    order = np.lexsort((-counts.sizes, topics))
-    by_topic = np.split(order, np.flatnonzero(changes(topics[order]))[1:])
-    blocks = [block for own in by_topic for block in np.array_split(own, -(-len(own) // _DOCUMENTS_PER_BLOCK))]
-    return sorted(blocks, key=lambda block: -counts.sizes[block[0]])
-
-
-class Queries:
+    has, blocks, topics = _commonest_terms(counts.terms, counts.sizes), [], [np.argsort(-totals, kind="stable")]
+    while topics:
+        own = topics.pop()
+        side = _two_topics(has, own) if len(own) > _DOCUMENTS_PER_BLOCK else None
+        if side is None:
+            blocks += np.array_split(own, -(-len(own) // _DOCUMENTS_PER_BLOCK))
+        else:
+            topics += [own[side], own[~side]]
+    return [block[some] for block in blocks for some in portions(counts.sizes[block], _POSTINGS_PER_BLOCK)]
+
+
+class Queries(NamedTuple):
     """Queries, which list distinct terms, prepared once for many indexes.
 
-    Neighbours form ``groups``, and ``askers`` tells for each term how many queries of each group have it.
+    Neighbours form groups. Each term's row of ``masks`` tells which queries of each group have it, and the
+    terms that none has share the first row. Only the groups that ``asking`` marks are scored.
     """
 
-    def __init__(self, terms: Sequence[np.ndarray], vocabulary_size: int):
-        self.terms, self.sizes = terms, np.array([len(each) for each in terms])
-        self.groups = np.arange(len(terms)) // _QUERIES_PER_BOUND
-        self.askers = np.zeros((vocabulary_size, self.groups[-1] + 1), np.min_scalar_type(_QUERIES_PER_BOUND))
-        for own, group in zip(terms, self.groups):
-            self.askers[own, group] += 1
+    size: int
+    rows: np.ndarray
+    masks: np.ndarray
+    asking: np.ndarray
 
-    def __len__(self) -> int:
-        return len(self.terms)
+    @classmethod
+    def of(cls, queries: Sequence[np.ndarray], vocabulary_size: int) -> "Queries":
+        """Group the queries in the order given."""
+        asked = np.zeros(vocabulary_size, bool)
+        asked[np.concatenate(queries)] = True
+        rows = np.cumsum(asked, dtype=np.int32) * asked
+        masks = np.zeros((-(-len(queries) // _QUERIES_PER_BOUND), rows.max() + 1), _MASK)
+        for at, terms in enumerate(queries):
+            masks[at // _QUERIES_PER_BOUND][rows.take(terms)] |= 1 << at % _QUERIES_PER_BOUND
+        return cls(len(queries), rows, masks.T.copy(), np.ones(len(masks), bool))
 
 
 class ShardIndex:
     """The posting lists of some documents, given as their ids in one array and the offsets in it.
 
     With ``frequencies``, the ids are the distinct ones of :class:`TermCounts`, and aren't counted again.
+    The lists of common terms are the columns of a matrix, and only the others are sorted by term.
     """
 
     def __init__(
         self, ids: np.ndarray, offsets: np.ndarray, corpus: CorpusStatistics, frequencies: np.ndarray | None = None
     ):
-        self._ids, self._offsets = ids, offsets
+        self._ids, self._offsets, self._vocabulary_size = ids, offsets, len(corpus.idf)
         counts = TermCounts.of(ids, offsets) if frequencies is None else TermCounts(np.diff(offsets), ids, frequencies)
-        count, frequencies = len(counts.sizes), counts.frequencies.astype(np.float64)
-        documents, order = np.repeat(np.arange(count), counts.sizes), np.argsort(counts.terms, kind="stable")
-        damping = K1 * (1 - B + B * np.bincount(documents, frequencies, count) / corpus.mean_length)
-        impacts = corpus.idf[counts.terms] * (K1 + 1) * frequencies / (frequencies + damping[documents])
-        self._documents, self._impacts = documents[order], _exactly_summable(impacts, documents)[order]
-        self._totals = np.bincount(self._documents, self._impacts, count).astype(np.float32)
-        self._list_lengths = np.bincount(counts.terms, minlength=len(corpus.idf))
-        self._list_starts, self._terms = offsets_of(self._list_lengths), np.flatnonzero(self._list_lengths)
+        count, terms = len(counts.sizes), counts.terms.astype(np.intp)
+        impacts, self._totals = counts._replace(terms=terms).impacts(corpus)
+        lengths = np.bincount(terms)
+        present = np.flatnonzero(lengths > 0)
+        self._terms = present[np.argsort(-lengths[present])]
+        self._common, bounded = (
+            min(np.count_nonzero(lengths[present] > share * count), _DENSE_CELLS // count)
+            for share in (_DENSE_SHARE, _BOUND_SHARE)
+        )
+        column = np.zeros(len(lengths), np.min_scalar_type(len(present)))
+        column[self._terms] = np.arange(len(present))
+        columns, documents = column.take(terms), np.repeat(np.arange(count), counts.sizes)
+        # One more column takes all other terms, and is cut off.
+        weights = np.zeros((count, bounded + 1), np.float32)
+        weights.reshape(-1)[documents * (bounded + 1) + np.minimum(columns, int(bounded))] = impacts
+        rare = np.flatnonzero(columns >= int(self._common))
+        rare = rare[np.argsort(columns[rare], kind="stable")]
+        self._weights, self._documents, self._impacts = weights[:, :-1], documents[rare], impacts[rare]
+        self._list_starts = offsets_of(lengths[self._terms[self._common :]])
 
     def scores_like(self, document: int) -> np.ndarray:
         """Every document's score for the query made of all terms of one of them."""
@@ -151,92 +196,121 @@ class ShardIndex:
     def scores(
         self, queries: Queries | Sequence[np.ndarray], floors: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places of a few queries at a time, with a row of all documents' scores for each query.
+        """Like :meth:`tiles`, but with a row of all documents for each query. What is left out scores zero."""
+        for some, documents, scores in self.tiles(queries, floors):
+            rows = np.zeros((len(some), len(self._totals)), np.float32)
+            rows[:, documents] = scores
+            yield some, rows
+
+    def tiles(
+        self, queries: Queries | Sequence[np.ndarray], floors: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The places of a few queries at a time, the places of some documents, and the exact score of each pair.
 
-        Common terms are summed by a matrix product, and all others along their posting lists. Pairs that
-        provably can't reach the queries' ``floors`` are left out, so a score below its query's floor may come
-        out too low, and a query with no other scores may be missing. All other scores are exact.
+        Common terms are summed by a matrix product, and all others along their posting lists. Only pairs that
+        provably can't reach the queries' ``floors`` are left out, and no query comes twice.
+        """
+        queries = queries if isinstance(queries, Queries) else Queries.of(queries, self._vocabulary_size)
+        masks = queries.masks.take(queries.rows[self._terms], axis=0)
+        floors = np.zeros(queries.size, np.float32) if floors is None else floors
+        reach = self._within_reach(masks, queries.asking, floors)
+        for groups in _sharing_a_product(reach, _ASKED_AT_ONCE // (len(masks) + 4 * self._common)):
+            some = ranges(groups * _QUERIES_PER_BOUND, np.full(len(groups), _QUERIES_PER_BOUND))
+            some, documents = some[some < queries.size], np.flatnonzero(reach[groups].any(axis=0))
+            # Copying out nearly all documents costs more than it saves.
+            if documents[-1] < len(documents) * (1 + _SPARE_SHARE):
+                documents, weights = np.arange(documents[-1] + 1), self._weights[: documents[-1] + 1, : self._common]
+            else:
+                weights = self._weights[documents, : self._common]
+            has = np.unpackbits(masks.take(groups, axis=1).view(np.uint8), axis=1, count=len(some), bitorder="little")
+            scores = has[: self._common].astype(np.float32).T @ weights.T
+            self._add_rare(scores, documents, has[self._common :].view(bool))
+            yield some, documents, scores
+
+    def _within_reach(self, masks: np.ndarray, asking: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """A row for each group, which tells the documents that may reach the floor of one of its queries.
+
+        A document scores at most its total, less the terms that none of the group asks for.
         """
-        queries = queries if isinstance(queries, Queries) else Queries(queries, len(self._list_lengths))
-        documents, groups, asking = len(self._totals), queries.groups, np.arange(len(queries))
-        askers = queries.askers[self._terms].astype(np.float32)
-        if floors is not None:
-            ceilings = self._ceilings(askers)
-            asking = np.flatnonzero(floors <= ceilings.max(axis=1)[groups])
-        shares = np.bincount(groups[asking], minlength=askers.shape[1]) / np.bincount(groups)
-        common = self._terms[self._common(askers @ shares.astype(np.float32), len(asking))]
-        # Two more columns take the rare terms, and those that no document has.
-        column, width = np.full(len(self._list_lengths), len(common) + 1, np.int32), len(common) + 2
-        column[self._terms] = len(common)
-        column[common] = np.arange(len(common))
-        weights = self._weights(common)
-
-        step = min(_QUERIES_PER_PRODUCT, max(1, _SCORES_AT_ONCE // max(documents, width)))
-        for some in (asking[first : first + step] for first in range(0, len(asking), step)):
-            terms = np.concatenate([queries.terms[at] for at in some.tolist()], dtype=np.intp)
-            rows, columns = np.repeat(np.arange(len(some)), queries.sizes[some]), column[terms]
-            has, scores = np.zeros((len(some), width), np.float32), np.zeros((len(some), documents), np.float32)
-            has.reshape(-1)[rows * width + columns] = 1
-            kept = slice(None) if floors is None else _within_reach(ceilings, groups[some], floors[some])
-            scores[:, kept] = has[:, : len(common)] @ weights[kept].T
-            rare = np.flatnonzero(columns == len(common))
-            self._add(scores, rows[rare], terms[rare])
-            yield some, scores
-
-    def _ceilings(self, askers: np.ndarray) -> np.ndarray:
-        """The most that each document can score in each group: its total less the common terms that none asks for."""
-        common = self._common(askers.max(axis=1), _QUERIES_PER_BOUND)
-        return self._totals - (askers[common] == 0).astype(np.float32).T @ self._weights(self._terms[common]).T
-
-    def _common(self, askers: np.ndarray, queries: int) -> np.ndarray:
-        """The places of the terms that belong in a matrix product, if so many of the queries ask for each."""
-        pairs, documents = askers * self._list_lengths[self._terms], len(self._totals)
-        common = np.flatnonzero((askers > 1) & (pairs > _DENSE_SHARE * queries * documents))
-        return np.sort(common[np.argsort(-pairs[common], kind="stable")[: _DENSE_CELLS // documents]])
-
-    def _weights(self, terms: np.ndarray) -> np.ndarray:
-        """A row for each document with the impacts of these terms."""
-        weights = np.zeros((len(self._totals), len(terms)), np.float32)
-        for some, lengths, found in self._postings(terms):
-            cells = self._documents[found] * len(terms) + np.repeat(np.arange(some.start, some.stop), lengths)
-            weights.reshape(-1)[cells] = self._impacts[found]
-        return weights
-
-    def _add(self, scores: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
-        """Add the posting list of each term to its row of the scores."""
-        for some, lengths, found in self._postings(terms):
-            cells = np.repeat(rows[some] * scores.shape[1], lengths) + self._documents[found]
-            np.add.at(scores.reshape(-1), cells, self._impacts[found])
-
-    def _postings(self, terms: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For a few of the terms at a time: which they are, their lists' lengths, and the places of the postings."""
-        lengths = self._list_lengths[terms]
+        lowest = np.minimum.reduceat(floors, np.arange(0, len(floors), _QUERIES_PER_BOUND))
+        reach = (self._totals >= lowest[:, None]) & asking[:, None]
+        groups = np.flatnonzero(reach.any(axis=1) & (lowest > 0))
+        unasked = (masks[: self._weights.shape[1]].take(groups, axis=1) == 0).astype(np.float32)
+        reach[groups] = self._totals - unasked.T @ self._weights.T >= lowest[groups, None]
+        return reach
+
+    def _add_rare(self, scores: np.ndarray, documents: np.ndarray, has: np.ndarray) -> None:
+        """Add the posting list of each rare term to the scores of the queries that have it."""
+        places = np.full(len(self._totals), -1)
+        places[documents] = np.arange(len(documents))
+        places, impacts, starts = places.take(self._documents), self._impacts, self._list_starts
+        if len(documents) < len(self._totals):
+            kept = np.flatnonzero(places >= 0)
+            places, impacts, starts = places[kept], impacts[kept], np.searchsorted(kept, starts)
+        pairs = np.flatnonzero(has)
+        terms = pairs // len(scores)
+        rows, lengths = (pairs - terms * len(scores)) * len(documents), np.diff(starts).take(terms)
         for some in portions(lengths, _POSTINGS_AT_ONCE):
-            yield some, lengths[some], ranges(self._list_starts[terms[some]], lengths[some])
-
-
-def _exactly_summable(impacts: np.ndarray, documents: np.ndarray) -> np.ndarray:
-    """Round impacts to the precision of their document's total, so that no sum of them is rounded again.
-
-    A matrix product adds in an order that depends on its shape and on the processor, which would decide ties.
-    """
-    steps = np.ldexp(float(np.finfo(np.float32).eps), np.frexp(np.bincount(documents, impacts))[1])[documents]
-    return (np.maximum(np.rint(impacts / steps), 1) * steps).astype(np.float32)
-
-
-def _within_reach(ceilings: np.ndarray, groups: np.ndarray, floors: np.ndarray) -> np.ndarray | slice:
-    """The documents that may reach the floor of one of some queries, which are listed group by group."""
-    firsts = np.flatnonzero(changes(groups))
-    kept = np.flatnonzero((ceilings[groups[firsts]] >= np.minimum.reduceat(floors, firsts)[:, None]).any(axis=0))
-    # Copying out nearly all documents costs more than it saves.
-    return slice(None) if 5 * len(kept) > 4 * ceilings.shape[1] else kept
+            found = ranges(starts.take(terms[some]), lengths[some])
+            cells = np.repeat(rows[some], lengths[some]) + places.take(found)
+            np.add.at(scores.reshape(-1), cells, impacts.take(found))
+
+
+def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sums of consecutive runs of values that have these lengths."""
+    sums, filled = np.zeros(len(lengths), values.dtype), lengths > 0
+    sums[filled] = np.add.reduceat(values, offsets_of(lengths)[:-1][filled])
+    return sums
+
+
+def _sharing_a_product(reach: np.ndarray, most_queries: int) -> Iterator[np.ndarray]:
+    """The groups that reach any document, a few at a time that reach nearly the same ones."""
+    sets = [int.from_bytes(row) for row in np.packbits(reach, axis=1)]
+    counts, groups, union, wanted = [each.bit_count() for each in sets], [], 0, 0
+    for group in sorted(np.flatnonzero(counts).tolist(), key=lambda group: -counts[group]):
+        scored = (len(groups) + 1) * (union | sets[group]).bit_count()
+        allowed = (wanted + counts[group]) * (1 + _SPARE_SHARE) + _SPARE_DOCUMENTS
+        full = len(groups) * _QUERIES_PER_BOUND >= most_queries or scored * _QUERIES_PER_BOUND > _SCORES_AT_ONCE
+        if groups and (full or scored > allowed):
+            yield np.sort(groups)
+            groups, union, wanted = [], 0, 0
+        groups.append(group)
+        union, wanted = union | sets[group], wanted + counts[group]
+    if groups:
+        yield np.sort(groups)
+
+
+def _two_topics(has: np.ndarray, some: np.ndarray) -> np.ndarray | None:
+    """Which of some rows belong to the first of two topics, by spherical k-means on a sample. None if they are one."""
+    sample = has[some[:: -(-len(some) // _TOPIC_SAMPLE)]].astype(np.float32)
+    side = _along_widest_spread(sample / np.linalg.norm(sample, axis=1, keepdims=True)) > 0
+    for _ in range(4):
+        centres = np.array([side, ~side], np.float32) @ sample
+        first, second = centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1)
+        side = sample @ (first - second) > 0
+    if first @ second > _SAME_TOPIC:
+        return None
+    side = np.einsum("ij,j->i", has[some], first - second) > 0
+    return side if _LEAST_TOPIC <= side.mean() <= 1 - _LEAST_TOPIC else None
+
+
+def _along_widest_spread(rows: np.ndarray) -> np.ndarray:
+    """Where each row lies along the direction in which they differ most, found by power iteration."""
+    centred = rows - rows.mean(axis=0, dtype=np.float32)
+    along = centred @ centred[np.abs(centred).sum(axis=1).argmax()]
+    for _ in range(4):
+        along = centred @ (along @ centred) / (np.abs(along).max() or 1)
+    return along
 
 
 def _commonest_terms(terms: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A row for each list of terms, which tells which of the commonest it has, and whether it has any other."""
-    ranks = np.minimum(np.argsort(np.argsort(-np.bincount(terms), kind="stable")), _TERMS_TO_ORDER_BY)
-    has, offsets = np.zeros((len(sizes), _TERMS_TO_ORDER_BY + 1), np.float32), offsets_of(sizes)
-    for some in portions(sizes, _POSTINGS_AT_ONCE):
-        own = terms[offsets[some.start] : offsets[some.stop]]
-        has[np.repeat(np.arange(some.start, some.stop), sizes[some]), ranks[own]] = 1
+    offsets, having = offsets_of(sizes), np.zeros(int(terms.max()) + 1, np.int64)
+    parts = [(some, terms[offsets[some.start] : offsets[some.stop]]) for some in portions(sizes, _POSTINGS_AT_ONCE)]
+    for _, own in parts:
+        having += np.bincount(own, minlength=len(having))
+    ranks = np.minimum(np.argsort(np.argsort(-having, kind="stable")), _TERMS_TO_ORDER_BY)
+    has = np.zeros((len(sizes), _TERMS_TO_ORDER_BY + 1), np.uint8)
+    for some, own in parts:
+        has.reshape(-1)[np.repeat(np.arange(some.start, some.stop) * has.shape[1], sizes[some]) + ranks.take(own)] = 1
     return has

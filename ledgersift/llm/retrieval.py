@@ -3,31 +3,36 @@
 The terms of all documents are counted once, and staged in *blocks* of alike documents. Every query goes
 to every block, and the hits are merged per query. Documents are numbered shard by shard. A *hit* is one
 long that holds the score above the number, so that better hits are greater. A task passes over the
-blocks and documents that can't beat the hits that it already has, which loses none.
+documents that can't beat the hits that it already has, which loses none.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgersift.llm.arrays import binary_column, flat_bytes, offsets_of
+from ledgersift.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
 from ledgersift.llm.bm25 import CorpusStatistics, Queries, ShardIndex, TermCounts, alike_blocks, alike_together
+from ledgersift.llm.corpus import in_parts
 from ledgersift.llm.tokens import Vocabulary
 from ledgersift.operators.frames import summarise
 from ledgersift.operators.staging import in_small_batches, stage
 
 SHARD = "shard int, doc_ids array<long>, copies array<int>, lengths array<int>, ids binary"
 
-# The frequencies of a block are as wide as its greatest needs.
-_BLOCK = "numbers array<long>, terms array<binary>, frequencies binary"
+# The documents of a block are ordered by falling total. Its frequencies are as wide as its greatest needs.
+_BLOCK = "numbers array<long>, totals array<float>, terms array<binary>, frequencies binary"
+# The queries of a call are cut into parts, each with a matrix of hits. One task merges for this many that search.
+_HITS, _SEARCHES_PER_MERGE = "part int, hits binary", 4
 _LAST_NUMBER = (1 << 32) - 1
-# About this many postings are sorted into blocks together. A short document counts as the least size.
-_POSTINGS_TOGETHER = 1 << 22
+# A task holds about this many postings, to regroup or to search them. A short document counts as the least size.
+_POSTINGS_TOGETHER = 1 << 24
 _LEAST_SIZE = 256
+# This many postings of each block decide the order in which the blocks are searched.
+_POSTINGS_TO_JUDGE_BY = 2048
 
 
 class Shard(NamedTuple):
@@ -61,6 +66,15 @@ class Neighbours(NamedTuple):
     complete: bool
 
 
+class _Block(NamedTuple):
+    numbers: np.ndarray
+    totals: np.ndarray
+    counts: TermCounts
+
+    def where(self, kept: np.ndarray) -> "_Block":
+        return _Block(self.numbers[kept], self.totals[kept], self.counts.where(kept))
+
+
 class CorpusSearch:
     """Searches a staged table of :data:`SHARD` rows. ``lengths`` and ``copies`` are listed by number."""
 
@@ -72,7 +86,8 @@ class CorpusSearch:
             raise ValueError(f"At most {_LAST_NUMBER} documents can be searched together.")
         sizes = np.bincount(listed["shard"].to_numpy(), listed["size"].to_numpy(), count)
         self.layout, self._context = Layout(offsets_of(sizes), vocabulary.id_type), spark.sparkContext
-        having = _document_frequencies(shards, self.layout, vocabulary.size)
+        cores = self._context.defaultParallelism
+        having = _document_frequencies(shards.coalesce(cores), self.layout, vocabulary.size)
         self._corpus = CorpusStatistics.of(having, len(self.lengths), int(self.lengths.sum()))
         # A corpus of one shard is searched in place, which saves two jobs per call.
         self._only = next(self.layout.read(shards.toArrow().to_batches())) if count == 1 else None
@@ -81,8 +96,9 @@ class CorpusSearch:
             self._index = ShardIndex(terms, offsets_of(sizes), self._corpus, frequencies)
             self._queries = np.split(terms, offsets_of(sizes)[1:-1])
         else:
-            cores = self._context.defaultParallelism
-            blocks = stage(_in_blocks(shards.coalesce(cores), self.layout), bulky=True, owner=spark)
+            # Every call reads the blocks twice, so they aren't compressed. The session is this search's own.
+            shards.sparkSession.conf.set("spark.sql.parquet.compression.codec", "uncompressed")
+            blocks = stage(_in_blocks(shards.coalesce(cores), self.layout, self._corpus), bulky=True, owner=spark)
             self._blocks = in_small_batches(blocks).coalesce(cores)
 
     def neighbours(
@@ -95,30 +111,32 @@ class CorpusSearch:
             return [_neighbours(hits[~used[_numbers(hits)]], depth) for hits in np.sort(found)[:, ::-1]]
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            places, terms, behind, bits = request.value
-            asked, best = Queries(terms, len(corpus.idf)), np.full((len(terms), depth), -1)
-            for numbers, counts in _read_blocks(batches, id_type):
-                free = np.flatnonzero(bits[numbers >> 3] >> (numbers & 7) & 1 == 0)
-                if len(free):
-                    own = counts.take(free)
-                    index = ShardIndex(own.terms, offsets_of(own.sizes), corpus, own.frequencies)
-                    _best_hits(index, numbers[free], asked, behind, depth, _floors(best, depth), best)
-            lists = pa.ListArray.from_arrays(offsets_of((best >= 0).sum(axis=1)).astype(np.int32), best[best >= 0])
-            yield pa.record_batch([places, lists], names=["query", "hits"])
-
+            asked, behind, bits = request.value
+            blocks = _read_blocks(batches, id_type)
+            unused = (each.where(bits[each.numbers >> 3] >> (each.numbers & 7) & 1 == 0) for each in blocks)
+            best = _search_blocks(unused, corpus, Queries(*asked), behind, depth)
+            for part, hits in enumerate(np.array_split(best, parts)):
+                yield pa.record_batch({"part": np.int32([part]), "hits": [hits.tobytes()]})
+
+        def merge(rows: pa.Table) -> pa.Table:
+            hits = np.hstack(flat_bytes(rows["hits"])[0].view(np.int64).reshape(len(rows), -1, depth))
+            return pa.table({"part": rows["part"][:1], "hits": [np.sort(_greatest(hits, depth))[:, ::-1].tobytes()]})
+
+        parts = min(len(seeds), -(-self._context.defaultParallelism // _SEARCHES_PER_MERGE))
         documents = self._blocks.selectExpr("inline(arrays_zip(numbers, terms)) AS (number, terms)")
         rows = documents.where(f"number IN ({', '.join(map(str, seeds))})").toArrow().to_pylist()
         queries = {row["number"]: np.frombuffer(row["terms"], id_type) for row in rows}
         order = alike_together([queries[seed] for seed in seeds])
-        in_order = [queries[seeds[at]] for at in order], [last[at] for at in order]
-        request = self._context.broadcast((order, *in_order, np.packbits(used, bitorder="little")))
+        asked = Queries.of([queries[seeds[at]] for at in order], len(corpus.idf))
+        behind = [[each for each in last[at] if not used[each.start : each.stop].all()] for at in order]
+        request = self._context.broadcast((tuple(asked), behind, np.packbits(used, bitorder="little")))
         try:
-            per_task = self._blocks.mapInArrow(search, "query long, hits array<long>")
-            merged = f"slice(reverse(sort_array(flatten(collect_list(hits)))), 1, {depth})"
-            found = summarise(per_task, ["query"], hits=merged).toArrow().sort_by("query")
+            per_task = self._blocks.mapInArrow(search, _HITS)
+            merged = in_parts(per_task, "part", parts).applyInArrow(merge, _HITS).toArrow().sort_by("part")
         finally:
             request.destroy()
-        return [_neighbours(hits, depth) for hits in found["hits"].to_numpy()]
+        found = flat_bytes(merged["hits"])[0].view(np.int64).reshape(-1, depth)
+        return [_neighbours(hits[hits >= 0], depth) for hits in found[np.argsort(order)]]
 
 
 def _document_frequencies(shards: DataFrame, layout: Layout, size: int) -> np.ndarray:
@@ -135,45 +153,85 @@ def _document_frequencies(shards: DataFrame, layout: Layout, size: int) -> np.nd
     return np.bincount(totals["term"].to_numpy(), totals["documents"].to_numpy(), size)
 
 
-def _in_blocks(shards: DataFrame, layout: Layout) -> DataFrame:
+def _in_blocks(shards: DataFrame, layout: Layout, corpus: CorpusStatistics) -> DataFrame:
     """Count the terms of all documents, and regroup those of a few shards at a time into rows of ``_BLOCK``."""
 
-    def regroup(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        numbers, *columns = map(np.concatenate, zip(*held))
-        counts = TermCounts(*columns)
-        for block in alike_blocks(counts):
-            sizes, terms, frequencies = counts.take(block[np.argsort(numbers[block])])
-            narrow = frequencies.astype(f"<u{np.min_scalar_type(frequencies.max()).itemsize}")
-            yield pa.record_batch(
-                {
-                    "numbers": [np.sort(numbers[block])],
-                    "terms": pa.ListArray.from_arrays([0, len(block)], binary_column(terms, offsets_of(sizes))),
-                    "frequencies": [narrow.tobytes()],
-                }
-            )
+    def counted(shard: Shard) -> _Block:
+        counts = TermCounts.of(shard.ids, offsets_of(shard.lengths))
+        return _Block(shard.numbers, counts.impacts(corpus)[1], counts)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, load = [], 0
-        for shard in layout.read(batches):
-            counts = TermCounts.of(shard.ids, offsets_of(shard.lengths))
-            held.append((shard.numbers, *counts))
-            load += np.maximum(counts.sizes, _LEAST_SIZE).sum()
-            if load >= _POSTINGS_TOGETHER:
-                yield from regroup(held)
-                held, load = [], 0
-        if held:
-            yield from regroup(held)
+        for held in _held_together(map(counted, layout.read(batches)), _POSTINGS_TOGETHER):
+            numbers, totals, *columns = map(np.concatenate, zip(*((*each[:2], *each.counts) for each in held)))
+            counts = TermCounts(*columns)
+            held.clear()
+            for block in alike_blocks(counts, totals):
+                sizes, terms, frequencies = counts.take(block)
+                narrow = frequencies.astype(f"<u{np.min_scalar_type(frequencies.max()).itemsize}")
+                yield pa.record_batch(
+                    {
+                        "numbers": [numbers[block]],
+                        "totals": [totals[block]],
+                        "terms": pa.ListArray.from_arrays([0, len(block)], binary_column(terms, offsets_of(sizes))),
+                        "frequencies": [narrow.tobytes()],
+                    }
+                )
 
     return shards.mapInArrow(index, _BLOCK)
 
 
-def _read_blocks(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[tuple[np.ndarray, TermCounts]]:
-    """The ascending numbers and the term counts of the documents in each row of ``_BLOCK``."""
+def _held_together(blocks: Iterable[_Block], postings: int) -> Iterator[list[_Block]]:
+    """The blocks that aren't empty, in lists of about so many postings. A list is emptied before the next is read."""
+    held, load = [], 0
+    for block in blocks:
+        if len(block.numbers):
+            held.append(block)
+            load += np.maximum(block.counts.sizes, _LEAST_SIZE).sum()
+        if load >= postings:
+            yield held
+            held.clear()
+            load = 0
+    if held:
+        yield held
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch], id_type: np.dtype) -> Iterator[_Block]:
+    """The blocks in rows of ``_BLOCK``."""
     for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
         (data, offsets), (narrow, _) = flat_bytes(row["terms"].flatten()), flat_bytes(row["frequencies"])
         terms = data.view(id_type)
-        frequencies = narrow.view(f"<u{len(narrow) // len(terms)}")
-        yield row["numbers"].flatten().to_numpy(), TermCounts(np.diff(offsets) // id_type.itemsize, terms, frequencies)
+        counts = TermCounts(np.diff(offsets) // id_type.itemsize, terms, narrow.view(f"<u{len(narrow) // len(terms)}"))
+        yield _Block(row["numbers"].flatten().to_numpy(), row["totals"].flatten().to_numpy(), counts)
+
+
+def _search_blocks(
+    blocks: Iterable[_Block], corpus: CorpusStatistics, queries: Queries, last: Sequence[Iterable[range]], depth: int
+) -> np.ndarray:
+    """One row per query with its best hits in all the blocks, in no order, and -1 for each that is missing."""
+    best, floors = np.full((queries.size, depth), -1), np.zeros(queries.size, np.float32)
+    for held in _held_together(blocks, _POSTINGS_TOGETHER):
+        for (numbers, _, (sizes, terms, frequencies)), groups in _promising_first(held, corpus, queries):
+            index = ShardIndex(terms, offsets_of(sizes), corpus, frequencies)
+            _best_hits(index, numbers, queries._replace(asking=groups), last, depth, floors, best)
+    return best
+
+
+def _promising_first(
+    blocks: Sequence[_Block], corpus: CorpusStatistics, queries: Queries
+) -> Iterator[tuple[_Block, np.ndarray]]:
+    """Blocks with the groups of queries to ask there, so that each group meets each block once.
+
+    A group begins with the block whose middle documents suit it best, and so has high floors in all others.
+    """
+    samples = [block.counts.terms[len(block.counts.terms) // 2 :][:_POSTINGS_TO_JUDGE_BY] for block in blocks]
+    shared = [corpus.idf[terms] @ np.bitwise_count(queries.masks[queries.rows[terms]]) for terms in samples]
+    promise = np.array(shared) * [[block.counts.sizes.mean() / len(terms)] for block, terms in zip(blocks, samples)]
+    favourites = promise.argmax(axis=0)
+    for at in np.unique(favourites):
+        yield blocks[at], favourites == at
+    for at in np.argsort(-(promise / np.maximum(promise.max(axis=0), 1)).max(axis=1)):
+        if (favourites != at).any():
+            yield blocks[at], favourites != at
 
 
 def _best_hits(
@@ -185,28 +243,52 @@ def _best_hits(
     floors: np.ndarray | None = None,
     found: np.ndarray | None = None,
 ) -> np.ndarray:
-    """One row per query with its best hits in one index, in no order. Any below its floor only fill the row.
+    """One row per query with its best hits in one index, in no order, and -1 in place of any below its floor.
 
-    They are merged into the rows of ``found``, if there are earlier hits.
+    If there are earlier hits, they are merged into the rows of ``found``, and its ``floors`` rise with them.
     """
-    found = np.full((len(queries), min(depth, len(numbers))), -1) if found is None else found
-    for some, scores in index.scores(queries, floors):
-        own = numbers
-        if floors is not None:
-            reached = scores >= floors[some, None]
-            rows, columns = reached.any(axis=1), reached.any(axis=0)
-            some, scores, own = some[rows], scores[rows].compress(columns, axis=1), numbers[columns]
-        # Floats that aren't negative are ordered like their bits. Zero is kept for what ranks last.
-        hits, listed = np.add(scores.view(np.int32), 1, dtype=np.int64), own.tolist()
-        for row, at in zip(hits, some.tolist()):
-            for each in last[at]:
-                row[bisect_left(listed, each.start) : bisect_left(listed, each.stop)] = 0
-        hits <<= 32
-        hits |= _LAST_NUMBER - own
-        found[some] = _greatest(np.hstack([found[some], hits]), found.shape[1])
+    if found is None:
+        found = np.full((len(last), min(depth, len(numbers))), -1)
+        floors = np.zeros(len(last), np.float32) if floors is None else floors.copy()
+    askers, behind = _ranked_last(numbers, last)
+    for some, documents, scores in index.tiles(queries, floors):
+        # Floats that aren't negative are ordered like their bits, and -1 is below them all.
+        levels, least = scores.view(np.int32), np.where(floors[some] > 0, floors[some].view(np.int32), -1)
+        if len(askers):
+            own = np.isin(askers, some) & np.isin(behind, documents)
+            levels[np.searchsorted(some, askers[own]), np.searchsorted(documents, behind[own])] = -1
+        rows, hits = _contenders(levels, least, numbers[documents], found.shape[1])
+        found[some[rows]] = merged = _greatest(np.hstack([found[some[rows]], hits]), found.shape[1])
+        floors[some[rows]] = _floors(merged, depth)
     return found
 
 
+def _ranked_last(numbers: np.ndarray, last: Sequence[Iterable[range]]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the query and of the document, wherever a number lies in one of a query's ranges."""
+    listed = [(at, each.start, each.stop) for at in compress(range(len(last)), last) for each in last[at]]
+    (askers, *bounds), order = np.array(listed, np.int64).reshape(-1, 3).T, np.argsort(numbers)
+    firsts, ends = np.searchsorted(numbers[order], bounds)
+    return np.repeat(askers, ends - firsts), order[ranges(firsts, ends - firsts)]
+
+
+def _contenders(
+    levels: np.ndarray, least: np.ndarray, numbers: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that reach their ``least`` level, and those of their hits that can be among the best, padded by -1."""
+    reached = levels >= least[:, None]
+    if np.count_nonzero(reached) > depth * len(levels):
+        reached &= levels >= np.partition(levels, -depth)[:, [-depth]]
+    cells = np.flatnonzero(reached)
+    firsts = np.searchsorted(cells, np.arange(len(levels) + 1) * len(numbers))
+    rows = np.flatnonzero(np.diff(firsts))
+    counts = np.diff(firsts)[rows]
+    columns = cells - np.repeat(rows * len(numbers), counts)
+    hits = np.full((len(rows), counts.max(initial=0)), -1)
+    own = np.add(levels.take(cells), 1, dtype=np.int64) << 32 | (_LAST_NUMBER - numbers).take(columns)
+    hits.reshape(-1)[ranges(np.arange(len(rows)) * hits.shape[1], counts)] = own
+    return rows, hits
+
+
 def _floors(best: np.ndarray, depth: int) -> np.ndarray:
     """The score that a further hit of each query has to reach; zero until they have all their hits."""
     if best.shape[1] < depth:

@@ -14,15 +14,17 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ledgersift.llm.arrays import offsets_of, portions, ranges
+from ledgersift.llm.arrays import binary_column, flat_bytes, offsets_of, portions
 
 # A made-up text with all that encoding word by word could get wrong: white space, case and punctuation.
 _PROBE = "  One TWO,\tthree's end.\n\n4 5\x0b(six)\x0c\r\nÉtÉ ΟΔΟΣ \u0301x 中 文 ... ! "
 # The letters of Latin-1. None of them combines with another, so each is normalised on its own.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
-_WORDS_PER_PORTION = 1 << 15
+# The marks that are split off the end of a word. None of them begins a contraction.
+_MARKS = '.,;:!?")*#$%&'
+_WORDS_PER_PORTION = 1 << 9
 _BYTES_PER_PORTION = 1 << 20
-_BYTES_PER_BATCH = 12 << 20
+_BYTES_PER_BATCH = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class Vocabulary:
             Each distinct word of a batch is then encoded only once, which is several times faster.
     """
 
-    definition: Broadcast
+    tokenizer: Broadcast
     size: int
     end_id: int
     word_by_word: bool
@@ -47,9 +49,13 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        size, definition = max(end_id, *tokenizer.get_vocab().values()) + 1, tokenizer.to_str()
-        whole, by_word = (next(encode(tokenizer, pa.array([_PROBE])))[1] for encode in (_by_text, _by_word))
-        return cls(spark.sparkContext.broadcast(definition), size, end_id, np.array_equal(whole, by_word))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([_PROBE, _LETTERS, *added, *(f"One{mark} two{mark}{mark}." for mark in _MARKS)])
+        whole, by_word = (
+            np.concatenate([ids for _, ids, _ in encode(tokenizer, probe)]) for encode in (_by_text, _by_word)
+        )
+        size = max(end_id, *tokenizer.get_vocab().values()) + 1
+        return cls(spark.sparkContext.broadcast(tokenizer), size, end_id, np.array_equal(whole, by_word))
 
     @property
     def id_type(self) -> np.dtype:
@@ -60,7 +66,7 @@ class Vocabulary:
         """For a few of the texts at a time: which they are, their ids in one array, and the offsets in it."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, texts = Tokenizer.from_str(self.definition.value), texts.cast(pa.string())
+        tokenizer, texts = self.tokenizer.value, texts.cast(pa.string())
         for batch in portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_BATCH):
             for rows, ids, offsets in (_by_word if self.word_by_word else _by_text)(tokenizer, texts[batch]):
                 ended = np.insert(ids.astype(self.id_type), offsets[1:], self.end_id)
@@ -78,13 +84,14 @@ def _by_text(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.
 def _by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Number the words of each portion, and then the distinct words of all portions, which takes less memory."""
     slices = list(portions(pc.binary_length(texts).to_numpy(), _BYTES_PER_PORTION))
-    own_words, numbers, bounds = zip(*(_split(texts[rows]) for rows in slices))
-    first_word = offsets_of(np.array([len(each) for each in own_words]))
-    words = pa.concat_arrays(own_words).dictionary_encode()
+    words, numbers, bounds = zip(*(_split(texts[rows]) for rows in slices))
+    first_word = offsets_of(np.array([len(each) for each in words]))
+    words = pa.concat_arrays(words)
+    words = words.dictionary_encode()
     parts, *parts_of_words = _split(_simplified(words.dictionary))
-    ids, offsets = _concatenated(*_encode_each(tokenizer, parts), *parts_of_words)
+    encoded = binary_column(*_concatenated(_encode_each(tokenizer, parts), *parts_of_words))
     for rows, first, own, own_bounds in zip(slices, first_word, numbers, bounds):
-        yield rows, *_concatenated(ids, offsets, words.indices.to_numpy()[first:][own], own_bounds)
+        yield rows, *_concatenated(encoded, words.indices.to_numpy()[first:].take(own), own_bounds)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -95,35 +102,40 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _simplified(words: pa.Array) -> pa.Array:
-    """Words of letters in lower case and apart from their closing mark, so that fewer are distinct."""
-    spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
-    return pc.if_else(pc.match_substring_regex(words, f"^[{_LETTERS}]+[.,]?$"), spaced, words)
+    """Words of letters in lower case and apart from their closing marks, so that fewer are distinct."""
+    stems, marks = pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), pc.utf8_ltrim(words, _LETTERS)
+    spaced = pc.binary_join_element_wise(stems, marks, " ")
+    simple = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    return pc.if_else(simple, pc.ascii_rtrim_whitespace(spaced), words)
 
 
-def _concatenated(
-    ids: np.ndarray, offsets: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _concatenated(encoded: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids and offsets of texts, from those of the distinct words whose ``numbers`` lie between the bounds."""
-    starts = offsets[numbers]
-    lengths = offsets[1:][numbers] - starts
-    return ids[ranges(starts, lengths)], offsets_of(lengths)[bounds]
+    data, offsets = flat_bytes(encoded.take(numbers))
+    ids = data.view(np.uint32)
+    return ids, offsets[bounds] // ids.itemsize
+
+
+def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """The 32-bit ids of each word. Words of letters alone are respelt by a table and go straight to the model."""
+    spelling = [_as_the_model_sees(tokenizer, each) if each in _LETTERS else each for each in map(chr, range(256))]
+    only_letters = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+    tokenize, ids, lengths = tokenizer.model.tokenize, array("I"), array("q")
+    for some in _as_lists(words.filter(only_letters)):
+        tokens = [tokenize(word if word.isascii() else word.translate(spelling)) for word in some]
+        ids.fromlist([token.id for own in tokens for token in own])
+        lengths.extend(map(len, tokens))
+    for some in _as_lists(words.filter(~only_letters)):
+        for own in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            ids.fromlist(own.ids)
+            lengths.append(len(own))
+    places = np.where(only_letters, np.cumsum(only_letters), only_letters.sum() + np.cumsum(~only_letters)) - 1
+    return binary_column(np.asarray(ids), offsets_of(np.asarray(lengths))).take(places)
 
 
-def _encode_each(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and offsets of words. Those of letters alone are respelt by a table and go straight to the model."""
-    spelling = str.maketrans({letter: _as_the_model_sees(tokenizer, letter) for letter in _LETTERS})
-    model, ids, lengths = tokenizer.model, array("I"), array("q")
+def _as_lists(words: pa.Array) -> Iterator[list[str]]:
     for first in range(0, len(words), _WORDS_PER_PORTION):
-        some = words.slice(first, _WORDS_PER_PORTION)
-        columns = some, pc.match_substring_regex(some, f"^[{_LETTERS}]+$")
-        for word, only_letters in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in columns)):
-            if only_letters:
-                own = [token.id for token in model.tokenize(word.translate(spelling))]
-            else:
-                own = tokenizer.encode(word, add_special_tokens=False).ids
-            ids.fromlist(own)
-            lengths.append(len(own))
-    return np.asarray(ids), offsets_of(np.asarray(lengths))
+        yield words.slice(first, _WORDS_PER_PORTION).to_numpy(zero_copy_only=False).tolist()
 
 
 def _as_the_model_sees(tokenizer: Tokenizer, letter: str) -> str:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgersift.llm import bm25, jobs, packing, retrieval
+from ledgersift.llm import bm25, jobs, packing, retrieval, tokens
 from ledgersift.llm.arrays import offsets_of
 from ledgersift.llm.bm25 import CorpusStatistics, ShardIndex
 from ledgersift.llm.packing import pack_by_retrieval, sequences
@@ -45,6 +45,20 @@ def test_encoding_each_word_once_gives_the_ids_of_whole_texts(vocabulary, tokeni
     assert found == plain_ids(tokenizer_file, texts)
 
 
+def test_a_word_is_encoded_once_whatever_marks_close_it(vocabulary, tokenizer_file, monkeypatch):
+    encode_each, asked = tokens._encode_each, []
+
+    def recorded(tokenizer, words):
+        asked.extend(words.to_pylist())
+        return encode_each(tokenizer, words)
+
+    monkeypatch.setattr(tokens, "_encode_each", recorded)
+    for texts in (["Café! CAFé?! café; café). Café*** café", "it's! (no) 4% <|endoftext|>!"], ["", " "], ["?!"]):
+        ((_, ids, offsets),) = vocabulary.encode(pa.array(texts))
+        assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == plain_ids(tokenizer_file, texts)
+    assert [word for word in asked if "é" in word] == ["café"]
+
+
 def test_a_tokenizer_that_encodes_white_space_gets_whole_texts(spark, tokenizer_file):
     path, texts = tokenizer_file.with_name("byte_bpe_50k.json"), ["two  words\n", ""]
     ((_, ids, offsets),) = Vocabulary.from_file(spark, str(path), 2).encode(pa.array(texts, pa.binary()))
@@ -102,6 +116,23 @@ def test_a_query_that_is_beyond_all_documents_of_an_index_is_not_scored():
     assert [at for some, _ in index.scores(docs, floors) for at in np.arange(128)[some]] == list(range(64))
 
 
+def test_a_group_of_queries_is_not_scored_against_the_documents_that_only_others_reach():
+    rng = np.random.default_rng(7)
+    # Four topics have 600 documents and 32 queries each, and share one term, so no true score is zero.
+    docs = [np.append(50 * (n // 600) + rng.integers(50, size=40), 200).astype("<u2") for n in range(2400)]
+    queries = [bm25.query_of(doc) for doc in docs]
+    corpus = CorpusStatistics.of(np.bincount(np.concatenate(queries)), 2400, 2400 * 41)
+    index = ShardIndex(np.concatenate(docs), offsets_of(np.full(2400, 41)), corpus)
+    asked = [query for n, query in enumerate(queries) if n % 600 < 32]
+    whole = np.vstack([scores for _, scores in index.scores(asked)])
+    floors, bounded = np.sort(whole)[:, -5], np.zeros_like(whole)
+    for some, scores in index.scores(asked, floors):
+        bounded[some] = scores
+    hits = whole >= floors[:, None]
+    assert whole.all() and np.array_equal(bounded[hits], whole[hits])
+    assert np.count_nonzero(bounded) <= whole.size / 4
+
+
 def test_searches_need_no_tokens_once_they_are_indexed_and_equal_brute_force(spark, vocabulary, monkeypatch):
     monkeypatch.setattr(bm25, "_DOCUMENTS_PER_BLOCK", 8, raising=False)
     monkeypatch.setattr(retrieval, "_POSTINGS_TOGETHER", 10_000, raising=False)
